@@ -1,0 +1,51 @@
+"""Python values as SQL literals, and the small lookups made of them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+
+Value = str | bool | int | float | date | datetime | None
+
+
+def literal(value: Value) -> str:
+    """`value` as SQL. Floats are doubles, and datetimes have no zone."""
+    match value:
+        case None:
+            return "NULL"
+        case str():
+            return "'" + "".join(map(_escape, value)) + "'"
+        case float():
+            return f"{value!r}D"
+        case datetime():
+            return f"TIMESTAMP_NTZ'{value.isoformat(' ')}'"
+        case date():
+            return f"DATE'{value.isoformat()}'"
+        case int():
+            return str(value)
+    raise TypeError(f"No SQL literal for {value!r}")
+
+
+def _escape(character: str) -> str:
+    if character in "\\'":
+        return "\\" + character
+    if character.isspace() and character != " ":
+        return f"\\u{ord(character):04x}"
+    return character
+
+
+def one_of(column: str, values: Iterable[Value]) -> str:
+    """True if `column` is among `values`; null if it is null."""
+    return f"{column} IN ({', '.join(map(literal, values))})"
+
+
+def recode(column: str, mapping: Mapping[Value, Value], default: Value = None) -> str:
+    """The value that `mapping` gives for `column`, or `default` for any other value and null."""
+    cases = " ".join(f"WHEN {literal(code)} THEN {literal(to)}" for code, to in mapping.items())
+    return f"CASE {column} {cases} ELSE {literal(default)} END"
+
+
+def first_match(conditions: Mapping[Value, str], otherwise: Value = None) -> str:
+    """The label of the first condition that holds."""
+    cases = " ".join(f"WHEN {test} THEN {literal(label)}" for label, test in conditions.items())
+    return f"CASE {cases} ELSE {literal(otherwise)} END"
