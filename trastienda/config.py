@@ -1,12 +1,11 @@
 """Folders, business rules and quality thresholds of a deployment."""
 
-from __future__ import annotations
-
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
+from typing import Self
 
 # The member that takes every sale without a known buyer.
 ANONYMOUS_MEMBER = 0
@@ -44,9 +43,18 @@ class Period:
         if self.first > self.last:
             raise ValueError(f"A period cannot end ({self.last}) before it starts ({self.first})")
 
+    @classmethod
+    def ending(cls, last: date, days: int) -> Self:
+        """The period of so many `days` that ends on `last`."""
+        return cls(last - timedelta(days - 1), last)
+
+    @property
+    def days(self) -> list[date]:
+        return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
+
     @property
-    def days(self) -> int:
-        return (self.last - self.first).days + 1
+    def month_ends(self) -> list[date]:
+        return [day for day in self.days if (day + timedelta(1)).day == 1]
 
 
 # The days on which the chain is known to have traded; reports default to it.
@@ -70,6 +78,9 @@ class BusinessRules:
                 raise ValueError(f"{rule.name} must be a positive whole number, not {value!r}")
 
 
+DEFAULT_RULES = BusinessRules()
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """Row-count thresholds, and whether failed checks stop a run or only warn."""
@@ -79,6 +90,10 @@ class QualityRules:
     gates: bool = True
 
 
+# The default thresholds for jobs that report failures and go on.
+REPORT_ONLY = QualityRules(gates=False)
+
+
 @dataclass(frozen=True)
 class Folders:
     """Where everything is stored. Each is a path or URI that all executors can reach."""
@@ -94,7 +109,7 @@ class Folders:
     published: str
 
     @classmethod
-    def under(cls, root: str, **elsewhere: str) -> Folders:
+    def under(cls, root: str, **elsewhere: str) -> Self:
         """One sub-folder of `root` for each purpose, except those placed `elsewhere`."""
         root = root.rstrip("/")
         return replace(cls(*(f"{root}/{folder.name}" for folder in fields(cls))), **elsewhere)
@@ -107,11 +122,13 @@ class RunPolicy:
     source_system: str = "postgresql_local"
     orchestrator: str = "manual"
     retries: int = 3
-    first_retry_seconds: float = 60.0
+    first_retry_seconds: float = 300.0
 
 
 @dataclass(frozen=True)
 class Config:
+    """Everything that differs between deployments."""
+
     folders: Folders
     business_rules: BusinessRules = field(default_factory=BusinessRules)
     quality: QualityRules = field(default_factory=QualityRules)

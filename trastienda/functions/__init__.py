@@ -1,5 +1 @@
-"""Column expressions.
-
-Each function takes and returns Spark SQL text, so it fits `selectExpr`, `where`, `F.expr` and
-`spark.sql` alike, and a whole expression reaches the JVM in one call. None of them is a UDF.
-"""
+"""Column expressions for cleaning, money and dates. All are built in: none of them is a UDF."""

@@ -4,59 +4,71 @@ Plain doubles make 3 * 0.1 - 0.3 slightly positive, and make a sum depend on the
 rows; either can flip a threshold or a ranking. Casting every row to a wide decimal cures that at
 several times the cost of the whole scan. These expressions count in millionths instead: a double
 holds whole numbers exactly, so amounts of up to six decimals give the decimal result, in any
-order, for totals up to nine billion. Finer or larger amounts are never cut or lost; they just get
-the usual precision of a double.
+order, for totals up to nine billion. Finer or larger amounts get the usual precision of a double.
 """
 
-_MILLION = "1e6D"
-_FLOAT_NOISE = "1e-15D"
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
 
+Amount = Column | str | float
 
-def millionths(amount: str) -> str:
-    """The nearest whole number of millionths."""
-    return f"rint(({amount}) * {_MILLION})"
+_MILLION = 1e6
+_FLOAT_NOISE = 1e-15
 
 
-def finer_part(amount: str) -> str:
-    """What `millionths` leaves over: exactly 0 for an amount of up to six decimals."""
-    return f"(({amount}) - {millionths(amount)} / {_MILLION})"
+def in_parts(amount: Amount) -> tuple[Column, Column]:
+    """The nearest whole number of millionths, and the rest: exactly 0 for up to six decimals."""
+    amount = _column(amount)
+    millionths = F.rint(amount * _MILLION)
+    return millionths, amount - millionths / _MILLION
 
 
-def from_parts(whole: str, finer: str) -> str:
-    """The amount made of a total of `millionths` and a total of `finer_part`; 0 for null."""
-    return f"coalesce({whole} / {_MILLION} + {finer}, 0D)"
+def from_parts(millionths: Amount, rest: Amount) -> Column:
+    """The amount made of totals of the two parts; 0 for null."""
+    return F.coalesce(_column(millionths) / _MILLION + _column(rest), F.lit(0.0))
 
 
-def exact_sum(amount: str, over: str | None = None) -> str:
-    """The sum of `amount`, 0 if there is nothing to add; a window function if `over` is given."""
-    window = "" if over is None else f" OVER ({over})"
-    return from_parts(f"sum({millionths(amount)}){window}", f"sum({finer_part(amount)}){window}")
+def exact_sum(amount: Amount, weight: str | None = None) -> Column:
+    """The sum of `amount`, each row counting `weight` times; 0 if there is nothing to add."""
+    parts = in_parts(amount)
+    return from_parts(*(F.sum(part * F.col(weight) if weight else part) for part in parts))
 
 
-def _without_noise(result: str, magnitude: str) -> str:
-    nearest = f"{millionths(result)} / {_MILLION}"
-    is_noise = f"abs({result} - {nearest}) <= {_FLOAT_NOISE} * {magnitude}"
-    return f"(IF({is_noise}, {nearest}, {result}) + 0D)"
+def exact_sum_over(amount: Amount, window: WindowSpec) -> Column:
+    return from_parts(*(F.sum(part).over(window) for part in in_parts(amount)))
 
 
-def times(left: str, right: str) -> str:
-    product = f"(({left}) * ({right}))"
-    return _without_noise(product, f"abs{product}")
+def times(left: Amount, right: Amount) -> Column:
+    product = _column(left) * _column(right)
+    return _without_noise(product, F.abs(product))
 
 
-def plus(left: str, right: str) -> str:
-    return _without_noise(f"(({left}) + ({right}))", f"(abs({left}) + abs({right}))")
+def plus(left: Amount, right: Amount) -> Column:
+    left, right = _column(left), _column(right)
+    return _without_noise(left + right, F.abs(left) + F.abs(right))
 
 
-def minus(left: str, right: str) -> str:
-    return _without_noise(f"(({left}) - ({right}))", f"(abs({left}) + abs({right}))")
+def minus(left: Amount, right: Amount) -> Column:
+    return plus(left, -_column(right))
 
 
-def to_cents(amount: str) -> str:
+def to_cents(amount: Amount) -> Column:
     """`amount` to two decimals, halves going up."""
-    return f"round({amount}, 2)"
+    return F.round(_column(amount), 2)
 
 
-def ratio(part: str, whole: str) -> str:
+def ratio(part: Amount, whole: Amount) -> Column:
     """`part` over `whole` if `whole` exceeds 0, else 0."""
-    return f"IF({whole} > 0, ({part}) / ({whole}), 0D)"
+    whole = _column(whole)
+    return F.when(whole > 0, _column(part) / whole).otherwise(0.0)
+
+
+def _without_noise(result: Column, magnitude: Column) -> Column:
+    """`result` in whole millionths if it is that close to them; adding 0 turns -0.0 into 0.0."""
+    nearest = F.rint(result * _MILLION) / _MILLION
+    is_noise = F.abs(result - nearest) <= magnitude * _FLOAT_NOISE
+    return F.when(is_noise, nearest).otherwise(result) + 0.0
+
+
+def _column(amount: Amount) -> Column:
+    return F.col(amount) if isinstance(amount, str) else F.lit(amount)

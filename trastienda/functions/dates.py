@@ -1,23 +1,47 @@
-"""Calendar expressions."""
+"""Calendar expressions. Timestamps have no zone, so none of these depends on the session's."""
+
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from trastienda.config import Period
-from trastienda.functions.literals import literal
 
 
-def within(day: str, period: Period) -> str:
-    return f"({day} >= {literal(period.first)} AND {day} <= {literal(period.last)})"
+def moment(value: datetime | str | None) -> Column:
+    """A timestamp literal without a zone; `F.lit` would attach the local one."""
+    return F.lit(None if value is None else str(value)).cast("timestamp_ntz")
+
 
+def within(day: str, period: Period) -> Column:
+    return F.col(day).between(period.first, period.last)
 
-def month_of(day: str) -> str:
+
+def month_of(day: Column | str) -> Column:
     """The first day of the month."""
-    return f"trunc({day}, 'MM')"
+    return F.trunc(day, "month")
 
 
-def each_day(period: Period) -> str:
+def each_day(period: Period) -> Column:
     """A generator of one row for each day of `period`."""
-    return f"explode(sequence({literal(period.first)}, {literal(period.last)}))"
+    return F.explode(F.sequence(F.lit(period.first), F.lit(period.last)))
+
+
+def each_of(days: list[date]) -> Column:
+    """A generator of one row for each of the given days."""
+    return F.explode(F.lit(days).cast("array<date>"))
+
+
+def time_slot(timestamp: str, length: timedelta) -> Column:
+    """The number of the slot of this `length` that `timestamp` falls in, counted from the year 1."""
+    interval = f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS"
+    return F.expr(f"({timestamp} - TIMESTAMP_NTZ'0001-01-01') DIV {interval}")
+
+
+def microseconds(timestamp: str) -> Column:
+    return time_slot(timestamp, timedelta(microseconds=1))
 
 
-def trailing_days(series: str, day: str, days: int) -> str:
-    """The window of the `days` calendar days that end on the row's `day`, within `series`."""
-    return f"PARTITION BY {series} ORDER BY unix_date({day}) RANGE {days - 1} PRECEDING"
+def by_calendar_day(series: list[str], day: str) -> WindowSpec:
+    """A window over each series whose `rangeBetween` counts calendar days, gaps included."""
+    return Window.partitionBy(*series).orderBy(F.unix_date(day))

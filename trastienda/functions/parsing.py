@@ -1,53 +1,60 @@
 """Strict readers for the numbers, days, times and flags that extracts deliver as text.
 
 Spark's casts are too forgiving for this: they take '7d' and 'NaN' for numbers and '2025-3' for a
-day. Each reader checks the shape first, and none of them raises on bad input.
+day. Each reader checks the shape first, and none of them raises on bad input. They run on nearly
+every cell of the largest tables, so well-formed values are recognised by comparing a few bytes,
+and only the rest meet a regular expression.
 """
 
-from trastienda.functions.literals import literal
-from trastienda.functions.text import WHITE_SPACE
-
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_FALSE = r"(?i:false)|0"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from trastienda.functions.text import WHITE_SPACE
 
-def _whole_value(pattern: str) -> str:
-    """A regex literal that captures `pattern` if only white space surrounds it."""
-    return literal(rf"^[{WHITE_SPACE}]*+({pattern})[{WHITE_SPACE}]*+\z")
+_DECIMAL = "[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME_OF_DAY = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_FALSE = "(?i:false)|0"
 
 
-def parse_number(column: str) -> str:
+def parse_number(name: str) -> Column:
     """A finite decimal literal as a double; anything else, null too, gives 0."""
     # Of the texts that start and end with a digit, the cast wrongly takes only hexadecimal ones,
-    # so the rest can skip the regex. ':' is the character after '9'.
-    safe_to_cast = (
-        f"({column} >= '1' AND {column} < ':' OR {column} >= '0' AND {column} < '0:') "
-        f"AND contains('0123456789', substr({column}, -1))"
-    )
-    text = f"IF({safe_to_cast}, {column}, regexp_extract({column}, {_whole_value(_DECIMAL)}, 1))"
+    # which start with '0x'. ':' is the character after '9'.
+    starts_decimal = f"({name} >= '1' AND {name} < ':' OR {name} >= '0' AND {name} < '0:')"
+    text = f"IF({starts_decimal} AND {_ends_in_digit(name)}, {name}, {_match(name, _DECIMAL)})"
     # The remainder by infinity keeps a finite number and makes NaN of an overflow like '1e999'.
-    return f"coalesce(nanvl(try_cast({text} AS DOUBLE) % double('inf') + 0D, 0D), 0D)"
+    return F.expr(f"coalesce(nanvl(try_cast({text} AS DOUBLE) % double('inf') + 0D, 0D), 0D)")
 
 
-def parse_quantity(column: str) -> str:
+def parse_quantity(name: str) -> Column:
     """Like `parse_number`, with negative numbers raised to 0."""
-    return f"greatest({parse_number(column)}, 0D)"
+    return F.greatest(parse_number(name), F.lit(0.0))
 
 
-def parse_day(column: str) -> str:
+def parse_day(name: str) -> Column:
     """A real day written yyyy-MM-dd, else null."""
-    bare = literal(rf"^{_DAY}\z")
-    padded = f"regexp_extract({column}, {_whole_value(_DAY)}, 1)"
-    return f"try_cast(IF({column} RLIKE {bare}, {column}, {padded}) AS DATE)"
+    dashes = " AND ".join(f"substr(binary({name}), {at}, 1) = binary('-')" for at in (5, 8))
+    looks_right = f"octet_length({name}) = 10 AND {dashes} AND {_ends_in_digit(name)}"
+    return F.expr(f"try_cast(IF({looks_right}, {name}, {_match(name, _DAY)}) AS DATE)")
 
 
-def parse_hour(column: str) -> str:
+def parse_hour(name: str) -> Column:
     """The hour of a time written HH:mm:ss, else null."""
-    return f"try_cast(left(regexp_extract({column}, {_whole_value(_TIME_OF_DAY)}, 1), 2) AS INT)"
+    return F.expr(f"int(left({_match(name, _TIME_OF_DAY)}, 2))")
 
 
-def parse_flag(column: str) -> str:
+def parse_flag(name: str) -> Column:
     """False for 'false' in any case and for '0'; true for everything else, null too."""
-    return f"coalesce(NOT {column} RLIKE {_whole_value(_FALSE)}, true)"
+    return F.expr(f"{_match(name, _FALSE)} IS NULL")
+
+
+def _match(name: str, pattern: str) -> str:
+    """SQL for the value without its outer white space if that is all `pattern`, else null."""
+    padding = f"[{WHITE_SPACE}]*+"
+    return f"nullif(regexp_extract({name}, '^{padding}({pattern}){padding}$', 1), '')"
+
+
+def _ends_in_digit(name: str) -> str:
+    last = f"substr(binary({name}), -1)"
+    return f"{last} >= binary('0') AND {last} <= binary('9')"

@@ -1,30 +1,32 @@
 """Cleaning of free text."""
 
-from trastienda.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# All Unicode white space; the ideographic space, U+3000, is the last.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# All Unicode white space as escapes for a SQL string; the ideographic space, U+3000, is the last.
+WHITE_SPACE = "".join(rf"\u{code:04x}" for code in range(0x3001) if chr(code).isspace())
 
 
-def clean_text(column: str) -> str:
+def clean_text(name: str) -> Column:
     """Null for an empty string, else the text without outer white space.
 
     Trimming against a set of characters is slow, so text that starts and ends in visible ASCII,
     which is nearly all of it, is passed on as it is.
     """
-    return (
-        f"CASE WHEN {column} >= '!' AND {column} < '~' "
-        f"AND ascii(substr({column}, -1)) BETWEEN 33 AND 126 THEN {column} "
-        f"WHEN {column} <> '' THEN btrim({column}, {literal(WHITE_SPACE)}) END"
-    )
+    return F.expr(f"""
+        CASE WHEN {name} >= '!' AND {name} < '~'
+              AND substr(binary({name}), -1) >= X'21' AND substr(binary({name}), -1) <= X'7E'
+             THEN {name}
+             WHEN {name} <> '' THEN btrim({name}, '{WHITE_SPACE}')
+        END""")
 
 
-def title_case(text: str) -> str:
+def title_case(text: Column | str) -> Column:
     """Every run of letters capitalised: 'costa-rica' gives 'Costa-Rica'."""
-    runs = literal(r"\p{L}+|\P{L}+")
-    return f"array_join(transform(regexp_extract_all({text}, {runs}, 0), run -> initcap(run)), '')"
+    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
+    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
 
 
-def pseudonym(identifier: str) -> str:
+def pseudonym(name: str) -> Column:
     """SHA-256 of a whole-number id written in decimal, as lower-case hexadecimal."""
-    return f"sha2(CAST({identifier} AS STRING), 256)"
+    return F.sha2(F.col(name).cast("string"), 256)

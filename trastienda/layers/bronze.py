@@ -1,24 +1,23 @@
 """Bronze: every delivered row, unchanged, stamped with the batch that brought it."""
 
-from __future__ import annotations
-
 import re
 import time
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.functions.literals import literal
-from trastienda.operators.frames import aggregate, project, union_all
+from trastienda.functions.dates import moment
+from trastienda.operators.frames import union_all
 from trastienda.session import in_parallel
 from trastienda.sources import schemas
 from trastienda.sources.evidence import Evidence
-from trastienda.sources.files import Folder
-from trastienda.sources.tables import COMPLETE_MARKER, FolderTables, TableSet
+from trastienda.sources.files import BYTES_PER_MB, Folder
+from trastienda.sources.tables import COMPLETE_MARKER, FolderTables, TableSet, write_parquet
 
 _LOG_SCHEMA = schemas.FEEDS["ctl_ingest_log"]
+_LOG_FIGURES = ("records_processed", "file_size_mb", "duration_seconds")
 
 
 @dataclass(frozen=True)
@@ -38,6 +37,14 @@ class Batch:
         day = f"{self.ingestion_timestamp:year=%Y/month=%m/day=%d}"
         return f"{table}/{day}/batch={self.batch_id}"
 
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        audit = {
+            "ingestion_timestamp": moment(self.ingestion_timestamp),
+            "source_system": F.lit(self.source_system),
+            "batch_id": F.lit(self.batch_id),
+        }
+        return rows.withColumns(audit)
+
 
 class BronzeBatch(FolderTables):
     """The source tables as a single batch stored them, without the audit columns."""
@@ -68,72 +75,69 @@ class Bronze:
         and copies only the tables which that attempt did not finish.
         """
         source.require(schemas.SOURCE)
-        if not self.folder.exists(self._header(batch.batch_id)):
-            self.folder.write_record(self._header(batch.batch_id), asdict(batch), exclusive=True)
+        if not self.folder.exists(_header(batch.batch_id)):
+            self.folder.write_record(_header(batch.batch_id), asdict(batch), exclusive=True)
         batch = self.tables(batch.batch_id).batch
         log = in_parallel(self.spark, lambda name: self._copy(source, name, batch), schemas.SOURCE)
 
-        entries = [entry | asdict(batch) for entry in log.values()]
-        figures = ("records_processed", "file_size_mb", "duration_seconds")
-        totals = {f"total {name}": round(sum(e[name] for e in entries), 4) for name in figures}
+        entries = log.values()
         rows = [[entry[name] for name in schemas.column_names(_LOG_SCHEMA)] for entry in entries]
+        totals = {f"total {name}": round(sum(e[name] for e in entries), 4) for name in _LOG_FIGURES}
         evidence.record("bronze_ingest", rows, asdict(batch) | {"tables": len(rows)} | totals)
         return {name: entry["records_processed"] for name, entry in log.items()}
 
     def tables(self, batch_id: str) -> BronzeBatch:
         """The tables of one batch, for Silver to read."""
-        header = self.folder.read_record(self._header(batch_id))
+        header = self.folder.read_record(_header(batch_id))
         if header is None:
             raise FileNotFoundError(f"No batch {batch_id!r} in {self.folder.address}")
-        moment = datetime.fromisoformat(header["ingestion_timestamp"])
-        batch = Batch(moment, header["source_system"], batch_id)
+        ingested = datetime.fromisoformat(header["ingestion_timestamp"])
+        batch = Batch(ingested, header["source_system"], batch_id)
         return BronzeBatch(self.spark, self.folder.address, batch)
 
     def log(self) -> DataFrame:
         """Rows, size and duration of every table of every batch; volume checks read this."""
-        return self.spark.read.schema(_LOG_SCHEMA).json(self.folder / "log/*/*.json")
+        return self.spark.read.json(self.folder / "log", _LOG_SCHEMA, recursiveFileLookup=True)
 
     def contents(self) -> DataFrame:
-        """The rows really stored for each table and batch, with the logged size and duration."""
-        labels = f"{schemas.AUDIT}, year string, month string, day string"
+        """The log, with each batch's folder and with the rows that are really stored for it."""
+        keys = ["table_name", "batch_id"]
+        reader = self.spark.read.schema(schemas.AUDIT)
         stored = union_all(
-            project(
-                self.spark.read.schema(labels).parquet(self.folder / name),
-                "*",
-                table_name=literal(name),
-            )
+            reader.parquet(self.folder / name).select(F.lit(name).alias("table_name"), "batch_id")
             for name in schemas.SOURCE
         )
-        keys = ["table_name", "batch_id"]
-        audit = [*keys, "source_system", "ingestion_timestamp"]
-        counted = aggregate(stored, [*audit, "year", "month", "day"], records_processed="count(*)")
-        measured = self.log().select(*keys, "file_size_mb", "duration_seconds")
-        return counted.join(measured, keys, "left").selectExpr(
-            *audit,
-            "concat('year=', year, '/month=', month, '/day=', day) AS partition_path",
-            "records_processed",
-            "file_size_mb",
-            "duration_seconds",
+        day = F.date_format(F.to_date("ingestion_timestamp"), "'year='yyyy'/month='MM'/day='dd")
+        return (
+            self.log()
+            .join(stored.groupBy(*keys).count(), keys, "left")
+            .select(
+                *keys,
+                "source_system",
+                "ingestion_timestamp",
+                day.alias("partition_path"),
+                F.coalesce("count", F.lit(0)).alias("records_processed"),
+                "file_size_mb",
+                "duration_seconds",
+            )
         )
 
     def _copy(self, source: TableSet, name: str, batch: Batch) -> dict:
         """Copy one table unless the log already has it, and return its log entry."""
         log_name = f"log/{batch.batch_id}/{name}.json"
         if entry := self.folder.read_record(log_name):
-            return entry
-        started, copied = time.monotonic(), Observation()
-        audit = {column: literal(value) for column, value in asdict(batch).items()}
-        rows = project(source.read(name), "*", **audit).observe(copied, F.expr("count(*) AS rows"))
-        rows.write.mode("overwrite").parquet(self.folder / batch.location(name))
+            return entry | asdict(batch)
+        started, location = time.monotonic(), batch.location(name)
+        rows = write_parquet(batch.stamp(source.read(name)), self.folder / location)
         entry = asdict(batch) | {
             "table_name": name,
-            "records_processed": copied.get["rows"],
-            "file_size_mb": round(self.folder.size_mb(batch.location(name)), 4),
+            "records_processed": rows,
+            "file_size_mb": round(self.folder.size(location) / BYTES_PER_MB, 4),
             "duration_seconds": round(time.monotonic() - started, 2),
         }
         self.folder.write_record(log_name, entry)
         return entry
 
-    @staticmethod
-    def _header(batch_id: str) -> str:
-        return f"batches/{batch_id}.json"
+
+def _header(batch_id: str) -> str:
+    return f"batches/{batch_id}.json"

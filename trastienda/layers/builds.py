@@ -1,25 +1,20 @@
 """Jobs that store the Silver and Gold layers, and the totals that prove what they stored."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trastienda.config import BusinessRules, Folders
+from trastienda.config import DEFAULT_RULES, BusinessRules
 from trastienda.functions.amounts import exact_sum
-from trastienda.functions.literals import literal
+from trastienda.functions.labels import any_null
 from trastienda.layers import dimensions, facts, kpis, rfm
-from trastienda.layers.bronze import Bronze
+from trastienda.layers.lake import DAILY_KPI, Lake
 from trastienda.layers.warehouse import Warehouse
-from trastienda.operators.frames import derive, project, union_all
-from trastienda.session import in_parallel, scratch_folder
+from trastienda.operators.frames import union_all
+from trastienda.session import in_parallel
 from trastienda.sources import schemas
-from trastienda.sources.evidence import EVIDENCE, Evidence
 from trastienda.sources.tables import Layer, TableSet
-from trastienda.sources.versioned import by_month
-
-DAILY_KPI = "kpi_ventas_diarias"
 
 # The column whose sum serves as the control total of each stored table.
 CONTROL_COLUMNS = {
@@ -42,25 +37,6 @@ CONTROL_COLUMNS = {
 }
 
 
-class Lake:
-    """The stored layers of one deployment."""
-
-    def __init__(self, spark: SparkSession, folders: Folders) -> None:
-        self.spark, self.folders = spark, folders
-        self.bronze = Bronze(spark, folders.bronze)
-        self.silver = Layer(spark, folders.silver, schemas.SILVER)
-        self.gold = Layer(spark, folders.gold, schemas.GOLD)
-        by_period = {DAILY_KPI: f"{schemas.GOLD[DAILY_KPI]}, year int, month int"}
-        self.gold_partitioned = Layer(spark, folders.gold_partitioned, by_period)
-        self.errors = Layer(spark, folders.errors, {"error_table": EVIDENCE["error_table"]})
-        self.evidence = Evidence(spark, folders.evidence)
-
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> Lake:
-        """An empty lake in the shared scratch space, for a trial run."""
-        return cls(spark, Folders.under(scratch_folder(spark, "lake")))
-
-
 def build_silver(source: TableSet, silver: Layer) -> dict[str, int]:
     """Clean the seven source tables into `silver`; return the rows stored for each."""
     source.require(schemas.SOURCE)
@@ -68,7 +44,7 @@ def build_silver(source: TableSet, silver: Layer) -> dict[str, int]:
     return in_parallel(silver.spark, lambda name: silver.write(name, cleaned(name)), schemas.SILVER)
 
 
-def build_gold(silver: Layer, gold: Layer, rules: BusinessRules = BusinessRules()) -> dict[str, int]:
+def build_gold(silver: Layer, gold: Layer, rules: BusinessRules = DEFAULT_RULES) -> dict[str, int]:
     """Build the star schema from stored `silver` into `gold`; return the rows stored for each.
 
     The dimensions and the sales fact come first. The other five tables then read them from
@@ -106,10 +82,10 @@ def partition_daily_kpi(lake: Lake) -> int:
 
     Readers can then fetch one period. The copy replaces the earlier one, months and all.
     """
-    months = by_month("fec_trans")
-    kpi = derive(lake.gold.read(DAILY_KPI), **months).hint("rebalance", *months)
+    months = {"year": F.year("fec_trans"), "month": F.month("fec_trans")}
+    kpi = lake.gold.read(DAILY_KPI).withColumns(months).hint("rebalance", *months)
     rows = lake.gold_partitioned.write(DAILY_KPI, kpi, partition_by=months)
-    files = len(lake.gold_partitioned.read(DAILY_KPI).inputFiles())
+    files = len(lake.gold_partitioned.folder.glob(f"{DAILY_KPI}/*/*/*.parquet"))
     summary = {"partitioned by": ", ".join(months), "rows": rows, "files": files}
     lake.evidence.record("kpi_partitioned_write", [(DAILY_KPI, rows, files)], summary)
     return rows
@@ -119,14 +95,13 @@ def control_totals(layer: Layer) -> DataFrame:
     """For each stored table: its rows, those with a missing date, and its control total."""
 
     def totals(name: str) -> DataFrame:
-        types = schemas.column_types(layer.declared[name])
-        undated = [f"{column} IS NULL" for column, kind in types.items() if kind == "date"]
-        return project(
-            layer.read(name),
-            table_name=literal(name),
-            row_count="count(*)",
-            null_dates=f"count_if({' OR '.join(undated) or 'false'})",
-            control_total=exact_sum(CONTROL_COLUMNS[name]),
+        table = layer.read(name)
+        undated = any_null(column for column, kind in table.dtypes if kind == "date")
+        return table.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(undated).alias("null_dates"),
+            exact_sum(CONTROL_COLUMNS[name]).alias("control_total"),
         )
 
     return union_all(map(totals, layer.declared))

@@ -1,17 +1,18 @@
 """The Gold dimensions: products, stores and customers."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trastienda.config import ANONYMOUS_MEMBER
 from trastienda.functions.amounts import times
-from trastienda.functions.literals import recode
+from trastienda.functions.labels import recode
 from trastienda.functions.text import pseudonym
 from trastienda.layers.silver import NOT_GIVEN
-from trastienda.operators.frames import derive, small_table
+from trastienda.operators.frames import small_table
 from trastienda.sources import schemas
 
+CATEGORY_LEVELS = ["categoria_n1", "categoria_n2", "categoria_n3"]
+
 # Estimated margin, as a share of the list price, by top-level category.
 CATEGORY_MARGINS = {
     "Alimentos y bebidas": 0.18,
@@ -29,18 +30,20 @@ def as_gold(df: DataFrame, table: str) -> DataFrame:
     return df.selectExpr(*schemas.column_names(schemas.GOLD[table]))
 
 
-def describe(facts: DataFrame, dimension: DataFrame, *attributes: str) -> DataFrame:
+def describe(facts: DataFrame, dimension: DataFrame, *attributes: Column | str) -> DataFrame:
     """Add `attributes` of a dimension, whose key is its first column; null where it is unknown."""
     key = dimension.columns[0]
-    return facts.join(dimension.selectExpr(key, *attributes), key, "left")
+    return facts.join(dimension.select(key, *attributes), key, "left")
 
 
 def catalogue(articles: DataFrame) -> DataFrame:
     """Every article with its categories and the margin estimated for them."""
-    levels = {f"id_categ_n{level}": f"categoria_n{level}" for level in (1, 2, 3)}
-    share = recode("categoria_n1", CATEGORY_MARGINS, DEFAULT_MARGIN)
-    rated = derive(articles.withColumnsRenamed(levels), margen_estimado_pct=share)
-    return derive(rated, margen_estimado_valor=times("precio_lista", "margen_estimado_pct"))
+    levels = {f"id_categ_n{number}": name for number, name in enumerate(CATEGORY_LEVELS, 1)}
+    return (
+        articles.withColumnsRenamed(levels)
+        .withColumn("margen_estimado_pct", recode("categoria_n1", CATEGORY_MARGINS, DEFAULT_MARGIN))
+        .withColumn("margen_estimado_valor", times("precio_lista", "margen_estimado_pct"))
+    )
 
 
 def product_dimension(articles: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def product_dimension(articles: DataFrame, suppliers: DataFrame) -> DataFrame:
     products = describe(
         catalogue(articles),
         suppliers,
-        "razon_social AS proveedor",
+        F.col("razon_social").alias("proveedor"),
         "pais_origen",
         "tiempo_repo_dias",
         "calificacion_calidad",
@@ -67,5 +70,10 @@ def customer_dimension(members: DataFrame) -> DataFrame:
         [(ANONYMOUS_MEMBER, None, NOT_GIVEN, NOT_GIVEN, NOT_GIVEN, NOT_GIVEN, True, None, 0)],
         schemas.SILVER["crm_miembros"],
     )
-    customers = members.where(f"id_miembro <> {ANONYMOUS_MEMBER}").unionByName(anonymous)
-    return as_gold(derive(customers, id_miembro_hash=pseudonym("id_miembro")), "dim_clientes")
+    customers = without_anonymous(members).unionByName(anonymous)
+    return as_gold(customers.withColumn("id_miembro_hash", pseudonym("id_miembro")), "dim_clientes")
+
+
+def without_anonymous(df: DataFrame) -> DataFrame:
+    """The rows that name a real member."""
+    return df.where(F.col("id_miembro") != ANONYMOUS_MEMBER)

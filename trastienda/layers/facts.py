@@ -1,14 +1,13 @@
 """The Gold facts of sales, inventory and returns."""
 
-from __future__ import annotations
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from trastienda.config import ANONYMOUS_MEMBER, BusinessRules
+from trastienda.config import BusinessRules
 from trastienda.functions.amounts import exact_sum, minus, ratio, times
-from trastienda.layers.dimensions import as_gold, describe
-from trastienda.operators.copies import replicate
-from trastienda.operators.frames import aggregate, derive, materialise, project, with_scalar
+from trastienda.layers.dimensions import CATEGORY_LEVELS, as_gold, describe
+from trastienda.operators.copies import collapse_copies, replicate
+from trastienda.operators.frames import materialise, overall, union_all
 from trastienda.operators.joins import lookup
 
 # An article in a store: the grain of stock and of demand.
@@ -17,8 +16,8 @@ SHELF = ["art_id", "id_tienda"]
 
 def known_sales(sales: DataFrame, articles: DataFrame, stores: DataFrame) -> DataFrame:
     """The sales whose article and store exist."""
-    known_article = sales.join(articles.select("art_id"), "art_id", "left_semi")
-    return known_article.join(stores.select("id_tienda"), "id_tienda", "left_semi")
+    known_store = sales.join(stores.select("id_tienda"), "id_tienda", "left_semi")
+    return known_store.join(articles.select("art_id"), "art_id", "left_semi")
 
 
 def sales_fact(sales: DataFrame, articles: DataFrame, stores: DataFrame) -> DataFrame:
@@ -26,30 +25,26 @@ def sales_fact(sales: DataFrame, articles: DataFrame, stores: DataFrame) -> Data
     return as_gold(known_sales(sales, articles, stores), "fact_ventas")
 
 
-def each_sale_once(sales: DataFrame, *columns: str) -> DataFrame:
-    """One row for each sale, with `columns`.
+def each_sale_once(sales: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row for each sale, with its id, `columns` and its number of `copies`.
 
-    Rows that share an id are exact copies, so a plain `distinct` over the needed columns does it,
-    and collapses a large group of copies before the shuffle.
+    Rows that share an id are exact copies. Counting these rows therefore counts distinct sales,
+    with a much narrower shuffle than `count_distinct` needs beside other aggregates.
     """
-    return sales.selectExpr("id_trans", *columns).distinct()
-
-
-def member_sales(sales: DataFrame) -> DataFrame:
-    return sales.where(f"id_miembro <> {ANONYMOUS_MEMBER}")
+    return collapse_copies(sales.select("id_trans", *columns))
 
 
 def recent_units(sales: DataFrame, rules: BusinessRules) -> DataFrame:
     """`recent_units` sold of each article and store, in the window that ends on the last sale."""
-    first_day = f"date_sub(max(fec_trans), {rules.consumption_window_days - 1})"
-    recent = with_scalar(sales, "first_day", sales, first_day).where("fec_trans >= first_day")
-    return aggregate(recent, SHELF, recent_units=exact_sum("qty_vendida"))
+    first_day = F.date_sub(F.max("fec_trans"), rules.consumption_window_days - 1)
+    recent = sales.where(F.col("fec_trans") >= overall(sales, first_day))
+    return recent.groupBy(*SHELF).agg(exact_sum("qty_vendida").alias("recent_units"))
 
 
 def average_consumption(sales: DataFrame, rules: BusinessRules) -> DataFrame:
     """Recent units a day for each article and store; days without sales count as days."""
-    daily = f"recent_units / {rules.consumption_window_days}"
-    return project(recent_units(sales, rules), *SHELF, promedio_consumo_14dias=daily)
+    daily = F.col("recent_units") / rules.consumption_window_days
+    return recent_units(sales, rules).select(*SHELF, daily.alias("promedio_consumo_14dias"))
 
 
 def with_coverage(counts: DataFrame, rules: BusinessRules) -> DataFrame:
@@ -58,54 +53,42 @@ def with_coverage(counts: DataFrame, rules: BusinessRules) -> DataFrame:
     Stock that does not sell lasts forever. The alert compares products, not the quotient, so a
     cover of exactly the threshold never raises it.
     """
-    days = rules.consumption_window_days
-    needed = times("recent_units", str(rules.stock_break_threshold_days))
-    return derive(
-        derive(counts, recent_units="coalesce(recent_units, 0D)"),
-        promedio_consumo_14dias=f"recent_units / {days}",
-        cobertura_dias=f"IF(recent_units > 0, stock_fisico * {days} / recent_units, double('inf'))",
-        alerta_quiebre=f"recent_units > 0 AND {times('stock_fisico', str(days))} < {needed}",
-    ).drop("recent_units")
+    units = F.coalesce("recent_units", F.lit(0.0))
+    stock_days = times("stock_fisico", rules.consumption_window_days)
+    runs_out = stock_days < times(units, rules.stock_break_threshold_days)
+    coverage = {
+        "promedio_consumo_14dias": units / rules.consumption_window_days,
+        "cobertura_dias": F.when(units > 0, stock_days / units).otherwise(float("inf")),
+        "alerta_quiebre": (units > 0) & runs_out,
+    }
+    return counts.withColumns(coverage).drop("recent_units")
 
 
 def inventory_fact(stock: DataFrame, sales: DataFrame, rules: BusinessRules) -> DataFrame:
     """Every stock count, measured against the current consumption of its article and store."""
     covered = with_coverage(lookup(stock, recent_units(sales, rules), SHELF), rules)
     gap = minus("stock_fisico", "stock_minimo_config")
-    return as_gold(derive(covered, diferencia_stock_minimo=gap), "fact_inventario")
+    return as_gold(covered.withColumn("diferencia_stock_minimo", gap), "fact_inventario")
 
 
-def with_original_sale(returns: DataFrame, sales: DataFrame, *columns: str) -> DataFrame:
+def with_original_sale(returns: DataFrame, sales: DataFrame, *columns: Column | str) -> DataFrame:
     """Add `columns` of each return's sale, and `sale_copies`; all null if there is no such sale.
 
-    Copies of a sale are counted before the join, so they cannot pile up in one of its tasks.
+    Copies of a sale are counted before the join, so they cannot pile up in one of its tasks. The
+    sales are shuffled once: the few that were returned are picked out in that same partitioning.
     """
     key = "id_trans_origen"
-    originals = sales.selectExpr(f"id_trans AS {key}", *columns)
-    counted = aggregate(originals, originals.columns, sale_copies="count(*)")
-    # Where the returned ids are few enough to broadcast, Spark applies this before the shuffle.
-    return lookup(returns, counted.join(returns.select(key).distinct(), key, "left_semi"), [key])
+    sales = sales.select(F.col("id_trans").alias(key), *columns)
+    originals = sales.groupBy(key).agg(
+        F.count("*").alias("sale_copies"), *(F.max(name).alias(name) for name in sales.columns[1:])
+    )
+    returned = originals.join(returns.select(key).distinct(), key, "left_semi")
+    return lookup(returns, returned, [key])
 
 
 def return_rates(returns: DataFrame, sales: DataFrame) -> DataFrame:
     """Units returned, in any state, over units sold, for every article that was ever sold."""
-    return _return_rates(with_original_sale(returns, sales), sales)
-
-
-def _return_rates(matched: DataFrame, sales: DataFrame) -> DataFrame:
-    """A return counts once for each copy of its sale, just as those copies count as sold."""
-    sold = project(sales, "art_id", was_sold="true", sold="qty_vendida", back="0D")
-    back = times("qty_devuelta", "coalesce(sale_copies, 1)")
-    returned = project(matched, "art_id", was_sold="false", sold="0D", back=back)
-    units = aggregate(
-        sold.unionByName(returned),
-        ["art_id"],
-        was_sold="any(was_sold)",
-        unidades_vendidas=exact_sum("sold"),
-        unidades_devueltas=exact_sum("back"),
-    )
-    rate = ratio("unidades_devueltas", "unidades_vendidas")
-    return derive(units.where("was_sold").drop("was_sold"), tasa_devolucion_articulo=rate)
+    return _return_rates(_with_sale_copies(returns, sales), sales)
 
 
 def returns_fact(returns: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -114,8 +97,29 @@ def returns_fact(returns: DataFrame, sales: DataFrame, products: DataFrame) -> D
     A return whose sale was delivered several times appears once for each delivery.
     """
     sale = ["precio_unitario_venta", "vr_venta_neto", "canal_venta"]
-    matched = materialise(with_original_sale(returns, sales, *sale))
+    matched = materialise(_with_sale_copies(returns, sales, *sale))
     rates = _return_rates(matched, sales).select("art_id", "tasa_devolucion_articulo")
-    paired = replicate(matched, "coalesce(sale_copies, 1)", "copy_no")
-    described = describe(paired, products, "categoria_n1", "categoria_n2", "categoria_n3")
+    described = describe(replicate(matched), products, *CATEGORY_LEVELS)
     return as_gold(lookup(described, rates, ["art_id"]), "fact_devoluciones")
+
+
+def _with_sale_copies(returns: DataFrame, sales: DataFrame, *columns: str) -> DataFrame:
+    """A return counts once for each copy of its sale, just as those copies count as sold."""
+    matched = with_original_sale(returns, sales, *columns)
+    return matched.withColumn("copies", F.coalesce("sale_copies", F.lit(1)))
+
+
+def _return_rates(returns: DataFrame, sales: DataFrame) -> DataFrame:
+    movements = union_all(
+        [
+            sales.select("art_id", "qty_vendida", F.lit(True).alias("was_sold")),
+            returns.select("art_id", "qty_devuelta", "copies"),
+        ]
+    )
+    units = movements.groupBy("art_id").agg(
+        F.bool_or("was_sold").alias("was_sold"),
+        exact_sum("qty_vendida").alias("unidades_vendidas"),
+        exact_sum("qty_devuelta", weight="copies").alias("unidades_devueltas"),
+    )
+    rate = ratio("unidades_devueltas", "unidades_vendidas")
+    return units.where("was_sold").drop("was_sold").withColumn("tasa_devolucion_articulo", rate)

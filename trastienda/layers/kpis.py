@@ -1,70 +1,90 @@
 """The Gold KPI tables: daily sales and the best-selling articles."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trastienda.config import BusinessRules
 from trastienda.functions.amounts import exact_sum, minus, ratio, to_cents
+from trastienda.functions.dates import by_calendar_day
 from trastienda.layers.dimensions import as_gold
-from trastienda.operators.frames import aggregate, derive
+from trastienda.layers.facts import each_sale_once
 from trastienda.operators.ordered import top_per_group
 
 SERIES = ["id_pais", "canal_venta", "categoria_n1"]
 KPI_KEYS = ["fec_trans", *SERIES]
-HAS_KPI_KEYS = " AND ".join(f"{key} IS NOT NULL" for key in KPI_KEYS)
-
-_VOLUME = {
-    "ventas_netas": exact_sum("vr_venta_neto"),
-    "unidades_vendidas": exact_sum("qty_vendida"),
-    "transacciones": "count(DISTINCT id_trans)",
-}
-
+COMPARISON_DAYS = 7
 
-def with_country_and_category(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """The sales of known stores and articles, with `id_pais` and `categoria_n1`."""
-    located = sales.join(stores.select("id_tienda", "id_pais"), "id_tienda")
-    return located.join(products.select("art_id", "categoria_n1"), "art_id")
+# What the daily KPI reads of a sale, besides its id.
+SALE_COLUMNS = [
+    "id_tienda",
+    "art_id",
+    "fec_trans",
+    "canal_venta",
+    "qty_vendida",
+    "descuento_aplicado",
+    "venta_bruta",
+    "vr_venta_neto",
+]
 
 
 def daily_sales_kpi(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Sales by day, country, channel and category, compared with the same day a week earlier.
 
-    Sales that lack one of the four, or whose store or article is unknown, are left out. The
-    earlier day is found by date, not by position, because a series can have gaps.
+    Sales that lack one of the four, or whose store or article is unknown, are left out.
     """
-    days = aggregate(
-        with_country_and_category(sales, stores, products).where(HAS_KPI_KEYS),
-        KPI_KEYS,
-        **_VOLUME,
-        descuento_total=exact_sum("descuento_aplicado"),
-        venta_bruta=exact_sum("venta_bruta"),
-    )
-    week_earlier = (
-        f"PARTITION BY {', '.join(SERIES)} ORDER BY unix_date(fec_trans) "
-        "RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
-    )
-    compared = derive(
-        days,
-        ticket_promedio=ratio("ventas_netas", "transacciones"),
-        tasa_descuento_promedio=ratio("descuento_total", "venta_bruta"),
-        ventas_netas_semana_anterior=f"coalesce(max(ventas_netas) OVER ({week_earlier}), 0D)",
-    )
-    change = minus("ventas_netas", "ventas_netas_semana_anterior")
-    return derive(
-        compared, variacion_vs_semana_anterior=ratio(change, "ventas_netas_semana_anterior")
+    return with_week_earlier(daily_totals(each_sale_once(sales, *SALE_COLUMNS), stores, products))
+
+
+def daily_totals(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """The figures that depend on their own day alone, from distinct sales and their `copies`."""
+    return (
+        with_country_and_category(sales, stores, products)
+        .dropna(subset=KPI_KEYS)
+        .groupBy(*KPI_KEYS)
+        .agg(
+            *_volume(),
+            exact_sum("descuento_aplicado", weight="copies").alias("descuento_total"),
+            exact_sum("venta_bruta", weight="copies").alias("venta_bruta"),
+        )
+        .withColumn("ticket_promedio", ratio("ventas_netas", "transacciones"))
+        .withColumn("tasa_descuento_promedio", ratio("descuento_total", "venta_bruta"))
     )
 
 
+def with_week_earlier(days: DataFrame) -> DataFrame:
+    """Compare with the day a week earlier, found by date because a series can have gaps."""
+    lag = by_calendar_day(SERIES, "fec_trans").rangeBetween(-COMPARISON_DAYS, -COMPARISON_DAYS)
+    earlier = "ventas_netas_semana_anterior"
+    compared = days.withColumn(earlier, F.coalesce(F.max("ventas_netas").over(lag), F.lit(0.0)))
+    change = ratio(minus("ventas_netas", earlier), earlier)
+    return compared.withColumn("variacion_vs_semana_anterior", change)
+
+
+def with_country_and_category(
+    sales: DataFrame, stores: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The sales of known stores and articles, with `id_pais` and `categoria_n1`."""
+    located = sales.join(stores.select("id_tienda", "id_pais"), "id_tienda")
+    return located.join(products.select("art_id", "categoria_n1"), "art_id")
+
+
 def top_articles_kpi(sales: DataFrame, products: DataFrame, rules: BusinessRules) -> DataFrame:
     """The articles with the highest net sales in each category; ties go to the smaller id."""
     named = products.select("art_id", "categoria_n1", "desc_art").dropna()
-    articles = aggregate(sales, ["art_id"], **_VOLUME).join(named, "art_id")
+    once = each_sale_once(sales, "art_id", "qty_vendida", "vr_venta_neto")
     best = top_per_group(
-        articles,
+        once.groupBy("art_id").agg(*_volume()).join(named, "art_id"),
         ["categoria_n1"],
-        f"{to_cents('ventas_netas')} DESC, art_id",
+        [to_cents("ventas_netas").desc(), "art_id"],
         rules.top_articles_per_category,
-        "ranking_categoria",
+        rank="ranking_categoria",
     )
     return as_gold(best, "kpi_top_articulos_categoria").orderBy("categoria_n1", "ranking_categoria")
+
+
+def _volume() -> list[Column]:
+    return [
+        exact_sum("vr_venta_neto", weight="copies").alias("ventas_netas"),
+        exact_sum("qty_vendida", weight="copies").alias("unidades_vendidas"),
+        F.count("*").alias("transacciones"),
+    ]

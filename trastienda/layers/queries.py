@@ -1,14 +1,12 @@
 """The layers and their tables, straight from a folder of delivered Parquet tables."""
 
-from __future__ import annotations
-
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.layers import builds, facts
 from trastienda.layers.bronze import Batch
-from trastienda.layers.builds import DAILY_KPI, Lake
+from trastienda.layers.lake import DAILY_KPI, Lake
 from trastienda.layers.warehouse import Warehouse
 from trastienda.sources.tables import InputTables
 

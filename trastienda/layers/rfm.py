@@ -1,55 +1,65 @@
 """Recency, frequency and monetary (RFM) scores of the customers who bought lately."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trastienda.config import BusinessRules
 from trastienda.functions.amounts import exact_sum, to_cents
-from trastienda.functions.literals import first_match, one_of
-from trastienda.layers.dimensions import as_gold
-from trastienda.layers.facts import member_sales
-from trastienda.operators.frames import aggregate, derive, with_scalar
+from trastienda.layers.dimensions import as_gold, without_anonymous
+from trastienda.layers.facts import each_sale_once
+from trastienda.operators.frames import overall
 from trastienda.operators.ordered import with_rank
 
+MEASURES = ["recencia_dias", "frecuencia_90d", "valor_monetario_90d"]
+SCORES = ["r_score", "f_score", "m_score"]
+
 # Score combinations of the best customers, and the names of the two value segments.
-CHAMPION_SCORES = ("R5-F5-M5", "R5-F4-M5", "R4-F5-M5", "R5-F5-M4")
+CHAMPION_SCORES = ["R5-F5-M5", "R5-F4-M5", "R4-F5-M5", "R5-F5-M4"]
 CHAMPIONS = "Champions"
 REGULARS = "Segmento regular"
 
-# What each score ranks by; more is better.
-MERITS = {
-    "r_score": "double(-recencia_dias)",
-    "f_score": "double(frecuencia_90d)",
-    "m_score": to_cents("valor_monetario_90d"),
-}
 
-# Quintile limits lie evenly between the first rank and the last, so seven customers score
-# 1, 1, 2, 3, 4, 5, 5, which is not what `ntile` gives. A lone customer is average.
-_QUINTILE = "IF(group_rows = 1, 3, greatest(1, int(ceil(5 * (rank - 1) / (group_rows - 1)))))"
+def rfm_fact(sales: DataFrame, rules: BusinessRules) -> DataFrame:
+    """The measures, scores and segments of each active member."""
+    return as_gold(score(rfm_measures(sales, rules)), "fact_rfm_clientes")
 
 
 def rfm_measures(sales: DataFrame, rules: BusinessRules) -> DataFrame:
     """Recency, frequency and spend of each active member, as of the last sale to any member."""
-    bought = member_sales(sales)
-    dated = with_scalar(bought, "corte", bought, "max(fec_trans)")
+    bought = without_anonymous(sales)
+    dated = member_purchases(bought).withColumn("corte", overall(bought, F.max("fec_trans")))
     return measures_at_cutoffs(dated, rules).drop("corte")
 
 
-def measures_at_cutoffs(sales: DataFrame, rules: BusinessRules) -> DataFrame:
+def member_purchases(sales: DataFrame) -> DataFrame:
+    """What the measures need to know of each distinct sale."""
+    return each_sale_once(sales, "id_miembro", "fec_trans", "vr_venta_neto")
+
+
+def measures_at_cutoffs(purchases: DataFrame, rules: BusinessRules) -> DataFrame:
     """The measures for each member and `corte`, a column of cut-off days on or after the sale."""
-    in_window = sales.where(f"fec_trans >= date_sub(corte, {rules.rfm_window_days})")
-    members = aggregate(
-        in_window,
-        ["corte", "id_miembro"],
-        ultima_transaccion="max(fec_trans)",
-        frecuencia_90d="count(DISTINCT id_trans)",
-        valor_monetario_90d=exact_sum("vr_venta_neto"),
+    return (
+        purchases.where(F.col("fec_trans") >= F.date_sub("corte", rules.rfm_window_days))
+        .groupBy("corte", "id_miembro")
+        .agg(
+            F.max("fec_trans").alias("ultima_transaccion"),
+            F.count("*").alias("frecuencia_90d"),
+            exact_sum("vr_venta_neto", weight="copies").alias("valor_monetario_90d"),
+        )
+        .withColumn("recencia_dias", F.datediff("corte", "ultima_transaccion").cast("bigint"))
+        .where(F.col("recencia_dias") <= rules.active_customer_window_days)
     )
-    measured = derive(members, recencia_dias="bigint(datediff(corte, ultima_transaccion))")
-    return measured.where(f"recencia_dias <= {rules.active_customer_window_days}")
+
+
+def merits() -> list[Column]:
+    """What each of the `SCORES` ranks by; more is better."""
+    return [
+        -F.col("recencia_dias").cast("double"),
+        F.col("frecuencia_90d").cast("double"),
+        to_cents("valor_monetario_90d"),
+    ]
 
 
 def score(measures: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -57,18 +67,24 @@ def score(measures: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     Ties go by member id. The three rankings share one distributed sort.
     """
-    merits = ", ".join(f"'{name}', {merit}" for name, merit in MERITS.items())
-    contests = measures.selectExpr("*", f"stack({len(MERITS)}, {merits}) AS (contest, merit)")
-    ranked = with_rank(contests, [*within, "contest"], ["merit", "id_miembro"])
-    scored = aggregate(
-        derive(ranked, quintile=_QUINTILE),
-        measures.columns,
-        **{name: f"max(IF(contest = '{name}', quintile, NULL))" for name in MERITS},
+    entries = measures.select("*", F.posexplode(F.array(*merits())).alias("contest", "merit"))
+    ranked = with_rank(entries, [*within, "contest"], ["merit", "id_miembro"])
+    quintile = _quintile(F.col("rank"), F.col("group_rows"))
+    scored = ranked.groupBy(*measures.columns).agg(
+        *(
+            F.max(F.when(F.col("contest") == number, quintile)).alias(name)
+            for number, name in enumerate(SCORES)
+        )
     )
-    labelled = derive(scored, segmento_rfm="concat('R', r_score, '-F', f_score, '-M', m_score)")
-    segment = first_match({CHAMPIONS: one_of("segmento_rfm", CHAMPION_SCORES)}, REGULARS)
-    return derive(labelled, segmento_valor=segment)
+    label = F.concat(F.lit("R"), "r_score", F.lit("-F"), "f_score", F.lit("-M"), "m_score")
+    segment = F.when(label.isin(CHAMPION_SCORES), CHAMPIONS).otherwise(REGULARS)
+    return scored.withColumns({"segmento_rfm": label, "segmento_valor": segment})
 
 
-def rfm_fact(sales: DataFrame, rules: BusinessRules) -> DataFrame:
-    return as_gold(score(rfm_measures(sales, rules)), "fact_rfm_clientes")
+def _quintile(rank: Column, members: Column) -> Column:
+    """Quintile limits lie evenly between the first rank and the last; a lone member is average.
+
+    So seven members score 1, 1, 2, 3, 4, 5, 5, which is not what `ntile` gives.
+    """
+    fifths = F.ceil(5 * (rank - 1) / (members - 1)).cast("int")
+    return F.when(members == 1, 3).otherwise(F.greatest(fifths, F.lit(1)))

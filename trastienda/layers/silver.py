@@ -1,17 +1,16 @@
 """Silver: the source tables with real types, tidy text and standard codes. No row is dropped."""
 
-from __future__ import annotations
-
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trastienda.config import ANONYMOUS_MEMBER
 from trastienda.functions.amounts import minus, times
-from trastienda.functions.literals import first_match, recode
+from trastienda.functions.labels import first_match, recode
 from trastienda.functions.parsing import parse_day, parse_flag, parse_number, parse_quantity
 from trastienda.functions.text import clean_text, title_case
-from trastienda.operators.frames import aggregate, derive, with_scalar
+from trastienda.operators.frames import overall
 from trastienda.operators.joins import lookup, mark_known
 from trastienda.sources import schemas
 
@@ -55,21 +54,21 @@ AGE_LIMITS = {"18-25": 25, "26-35": 35, "36-45": 45, "46-60": 60}
 OLDEST_RANGE = "+60"
 
 
-def conform(raw: DataFrame, table: str, number: Callable[[str], str] = parse_number) -> DataFrame:
+def conform(
+    raw: DataFrame, table: str, number: Callable[[str], Column] = parse_number
+) -> DataFrame:
     """Read each text column of `raw` as the type that the Silver `table` declares for it.
 
     Ids, and extra columns such as the audit ones, pass through.
     """
     readers = {"string": clean_text, "double": number, "date": parse_day, "boolean": parse_flag}
-    delivered = set(raw.columns)
-    declared = schemas.column_types(schemas.SILVER[table]).items()
-    return derive(
-        raw, **{c: readers[kind](c) for c, kind in declared if c in delivered and kind in readers}
-    )
+    declared = schemas.column_types(schemas.SILVER[table])
+    to_read = [name for name in raw.columns if declared.get(name) in readers]
+    return raw.withColumns({name: readers[declared[name]](name) for name in to_read})
 
 
 def clean_suppliers(raw: DataFrame) -> DataFrame:
-    return derive(conform(raw, "mstr_proveedores"), pais_origen=title_case("pais_origen"))
+    return conform(raw, "mstr_proveedores").withColumn("pais_origen", title_case("pais_origen"))
 
 
 def clean_articles(raw: DataFrame) -> DataFrame:
@@ -78,26 +77,27 @@ def clean_articles(raw: DataFrame) -> DataFrame:
 
 def clean_stores(raw: DataFrame) -> DataFrame:
     """Stores with named formats, one spelling of each country, and their distribution zone."""
-    named = derive(
-        conform(raw, "mstr_tiendas"),
-        tipo_tienda=recode("tipo_tienda", STORE_TYPES, OTHER_STORE_TYPE),
-        id_pais=title_case("id_pais"),
+    return (
+        conform(raw, "mstr_tiendas")
+        .withColumn("tipo_tienda", recode("tipo_tienda", STORE_TYPES, OTHER_STORE_TYPE))
+        .withColumn("id_pais", title_case("id_pais"))
+        .withColumn("zona_distribucion_asignada", recode("id_pais", DISTRIBUTION_ZONES, OTHER_ZONE))
     )
-    zone = recode("id_pais", DISTRIBUTION_ZONES, OTHER_ZONE)
-    return derive(named, zona_distribucion_asignada=zone)
 
 
 def type_members(raw: DataFrame) -> DataFrame:
     """Members with real types and a standard gender, before anything is imputed."""
-    return derive(conform(raw, "crm_miembros"), genero=recode("genero", GENDERS, NOT_GIVEN))
+    return conform(raw, "crm_miembros").withColumn("genero", recode("genero", GENDERS, NOT_GIVEN))
 
 
 def clean_members(raw: DataFrame) -> DataFrame:
     """Members with an age range for everyone, and their tenure at the latest known purchase."""
     members = type_members(raw)
-    dated = with_scalar(_impute_age_range(members), "today", members, "max(fec_ultima_compra)")
-    tenure = "IF(fec_registro > today, 0, datediff(today, fec_registro))"
-    return dated.selectExpr(*raw.columns, f"bigint({tenure}) AS antiguedad_dias")
+    dated = _impute_age_range(members).withColumn(
+        "days", F.datediff(overall(members, F.max("fec_ultima_compra")), "fec_registro")
+    )
+    tenure = F.when(F.col("days") < 0, 0).otherwise(F.col("days")).cast("bigint")
+    return dated.select(*raw.columns, tenure.alias("antiguedad_dias"))
 
 
 def _impute_age_range(members: DataFrame) -> DataFrame:
@@ -106,38 +106,42 @@ def _impute_age_range(members: DataFrame) -> DataFrame:
     Spark's exact median keeps a count for each distinct value, here five, so it stays small
     however many members a channel has.
     """
-    aged = derive(members, age=recode("rango_edad", AGE_MIDPOINTS))
-    by_channel = aggregate(aged, ["canal_pref"], channel_age="median(age)")
-    known = with_scalar(lookup(aged, by_channel, ["canal_pref"]), "usual_age", aged, "median(age)")
-    ranges = {name: f"age <= {limit}" for name, limit in AGE_LIMITS.items()}
-    return derive(
-        derive(known, age="coalesce(age, channel_age, usual_age)"),
-        rango_edad=first_match(ranges | {OLDEST_RANGE: "age IS NOT NULL"}, NOT_GIVEN),
+    aged = members.withColumn("age", recode("rango_edad", AGE_MIDPOINTS))
+    by_channel = aged.groupBy("canal_pref").agg(F.median("age").alias("channel_age"))
+    filled = lookup(aged, by_channel, ["canal_pref"]).withColumn(
+        "age", F.coalesce("age", "channel_age", overall(aged, F.median("age")))
     )
+    ranges = {name: F.col("age") <= limit for name, limit in AGE_LIMITS.items()}
+    ranges[OLDEST_RANGE] = F.isnotnull("age")
+    return filled.withColumn("rango_edad", first_match(ranges, NOT_GIVEN))
 
 
 def price_sales(raw: DataFrame) -> DataFrame:
     """Typed sales with their gross amount and `net_before_floor`, which can be negative."""
-    typed = conform(raw, "trans_ventas")
-    gross = derive(typed, venta_bruta=times("qty_vendida", "precio_unitario_venta"))
-    return derive(gross, net_before_floor=minus("venta_bruta", "descuento_aplicado"))
+    return (
+        conform(raw, "trans_ventas")
+        .withColumn("venta_bruta", times("qty_vendida", "precio_unitario_venta"))
+        .withColumn("net_before_floor", minus("venta_bruta", "descuento_aplicado"))
+    )
 
 
-def clean_sales(raw: DataFrame, members: DataFrame | None = None) -> DataFrame:
-    """Typed sales with gross and net amounts; the net is never below 0.
+def clean_sales(raw: DataFrame) -> DataFrame:
+    """Typed sales with gross and net amounts; the net is never below 0. Buyers stay as delivered."""
+    amounts = {
+        "vr_venta_neto": F.greatest("net_before_floor", F.lit(0.0)),
+        "ind_venta_descuento": F.col("descuento_aplicado") > 0,
+    }
+    return price_sales(raw).withColumns(amounts).drop("net_before_floor")
 
-    Buyers that are not among `members` become the anonymous member. Work that does not care who
-    bought can leave `members` out, which keeps the delivered id and saves a join.
-    """
-    if members is not None:
-        marked = mark_known(raw, members, "id_miembro", "is_member")
-        buyer = f"IF(is_member, id_miembro, {ANONYMOUS_MEMBER})"
-        raw = derive(marked, id_miembro=buyer).drop("is_member")
-    return derive(
-        price_sales(raw),
-        vr_venta_neto="greatest(net_before_floor, 0D)",
-        ind_venta_descuento="descuento_aplicado > 0",
-    ).drop("net_before_floor")
+
+def settle_buyers(sales: DataFrame, members: DataFrame) -> DataFrame:
+    """Hand the sales of buyers who are not among `members` to the anonymous member."""
+    marked = mark_known(sales, members, "id_miembro", "is_member")
+    return marked.withColumn("id_miembro", member_or_anonymous("is_member")).drop("is_member")
+
+
+def member_or_anonymous(is_member: str) -> Column:
+    return F.when(F.col(is_member), F.col("id_miembro")).otherwise(ANONYMOUS_MEMBER)
 
 
 def clean_stock(raw: DataFrame) -> DataFrame:
@@ -146,4 +150,4 @@ def clean_stock(raw: DataFrame) -> DataFrame:
 
 def clean_returns(raw: DataFrame) -> DataFrame:
     typed = conform(raw, "post_devoluciones", number=parse_quantity)
-    return derive(typed, motivo_desc=recode("motivo_cod", RETURN_REASONS, OTHER_REASON))
+    return typed.withColumn("motivo_desc", recode("motivo_cod", RETURN_REASONS, OTHER_REASON))

@@ -1,14 +1,14 @@
 """How the Silver and Gold tables derive from the source tables and from one another."""
 
-from __future__ import annotations
-
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cache, cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trastienda.config import BusinessRules
+from trastienda.config import DEFAULT_RULES, BusinessRules
 from trastienda.layers import dimensions, facts, kpis, rfm, silver
+from trastienda.session import in_parallel
 from trastienda.sources.tables import InputTables, TableSet
 
 # The attribute of `Warehouse` that holds the Silver form of each source table.
@@ -29,12 +29,13 @@ class Warehouse:
     Spark prunes each plan to the columns that a job asks for, so only those are read and cleaned.
     """
 
-    def __init__(self, source: TableSet, rules: BusinessRules = BusinessRules()) -> None:
-        self.raw = source.read
+    def __init__(self, source: TableSet, rules: BusinessRules = DEFAULT_RULES) -> None:
+        self.spark = source.spark
+        self.raw = cache(source.read)
         self.rules = rules
 
     @classmethod
-    def over(cls, spark: SparkSession, folder: str) -> Warehouse:
+    def over(cls, spark: SparkSession, folder: str) -> Self:
         """The warehouse over a folder of delivered Parquet tables, with the default rules."""
         return cls(InputTables(spark, folder))
 
@@ -45,7 +46,8 @@ class Warehouse:
         return {name: self.silver_table(name) for name in SILVER_ATTRIBUTES}
 
     def gold_tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in names}
+        """Some Gold tables store an intermediate result when made, so they are made together."""
+        return in_parallel(self.spark, lambda name: getattr(self, name), names)
 
     @cached_property
     def silver_proveedores(self) -> DataFrame:
@@ -65,8 +67,7 @@ class Warehouse:
 
     @cached_property
     def silver_ventas(self) -> DataFrame:
-        members = silver.type_members(self.raw("crm_miembros"))
-        return silver.clean_sales(self.raw("trans_ventas"), members)
+        return silver.settle_buyers(self.delivered_sales, self.raw("crm_miembros"))
 
     @cached_property
     def silver_stock(self) -> DataFrame:
@@ -76,11 +77,6 @@ class Warehouse:
     def silver_devoluciones(self) -> DataFrame:
         return silver.clean_returns(self.raw("post_devoluciones"))
 
-    @cached_property
-    def catalogue(self) -> DataFrame:
-        """`dim_productos` without the supplier's details, for work that does not need them."""
-        return dimensions.catalogue(self.silver_articulos)
-
     @cached_property
     def dim_productos(self) -> DataFrame:
         return dimensions.product_dimension(self.silver_articulos, self.silver_proveedores)
@@ -93,19 +89,9 @@ class Warehouse:
     def dim_clientes(self) -> DataFrame:
         return dimensions.customer_dimension(self.silver_miembros)
 
-    @cached_property
-    def all_sales(self) -> DataFrame:
-        """`silver_ventas` without the buyer, which saves the join with the members."""
-        return silver.clean_sales(self.raw("trans_ventas").drop("id_miembro"))
-
-    @cached_property
-    def sales(self) -> DataFrame:
-        """`fact_ventas` without the buyer, which saves the join with the members."""
-        return facts.known_sales(self.all_sales, *self._master_ids)
-
     @cached_property
     def fact_ventas(self) -> DataFrame:
-        return facts.sales_fact(self.silver_ventas, *self._master_ids)
+        return facts.sales_fact(self.silver_ventas, *self._masters)
 
     @cached_property
     def fact_inventario(self) -> DataFrame:
@@ -117,17 +103,41 @@ class Warehouse:
 
     @cached_property
     def fact_rfm_clientes(self) -> DataFrame:
-        return rfm.rfm_fact(self.fact_ventas, self.rules)
+        return rfm.rfm_fact(self.member_sales, self.rules)
 
     @cached_property
     def kpi_ventas_diarias(self) -> DataFrame:
-        return kpis.daily_sales_kpi(self.all_sales, self.dim_tiendas, self.catalogue)
+        return kpis.daily_sales_kpi(self.delivered_sales, self.dim_tiendas, self.catalogue)
 
     @cached_property
     def kpi_top_articulos_categoria(self) -> DataFrame:
         return kpis.top_articles_kpi(self.sales, self.catalogue, self.rules)
 
+    # Spark keeps an outer join even if none of its columns is used. The views below leave out
+    # the joins that most jobs do not need.
+
     @cached_property
-    def _master_ids(self) -> tuple[DataFrame, DataFrame]:
+    def catalogue(self) -> DataFrame:
+        """`dim_productos` without the supplier's details."""
+        return dimensions.catalogue(self.silver_articulos)
+
+    @cached_property
+    def delivered_sales(self) -> DataFrame:
+        """`silver_ventas` with the buyer as delivered."""
+        return silver.clean_sales(self.raw("trans_ventas"))
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        """`fact_ventas` without the buyer."""
+        return facts.known_sales(self.delivered_sales.drop("id_miembro"), *self._masters)
+
+    @cached_property
+    def member_sales(self) -> DataFrame:
+        """`fact_ventas` without the anonymous sales, which go before any shuffle."""
+        named = facts.known_sales(dimensions.without_anonymous(self.delivered_sales), *self._masters)
+        return named.join(self.raw("crm_miembros"), "id_miembro", "left_semi")
+
+    @property
+    def _masters(self) -> tuple[DataFrame, DataFrame]:
         """Articles and stores as delivered: cleaning changes none of their ids."""
         return self.raw("mstr_articulos"), self.raw("mstr_tiendas")

@@ -4,17 +4,16 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 never adds edges, and the number of passes grows with the logarithm of a chain's length.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trastienda.operators.frames import aggregate, materialise, project
+from trastienda.operators.frames import materialise
 from trastienda.operators.joins import lookup
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Each linked `node` with its `component`, which is the smallest node connected to it."""
-    edges = project(links, high=f"greatest({left}, {right})", low=f"least({left}, {right})")
+    edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     edges = edges.where("high <> low")
     while True:
         edges = materialise(_small_star(_large_star(edges)))
@@ -25,17 +24,22 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     """Each node with its number of neighbours and the smallest of them and itself."""
-    ends = edges.selectExpr("explode(array(high, low)) AS node", "low")
-    return aggregate(ends, ["node"], component="min(low)", degree="count(*)")
+    ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    return ends.groupBy("node").agg(F.min("low").alias("component"), F.count("*").alias("degree"))
+
+
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("smallest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach the larger neighbours of each node to its smallest neighbour."""
-    smallest = aggregate(edges, ["high"], smallest="min(low)").withColumnRenamed("high", "low")
-    return project(lookup(edges, smallest, ["low"]), "high", low="coalesce(smallest, low)")
+    smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
+    joined = lookup(edges, smallest, ["low"])
+    return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its smaller neighbours, to the smallest of those."""
-    joined = lookup(edges, aggregate(edges, ["high"], smallest="min(low)"), ["high"])
-    return project(joined, high="IF(low = smallest, high, low)", low="smallest").distinct()
+    joined = lookup(edges, _smallest_neighbours(edges), ["high"])
+    return joined.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low").distinct()

@@ -1,42 +1,54 @@
 """Exact counts of the pairs and larger sets of items that share many baskets.
 
-The input, `lines`, has one row for each `basket` and `item`. Pairing every item of a basket with
-every other is quadratic, so one giant basket would swamp the job. A prefix filter, as used in set
-similarity joins, avoids that without losing a pair: each item sets aside its `support - 1` largest
-baskets. Two items that share `support` baskets have both kept the smallest of those, so the kept
-lines propose every frequent pair, and the baskets set aside are only probed for proposed pairs.
+Pairing every item of a basket with every other is quadratic, so it is done only for baskets of a
+small, checked size. Larger ones go through a prefix filter, as used in set similarity joins, which
+loses no pair: each item sets aside its `support - 1` largest baskets. Two items that share
+`support` baskets have both kept the smallest of those, so the kept lines propose every frequent
+pair, and the baskets set aside are only probed for the proposed pairs.
 """
 
-from __future__ import annotations
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trastienda.operators.frames import aggregate, derive, materialise, project, union_all
+from trastienda.operators.frames import materialise, union_all
 from trastienda.operators.joins import lookup
 from trastienda.operators.ordered import top_per_group
+from trastienda.session import side_by_side
 
 # Baskets up to this size are paired directly; larger ones are filtered, then paired in blocks.
 BLOCK_SIZE = 64
 
+# In a pair, the `head` is the rarer of the two items.
+_AS_HEAD = {"item": "head", "item_baskets": "head_baskets"}
+_PAIR = ["head", "head_baskets", "item", "item_baskets"]
+
 
 class Baskets:
-    """Baskets prepared for mining sets of items that at least `support` of them contain."""
+    """Baskets prepared for mining the sets of items that at least `support` of them contain.
+
+    `lines` has an `item` and the columns named in `key`, which identify its basket; no nulls.
+    """
 
-    def __init__(self, lines: DataFrame, support: int) -> None:
-        """`lines` is read several times and should be stored."""
+    def __init__(self, lines: DataFrame, key: Sequence[str], support: int) -> None:
         if support < 1:
             raise ValueError("support must be at least 1")
-        self.support = support
-        self.item_counts = aggregate(lines, ["item"], baskets="count(*)")
-        common = lookup(lines, self.item_counts.where(f"baskets >= {support}"), ["item"], "inner")
-        sizes = aggregate(lines, ["basket"], size="count(*)").where("size > 1")
-        self._lines = materialise(lookup(common, sizes, ["basket"], "inner"))
+        self._key, self._support = list(key), support
+        lines = materialise(lines.select(*key, "item").distinct())
+        self._sizes = lines.groupBy(*key).agg(F.count("*").alias("size"))
+        items = lines.groupBy("item").agg(F.count("*").alias("item_baskets"))
+        common, (self.count, largest) = side_by_side(
+            lines.sparkSession,
+            lambda: materialise(items.where(F.col("item_baskets") >= support)),
+            self._sizes.agg(F.count("*"), F.max("size")).first,
+        )
+        self._lines = lines.join(common, "item")
+        self._all_small = (largest or 0) <= BLOCK_SIZE
 
     def frequent_pairs(self) -> DataFrame:
-        """Pairs `item_a` < `item_b` with the number of `baskets` that they share."""
-        ordered = ["least(head, item) AS item_a", "greatest(head, item) AS item_b"]
-        counted = aggregate(self._pair_occurrences(), ordered, baskets="count(*)")
-        return counted.where(f"baskets >= {self.support}")
+        """Each `head` and `item` with the `baskets` they share, and the baskets that hold either."""
+        return self._frequent(self._pair_occurrences(), _PAIR)
 
     def frequent_itemsets(self) -> DataFrame:
         """Sorted `items`, two or more, with the number of `baskets` that hold them all.
@@ -45,53 +57,57 @@ class Baskets:
         last item make a candidate. Rare items come first, so the very common ones, which are in
         most frequent sets, are never a prefix to be extended.
         """
-        candidates = project(self._pair_occurrences(), "basket", "item", "baskets", prefix="array(head)")
+        candidates = self._pair_occurrences().withColumn("prefix", F.array("head"))
         levels = []
         while True:
-            counted = aggregate(candidates, ["prefix", "item"], baskets="count(*)")
-            frequent = materialise(counted.where(f"baskets >= {self.support}"))
-            levels.append(frequent)
-            extendable = aggregate(frequent, ["prefix"], endings="count(*)").where("endings > 1")
-            if extendable.isEmpty():
-                items = "array_sort(array_append(prefix, item)) AS items"
-                return union_all(levels).selectExpr(items, "baskets")
-            held = materialise(candidates.join(frequent, ["prefix", "item"], "left_semi"))
-            grown = _pair_up(held, held, ["basket", "prefix"])
-            candidates = derive(grown, prefix="array_append(prefix, head)").drop("head")
+            levels.append(materialise(self._frequent(candidates, ["prefix", "item"])))
+            if levels[-1].groupBy("prefix").count().where("count > 1").isEmpty():
+                items = F.sort_array(F.array_append("prefix", F.col("item")))
+                return union_all(levels).select(items.alias("items"), "baskets")
+            held = candidates.join(levels[-1], ["prefix", "item"], "left_semi")
+            held = materialise(held.select(*self._key, "prefix", *_AS_HEAD))
+            candidates = _pair_up(held, held, [*self._key, "prefix"]).withColumn(
+                "prefix", F.array_append("prefix", F.col("head"))
+            )
+
+    def _frequent(self, occurrences: DataFrame, columns: list[str]) -> DataFrame:
+        counted = occurrences.groupBy(*columns).agg(F.count("*").alias("baskets"))
+        return counted.where(F.col("baskets") >= self._support)
 
     def _pair_occurrences(self) -> DataFrame:
-        """Every basket of every pair (`head`, `item`) that may be frequent, rarer item first."""
-        large = self._lines.where(f"size > {BLOCK_SIZE}")
-        if large.isEmpty():
-            return _pair_up(self._lines, self._lines, ["basket"])
-        largest = top_per_group(large, ["item"], "size DESC, basket", self.support - 1, "place")
-        aside = materialise(largest.select("basket", "item"))
-        kept = self._lines.where(f"size <= {BLOCK_SIZE}").unionByName(
-            large.join(aside, ["basket", "item"], "left_anti")
+        """Every basket of every pair that may be frequent."""
+        if self._all_small:
+            return _pair_up(self._lines, self._lines, self._key)
+        line = [*self._key, "item"]
+        lines = materialise(lookup(self._lines, self._sizes, self._key))
+        large = lines.where(F.col("size") > BLOCK_SIZE)
+        largest = top_per_group(large, ["item"], [F.desc("size"), *self._key], self._support - 1)
+        aside = materialise(largest.select(*line))
+        small = lines.where(F.col("size") <= BLOCK_SIZE)
+        large_kept = materialise(large.join(aside, line, "left_anti"))
+        direct = materialise(
+            _pair_up(small, small, self._key).unionByName(_pair_in_blocks(large_kept, self._key))
         )
-        direct = materialise(_pair_up_in_blocks(kept))
-        proposed = direct.drop("basket").distinct()
-        head_aside = proposed.join(aside.withColumnRenamed("item", "head"), "head").join(
-            self._lines, ["basket", "item"], "left_semi"
+        proposed = direct.select(*_PAIR).distinct()
+        head_aside = proposed.join(aside.withColumnsRenamed(_AS_HEAD), "head").join(
+            lines, line, "left_semi"
         )
         only_item_aside = proposed.join(aside, "item").join(
-            kept.withColumnRenamed("item", "head"), ["basket", "head"], "left_semi"
+            large_kept.withColumnsRenamed(_AS_HEAD), [*self._key, "head"], "left_semi"
         )
         return union_all([direct, head_aside, only_item_aside])
 
 
 def _pair_up(heads: DataFrame, tails: DataFrame, keys: list[str]) -> DataFrame:
     """Give each line of `tails` every rarer item of `heads` with the same `keys` as its `head`."""
-    rarer = project(heads, *keys, head="item", head_baskets="baskets")
-    pairs = tails.join(rarer, keys).where(
-        "head_baskets < baskets OR head_baskets = baskets AND head < item"
-    )
-    return pairs.select(*keys, "head", "item", "baskets")
+    rarer = heads.select(*keys, *_AS_HEAD).withColumnsRenamed(_AS_HEAD)
+    is_rarer = "head_baskets < item_baskets OR head_baskets = item_baskets AND head < item"
+    return tails.join(rarer, keys).where(is_rarer).select(*keys, *_PAIR)
 
 
-def _pair_up_in_blocks(lines: DataFrame) -> DataFrame:
+def _pair_in_blocks(lines: DataFrame, key: list[str]) -> DataFrame:
     """`_pair_up` with each basket cut into blocks, so that a large one is spread over tasks."""
-    blocks = f"ceil(size / {BLOCK_SIZE})"
-    tails = derive(lines, block=f"pmod(xxhash64(item), {blocks})")
-    heads = lines.join(tails.select("basket", "block").distinct(), "basket")
-    return _pair_up(heads, tails, ["basket", "block"]).drop("block")
+    blocks = F.ceil(F.col("size") / BLOCK_SIZE)
+    tails = lines.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+    heads = lines.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return _pair_up(heads, tails, [*key, "block"]).drop("block")

@@ -1,41 +1,41 @@
-"""Collapsing versions and copies of a row, and spelling copies out again."""
-
-from __future__ import annotations
+"""Collapsing the copies and versions of a row, and spelling copies out again."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from trastienda.operators.frames import aggregate, derive
+from pyspark.sql import functions as F
 
 COPIES_PER_TASK = 10_000
 
 
+def collapse_copies(df: DataFrame) -> DataFrame:
+    """Each distinct row with its number of `copies`, which are counted before the shuffle."""
+    return df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+
+
 def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that comes last by `order`; a null comes before any value.
 
     Being an aggregate, it reduces each key before the shuffle, however many versions it has.
     """
     values = [column for column in df.columns if column not in keys]
-    newest = f"max_by(struct({', '.join(values)}), struct({', '.join(order)}))"
-    return aggregate(df, keys, newest=newest).selectExpr(
-        *(column if column in keys else f"newest.{column}" for column in df.columns)
-    )
+    newest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("newest"))
+    return newest.select(*(name if name in keys else f"newest.{name}" for name in df.columns))
 
 
-def replicate(df: DataFrame, copies: str, number: str) -> DataFrame:
-    """Repeat each row `copies` times, numbering the repeats from 1 in the column `number`.
+def replicate(df: DataFrame) -> DataFrame:
+    """Repeat each row as often as its column `copies` says, numbering the repeats in `copy_no`.
 
     A row with very many copies is cut into runs that are dealt out over the cluster, so no task
     has to emit them all. `df` is read twice and should be cached or stored.
     """
-    few = df.where(f"{copies} <= {COPIES_PER_TASK}")
-    many = df.where(f"{copies} > {COPIES_PER_TASK}")
-    runs = derive(many, run_start=f"explode(sequence(1L, {copies}, {COPIES_PER_TASK}L))")
+    copies, first, start = F.col("copies"), F.lit(1).cast("bigint"), F.col("run_start")
+    few = df.where(copies <= COPIES_PER_TASK).withColumn("run_start", first)
+    runs = df.where(copies > COPIES_PER_TASK).withColumn(
+        "run_start", F.explode(F.sequence(first, copies, first * COPIES_PER_TASK))
+    )
     # The runs are tiny until they are exploded, so adaptive sizing would put them in one task.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = runs.repartition(tasks, *runs.columns)
-    run_end = f"least(run_start + {COPIES_PER_TASK - 1}, {copies})"
-    return derive(few, **{number: f"explode(sequence(1L, {copies}))"}).unionByName(
-        derive(runs, **{number: f"explode(sequence(run_start, {run_end}))"}).drop("run_start")
-    )
+    spread = few.unionByName(runs.repartition(tasks, *runs.columns))
+    numbers = F.sequence(start, F.least(start + (COPIES_PER_TASK - 1), copies))
+    return spread.withColumn("copy_no", F.explode(numbers)).drop("run_start")

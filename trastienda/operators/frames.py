@@ -1,13 +1,11 @@
-"""Shorthands for building plans from SQL expressions, and for holding on to their results."""
-
-from __future__ import annotations
+"""Small helpers for putting plans together, and for holding on to their results."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,34 +13,18 @@ from pyspark.sql.types import StructType
 from trastienda.session import scratch_folder
 
 
-def derive(df: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns, each given as a SQL expression over the columns of `df`."""
-    return df.withColumns({name: F.expr(sql) for name, sql in columns.items()})
-
-
-def project(df: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
-    """Select the `kept` columns, followed by new ones given as SQL expressions."""
-    return df.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in columns.items()))
-
-
-def aggregate(df: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """Group by `keys`, which may be aliased expressions, and compute the named `measures`."""
-    grouped = df.groupBy(*map(F.expr, keys))
-    return grouped.agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-
-
-def keep_computed(df: DataFrame, condition: str) -> DataFrame:
+def keep_computed(df: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to compute.
 
     `where` would be pushed below them, and would then compute a column again for every mention
     of it. A generator of one row or none filters just as well and stays where it is put.
     """
-    return derive(df, kept=f"explode(IF({condition}, array(true), NULL))").drop("kept")
+    return df.withColumn("kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("kept")
 
 
-def with_scalar(df: DataFrame, name: str, source: DataFrame, measure: str) -> DataFrame:
-    """Add one aggregate of `source` to every row, as a scalar subquery instead of a join."""
-    return df.withColumn(name, source.selectExpr(measure).scalar())
+def overall(df: DataFrame, measure: Column) -> Column:
+    """One aggregate over all of `df`, for use in any row: a scalar subquery instead of a join."""
+    return df.select(measure).scalar()
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -71,7 +53,7 @@ def materialise(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` cached while several writes use it. Lost blocks are recomputed."""
+    """Keep `df` cached while several actions use it. Lost blocks are recomputed."""
     df.persist()
     try:
         yield df

@@ -1,27 +1,31 @@
-"""Joins of a large table with a table that has one row for each key."""
+"""Joins of a large table with a table that has one row for each key.
 
-from __future__ import annotations
+None of them forces a broadcast. Spark broadcasts a side that it measures to be small; beyond
+that it shuffles both sides and splits the partitions that a hot key makes too large.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from trastienda.operators.frames import derive
+from pyspark.sql import functions as F
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `facts` to an aggregated `table` so that a hot key in `facts` can be split.
+    """Join `facts` to an aggregated `table` in such a way that a hot key of `facts` can be split."""
+    return facts.join(splittable(table, keys), list(keys), how)
+
+
+def splittable(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`table`, without what Spark knows of its partitioning by `keys`.
 
-    Spark broadcasts `table` if it measures small enough. Beyond that it shuffles both sides and
-    splits oversized partitions, but only when both sides come straight from a shuffle, and an
-    aggregate on the join keys does not: it is already partitioned. Passing the keys through an
-    identity expression hides that partitioning, which brings the shuffle, and the splitting, back.
+    Spark splits a skewed join only when both sides come straight from a shuffle, and an aggregate
+    or window on the join keys does not: it is already partitioned. Passing the keys through an
+    identity expression brings the shuffle, and with it the splitting, back.
     """
-    opaque_keys = {key: f"greatest({key}, {key})" for key in keys}
-    return facts.join(derive(table, **opaque_keys), list(keys), how)
+    return table.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def mark_known(facts: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the column `flag`: whether `master`, which is unique in `key`, has the row's key."""
-    joined = facts.join(master.selectExpr(key, f"true AS {flag}"), key, "left")
-    return joined.selectExpr(*facts.columns, f"{flag} IS NOT NULL AS {flag}")
+    joined = facts.join(master.select(key, F.lit(True).alias(flag)), key, "left")
+    return joined.select(*facts.columns, F.isnotnull(flag).alias(flag))

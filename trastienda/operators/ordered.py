@@ -1,120 +1,120 @@
-"""Ranks, running totals and trailing means over groups too large for one task.
+"""Ranks, running totals and trailing aggregates over groups too large for one task.
 
 A window function sends each group to a single task. Here the rows are range-partitioned by group
-and order into *slices* of even size, so that a large group spans many. Each slice is worked on by
-itself, and only one summary row for each slice and group is needed to stitch them together.
+and order into *slices* of even size, so that a large group spans many. The part of a group that
+lies in one slice is a *piece*. Each piece is worked on by itself, and one summary row for each
+piece is enough to stitch them together.
 """
 
-from __future__ import annotations
+from collections.abc import Callable, Mapping, Sequence
 
-from collections.abc import Sequence
-from typing import Literal
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trastienda.operators.frames import aggregate, derive, materialise, project
+from trastienda.operators.frames import materialise
 
 SLICE = "slice_no"
 SEQUENCE = "sequence_no"
-ROWS_PER_BLOCK = 10_000
-
-# How the total of the earlier slices and the running value inside a slice are put together.
-_COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0}, {1})"}
+ROWS_PER_BLOCK = 1_000
 
 
-def slice_in_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort by the `order` expressions, which must leave no ties, and add two columns.
+def slice_in_order(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort by `order`, which must leave no ties, and add two columns.
 
-    `SLICE` numbers the ranges of the sort, and `SEQUENCE` rises with the order, with gaps. The
-    result is stored, because the ranges are sampled and would differ if it were computed again.
+    `SLICE` numbers the ranges of the sort, and `SEQUENCE` rises with the order, by 1 inside a
+    slice. The result is stored, because the ranges are sampled and would differ if a lost
+    executor made Spark compute them again.
     """
-    keys = [F.expr(key) for key in order]
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    labels = {SLICE: "spark_partition_id()", SEQUENCE: "monotonically_increasing_id()"}
-    return materialise(derive(ordered, **labels))
-
-
-def with_rank(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `rank`, from 1 by ascending `order` within each `group`, and the group's `group_rows`."""
-    sliced = _with_piece(slice_in_order(df, [*group, *order]), group)
-    pieces = aggregate(sliced, ["piece"], rows="count(*)", start=f"min({SEQUENCE})")
-    offsets = project(
-        pieces,
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    labels = {SLICE: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}
+    return materialise(ordered.withColumns(labels))
+
+
+def with_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add `rank`, from 1 by `order` within each `group`, and the group's size as `group_rows`."""
+    rows = _with_piece(slice_in_order(df, [*group, *order]), group)
+    pieces = rows.groupBy("piece").agg(F.count("*").alias("rows"), F.min(SEQUENCE).alias("start"))
+    rows_before = F.coalesce(F.sum("rows").over(_earlier_pieces(group)), F.lit(0))
+    offsets = pieces.select(
         "piece",
-        shift=f"coalesce(sum(rows) OVER ({_earlier_pieces(group)}), 0) + 1 - start",
-        group_rows=f"sum(rows) OVER ({_same_group(group)})",
+        (rows_before + 1 - F.col("start")).alias("shift"),
+        F.sum("rows").over(_pieces_of(group)).alias("group_rows"),
     )
-    return project(sliced.join(offsets, "piece"), *df.columns, "group_rows", rank=f"{SEQUENCE} + shift")
+    rank = F.col(SEQUENCE) + F.col("shift")
+    return rows.join(offsets, "piece").select(*df.columns, rank.alias("rank"), "group_rows")
 
 
-def with_running(
-    sliced: DataFrame, group: Sequence[str], /, **measures: tuple[Literal["sum", "max"], str]
-) -> DataFrame:
-    """Add running sums or maxima, up to and including each row, within each `group`.
+def with_running_sums(sliced: DataFrame, group: Sequence[str], **values: Column) -> DataFrame:
+    """Add the sum of each value up to and including each row of its `group`.
 
-    `sliced` comes from `slice_in_order`; each measure is a function and the expression it is
-    applied to.
+    `sliced` comes from `slice_in_order`, with `group` leading the order.
     """
-    rows = _with_piece(sliced, group)
-    totals = {name: f"{function}({value})" for name, (function, value) in measures.items()}
-    carried = project(
-        aggregate(rows, ["piece"], **totals),
-        "piece",
-        **{
-            f"carried_{name}": f"{function}({name}) OVER ({_earlier_pieces(group)})"
-            for name, (function, _) in measures.items()
-        },
-    )
-    so_far = f"PARTITION BY piece ORDER BY {SEQUENCE} ROWS UNBOUNDED PRECEDING"
-    running = {
-        name: _COMBINE[function].format(f"carried_{name}", f"{totals[name]} OVER ({so_far})")
-        for name, (function, _) in measures.items()
-    }
-    return project(rows.join(carried, "piece"), *sliced.columns, **running)
+    return _with_running(sliced, group, values, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+
+
+def with_running_maxima(sliced: DataFrame, group: Sequence[str], **values: Column) -> DataFrame:
+    """Like `with_running_sums`, for the largest value so far."""
+    return _with_running(sliced, group, values, F.max, F.greatest)
 
 
 def with_preceding(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], rows: int, /, **measures: str
+    df: DataFrame, group: Sequence[str], order: Sequence[str], rows: int, /, **measures: Column
 ) -> DataFrame:
     """Add aggregates over the up to `rows` rows that come just before each row of its `group`.
 
-    Groups are cut into blocks by rank, and each block borrows the last rows of the one before.
+    The sorted table is cut into blocks, and each block borrows the last rows of the one before.
     """
     size = max(ROWS_PER_BLOCK, rows)
-    ranked = derive(with_rank(df, group, order), own_block=f"(rank - 1) DIV {size}")
-    is_borrowed = f"(rank - 1) % {size} >= {size - rows}"
-    blocks = f"explode(IF({is_borrowed}, array(own_block, own_block + 1), array(own_block)))"
-    window = (
-        f"PARTITION BY {', '.join([*group, 'block'])} ORDER BY rank "
-        f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING"
-    )
-    measured = derive(
-        derive(ranked, block=blocks),
-        **{name: f"{measure} OVER ({window})" for name, measure in measures.items()},
-    )
-    return measured.where("block = own_block").selectExpr(*df.columns, *measures)
+    ranked = with_rank(df, [], [*group, *order])
+    own_block = F.expr(f"rank DIV {size}")
+    last_block = F.expr(f"(rank + {rows}) DIV {size}")
+    shared = ranked.withColumn("block", F.explode(F.sequence(own_block, last_block)))
+    before = Window.partitionBy("block", *group).orderBy("rank").rowsBetween(-rows, -1)
+    measured = shared.withColumns({name: value.over(before) for name, value in measures.items()})
+    return measured.where(F.col("block") == own_block).select(*df.columns, *measures)
 
 
-def top_per_group(df: DataFrame, group: Sequence[str], order: str, n: int, rank: str) -> DataFrame:
+def top_per_group(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int, rank: str = "place"
+) -> DataFrame:
     """The first `n` rows of each group by `order`, numbered in the column `rank`.
 
-    Spark trims each group to `n` rows before the shuffle, so the size of a group does not matter.
+    For `n` up to 1,000 Spark trims each group before the shuffle, so its size does not matter.
     """
-    partition = f"PARTITION BY {', '.join(group)}" if group else ""
-    numbered = derive(df, **{rank: f"row_number() OVER ({partition} ORDER BY {order})"})
-    return numbered.where(f"{rank} <= {n}")
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return df.withColumn(rank, place).where(F.col(rank) <= n)
+
+
+def _with_running(
+    sliced: DataFrame,
+    group: Sequence[str],
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column | str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    rows = _with_piece(sliced, group)
+    pieces = rows.groupBy("piece").agg(*(aggregate(v).alias(name) for name, v in values.items()))
+    carried = pieces.select(
+        "piece",
+        *(aggregate(name).over(_earlier_pieces(group)).alias(f"carried_{name}") for name in values),
+    )
+    so_far = Window.partitionBy("piece").orderBy(SEQUENCE).rowsBetween(Window.unboundedPreceding, 0)
+    running = [
+        combine(F.col(f"carried_{name}"), aggregate(value).over(so_far)).alias(name)
+        for name, value in values.items()
+    ]
+    return rows.join(carried, "piece").select(*sliced.columns, *running)
 
 
 def _with_piece(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Label the part of a group that lies in one slice. As a struct, it joins on nulls too."""
-    return derive(sliced, piece=f"struct({', '.join([SLICE, *group])})")
+    """Label each piece. As a struct, the label joins even where the group's keys are null."""
+    return sliced.withColumn("piece", F.struct(SLICE, *group))
 
 
-def _same_group(group: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(f'piece.{key}' for key in group)}" if group else ""
+def _pieces_of(group: Sequence[str]) -> WindowSpec:
+    """A window over the summaries of one group, of which there is at most one for each slice."""
+    return Window.partitionBy(*(f"piece.{key}" for key in group))
 
 
-def _earlier_pieces(group: Sequence[str]) -> str:
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"{_same_group(group)} ORDER BY piece.{SLICE} {frame}"
+def _earlier_pieces(group: Sequence[str]) -> WindowSpec:
+    return _pieces_of(group).orderBy(f"piece.{SLICE}").rowsBetween(Window.unboundedPreceding, -1)

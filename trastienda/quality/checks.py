@@ -4,17 +4,16 @@ Each family of checks takes the tables that exist and skips the rest. The report
 check that could not be made, so a missing table never hides the state of the others.
 """
 
-from __future__ import annotations
-
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trastienda.config import ANONYMOUS_MEMBER, QualityRules
-from trastienda.functions.literals import literal
-from trastienda.layers.builds import Lake
-from trastienda.operators.frames import aggregate, derive, project, small_table, union_all
+from trastienda.layers.lake import Lake
+from trastienda.operators.frames import small_table, union_all
 from trastienda.quality.gate import close_gate_on
 from trastienda.session import in_parallel
 from trastienda.sources import schemas
@@ -22,6 +21,22 @@ from trastienda.sources.tables import TableSet
 
 PASS, FAIL = "PASS", "FAIL"
 
+Tables = Mapping[str, DataFrame]
+
+
+class Check(NamedTuple):
+    layer: str
+    table_name: str
+    check_name: str
+
+    def __str__(self) -> str:
+        return ".".join(self)
+
+
+class Outcome(NamedTuple):
+    status: str
+    detail: str
+
 
 class ForeignKey(NamedTuple):
     table: str
@@ -31,14 +46,17 @@ class ForeignKey(NamedTuple):
 
 
 class Rule(NamedTuple):
+    """A `condition` that every row of a table has to meet, or at least one with `any_row`."""
+
     table: str
     name: str
-    violations: str
-
+    condition: str
+    any_row: bool = False
 
-def _every_row(condition: str) -> str:
-    """The number of rows for which `condition` is false or null."""
-    return f"count_if(({condition}) IS NOT TRUE)"
+    def violations(self) -> Column:
+        """A row for which the condition is null does not meet it."""
+        meeting = F.count_if(F.expr(self.condition))
+        return (meeting == 0).cast("bigint") if self.any_row else F.count("*") - meeting
 
 
 FOREIGN_KEYS = (
@@ -50,21 +68,19 @@ FOREIGN_KEYS = (
 )
 
 BUSINESS_RULES = (
-    Rule("dim_clientes", "anonymous_exists", f"bigint(count_if(id_miembro = {ANONYMOUS_MEMBER}) = 0)"),
-    Rule("fact_ventas", "net_not_negative", _every_row("vr_venta_neto >= 0")),
-    Rule("fact_inventario", "coverage_present", _every_row("cobertura_dias IS NOT NULL")),
+    Rule("dim_clientes", "anonymous_exists", f"id_miembro = {ANONYMOUS_MEMBER}", any_row=True),
+    Rule("fact_ventas", "net_not_negative", "vr_venta_neto >= 0"),
+    Rule("fact_inventario", "coverage_present", "cobertura_dias IS NOT NULL"),
     Rule(
         "fact_inventario",
         "alert_needs_consumption",
-        _every_row("NOT alerta_quiebre OR promedio_consumo_14dias > 0"),
-    ),
-    Rule(
-        "fact_devoluciones", "return_rate_not_negative", _every_row("tasa_devolucion_articulo >= 0")
+        "NOT alerta_quiebre OR promedio_consumo_14dias > 0",
     ),
+    Rule("fact_devoluciones", "return_rate_not_negative", "tasa_devolucion_articulo >= 0"),
     Rule(
         "fact_rfm_clientes",
         "scores_in_range",
-        _every_row(" AND ".join(f"{measure}_score BETWEEN 1 AND 5" for measure in "rfm")),
+        "r_score BETWEEN 1 AND 5 AND f_score BETWEEN 1 AND 5 AND m_score BETWEEN 1 AND 5",
     ),
 )
 
@@ -72,131 +88,142 @@ LINKED_TABLES = sorted({name for key in FOREIGN_KEYS for name in (key.table, key
 RULED_TABLES = sorted({rule.table for rule in BUSINESS_RULES})
 
 
-def _status(passes: str) -> str:
-    return f"IF({passes}, '{PASS}', '{FAIL}')"
+def quality_report(bronze: TableSet, lake: Lake, rules: QualityRules) -> DataFrame:
+    """Make every check on what is stored, and record the results as evidence.
+
+    With gates on, failures raise `QualityGateError` once the evidence is written.
+    """
+    unmade = Outcome(FAIL, "a table that it needs is missing")
+    results = _check_presence(bronze, lake) | dict.fromkeys(_content_checks(rules), unmade)
+    results |= _check_contents(bronze, lake, rules)
+
+    failed = [str(check) for check, outcome in results.items() if outcome.status == FAIL]
+    totals = {"checks": len(results), "passed": len(results) - len(failed), "failed": len(failed)}
+    details = {str(check): " - ".join(outcome) for check, outcome in results.items()}
+    rows = [(*check, *outcome) for check, outcome in results.items()]
+    report = lake.evidence.record("quality_report", rows, totals | details)
+    if rules.gates:
+        close_gate_on("Quality checks", failed)
+    return report
 
 
-def check_row_counts(
-    bronze: Mapping[str, DataFrame], gold: Mapping[str, DataFrame], rules: QualityRules
-) -> list[DataFrame]:
+def check_row_counts(bronze: Tables, gold: Tables, rules: QualityRules) -> list[DataFrame]:
     """Source tables against their minimum volume, and Gold tables against their expected size."""
+    rows, expected = F.col("row_count"), F.col("expected")
     families = [
-        ("bronze", "minimum_rows", ">=", bronze, rules.minimum_rows),
-        ("gold", "exact_rows", "=", gold, rules.exact_rows),
+        ("bronze", "minimum_rows", rows >= expected, bronze, rules.minimum_rows),
+        ("gold", "exact_rows", rows == expected, gold, rules.exact_rows),
     ]
     return [
-        project(
-            tables[name],
-            layer=literal(layer),
-            table_name=literal(name),
-            check_name=literal(check),
-            row_count="count(*)",
-            expected=f"bigint({expected})",
-            status=_status(f"count(*) {comparison} {expected}"),
+        tables[name]
+        .agg(
+            F.lit(layer).alias("layer"),
+            F.lit(name).alias("table_name"),
+            F.lit(check).alias("check_name"),
+            F.count("*").alias("row_count"),
+            F.lit(threshold).cast("bigint").alias("expected"),
         )
-        for layer, check, comparison, tables, thresholds in families
-        for name, expected in thresholds.items()
+        .withColumn("status", _status(passes))
+        for layer, check, passes, tables, thresholds in families
+        for name, threshold in thresholds.items()
         if name in tables
     ]
 
 
-def check_foreign_keys(gold: Mapping[str, DataFrame]) -> list[DataFrame]:
+def check_foreign_keys(gold: Tables) -> list[DataFrame]:
     """Rows of each fact, and how many of them point to nothing; a null points to nothing.
 
     The keys that facts use and those that their parents offer go into one aggregate. So each
     table is scanned once, and a hot key is a single row before anything is shuffled.
     """
-    keys = dict(enumerate(k for k in FOREIGN_KEYS if k.table in gold and k.parent in gold))
+    keys = [key for key in FOREIGN_KEYS if key.table in gold and key.parent in gold]
     if not keys:
         return []
-    mentions: dict[str, list[str]] = {}
-    for number, key in keys.items():
-        mentions.setdefault(key.table, []).append(f"{number}, {key.column}, false")
-        mentions.setdefault(key.parent, []).append(f"{number}, {key.parent_column}, true")
-    stacked = union_all(
-        gold[name].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (key_no, value, offered)")
-        for name, rows in mentions.items()
-    )
-    values = aggregate(
-        stacked,
-        ["key_no", "value"],
-        uses="count_if(NOT offered)",
-        dangling="value IS NULL OR NOT any(offered)",
-    )
-    counts = aggregate(
-        values,
-        ["key_no"],
-        rows_checked="sum(uses)",
-        violations="sum(IF(dangling, uses, 0))",
-        missing_keys="count_if(dangling AND value IS NOT NULL)",
+    dangling = F.col("dangling")
+    counts = (
+        _key_mentions(gold, keys)
+        .groupBy("key_no", "value")
+        .agg(
+            F.count_if(~F.col("offered")).alias("uses"),
+            (F.isnull("value") | ~F.bool_or("offered")).alias("dangling"),
+        )
+        .groupBy("key_no")
+        .agg(
+            F.sum("uses").alias("rows_checked"),
+            F.sum(F.when(dangling, F.col("uses"))).alias("violations"),
+            F.count_if(dangling & F.isnotnull("value")).alias("missing_keys"),
+        )
     )
     names = small_table(
         counts.sparkSession,
-        [(number, key.table, key.column) for number, key in keys.items()],
+        [(number, key.table, key.column) for number, key in enumerate(keys)],
         "key_no int, table_name string, check_name string",
     )
     checked = names.join(counts, "key_no", "left").drop("key_no").fillna(0)
-    return [derive(checked, status=_status("violations = 0"))]
+    return [checked.withColumn("status", _status(F.col("violations") == 0))]
+
 
+def _key_mentions(gold: Tables, keys: list[ForeignKey]) -> DataFrame:
+    """Each `value` of the key numbered `key_no`, as used by a fact or `offered` by a parent."""
 
-def check_business_rules(gold: Mapping[str, DataFrame]) -> list[DataFrame]:
+    def mention(number: int, column: str, offered: bool) -> Column:
+        fields = {"key_no": F.lit(number), "value": F.col(column), "offered": F.lit(offered)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    by_table = defaultdict(list)
+    for number, key in enumerate(keys):
+        by_table[key.table].append(mention(number, key.column, offered=False))
+        by_table[key.parent].append(mention(number, key.parent_column, offered=True))
+    return union_all(gold[name].select(F.inline(F.array(*rows))) for name, rows in by_table.items())
+
+
+def check_business_rules(gold: Tables) -> list[DataFrame]:
     """The violations of each business rule, with one scan of each table."""
 
     def check(name: str) -> DataFrame:
-        rules = ", ".join(f"'{r.name}', {r.violations}" for r in BUSINESS_RULES if r.table == name)
-        counted = project(gold[name], rows_checked="count(*)", found=f"map({rules})")
-        by_rule = counted.selectExpr("rows_checked", "explode(found) AS (check_name, violations)")
-        return by_rule.selectExpr(
-            f"{literal(name)} AS table_name",
-            "check_name",
-            "rows_checked",
-            "violations",
-            f"{_status('violations = 0')} AS status",
+        rules = [rule.violations().alias(rule.name) for rule in BUSINESS_RULES if rule.table == name]
+        return (
+            gold[name]
+            .agg(F.count("*").alias("rows_checked"), *rules)
+            .unpivot("rows_checked", None, "check_name", "violations")
+            .select(F.lit(name).alias("table_name"), "check_name", "rows_checked", "violations")
+            .withColumn("status", _status(F.col("violations") == 0))
         )
 
     return [check(name) for name in RULED_TABLES if name in gold]
 
 
-def quality_report(bronze: TableSet, lake: Lake, rules: QualityRules) -> DataFrame:
-    """Make every check on what is stored, and record the results as evidence.
+def _status(passes: Column) -> Column:
+    return F.when(passes, PASS).otherwise(FAIL)
 
-    With gates on, failures raise `QualityGateError` once the evidence is written.
-    """
+
+def _check_presence(bronze: TableSet, lake: Lake) -> dict[Check, Outcome]:
     layers = {
         "bronze": (bronze, schemas.SOURCE),
         "silver": (lake.silver, schemas.SILVER),
         "gold": (lake.gold, schemas.GOLD),
     }
-    results = {
-        (layer, name, "exists"): (PASS if tables.exists(name) else FAIL, f"in {tables.place}")
+    return {
+        Check(layer, name, "exists"): Outcome(
+            PASS if tables.exists(name) else FAIL, f"looked for in {tables.place}"
+        )
         for layer, (tables, names) in layers.items()
         for name in names
     }
-    results |= dict.fromkeys(_content_checks(rules), (FAIL, "a table that it needs is missing"))
-    results |= _measure(bronze, lake, rules)
-
-    failed = [".".join(check) for check, (status, _) in results.items() if status == FAIL]
-    totals = {"checks": len(results), "passed": len(results) - len(failed), "failed": len(failed)}
-    details = {".".join(check): " - ".join(outcome) for check, outcome in results.items()}
-    rows = [(*check, *outcome) for check, outcome in results.items()]
-    report = lake.evidence.record("quality_report", rows, totals | details)
-    if rules.gates:
-        close_gate_on("Quality checks", failed)
-    return report
 
 
-def _content_checks(rules: QualityRules) -> list[tuple[str, str, str]]:
-    """Layer, table and name of every check that has to read a table."""
+def _content_checks(rules: QualityRules) -> list[Check]:
+    """Every check that has to read a table."""
     return [
-        *(("bronze", name, "minimum_rows") for name in rules.minimum_rows),
-        *(("gold", name, "exact_rows") for name in rules.exact_rows),
-        *(("gold", key.table, key.column) for key in FOREIGN_KEYS),
-        *(("gold", rule.table, rule.name) for rule in BUSINESS_RULES),
+        *(Check("bronze", name, "minimum_rows") for name in rules.minimum_rows),
+        *(Check("gold", name, "exact_rows") for name in rules.exact_rows),
+        *(Check("gold", key.table, key.column) for key in FOREIGN_KEYS),
+        *(Check("gold", rule.table, rule.name) for rule in BUSINESS_RULES),
     ]
 
 
-def _measure(bronze: TableSet, lake: Lake, rules: QualityRules) -> dict[tuple, tuple[str, str]]:
-    """Status and figures of every check whose tables exist."""
+def _check_contents(bronze: TableSet, lake: Lake, rules: QualityRules) -> dict[Check, Outcome]:
+    """The outcome of every check whose tables exist, with its figures as the detail."""
     gold = lake.gold.available(schemas.GOLD)
     families = [
         lambda: check_foreign_keys(gold),
@@ -204,14 +231,14 @@ def _measure(bronze: TableSet, lake: Lake, rules: QualityRules) -> dict[tuple, t
         lambda: check_business_rules(gold),
     ]
 
-    def run(family) -> list[dict]:
+    def run(family: Callable[[], list[DataFrame]]) -> list[dict]:
         checks = family()
         return [row.asDict() for row in union_all(checks).collect()] if checks else []
 
-    measured = {}
+    outcomes = {}
     for rows in in_parallel(lake.spark, run, families).values():
         for row in rows:
-            check = (row.pop("layer", "gold"), row.pop("table_name"), row.pop("check_name"))
+            check = Check(row.pop("layer", "gold"), row.pop("table_name"), row.pop("check_name"))
             status = row.pop("status")
-            measured[check] = (status, ", ".join(f"{name}={n}" for name, n in row.items()))
-    return measured
+            outcomes[check] = Outcome(status, ", ".join(f"{name}={n}" for name, n in row.items()))
+    return outcomes

@@ -1,33 +1,28 @@
 """Profiles of tables: duplicates and nulls."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trastienda.functions.amounts import ratio
-from trastienda.functions.literals import literal
-from trastienda.operators.frames import aggregate, project, union_all
+from trastienda.functions.labels import any_null
+from trastienda.operators.copies import collapse_copies
+from trastienda.operators.frames import union_all
 from trastienda.session import in_parallel
 from trastienda.sources.evidence import Evidence
 
 
 def profile_rows(df: DataFrame) -> DataFrame:
     """One row: how many rows `df` has, how many repeat another, and how many hold a null."""
-    has_null = " OR ".join(f"{column} IS NULL" for column in df.columns)
-    counted = project(
-        aggregate(df, df.columns, copies="count(*)"),
-        total_rows="coalesce(sum(copies), 0)",
-        rows_with_nulls=f"coalesce(sum(IF({has_null}, copies, 0)), 0)",
-        conforming_rows="count(*)",
-    )
-    return counted.selectExpr(
-        "total_rows",
-        "total_rows - conforming_rows AS duplicate_rows",
-        "rows_with_nulls",
-        "conforming_rows",
-        f"{ratio('100 * conforming_rows', 'total_rows')} AS conforming_pct",
+    total, distinct = F.coalesce(F.sum("copies"), F.lit(0)), F.count("*")
+    with_nulls = F.sum(F.when(any_null(df.columns), F.col("copies")))
+    return collapse_copies(df).agg(
+        total.alias("total_rows"),
+        (total - distinct).alias("duplicate_rows"),
+        F.coalesce(with_nulls, F.lit(0)).alias("rows_with_nulls"),
+        distinct.alias("conforming_rows"),
+        ratio(100 * distinct, total).alias("conforming_pct"),
     )
 
 
@@ -38,32 +33,32 @@ def record_profile(tables: Mapping[str, DataFrame], evidence: Evidence) -> DataF
         name: f"{row.total_rows} rows, {row.conforming_pct:.2f}% conforming"
         for name, row in found.items()
     }
-    return evidence.record("silver_profile", [(n, *row) for n, row in found.items()], summary)
+    return evidence.record("silver_profile", [(name, *row) for name, row in found.items()], summary)
 
 
 def profile_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The nulls of every column, worst first within each table, from one scan of each."""
 
-    def count_nulls(name: str) -> DataFrame:
-        columns = ", ".join(
-            f"struct(count({column}) AS filled, {literal(column)} AS name)"
+    def count_values(name: str) -> DataFrame:
+        filled = (
+            F.struct(F.count(column).alias("filled"), F.lit(column).alias("name"))
             for column in tables[name].columns
         )
-        return project(
-            tables[name],
-            table_name=literal(name),
-            total="count(*)",
-            worst_first=f"sort_array(array({columns}))",
+        return tables[name].agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("total"),
+            F.sort_array(F.array(*filled)).alias("worst_first"),
         )
 
-    by_column = union_all(map(count_nulls, tables)).selectExpr(
-        "table_name", "total", "posexplode(worst_first) AS (place, counted)"
-    )
-    return project(
-        by_column,
-        "table_name",
-        column_name="counted.name",
-        null_rows="total - counted.filled",
-        null_pct=ratio("100 * (total - counted.filled)", "total"),
-        position="place + 1",
+    nulls = F.col("total") - F.col("counted.filled")
+    return (
+        union_all(map(count_values, tables))
+        .select("table_name", "total", F.posexplode("worst_first").alias("place", "counted"))
+        .select(
+            "table_name",
+            F.col("counted.name").alias("column_name"),
+            nulls.alias("null_rows"),
+            ratio(100 * nulls, "total").alias("null_pct"),
+            (F.col("place") + 1).alias("position"),
+        )
     )

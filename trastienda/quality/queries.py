@@ -1,26 +1,33 @@
-"""Quality jobs, straight from a folder of delivered Parquet tables. They report and never raise."""
-
-from __future__ import annotations
+"""Quality jobs, straight from a folder of delivered Parquet tables, with the gates off."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trastienda.config import QualityRules
-from trastienda.layers.builds import Lake
+from trastienda.config import REPORT_ONLY, QualityRules
+from trastienda.layers.lake import Lake
 from trastienda.layers.warehouse import Warehouse
 from trastienda.operators.frames import union_all
-from trastienda.quality import anomalies, checks, errors, expectations, profile, reconciliation
+from trastienda.quality import (
+    anomalies,
+    checks,
+    errors,
+    profile,
+    quarantine,
+    reconciliation,
+    suites,
+)
 from trastienda.session import scratch_folder
 from trastienda.sources.evidence import Evidence
 from trastienda.sources.tables import InputTables
 
 
 def check_row_counts(
-    spark: SparkSession, data_dir: str, rules: QualityRules = QualityRules()
+    spark: SparkSession, data_dir: str, rules: QualityRules = REPORT_ONLY
 ) -> DataFrame:
     """Source tables against minimum volumes, and Gold tables against expected counts."""
     warehouse = Warehouse.over(spark, data_dir)
     source = {name: warehouse.raw(name) for name in rules.minimum_rows}
-    return union_all(checks.check_row_counts(source, warehouse.gold_tables(rules.exact_rows), rules))
+    gold = warehouse.gold_tables(rules.exact_rows)
+    return union_all(checks.check_row_counts(source, gold, rules))
 
 
 def check_referential(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +44,13 @@ def check_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expectation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared column expectations of the Gold tables."""
-    gold = Warehouse.over(spark, data_dir).gold_tables(expectations.GOLD_SUITE)
-    evidence = Evidence(spark, scratch_folder(spark, "evidence"))
-    return expectations.run_suite(gold, evidence, gate=False)
+    gold = Warehouse.over(spark, data_dir).gold_tables(suites.GOLD_SUITES)
+    return suites.run_suites(gold, Evidence.temporary(spark), gate=False)
 
 
 def load_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expectations of each incoming sales load, with sample offenders."""
-    return expectations.check_sales_loads(InputTables(spark, data_dir).read("bronze_ventas"))
+    return suites.check_sales_loads(InputTables(spark, data_dir).read("bronze_ventas"))
 
 
 def error_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +61,8 @@ def error_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, duplicates and rows with nulls of each Silver table."""
-    evidence = Evidence(spark, scratch_folder(spark, "evidence"))
-    return profile.record_profile(Warehouse.over(spark, data_dir).silver_tables(), evidence)
+    tables = Warehouse.over(spark, data_dir).silver_tables()
+    return profile.record_profile(tables, Evidence.temporary(spark))
 
 
 def silver_profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +74,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each layer drops of the Silver sales, and why."""
     warehouse = Warehouse.over(spark, data_dir)
     return reconciliation.reconcile_layers(
-        warehouse.all_sales, warehouse.catalogue, warehouse.dim_tiendas
+        warehouse.delivered_sales, warehouse.catalogue, warehouse.dim_tiendas
     )
 
 
@@ -101,4 +107,4 @@ def anomaly_negative_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ventas_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw sale is accepted or quarantined, and why."""
-    return anomalies.screen_sales(InputTables(spark, data_dir), scratch_folder(spark, "screened"))
+    return quarantine.screen_sales(InputTables(spark, data_dir), scratch_folder(spark, "screened"))

@@ -1,67 +1,64 @@
 """Audits across tables: sales through the layers, and returns against their sales."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trastienda.functions.amounts import exact_sum, finer_part, from_parts, millionths
+from trastienda.functions.amounts import exact_sum, from_parts, in_parts
 from trastienda.functions.dates import month_of
-from trastienda.functions.literals import first_match
+from trastienda.functions.labels import first_match
 from trastienda.layers.dimensions import describe
 from trastienda.layers.facts import with_original_sale
-from trastienda.operators.frames import aggregate, derive, project
-from trastienda.operators.ordered import slice_in_order, with_running
-
-# Why a Silver sale misses the sales fact (the first two) or the daily KPI, in order of precedence.
-_LOSSES = {
-    "unknown_article": "is_article IS NULL",
-    "unknown_store": "is_store IS NULL",
-    "no_date": "fec_trans IS NULL",
-    "no_country": "id_pais IS NULL",
-    "no_channel": "canal_venta IS NULL",
-    "no_category": "categoria_n1 IS NULL",
-}
-
-# What can be wrong with a return, in order of precedence.
-_RETURN_FAULTS = {
-    "no_sale": "sale_copies IS NULL",
-    "other_article": "art_id IS DISTINCT FROM sold_article",
-    "no_date": "dias_desde_venta IS NULL",
-    "before_sale": "dias_desde_venta < 0",
-    "too_many_units": "devuelto_acumulado > qty_vendida",
-}
+from trastienda.operators.ordered import slice_in_order, with_running_sums
 
 
 def reconcile_layers(silver_sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Rows and revenue of each month that reach the daily KPI, and those lost on the way."""
-    sales = describe(silver_sales, products, "categoria_n1", "true AS is_article")
-    sales = describe(sales, stores, "id_pais", "true AS is_store")
-    return aggregate(
-        sales,
-        [f"{month_of('fec_trans')} AS mes", f"{first_match(_LOSSES, 'in_kpi')} AS outcome"],
-        row_count="count(*)",
-        ventas_netas=exact_sum("vr_venta_neto"),
-    )
+    """Rows and revenue of each month that reach the daily KPI, and those lost on the way.
+
+    The sales fact loses the unknown articles and stores, and the KPI the sales that lack a key.
+    """
+    sales = describe(silver_sales, products, "categoria_n1", F.lit(True).alias("is_article"))
+    sales = describe(sales, stores, "id_pais", F.lit(True).alias("is_store"))
+    losses = {
+        "unknown_article": F.isnull("is_article"),
+        "unknown_store": F.isnull("is_store"),
+        "no_date": F.isnull("fec_trans"),
+        "no_country": F.isnull("id_pais"),
+        "no_channel": F.isnull("canal_venta"),
+        "no_category": F.isnull("categoria_n1"),
+    }
+    return sales.groupBy(
+        month_of("fec_trans").alias("mes"), first_match(losses, "in_kpi").alias("outcome")
+    ).agg(F.count("*").alias("row_count"), exact_sum("vr_venta_neto").alias("ventas_netas"))
 
 
 def audit_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
-    """A finding for each return, given its sale and the units already taken back from that sale.
-
-    Rejected returns take nothing back.
-    """
-    ids = ["id_devolucion", "id_trans_origen"]
-    units = "IF(estado_devolucion = 'rejected', 0D, qty_devuelta)"
-    claims = project(returns, *ids, "art_id", "fec_devolucion", units=units).distinct()
-    accumulated = with_running(
-        slice_in_order(claims, ["id_trans_origen", "id_devolucion"]),
-        ["id_trans_origen"],
-        whole=("sum", millionths("units")),
-        finer=("sum", finer_part("units")),
+    """A finding for each return, given its sale and the units already taken back from that sale."""
+    sale = [F.col("art_id").alias("sold_article"), "fec_trans", "qty_vendida"]
+    has_sale = F.isnotnull("sale_copies")
+    days = F.datediff("fec_devolucion", "fec_trans").cast("bigint")
+    faults = {
+        "no_sale": ~has_sale,
+        "other_article": ~F.col("art_id").eqNullSafe(F.col("sold_article")),
+        "no_date": days.isNull(),
+        "before_sale": days < 0,
+        "too_many_units": F.col("units_back") > F.col("qty_vendida"),
+    }
+    return with_original_sale(_with_units_back(returns), sales, *sale).select(
+        "id_devolucion",
+        "id_trans_origen",
+        days.alias("dias_desde_venta"),
+        F.when(has_sale, F.col("units_back")).alias("devuelto_acumulado"),
+        first_match(faults, "ok").alias("finding"),
     )
-    compared = derive(
-        with_original_sale(accumulated, sales, "art_id AS sold_article", "fec_trans", "qty_vendida"),
-        dias_desde_venta="bigint(datediff(fec_devolucion, fec_trans))",
-        devuelto_acumulado=f"IF(sale_copies IS NULL, NULL, {from_parts('whole', 'finer')})",
+
+
+def _with_units_back(returns: DataFrame) -> DataFrame:
+    """Each return once, with the `units_back` of its sale so far; rejected ones take none back."""
+    order = ["id_trans_origen", "id_devolucion"]
+    units = F.when(F.col("estado_devolucion") == "rejected", 0.0).otherwise(F.col("qty_devuelta"))
+    claims = returns.select(*order, "art_id", "fec_devolucion", units.alias("units")).distinct()
+    millionths, rest = in_parts("units")
+    summed = with_running_sums(
+        slice_in_order(claims, order), ["id_trans_origen"], millionths=millionths, rest=rest
     )
-    finding = first_match(_RETURN_FAULTS, "ok")
-    return project(compared, *ids, "dias_desde_venta", "devuelto_acumulado", finding=finding)
+    return summed.withColumn("units_back", from_parts("millionths", "rest"))

@@ -1,7 +1,5 @@
 """The Spark session, its shared scratch space, and running independent jobs side by side."""
 
-from __future__ import annotations
-
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -26,13 +24,15 @@ RUNTIME_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for the command line, tests and notebooks; `spark-submit` supplies the master."""
     builder = (
         SparkSession.builder.appName("trastienda")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config(map=dict(settings))
+        .config(map=dict(settings or {}))
     )
     return prepare((builder.master(master) if master else builder).getOrCreate())
 
@@ -71,3 +71,8 @@ def in_parallel(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different `jobs` at once, and return their results in order."""
+    return list(in_parallel(spark, lambda job: job(), jobs).values())

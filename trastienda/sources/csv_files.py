@@ -1,8 +1,6 @@
 """CSV that survives awkward text: commas, quotes, backslashes, line breaks and outer blanks."""
 
-from __future__ import annotations
-
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,32 +27,38 @@ def write_csv(df: DataFrame, path: str) -> None:
     writer.options(emptyValue="", lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
     """Read CSV files; empty fields are null. A wrong header or a broken record is an error."""
     reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    return reader.options(multiLine=line_breaks, enforceSchema=False, mode="FAILFAST").csv(path)
 
 
 class CsvExtracts(FolderTables):
-    """The source tables as CSV: one file or folder for each, named like `MSTR_TIENDAS.csv`."""
+    """The source tables as CSV: one file or folder for each, named like `MSTR_TIENDAS.csv`.
+
+    Name a table in `single_line` if none of its values holds a line break. Spark can then split
+    even one huge file of it over the cluster.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, single_line: Collection[str] = ()) -> None:
         super().__init__(spark, folder, schemas.SOURCE)
+        self.single_line = single_line
 
     def exists(self, name: str) -> bool:
-        return self.folder.exists(self._file_name(name))
+        return self.folder.exists(_file_name(name))
 
     def read(self, name: str) -> DataFrame:
-        return read_csv(self.spark, self.folder / self._file_name(name), self.declared[name])
+        path, line_breaks = self.folder / _file_name(name), name not in self.single_line
+        return read_csv(self.spark, path, self.declared[name], line_breaks)
 
     def export(self, source: TableSet, names: Iterable[str] = tuple(schemas.SOURCE)) -> None:
         """Write tables of `source` here, unchanged, replacing earlier exports."""
 
         def export_table(name: str) -> None:
-            write_csv(source.read(name), self.folder / self._file_name(name))
+            write_csv(source.read(name), self.folder / _file_name(name))
 
         in_parallel(self.spark, export_table, names)
 
-    @staticmethod
-    def _file_name(name: str) -> str:
-        return f"{name.upper()}.csv"
+
+def _file_name(table: str) -> str:
+    return f"{table.upper()}.csv"

@@ -1,18 +1,21 @@
-"""The evidence of a run: small result tables as CSV, each with a summary for people to read."""
+"""The evidence of a run: for each job a small CSV file, and a summary for people to read."""
 
-from __future__ import annotations
-
-from collections.abc import Iterable, Mapping, Sequence
+import csv
+import io
+from collections.abc import Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trastienda import clock
 from trastienda.operators.frames import small_table
+from trastienda.session import scratch_folder
 from trastienda.sources import schemas
-from trastienda.sources.csv_files import read_csv, write_csv
-from trastienda.sources.tables import COMPLETE_MARKER, FolderTables
+from trastienda.sources.csv_files import read_csv
+from trastienda.sources.tables import FolderTables
 
-# Each table is named after the job that writes it, and has a row for each table or rule.
+# Each table is named after the job that writes it. It has a row for each table or rule, so its
+# size does not depend on the data.
 EVIDENCE = {
     "source_db_load": "source_table string, db_table string, row_count bigint",
     "bronze_ingest": schemas.FEEDS["ctl_ingest_log"],
@@ -29,30 +32,44 @@ EVIDENCE = {
         table_name string, total_rows bigint, duplicate_rows bigint, rows_with_nulls bigint,
         conforming_rows bigint, conforming_pct double""",
     "execution_report": "section string, available boolean, entries bigint, problems bigint",
+    "run_notification": """
+        checks_total bigint, checks_passed bigint, checks_failed bigint,
+        expectations_status string, errors_status string""",
 }
 
 
 class Evidence(FolderTables):
+    """The latest results of each job, as `<job>.csv` and `<job>.txt` in one folder."""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, EVIDENCE)
 
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> Self:
+        return cls(spark, scratch_folder(spark, "evidence"))
+
     def exists(self, name: str) -> bool:
-        return self.folder.exists(f"{name}/{COMPLETE_MARKER}")
+        return self.folder.exists(f"{name}.csv")
 
     def read(self, name: str) -> DataFrame:
-        return read_csv(self.spark, self.folder / name, self.declared[name])
+        return read_csv(self.spark, self.folder / f"{name}.csv", self.declared[name])
 
     def record(
-        self, name: str, rows: Iterable[Sequence], summary: Mapping[str, object]
+        self, name: str, rows: Sequence[Sequence], summary: Mapping[str, object]
     ) -> DataFrame:
         """Store a job's result rows and its summary in place of earlier ones; return the rows."""
-        table = small_table(self.spark, rows, self.declared[name])
-        write_csv(table.coalesce(1), self.folder / name)
+        text = io.StringIO()
+        header = schemas.column_names(self.declared[name])
+        csv.writer(text, lineterminator="\n").writerows([header, *rows])
+        self.folder.write_text(f"{name}.csv", text.getvalue())
         self.summarise(name, summary)
-        return table
+        return small_table(self.spark, rows, self.declared[name])
 
     def summarise(self, name: str, summary: Mapping[str, object]) -> None:
-        """Write `<name>.txt` with one line for each figure."""
-        heading = f"{name} at {clock.now():%Y-%m-%d %H:%M:%S} UTC"
-        lines = [heading, *(f"{label}: {value}" for label, value in summary.items())]
-        self.folder.write_text(f"{name}.txt", "\n".join(lines) + "\n")
+        self.folder.write_text(f"{name}.txt", as_text(name, summary))
+
+
+def as_text(title: str, figures: Mapping[str, object]) -> str:
+    """A dated heading, and one line for each figure."""
+    heading = f"{title} at {clock.now():%Y-%m-%d %H:%M:%S} UTC"
+    return "\n".join([heading, *(f"{label}: {value}" for label, value in figures.items()), ""])

@@ -1,10 +1,10 @@
 """Small files and listings on any storage that Spark can reach."""
 
-from __future__ import annotations
-
 import json
 import uuid
+from typing import Self
 
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -30,17 +30,18 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._storage.exists(self._path(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._storage.isFile(self._path(name))
+
     def glob(self, pattern: str) -> list[str]:
         """The names below this folder that match `pattern`, sorted."""
         depth = pattern.count("/") + 1
         matches = self._storage.globStatus(self._path(pattern)) or []
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
-    def is_file(self, name: str) -> bool:
-        return self._storage.isFile(self._path(name))
-
-    def size_mb(self, name: str) -> float:
-        return self._storage.getContentSummary(self._path(name)).getLength() / BYTES_PER_MB
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a sub-folder."""
+        return self._storage.getContentSummary(self._path(name)).getLength()
 
     def make_temporary(self, name: str) -> str:
         """Create a sub-folder that is removed when the application ends; it must be new."""
@@ -58,39 +59,34 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        stream = self._storage.create(self._path(name), True)
+    def write_text(self, name: str, text: str, *, exclusive: bool = False) -> None:
+        """Store a file in one step, so that a reader sees all of it or nothing.
+
+        With `exclusive`, only the first writer of a name succeeds; others get `FileExistsError`.
+        """
+        parent, slash, _ = name.rpartition("/")
+        draft = self._path(f"{parent}{slash}.draft-{uuid.uuid4().hex}")
+        stream = self._storage.create(draft)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
+        try:
+            self._rename(draft, self._path(name), overwrite=not exclusive)
+        except Py4JJavaError as error:
+            if exclusive and self.exists(name):
+                raise FileExistsError(self / name) from error
+            raise
 
     def read_record(self, name: str) -> dict | None:
         """A JSON record, or None if there is none of that name."""
         return json.loads(self.read_text(name)) if self.exists(name) else None
 
     def write_record(self, name: str, record: dict, *, exclusive: bool = False) -> None:
-        """Store a JSON record in one step, so that a reader sees all of it or nothing.
+        """Store a record as one line of JSON, which Spark can read as a row."""
+        self.write_text(name, json.dumps(record, default=str) + "\n", exclusive=exclusive)
 
-        With `exclusive`, only the first writer of a name succeeds; others get `FileExistsError`.
-        """
-        parent, slash, _ = name.rpartition("/")
-        draft = f"{parent}{slash}.draft-{uuid.uuid4().hex}"
-        self.write_text(draft, json.dumps(record, default=str) + "\n")
-        rename = self._java("org.apache.hadoop.fs.Options$Rename")
-        options = self._spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.NONE if exclusive else rename.OVERWRITE
-        context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(
-            self._storage.getUri(), self._settings
-        )
-        try:
-            context.rename(self._path(draft), self._path(name), options)
-        except Py4JJavaError as error:
-            if exclusive and self.exists(name):
-                raise FileExistsError(self / name) from error
-            raise
-
-    def copy_file(self, name: str, target: Folder) -> None:
+    def copy_file(self, name: str, target: Self) -> None:
         """Copy one file, under the same name, to a folder on this or another storage."""
         remove_source, overwrite = False, True
         self._java("org.apache.hadoop.fs.FileUtil").copy(
@@ -103,8 +99,15 @@ class Folder:
             self._settings,
         )
 
-    def _path(self, name: str):
+    def _rename(self, source: JavaObject, target: JavaObject, overwrite: bool) -> None:
+        rename = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE if overwrite else rename.NONE
+        files = self._java("org.apache.hadoop.fs.FileContext")
+        files.getFileContext(self._storage.getUri(), self._settings).rename(source, target, options)
+
+    def _path(self, name: str) -> JavaObject:
         return self._to_path(self / name)
 
-    def _java(self, class_name: str):
+    def _java(self, class_name: str) -> JavaClass:
         return getattr(self._spark._jvm, class_name)

@@ -1,22 +1,26 @@
-"""Sales files sent in by stores, read line by line so that a bad line harms no other."""
+"""Sales files sent in by stores, read line by line so that a bad line harms no other.
 
-from __future__ import annotations
+Spark's CSV reader repairs stray quotes without saying so, and lets an unclosed one swallow the
+following lines. Here a line is either exactly right or quarantined.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from trastienda.functions.literals import first_match, literal
-from trastienda.operators.frames import cached, derive, project, union_all
+from trastienda.functions.labels import any_of, first_match
+from trastienda.operators.frames import cached, union_all
 from trastienda.sources import schemas
 from trastienda.sources.tables import Layer
 
 _SALE = schemas.SOURCE["trans_ventas"]
-_TYPES = schemas.column_types(_SALE)
+_FIELDS = schemas.column_names(_SALE)
+_IDS = [name for name, kind in schemas.column_types(_SALE).items() if kind == "bigint"]
 
 # A field is wholly quoted, with inner quotes doubled, or holds no quote at all.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD})){{{len(_TYPES) - 1}}}\z"
+_RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD})){{{len(_FIELDS) - 1}}}\z"
 # Some tills write ids the way a spreadsheet does, as '123.0'.
-_ID = r"^(-?[0-9]++)(?:\.0)?\z"
+_ID = r"^-?[0-9]++(?=(?:\.0)?\z)"
 
 LANDED = {
     "accepted": f"file_name string, line_no bigint, {_SALE}",
@@ -24,50 +28,45 @@ LANDED = {
 }
 
 
+def land_sales(lines: DataFrame, folder: str) -> DataFrame:
+    """Store the accepted records and the quarantined lines; return what became of each line."""
+    landed = Layer(lines.sparkSession, folder, LANDED)
+    with cached(parse_lines(lines)) as parsed:
+        landed.write("accepted", parsed.where("status = 'ok'"))
+        landed.write("quarantine", parsed.where("status <> 'ok'"))
+    accepted = landed.read("accepted").withColumn("status", F.lit("ok"))
+    outcomes = union_all([accepted, landed.read("quarantine")])
+    return outcomes.select("file_name", "line_no", "status", *_FIELDS)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each line that is neither empty nor a header, with its `status` and, if 'ok', its fields.
+    """Each `raw_line` that is neither empty nor a header, with its fields and its `status`.
 
-    The status is 'bad_shape' unless the line is exactly eleven well-formed fields, and 'bad_id'
-    if the sale has no id or one of its ids is not a 64-bit integer.
+    The status is 'bad_shape' unless the line is exactly eleven well-formed fields, 'bad_id' if
+    the sale has no id or one of its ids is not a 64-bit integer, and otherwise 'ok'.
     """
-    records = lines.where(f"raw_line NOT IN ('', {literal(','.join(_TYPES))})")
-    quoted_split = f"regexp_extract_all(concat(raw_line, ','), {literal(f'({_FIELD}),')}, 1)"
-    split = derive(
-        records,
-        fields=f"CASE WHEN NOT contains(raw_line, '\"') THEN split(raw_line, ',') "
-        f"WHEN raw_line RLIKE {literal(_RECORD)} THEN {quoted_split} ELSE array() END",
-    )
-    texts = derive(split, **{name: _unquote(f"get(fields, {i})") for i, name in enumerate(_TYPES)})
-    ids = [name for name, kind in _TYPES.items() if kind == "bigint"]
-    typed = derive(texts, **{f"{name}_value": _parse_id(name) for name in ids})
-    unreadable = [f"{name} IS NOT NULL AND {name}_value IS NULL" for name in ids]
+    line, fields = F.col("raw_line"), F.col("fields")
+    records = lines.where(~line.isin("", ",".join(_FIELDS))).withColumn("fields", _split(line))
+    texts = records.withColumns({name: _unquote(F.get(fields, i)) for i, name in enumerate(_FIELDS)})
+    ids = {name: F.regexp_substr(name, F.lit(_ID)).try_cast("bigint") for name in _IDS}
+    unreadable = (F.isnotnull(name) & value.isNull() for name, value in ids.items())
     faults = {
-        "bad_shape": f"size(fields) <> {len(_TYPES)}",
-        "bad_id": " OR ".join(["id_trans IS NULL", *unreadable]),
+        "bad_shape": F.size(fields) != len(_FIELDS),
+        "bad_id": F.isnull("id_trans") | any_of(unreadable),
     }
-    values = {name: f"{name}_value" if name in ids else name for name in _TYPES}
-    return project(
-        derive(typed, status=first_match(faults, otherwise="ok")),
-        *lines.columns,
-        "status",
-        **{name: f"IF(status = 'ok', {value}, NULL)" for name, value in values.items()},
-    )
+    return texts.withColumns(ids | {"status": first_match(faults, "ok")}).drop("fields")
 
 
-def _unquote(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(IF(startswith({field}, '"'), {inner}, {field}), '')"""
-
-
-def _parse_id(text: str) -> str:
-    return f"try_cast(regexp_extract({text}, {literal(_ID)}, 1) AS BIGINT)"
+def _split(line: Column) -> Column:
+    """The fields of a line, still quoted; none if its quotes are out of place."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_RECORD), with_quotes)
+        .otherwise(F.array())
+    )
 
 
-def land_sales(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
-    """Store the accepted records and the quarantined lines; return what became of each line."""
-    landed = Layer(spark, folder, LANDED)
-    with cached(parse_lines(lines)) as parsed:
-        landed.write("accepted", parsed.where("status = 'ok'"))
-        landed.write("quarantine", parsed.where("status <> 'ok'"))
-    outcomes = union_all([derive(landed.read("accepted"), status="'ok'"), landed.read("quarantine")])
-    return outcomes.selectExpr("file_name", "line_no", "status", *_TYPES)
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))

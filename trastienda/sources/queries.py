@@ -1,7 +1,5 @@
 """File jobs, straight from a folder of delivered Parquet tables."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.session import scratch_folder
@@ -13,7 +11,7 @@ from trastienda.sources.tables import InputTables
 def csv_landing_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that the stores sent in: its fields, or why it was quarantined."""
     lines = InputTables(spark, data_dir).read("landing_ventas")
-    return land_sales(spark, lines, scratch_folder(spark, "landing"))
+    return land_sales(lines, scratch_folder(spark, "landing"))
 
 
 def csv_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:

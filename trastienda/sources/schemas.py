@@ -142,3 +142,9 @@ def column_types(schema: str) -> dict[str, str]:
 
 def column_names(schema: str) -> list[str]:
     return list(column_types(schema))
+
+
+def subset(schema: str, names: list[str]) -> str:
+    """The schema of the named columns alone."""
+    types = column_types(schema)
+    return ", ".join(f"{name} {types[name]}" for name in names)

@@ -1,7 +1,5 @@
 """Named tables with declared schemas, wherever they are kept."""
 
-from __future__ import annotations
-
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 
@@ -27,8 +25,9 @@ class MissingTablesError(FileNotFoundError):
 class TableSet(ABC):
     """What jobs read from, so that they work the same on files, Bronze and a database."""
 
-    spark: SparkSession
-    place: str
+    def __init__(self, spark: SparkSession, place: str) -> None:
+        self.spark = prepare(spark)
+        self.place = place
 
     @abstractmethod
     def exists(self, name: str) -> bool:
@@ -53,8 +52,7 @@ class FolderTables(TableSet):
     """Tables that lie side by side in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str, declared: Mapping[str, str]) -> None:
-        self.spark = prepare(spark)
-        self.place = folder
+        super().__init__(spark, folder)
         self.folder = Folder(spark, folder)
         self.declared = declared
 
@@ -73,11 +71,13 @@ class InputTables(FolderTables):
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files, those there now and those still to come, as a stream."""
-        reader = self.spark.readStream.schema(self.declared[name])
+        # By default Spark ignores a file that is dated over a week before the newest one.
+        reader = self.spark.readStream.schema(self.declared[name]).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A plain path would have to be a folder; a pattern may match a single file as well.
-        return reader.parquet(self.folder / f"{{{name}.parquet}}")
+        path = f"{name}.parquet"
+        # A plain path has to be a folder, but a pattern may match a single file.
+        return reader.parquet(self.folder / (f"{{{path}}}" if self.folder.is_file(path) else path))
 
 
 class Layer(FolderTables):
@@ -91,14 +91,20 @@ class Layer(FolderTables):
         return self.spark.read.schema(self.declared[name]).parquet(self.folder / name)
 
     def write(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> int:
-        """Replace the table with `df`, and return the number of rows written."""
-        written = Observation()
+        """Replace the table with the declared columns of `df`; return the rows written."""
         rows = df.selectExpr(*schemas.column_names(self.declared[name]))
-        (
-            rows.observe(written, F.expr("count(*) AS rows"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(*partition_by)
-            .parquet(self.folder / name)
-        )
-        return written.get["rows"]
+        return write_parquet(rows, self.folder / name, partition_by)
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> int:
+    """Replace the table at `path`; return its rows, which are counted as they are written."""
+    written = Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    return written.get["rows"]
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at `path` with `df`, and return what is then stored there."""
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
