@@ -1,6 +1,8 @@
 """The Spark session and the data that the tests share."""
 
+import itertools
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -9,9 +11,11 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import AwkwardChain
 from tests.rows import deliver
+from trastienda.config import REPORT_ONLY, Config, Folders, RunPolicy
 from trastienda.layers.warehouse import Warehouse
 from trastienda.session import build_session
 from trastienda.sources import schemas
+from trastienda.sources.files import Folder
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
@@ -67,3 +71,37 @@ def data(tmp_path) -> Callable[..., str]:
 @pytest.fixture
 def warehouse(spark, data) -> Callable[..., Warehouse]:
     return lambda **tables: Warehouse.over(spark, data(**tables))
+
+
+@pytest.fixture
+def config(tmp_path) -> Config:
+    """A new lake with the gates off and no waiting before a retry."""
+    folders = Folders.under(str(tmp_path / "lake"))
+    return Config(folders, quality=REPORT_ONLY, run=RunPolicy(first_retry_seconds=0))
+
+
+@pytest.fixture
+def embedded_database_url(spark, tmp_path) -> str:
+    """A new Derby database in the memory of Spark's own process; it opens no port."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+@pytest.fixture
+def crash_at_commit(monkeypatch) -> Callable[[int], list[str]]:
+    """Make the n-th commit from now on fail, once; the returned list then names it."""
+    write_record = Folder.write_record
+
+    def arm(n: int) -> list[str]:
+        commits, crashed = itertools.count(1), []
+
+        def write_or_crash(folder: Folder, name: str, record: dict, **options: bool) -> None:
+            if next(commits) == n:
+                crashed.append(folder / name)
+                raise ConnectionError("storage went away")
+            write_record(folder, name, record, **options)
+
+        monkeypatch.setattr(Folder, "write_record", write_or_crash)
+        return crashed
+
+    return arm

@@ -75,10 +75,11 @@ def deliver(folder: Path, **tables: Sequence[dict]) -> str:
 
 
 def drop_file(folder: Path, table: str, rows: Sequence[dict]) -> None:
-    """Let one more file of `table` arrive."""
+    """Let one more file of `table` arrive, whole or not at all."""
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(table, rows), files / f"{len(list(files.iterdir()))}.parquet")
+    pq.write_table(as_arrow(table, rows), files / ".arriving")
+    (files / ".arriving").rename(files / f"{len(list(files.iterdir()))}.parquet")
 
 
 def values(df: DataFrame, *columns: str) -> list:

@@ -7,6 +7,7 @@ its own answer. The model is only counts, so one aggregate trains it for all fol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trastienda.functions.labels import first_match
 from trastienda.layers.dimensions import describe
 from trastienda.layers.silver import AGE_MIDPOINTS, NOT_GIVEN
 from trastienda.operators.frames import materialise, union_all
@@ -33,12 +34,12 @@ def predict_age_ranges(members: DataFrame, sales: DataFrame, products: DataFrame
     labels = members.select("id_miembro", declared.alias("rango_declarado"), fold.alias("fold"))
     clues = materialise(_clues(members, sales, products).join(labels, "id_miembro"))
 
-    totals = F.array(*(F.sum(F.col("times") * F.col(name)) for name in _PER_RANGE))
-    likeliest = F.element_at(F.lit(RANGES), F.array_position(totals, F.array_max(totals)).cast("int"))
+    totals = [F.sum(F.col("times") * F.col(name)) for name in _PER_RANGE]
+    likeliest = {name: total == F.greatest(*totals) for name, total in zip(RANGES, totals, strict=True)}
     return (
         lookup(clues, _log_likelihoods(clues), ["fold", "kind", "value"])
         .groupBy("id_miembro", "rango_declarado")
-        .agg(F.coalesce(likeliest, F.lit(NOT_GIVEN)).alias("rango_previsto"))
+        .agg(first_match(likeliest, NOT_GIVEN).alias("rango_previsto"))
         .withColumn("rango_edad", F.coalesce("rango_declarado", "rango_previsto"))
     )
 

@@ -55,7 +55,8 @@ def forecast(
     """
     ahead = Period.ending(history.last + timedelta(days_ahead), days_ahead)
     sold = _distinct_in(sales, Period(history.first, ahead.last))
-    days = materialise(_units_by_day(with_country_and_category(sold, stores, products), _SERIES))
+    labelled = with_country_and_category(sold, stores, products).dropna(subset=_SERIES)
+    days = materialise(_units_by_day(labelled, _SERIES))
 
     weeks_ago = F.floor(F.datediff(F.lit(history.last), "fec_trans") / 7)
     weighted = F.sum(F.col("units") * F.pow(F.lit(WEEKLY_DECAY), weeks_ago))

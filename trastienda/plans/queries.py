@@ -29,11 +29,17 @@ def execution_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three layers, and return the outcome of every check on them."""
-    return _check(_stocked_lake(spark, data_dir))
+    lake, source = Lake.temporary(spark), InputTables(spark, data_dir)
+    batch = Batch(clock.now(), "files", "trial")
+    # Bronze is an unchanged copy of the source, so the other layers need not wait for it.
+    side_by_side(
+        spark, lambda: _build(source, lake), lambda: lake.bronze.ingest(source, batch, lake.evidence)
+    )
+    return checks.quality_report(lake.bronze.tables(batch.batch_id), lake, REPORT_ONLY)
 
 
 def run_notification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and examine the three layers, and return the status message for the operators."""
+    """Build and examine Silver and Gold, and return the status message for the operators."""
     return reporting.notify(_examined_lake(spark, data_dir).evidence)
 
 
@@ -45,29 +51,20 @@ def publish_gold(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame
     return publication.datasets()
 
 
-def _stocked_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """Bronze is an unchanged copy of the source, so Silver need not wait for it here."""
-    lake, source = Lake.temporary(spark), InputTables(spark, data_dir)
-    side_by_side(
-        spark,
-        lambda: builds.build_silver(source, lake.silver),
-        lambda: lake.bronze.ingest(source, Batch(clock.now(), "files", "trial"), lake.evidence),
-    )
+def _build(source: InputTables, lake: Lake) -> None:
+    builds.build_silver(source, lake.silver)
     builds.build_gold(lake.silver, lake.gold)
-    return lake
 
 
 def _examined_lake(spark: SparkSession, data_dir: str) -> Lake:
-    lake = _stocked_lake(spark, data_dir)
+    """As in the full refresh, the source tables themselves are checked as Bronze."""
+    lake, source = Lake.temporary(spark), InputTables(spark, data_dir)
+    _build(source, lake)
     gold = lake.gold.available(lake.gold.declared)
     side_by_side(
         spark,
-        lambda: _check(lake),
+        lambda: checks.quality_report(source, lake, REPORT_ONLY),
         lambda: suites.run_suites(gold, lake.evidence, gate=False),
         lambda: errors.record_errors(gold, lake),
     )
     return lake
-
-
-def _check(lake: Lake) -> DataFrame:
-    return checks.quality_report(lake.bronze.tables("trial"), lake, REPORT_ONLY)
