@@ -10,13 +10,15 @@ from datetime import date, datetime, timedelta
 from tests import rows
 from trastienda.sources import schemas
 
-BAD_NUMBERS = ["s/d", "12,50", "7d", "NaN", "-2", "0", "3e0", ".5", "+4.", "0x1p3", "1f", "Infinity"]
+BAD_NUMBERS = ["s/d", "12,50", "7d", "NaN", "-2", "0", "3e0", ".5", "+4."]
+BAD_NUMBERS += ["0x1p3", "1f", "Infinity"]
 BAD_DAYS = ["2025-02-30", "14/03/2025", "20250107", "2025-3-1", "2000-01-01", "2025-03-1 x"]
-PADDING = [" ", "\t", " ", " ", "\n", ""]
+PADDING = [" ", "\t", "\u00a0", "\u2003", "\n", ""]
 CHANNELS = ["ecommerce", "physical_store", "marketplace"]
 AGES = ["18-25", "26-35", "36-45", "46-60", "+60", "60+"]
 FLAGS = ["True", "False", "FALSE", "0", "1", "si"]
-TEXTS = ['dice "sí", y\\no', "dos\nlíneas", "fin\r\nde línea", "retorno\rsolo", "🛒", "NaN", "#1", '"']
+TEXTS = ['dice "sí", y\\no', "dos\nlíneas", "fin\r\nde línea", "retorno\rsolo"]
+TEXTS += ["🛒", "NaN", "#1", '"']
 
 
 class AwkwardChain:
@@ -179,7 +181,8 @@ class AwkwardChain:
         return loads
 
     def line(self, n: int) -> dict:
-        odd = ['"a,b"', '"a""b"', '""', '"open', 'in"side', '"a"b', "a,b", "\\", "7.0", "7.00", "+7"]
+        odd = ['"a,b"', '"a""b"', '""', '"open', 'in"side', '"a"b', "a,b", "\\"]
+        odd += ["7.0", "7.00", "+7"]
         odd += ["-7", " 7", '"7"', "9223372036854775807", "9223372036854775808", "٧"]
         fields = [str(value or "").replace("\n", "") for value in self.sale(n).values()]
         fields[self.between(0, 10)] = self.pick(odd)

@@ -13,7 +13,7 @@ from tests.awkward import AwkwardChain
 from tests.rows import deliver
 from trastienda.config import REPORT_ONLY, Config, Folders, RunPolicy
 from trastienda.layers.warehouse import Warehouse
-from trastienda.session import build_session
+from trastienda.session import build_session, local_settings
 from trastienda.sources import schemas
 from trastienda.sources.files import Folder
 
@@ -23,14 +23,12 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     # No result may depend on the zone, so the tests run in one with an offset and summer time.
     "spark.sql.session.timeZone": "America/Santiago",
-    "spark.driver.memory": "4g",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", SETTINGS)
+    session = build_session(local_settings() | SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -40,7 +40,9 @@ article = _builder(
     *("10.00", "1", "kg", "True", "2020-01-01"),
 )
 member = _builder("crm_miembros", "2024-01-01", "Lima", "F", "26-35", "web", "True", "2025-06-01")
-sale = _builder("trans_ventas", 1, 1, 1, "2025-06-01", "10:00:00", "1", "10", "0", "cash", "ecommerce")
+sale = _builder(
+    "trans_ventas", 1, 1, 1, "2025-06-01", "10:00:00", "1", "10", "0", "cash", "ecommerce"
+)
 count = _builder("inv_stock_diario", 1, 1, "2025-06-01", "20", "0", "0", "5", "50")
 refund = _builder(
     "post_devoluciones", 1, 1, 1, "2025-06-05", "1", "DAMAGED", "ecommerce", "approved", "10"

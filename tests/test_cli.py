@@ -1,20 +1,24 @@
 """The command line and the configuration file."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.rows import sale, values
+from tests.rows import NIGHT, drop_file, loaded, sale, values
 from trastienda import cli
 from trastienda.config import Config, Folders, load_config
+from trastienda.layers.bronze import Batch
+from trastienda.layers.lake import Lake
 from trastienda.registry import QUERIES
 from trastienda.sources.csv_files import CsvExtracts
 from trastienda.sources.tables import InputTables
+from trastienda.streaming.lateness import LateSalesStream
 
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
 
 
 def config_file(folder: Path, more: str = "") -> str:
@@ -56,6 +60,27 @@ def test_a_query_is_stored(spark, tmp_path, data):
     assert values(spark.read.parquet(output), "id_pais") == ["Peru"]
 
 
+def test_a_stream_resumes_from_its_folder(spark, tmp_path):
+    command = ["query", "stream_late_sales", str(tmp_path), "--folder", str(tmp_path / "job")]
+    for night, day in enumerate(["2025-06-16", "2025-06-01"]):
+        row = loaded(sale(1, fec_trans=day), NIGHT + timedelta(night))
+        drop_file(tmp_path, "bronze_ventas", [row])
+        assert cli.main(command) == 0
+    job = LateSalesStream(spark, str(tmp_path / "job"))
+    assert values(job.main.read(), "fec_trans") == ["2025-06-16"]
+    assert values(job.side.read(), "fec_trans", "reason") == [("2025-06-01", "late")]
+
+
+def test_an_unusual_volume_in_the_last_batch_is_reported(spark, tmp_path, data):
+    lake = Lake(spark, Folders.under(str(tmp_path)))
+    for night in (1, 2):
+        source = InputTables(spark, data(trans_ventas=[sale(n) for n in range(night)]))
+        batch = Batch(NIGHT + timedelta(night), "erp", f"b{night}")
+        lake.bronze.ingest(source, batch, lake.evidence)
+    assert cli.main(["volumes", config_file(tmp_path)]) == 0
+    assert lake.evidence.read("volume_alert").collect() == [("b2", "trans_ventas", 2, 1, 100)]
+
+
 def test_missing_extracts_end_the_command_with_a_message(tmp_path, capsys):
     assert cli.main(["refresh", config_file(tmp_path)]) == 1
     assert "mstr_proveedores, mstr_articulos" in capsys.readouterr().err

@@ -3,7 +3,10 @@
 import pytest
 
 from tests.comparing import DEFINITIONS, assert_as_stated
+from trastienda.config import REPORT_ONLY, Config, Folders
+from trastienda.plans.refresh import full_refresh
 from trastienda.registry import QUERIES
+from trastienda.sources.tables import InputTables
 
 STATED = [name for name in QUERIES if name in DEFINITIONS]
 
@@ -29,3 +32,18 @@ def test_query_returns_what_its_sql_states(spark, name, data_dir):
 def test_fixed_columns_are_what_their_sql_states(spark, name, data_dir):
     statement, free_columns = PARTLY_STATED[name]
     assert_as_stated(QUERIES[name](spark, data_dir).drop(*free_columns), statement, data_dir)
+
+
+@pytest.fixture(scope="module")
+def lake_root(spark, tmp_path_factory, awkward) -> str:
+    root = str(tmp_path_factory.mktemp("lake"))
+    config = Config(Folders.under(root), quality=REPORT_ONLY)
+    full_refresh(spark, config, InputTables(spark, awkward))
+    return root
+
+
+@pytest.mark.parametrize(
+    "name", ["supplier_scorecard", "cohort_retention", "analyst_sales_extract"]
+)
+def test_reports_are_the_same_from_a_stored_lake(spark, lake_root, awkward, name):
+    assert_as_stated(QUERIES[name](spark, lake_root), name, awkward)

@@ -30,8 +30,9 @@ def all_texts(alphabet: str, longest: int) -> list[str]:
 
 
 def test_clean_text_strips_like_python(applied):
-    inputs = all_texts("a~é🛒 \t 　\x1f\x00​", 3)
-    assert applied(text.clean_text, [None, *inputs]) == [None, None] + [t.strip() for t in inputs[1:]]
+    inputs = all_texts("a~é🛒 \t \u3000\x1f\x00\u200b", 3)
+    expected = [value.strip() if value else None for value in [None, *inputs]]
+    assert applied(text.clean_text, [None, *inputs]) == expected
 
 
 def test_title_case_capitalises_every_run_of_letters(applied):

@@ -45,7 +45,8 @@ def test_sales_loads_merge_in_any_order(spark, tmp_path, awkward, crash_at_commi
 def test_the_watermark_moves_only_with_a_stored_merge(spark, tmp_path, warehouse, crash_at_commit):
     sent = [sale(1, tipo_pago=None), sale(2, tipo_pago="cash "), sale(3), sale(3)]
     read = warehouse(
-        trans_ventas=[sale(1, tipo_pago=None), sale(2)], bronze_ventas=[loaded(s, NIGHT) for s in sent]
+        trans_ventas=[sale(1, tipo_pago=None), sale(2)],
+        bronze_ventas=[loaded(row, NIGHT) for row in sent],
     ).raw
     RawSales(spark, str(tmp_path)).start(read("trans_ventas"))
     crash_at_commit(1)
@@ -67,7 +68,9 @@ def test_the_kpi_follows_loads_in_any_order(spark, tmp_path, awkward):
 
 
 @pytest.mark.parametrize("failing_commit", [1, 2])
-def test_a_correction_rewrites_only_its_months(tmp_path, warehouse, crash_at_commit, failing_commit):
+def test_a_correction_rewrites_only_its_months(
+    tmp_path, warehouse, crash_at_commit, failing_commit
+):
     days = ["2024-10-01", "2024-12-28", "2025-01-04"]
     tables = warehouse(
         trans_ventas=[sale(n, fec_trans=day) for n, day in enumerate(days)],

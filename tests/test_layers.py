@@ -18,8 +18,9 @@ from trastienda.sources.tables import InputTables, MissingTablesError
 
 def test_bronze_keeps_every_batch_and_a_retry_adds_nothing(spark, awkward, awkward_tables):
     listed = queries.bronze_ingest(spark, awkward).drop("file_size_mb", "duration_seconds")
+    sizes = {name: len(rows) for name, rows in awkward_tables.items()}
     expected = [
-        (name, batch, "postgresql_local", datetime(2025, 6, day, 2), path, len(awkward_tables[name]))
+        (name, batch, "postgresql_local", datetime(2025, 6, day, 2), path, sizes[name])
         for name in schemas.SOURCE
         for batch, day in {"b1": 8, "b2": 9}.items()
         for path in [f"year=2025/month=06/day=0{day}"]
@@ -55,7 +56,10 @@ def test_stores_get_a_format_and_a_zone(warehouse):
 def test_missing_ages_take_the_median_of_the_channel_or_of_everyone(warehouse):
     known = [("web", "18-25"), ("web", "26-35"), ("shop", "+60"), ("shop", "+60"), (None, "46-60")]
     unknown = [("web", None), ("shop", "99"), ("phone", ""), (None, None)]
-    members = [member(n, canal_pref=c, rango_edad=age) for n, (c, age) in enumerate(known + unknown)]
+    members = [
+        member(n, canal_pref=channel, rango_edad=age)
+        for n, (channel, age) in enumerate(known + unknown)
+    ]
     ages = values(warehouse(crm_miembros=members).silver_miembros, "rango_edad")
     assert ages == [age for _, age in known] + ["26-35", "+60", "46-60", "46-60"]
 
@@ -84,7 +88,11 @@ def test_a_cover_of_exactly_a_week_raises_no_alert(warehouse):
     days = {"2025-06-15": "0.1", "2025-06-02": "0.2", "2025-06-01": "500"}
     fact = warehouse(
         trans_ventas=[sale(n, fec_trans=d, qty_vendida=q) for n, (d, q) in enumerate(days.items())],
-        inv_stock_diario=[count(1, stock_fisico="0.15"), count(2, stock_fisico="0.12"), count(3, art_id=2)],
+        inv_stock_diario=[
+            count(1, stock_fisico="0.15"),
+            count(2, stock_fisico="0.12"),
+            count(3, art_id=2),
+        ],
     ).fact_inventario
     assert values(fact, "alerta_quiebre") == [False, True, False]
     assert values(fact, "cobertura_dias") == pytest.approx([7, 5.6, math.inf])
@@ -93,7 +101,11 @@ def test_a_cover_of_exactly_a_week_raises_no_alert(warehouse):
 def test_a_return_counts_once_for_each_copy_of_its_sale(warehouse):
     fact = warehouse(
         trans_ventas=[sale(1, qty_vendida="5")] * 2,
-        post_devoluciones=[refund(1), refund(2, id_trans_origen=None), refund(3, id_trans_origen=8, art_id=8)],
+        post_devoluciones=[
+            refund(1),
+            refund(2, id_trans_origen=None),
+            refund(3, id_trans_origen=8, art_id=8),
+        ],
     ).fact_devoluciones
     found = values(fact, "id_devolucion", "vr_venta_neto", "tasa_devolucion_articulo")
     assert found == [(1, 50, 0.3), (1, 50, 0.3), (2, None, 0.3), (3, None, None)]
@@ -131,7 +143,9 @@ def test_gold_follows_the_configured_rules(spark, config, data):
         inv_stock_diario=[count(1)],
     )
     lake = Lake(spark, config.folders)
-    rules = BusinessRules(stock_break_threshold_days=21, rfm_window_days=9, top_articles_per_category=1)
+    rules = BusinessRules(
+        stock_break_threshold_days=21, rfm_window_days=9, top_articles_per_category=1
+    )
     builds.build_silver(InputTables(spark, folder), lake.silver)
     builds.build_gold(lake.silver, lake.gold, rules)
     assert values(lake.gold.read("fact_inventario"), "alerta_quiebre") == [True]

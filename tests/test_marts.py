@@ -41,9 +41,13 @@ def test_a_session_survives_half_an_hour_and_midnight(spark, data):
 
 def test_a_stockout_lasts_until_a_count_finds_stock(spark, data):
     counts = [(1, "0"), (4, "9"), (4, "s/d"), (6, "3"), (9, "-1")]
-    stock = [count(n, fec_snapshot=f"2025-06-0{d}", stock_fisico=q) for n, (d, q) in enumerate(counts)]
+    stock = [
+        count(n, fec_snapshot=f"2025-06-0{day}", stock_fisico=units)
+        for n, (day, units) in enumerate(counts)
+    ]
     episodes = queries.stockout_episodes(spark, data(inv_stock_diario=stock))
-    assert values(episodes, "repuesto", "conteos", "dias") == [(date(2025, 6, 6), 2, 5), (None, 1, 1)]
+    found = values(episodes, "repuesto", "conteos", "dias")
+    assert found == [(date(2025, 6, 6), 2, 5), (None, 1, 1)]
 
 
 @pytest.mark.parametrize(("on_hand", "orders"), [("5.3", []), ("5.29", [44.71])])
@@ -92,7 +96,8 @@ def test_quantiles_are_real_amounts_within_a_thousandth_of_their_rank(spark, dat
 def test_estimated_scores_rise_with_merit_and_lie_near_their_quintile(spark, data_dir):
     found = queries.approx_rfm_scores(spark, data_dir).collect()
     exact = stated_rows("fact_rfm_clientes", data_dir)
-    assert_same_rows([r[:4] for r in found], [[r[c] for c in ["id_miembro", *MEASURES]] for r in exact])
+    measures = [[row[name] for name in ["id_miembro", *MEASURES]] for row in exact]
+    assert_same_rows([row[:4] for row in found], measures)
 
     def cents(amount: float) -> Decimal:
         return Decimal(str(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP)
@@ -105,6 +110,7 @@ def test_estimated_scores_rise_with_merit_and_lie_near_their_quintile(spark, dat
         merits, scores = [merit for merit, _ in pairs], [score for _, score in pairs]
         assert scores == sorted(scores) and len(set(pairs)) == len(set(merits))
         for merit, score in set(pairs):
-            worse, no_better = (find(merits, merit) / len(merits) for find in (bisect_left, bisect_right))
+            worse = bisect_left(merits, merit) / len(merits)
+            no_better = bisect_right(merits, merit) / len(merits)
             assert math.ceil(5 * (worse - 0.01)) <= score <= math.ceil(5 * (no_better + 0.01))
             assert 1 <= score <= 5

@@ -83,7 +83,8 @@ def test_equal_members_share_one_cluster(spark, data):
 def test_churn_is_predicted_for_every_active_member(spark, data_dir, has_signal):
     found = queries.churn_scores(spark, data_dir).toPandas().set_index("id_miembro").sort_index()
     sales = stated("fact_ventas", data_dir).query("id_miembro != 0")
-    last = sales[sales.fec_trans.between("2024-09-18", CUTOFF)].groupby("id_miembro").fec_trans.max()
+    before = sales[sales.fec_trans.between("2024-09-18", CUTOFF)]
+    last = before.groupby("id_miembro").fec_trans.max()
     stayed = sales[sales.fec_trans.between("2025-03-18", "2025-06-15")].id_miembro
     assert list(found.index) == list(last.index)
     assert list(found.recencia_dias) == list((CUTOFF - last).dt.days)
@@ -131,7 +132,8 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir, h
     history, later = sales[sales.fec_trans <= CUTOFF], sales[sales.fec_trans > CUTOFF]
     owned, wanted = (rows.groupby("id_miembro").art_id.agg(set) for rows in (history, later))
     buyers = history.groupby("art_id").id_miembro.nunique()
-    popular, known = list(buyers.sort_values(ascending=False, kind="stable").index), set(buyers.index)
+    popular = list(buyers.sort_values(ascending=False, kind="stable").index)
+    known = set(popular)
     lists = found.groupby("id_miembro").agg(list).to_dict("index")
     assert set(lists) == {member_id for member_id, own in owned.items() if own != known}
 
@@ -198,7 +200,8 @@ def test_later_sales_do_not_leak(spark, data, awkward, awkward_tables, query, la
 def test_later_returns_do_not_leak(spark, data, awkward, awkward_tables):
     returns = awkward_tables["post_devoluciones"]
     earlier = [row for row in returns if (row["fec_devolucion"] or "").strip() < "2025-03-01"]
-    blind = queries.return_risk_scores(spark, data(**awkward_tables | {"post_devoluciones": earlier}))
+    folder = data(**awkward_tables | {"post_devoluciones": earlier})
+    blind = queries.return_risk_scores(spark, folder)
     seeing = queries.return_risk_scores(spark, awkward)
     assert values(blind, "probabilidad") == pytest.approx(values(seeing, "probabilidad"))
 
@@ -219,4 +222,5 @@ def test_elasticity_compares_each_article_with_itself(spark, data):
             for n, (art, price, units) in enumerate(points)
         ],
     )
-    assert values(queries.price_elasticity(spark, folder), "elasticidad") == [pytest.approx(-2), None]
+    slopes = values(queries.price_elasticity(spark, folder), "elasticidad")
+    assert slopes == [pytest.approx(-2), None]

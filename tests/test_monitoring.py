@@ -71,8 +71,11 @@ def test_an_unreadable_log_counts_as_empty_and_stray_ends_are_errors(spark, tmp_
     assert values(spark.read.parquet(f"{tmp_path}/run_errors"), "event_id") == [3]
 
 
-@pytest.mark.parametrize(("rows", "anomaly"), [(910, False), (911, True), (490, False), (489, True)])
+@pytest.mark.parametrize(
+    ("rows", "anomaly"), [(910, False), (911, True), (490, False), (489, True)]
+)
 def test_exactly_thirty_percent_is_no_anomaly(spark, data, rows, anomaly):
-    log = [logged(batch, records_processed=n) for batch, n in {"a": 700, "b": None, "c": rows}.items()]
+    volumes = {"a": 700, "b": None, "c": rows}
+    log = [logged(batch, records_processed=n) for batch, n in volumes.items()]
     found = queries.volume_anomaly(spark, data(ctl_ingest_log=log))
     assert values(found, "expected", "anomaly") == [(None, False), (700, anomaly)]

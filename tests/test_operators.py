@@ -51,7 +51,8 @@ def test_running_values_equal_those_of_a_window(skewed, operator, aggregate):
     value = F.when(F.col("points") < 3, F.col("id") % 17)
     sliced = ordered.slice_in_order(skewed, ["team", "points", "id"])
     found = operator(sliced, ["team"], so_far=value).select("id", "so_far")
-    assert_same_rows(found.collect(), skewed.select("id", aggregate(value).over(in_order())).collect())
+    expected = skewed.select("id", aggregate(value).over(in_order()))
+    assert_same_rows(found.collect(), expected.collect())
 
 
 @pytest.mark.parametrize("rows", [1, 7, 1_200])
@@ -92,7 +93,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 
 def as_baskets(spark, contents: list, support: int) -> cooccurrence.Baskets:
     lines = [(number, item) for number, items in enumerate(contents) for item in items]
-    return cooccurrence.Baskets(small_table(spark, lines, "basket int, item int"), ["basket"], support)
+    table = small_table(spark, lines, "basket int, item int")
+    return cooccurrence.Baskets(table, ["basket"], support)
 
 
 @pytest.mark.parametrize(("block_size", "support"), [(64, 4), (3, 1), (3, 4), (6, 7)])

@@ -33,7 +33,9 @@ class FlakyRun(NightlyRun):
 
 @pytest.fixture
 def source(spark, data) -> InputTables:
-    folder = data(trans_ventas=[sale(1)], inv_stock_diario=[count(1)], post_devoluciones=[refund(1)])
+    folder = data(
+        trans_ventas=[sale(1)], inv_stock_diario=[count(1)], post_devoluciones=[refund(1)]
+    )
     return InputTables(spark, folder)
 
 
@@ -115,7 +117,8 @@ def test_reports_tolerate_missing_evidence(spark, tmp_path):
     evidence = Evidence(spark, str(tmp_path))
     report = values(reporting.execution_report(evidence), "available", "entries", "problems")
     assert report == [(False, None, None)] * 6
-    assert reporting.notify(evidence).first() == (None, None, None, "not available", "not available")
+    message = reporting.notify(evidence).first()
+    assert message == (None, None, None, "not available", "not available")
 
 
 def test_the_notification_puts_the_most_frequent_severity_first(spark, tmp_path):

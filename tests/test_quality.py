@@ -52,7 +52,8 @@ def test_business_rules_are_broken_by_bad_values_and_by_nulls(spark):
             spark, [(1, 5, 3), (0, 1, 1), (1, None, 6)], "r_score int, f_score int, m_score int"
         ),
     }
-    assert dict(values(union_all(checks.check_business_rules(gold)), "check_name", "violations")) == {
+    checked = union_all(checks.check_business_rules(gold))
+    assert dict(values(checked, "check_name", "violations")) == {
         "anonymous_exists": 1,
         "net_not_negative": 2,
         "coverage_present": 1,
@@ -118,5 +119,8 @@ def test_quarantine_keeps_rejects_raw_and_cleans_the_rest(spark, tmp_path, data)
     assert values(accepted, "id_trans", "id_miembro", "vr_venta_neto") == [(1, 0, 20)]
     assert_same_rows(
         held.collect(),
-        [(*good.values(), 2, "DUPLICATED_TRANSACTION"), (*undated.values(), 1, "OUT_OF_RANGE_DATE")],
+        [
+            (*good.values(), 2, "DUPLICATED_TRANSACTION"),
+            (*undated.values(), 1, "OUT_OF_RANGE_DATE"),
+        ],
     )

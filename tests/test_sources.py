@@ -37,7 +37,8 @@ def test_an_interrupted_table_does_not_count_as_stored(spark, tmp_path):
 
 def test_csv_keeps_awkward_text(spark, data):
     # Made-up descriptions that CSV readers tend to get wrong.
-    texts = [" a ", "\\", 'a\\"b', '""', "a,b", "\n", "\r", "a\r\nb", "null", "﻿x", "é" * 50_000]
+    texts = [" a ", "\\", 'a\\"b', '""', "a,b", "\n", "\r", "a\r\nb", "null"]
+    texts += ["\ufeffx", "é" * 50_000]
     folder = data(mstr_articulos=[article(n, desc_art=t, fec_alta=t) for n, t in enumerate(texts)])
     reloaded = queries.csv_export_reload(spark, folder)
     assert values(reloaded, "desc_art") == values(reloaded, "fec_alta") == texts

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tests.comparing import assert_as_stated, assert_same_rows
 from tests.rows import NIGHT, drop_file, report, sale, values
+from trastienda.incremental.sales import LOADED_AT
 from trastienda.layers.warehouse import Warehouse
 from trastienda.sources.tables import InputTables
 from trastienda.streaming.alerts import RUN_TIMEOUT, RunAlertsStream
@@ -56,7 +57,7 @@ def test_restarts_and_crashes_change_nothing(
     case, inbox = CASES[name], tmp_path / "inbox"
     tables = {table: awkward_tables[table] for table in case.tables}
     if name == "stream_late_sales":
-        tables = {t: sorted(rows, key=itemgetter("ingestion_timestamp")) for t, rows in tables.items()}
+        tables["bronze_ventas"] = sorted(tables["bronze_ventas"], key=itemgetter(LOADED_AT))
 
     def restart() -> DataFrame:
         job = case.make(str(tmp_path / "job"), Warehouse.over(spark, awkward))
@@ -85,8 +86,8 @@ def test_bronze_gets_each_row_once_even_if_a_batch_is_replayed(spark, tmp_path,
     drop_file(Path(inbox.place), "trans_ventas", rows[:500])
     restart()
     # As if the job had died between writing the batch and noting that it had.
-    for note in tmp_path.glob("checkpoint*/**/commits/*"):
-        note.unlink()
+    for note in ("0", ".0.crc"):
+        (tmp_path / "progress/trans_ventas/checkpoint/commits" / note).unlink()
     for lot in (rows[500:900], rows[900:]):
         drop_file(Path(inbox.place), "trans_ventas", lot)
     stored = restart()

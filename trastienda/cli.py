@@ -6,16 +6,19 @@ import logging
 import os
 import sys
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.config import Config, load_config
+from trastienda.layers.lake import Lake
 from trastienda.plans.journal import RunConflictError
 from trastienda.plans.nightly import TASKS, NightlyRun
 from trastienda.plans.refresh import full_refresh
+from trastienda.plans.reporting import alert_on_volumes
 from trastienda.quality.gate import QualityGateError
 from trastienda.registry import QUERIES
-from trastienda.session import build_session
+from trastienda.session import build_session, local_settings
 from trastienda.sources.csv_files import CsvExtracts
 from trastienda.sources.database import Database, load_database
 from trastienda.sources.evidence import Evidence
@@ -37,8 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("trastienda").setLevel(logging.INFO)
+    spark = build_session(local_settings() if options.local else None)
     try:
-        options.run(build_session(), options).show(ROWS_SHOWN, truncate=80)
+        options.run(spark, options).show(ROWS_SHOWN, truncate=80)
     except (QualityGateError, MissingTablesError, RunConflictError) as error:
         print(error, file=sys.stderr)
         return 1
@@ -47,6 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trastienda", description="Retail data jobs on Spark.")
+    parser.add_argument("--local", action="store_true", help="tune Spark for this one machine")
     commands = parser.add_subparsers(dest="command", required=True)
 
     refresh = commands.add_parser("refresh", help="rebuild Silver and Gold, and check them")
@@ -57,7 +62,9 @@ def _parser() -> argparse.ArgumentParser:
     nightly.set_defaults(run=_nightly)
     load = commands.add_parser("load-database", help="load the CSV extracts into the database")
     load.set_defaults(run=_load_database)
-    for command in (refresh, nightly, load):
+    volumes = commands.add_parser("volumes", help="warn of unusual volumes in the last ingest")
+    volumes.set_defaults(run=_volumes)
+    for command in (refresh, nightly, load, volumes):
         command.add_argument("config", type=_config, help="the TOML configuration")
     for command in (refresh, nightly):
         command.add_argument("--source", choices=("csv", "parquet", "database"), default="csv")
@@ -67,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder in which to store the result as Parquet")
+    query.add_argument("--folder", help="where a job that keeps tables stores and resumes them")
     query.set_defaults(run=_query)
     return parser
 
@@ -92,8 +100,17 @@ def _load_database(spark: SparkSession, options: argparse.Namespace) -> DataFram
     return load_database(extracts, _database(spark), evidence)
 
 
+def _volumes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return alert_on_volumes(Lake(spark, options.config.folders))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    result = QUERIES[options.name](spark, options.data_dir)
+    query = QUERIES[options.name]
+    if options.folder:
+        if "folder" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} takes no --folder; use --output to store its result")
+        query = partial(query, folder=options.folder)
+    result = query(spark, options.data_dir)
     if not options.output:
         return result
     result.write.parquet(options.output)

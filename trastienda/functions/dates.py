@@ -33,7 +33,7 @@ def each_of(days: list[date]) -> Column:
 
 
 def time_slot(timestamp: str, length: timedelta) -> Column:
-    """The number of the slot of this `length` that `timestamp` falls in, counted from the year 1."""
+    """The number of the slot of this `length` that `timestamp` falls in, since the year 1."""
     interval = f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS"
     return F.expr(f"({timestamp} - TIMESTAMP_NTZ'0001-01-01') DIV {interval}")
 

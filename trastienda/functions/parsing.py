@@ -9,6 +9,7 @@ and only the rest meet a regular expression.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trastienda.functions.hints import compiled_apart
 from trastienda.functions.text import WHITE_SPACE
 
 _DECIMAL = "[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -17,14 +18,19 @@ _TIME_OF_DAY = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _FALSE = "(?i:false)|0"
 
 
-def parse_number(name: str) -> Column:
-    """A finite decimal literal as a double; anything else, null too, gives 0."""
+def read_number(name: str) -> Column:
+    """A finite decimal literal as a double, else null."""
     # Of the texts that start and end with a digit, the cast wrongly takes only hexadecimal ones,
     # which start with '0x'. ':' is the character after '9'.
     starts_decimal = f"({name} >= '1' AND {name} < ':' OR {name} >= '0' AND {name} < '0:')"
     text = f"IF({starts_decimal} AND {_ends_in_digit(name)}, {name}, {_match(name, _DECIMAL)})"
     # The remainder by infinity keeps a finite number and makes NaN of an overflow like '1e999'.
-    return F.expr(f"coalesce(nanvl(try_cast({text} AS DOUBLE) % double('inf') + 0D, 0D), 0D)")
+    return F.expr(f"nanvl(try_cast({text} AS DOUBLE) % double('inf') + 0D, NULL)")
+
+
+def parse_number(name: str) -> Column:
+    """Like `read_number`, with 0 for a missing or unreadable value."""
+    return compiled_apart(F.coalesce(read_number(name), F.lit(0.0)))
 
 
 def parse_quantity(name: str) -> Column:
@@ -51,8 +57,8 @@ def parse_flag(name: str) -> Column:
 
 def _match(name: str, pattern: str) -> str:
     """SQL for the value without its outer white space if that is all `pattern`, else null."""
-    padding = f"[{WHITE_SPACE}]*+"
-    return f"nullif(regexp_extract({name}, '^{padding}({pattern}){padding}$', 1), '')"
+    padded = rf"^{WHITE_SPACE}*+({pattern}){WHITE_SPACE}*+\z"
+    return f"get(regexp_extract_all({name}, r'{padded}'), 0)"
 
 
 def _ends_in_digit(name: str) -> str:

@@ -3,22 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All Unicode white space as escapes for a SQL string; the ideographic space, U+3000, is the last.
-WHITE_SPACE = "".join(rf"\u{code:04x}" for code in range(0x3001) if chr(code).isspace())
+from trastienda.functions.hints import compiled_apart
+
+# One character of Unicode white space; the four ASCII separator controls count as such.
+WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+
+_OUTER_SPACE = rf"^{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
 
 
 def clean_text(name: str) -> Column:
     """Null for an empty string, else the text without outer white space.
 
-    Trimming against a set of characters is slow, so text that starts and ends in visible ASCII,
-    which is nearly all of it, is passed on as it is.
+    Spark's `trim` knows only the plain space and a regular expression is slow, so text that
+    starts and ends in visible ASCII, which is nearly all of it, is passed on as it is.
     """
-    return F.expr(f"""
+    cleaned = F.expr(f"""
         CASE WHEN {name} >= '!' AND {name} < '~'
               AND substr(binary({name}), -1) >= X'21' AND substr(binary({name}), -1) <= X'7E'
              THEN {name}
-             WHEN {name} <> '' THEN btrim({name}, '{WHITE_SPACE}')
+             WHEN {name} <> '' THEN regexp_replace({name}, r'{_OUTER_SPACE}', '')
         END""")
+    return compiled_apart(cleaned)
 
 
 def title_case(text: Column | str) -> Column:

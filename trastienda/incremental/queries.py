@@ -1,4 +1,7 @@
-"""Incremental jobs over a folder of delivered Parquet tables, storing into scratch space."""
+"""Incremental jobs over a folder of delivered Parquet tables.
+
+Given the same `folder` again, a job goes on from the tables that it stored there.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -10,7 +13,7 @@ from trastienda.incremental.kpi import IncrementalKpi
 from trastienda.incremental.sales import RawSales, SilverSales
 from trastienda.layers.warehouse import Warehouse
 from trastienda.operators.frames import small_table
-from trastienda.session import scratch_folder
+from trastienda.session import work_folder
 from trastienda.sources.tables import InputTables, store
 
 # Upper limits of successive runs: the third repeats the second, and the last has none.
@@ -18,20 +21,23 @@ RUN_LIMITS = (datetime(2025, 6, 19), datetime(2025, 6, 22), datetime(2025, 6, 22
 REPLAY_MOMENT = datetime(2025, 3, 15)
 
 
-def ventas_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventas_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The Silver sales after the nightly loads have been merged into the full extract."""
     read = InputTables(spark, data_dir).read
-    sales = SilverSales(scratch_folder(spark, "sales"), read("crm_miembros"))
+    sales = SilverSales(work_folder(spark, folder), read("crm_miembros"))
     sales.start(read("trans_ventas"))
     sales.merge(read("bronze_ventas"))
     return sales.table.read()
 
 
 def ventas_watermark_load(
-    spark: SparkSession, data_dir: str, limits: Sequence[datetime | None] = RUN_LIMITS
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    limits: Sequence[datetime | None] = RUN_LIMITS,
 ) -> DataFrame:
     """What each of several runs above the stored watermark inserted, updated and left alone."""
-    read, folder = InputTables(spark, data_dir).read, scratch_folder(spark, "sales")
+    read, folder = InputTables(spark, data_dir).read, work_folder(spark, folder)
     RawSales(spark, folder).start(read("trans_ventas"))
     logs = [RawSales(spark, folder).load(read("bronze_ventas"), limit) for limit in limits]
     return small_table(
@@ -42,10 +48,12 @@ def ventas_watermark_load(
     )
 
 
-def kpi_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_incremental_refresh(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The daily KPI of the full extract, brought up to date with the nightly loads."""
     warehouse = Warehouse.over(spark, data_dir)
-    daily = IncrementalKpi(scratch_folder(spark, "kpi"), warehouse.dim_tiendas, warehouse.catalogue)
+    daily = IncrementalKpi(work_folder(spark, folder), warehouse.dim_tiendas, warehouse.catalogue)
     daily.start(warehouse.raw("trans_ventas"))
     daily.apply(warehouse.raw("bronze_ventas"))
     return daily.kpi.read()
@@ -63,17 +71,17 @@ def miembros_load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.change_feed(_member_extracts(spark, data_dir))
 
 
-def miembros_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def miembros_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Everyone in any member extract, as last seen, and whether they have since vanished."""
-    current = members.CurrentMembers(spark, scratch_folder(spark, "members"))
+    current = members.CurrentMembers(spark, work_folder(spark, folder))
     current.merge(_member_extracts(spark, data_dir))
     return current.table.read()
 
 
-def miembros_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def miembros_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The versioned customer dimension, with the period in which each version was valid."""
     history = members.member_history(_member_extracts(spark, data_dir))
-    return store(history, f"{scratch_folder(spark, 'gold')}/dim_clientes_history")
+    return store(history, f"{work_folder(spark, folder)}/dim_clientes_history")
 
 
 def ventas_member_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The Gold facts of sales, inventory and returns."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def each_sale_once(sales: DataFrame, *columns: Column | str) -> DataFrame:
     Rows that share an id are exact copies. Counting these rows therefore counts distinct sales,
     with a much narrower shuffle than `count_distinct` needs beside other aggregates.
     """
-    return collapse_copies(sales.select("id_trans", *columns))
+    return collapse_copies(sales.select("id_trans", *columns), "id_trans")
 
 
 def recent_units(sales: DataFrame, rules: BusinessRules) -> DataFrame:
@@ -53,15 +55,18 @@ def with_coverage(counts: DataFrame, rules: BusinessRules) -> DataFrame:
     Stock that does not sell lasts forever. The alert compares products, not the quotient, so a
     cover of exactly the threshold never raises it.
     """
-    units = F.coalesce("recent_units", F.lit(0.0))
-    stock_days = times("stock_fisico", rules.consumption_window_days)
-    runs_out = stock_days < times(units, rules.stock_break_threshold_days)
+    units, days = F.col("recent_units"), rules.consumption_window_days
+    sells = F.coalesce(units > 0, F.lit(False))
+    scaled = {
+        "held": times("stock_fisico", days),
+        "needed": times(units, rules.stock_break_threshold_days),
+    }
     coverage = {
-        "promedio_consumo_14dias": units / rules.consumption_window_days,
-        "cobertura_dias": F.when(units > 0, stock_days / units).otherwise(float("inf")),
-        "alerta_quiebre": (units > 0) & runs_out,
+        "promedio_consumo_14dias": F.coalesce(units / days, F.lit(0.0)),
+        "cobertura_dias": F.when(sells, F.col("held") / units).otherwise(math.inf),
+        "alerta_quiebre": sells & (F.col("held") < F.col("needed")),
     }
-    return counts.withColumns(coverage).drop("recent_units")
+    return counts.withColumns(scaled).withColumns(coverage).drop("recent_units", *scaled)
 
 
 def inventory_fact(stock: DataFrame, sales: DataFrame, rules: BusinessRules) -> DataFrame:

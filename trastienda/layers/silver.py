@@ -126,7 +126,7 @@ def price_sales(raw: DataFrame) -> DataFrame:
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
-    """Typed sales with gross and net amounts; the net is never below 0. Buyers stay as delivered."""
+    """Typed sales with a gross and a never negative net amount. Buyers stay as delivered."""
     amounts = {
         "vr_venta_neto": F.greatest("net_before_floor", F.lit(0.0)),
         "ind_venta_descuento": F.col("descuento_aplicado") > 0,

@@ -1,7 +1,8 @@
 WITH bought AS (
     SELECT *, max(fec_trans) OVER () AS today FROM fact_ventas WHERE id_miembro <> 0
 ), measured AS (
-    SELECT id_miembro, max(fec_trans) AS ultima_transaccion, min(today - fec_trans) AS recencia_dias,
+    SELECT id_miembro, max(fec_trans) AS ultima_transaccion,
+           min(today - fec_trans) AS recencia_dias,
            count(DISTINCT id_trans) AS frecuencia_90d,
            round(fsum(vr_venta_neto), 6) AS valor_monetario_90d
     FROM bought WHERE fec_trans >= today - 90 GROUP BY ALL

@@ -10,7 +10,7 @@ SELECT id_proveedor, razon_social,
            upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(pais_origen, '\pL+|\PL+')
        ], '') AS pais_origen,
        coalesce(try_cast(regexp_extract(
-           COLUMNS('tiempo_repo_dias|calificacion_calidad'), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'
+           COLUMNS('tiempo_|calificacion_'), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'
        ) AS DOUBLE), 0),
        coalesce(lower(activo) NOT IN ('false', '0'), true) AS activo
 FROM trimmed

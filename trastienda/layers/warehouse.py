@@ -2,14 +2,15 @@
 
 from collections.abc import Iterable
 from functools import cache, cached_property
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trastienda.config import DEFAULT_RULES, BusinessRules
+from trastienda.config import DEFAULT_RULES, BusinessRules, Folders
 from trastienda.layers import dimensions, facts, kpis, rfm, silver
+from trastienda.layers.lake import Lake
 from trastienda.session import in_parallel
-from trastienda.sources.tables import InputTables, TableSet
+from trastienda.sources import schemas
+from trastienda.sources.tables import InputTables, Layer, TableSet
 
 # The attribute of `Warehouse` that holds the Silver form of each source table.
 SILVER_ATTRIBUTES = {
@@ -34,10 +35,13 @@ class Warehouse:
         self.raw = cache(source.read)
         self.rules = rules
 
-    @classmethod
-    def over(cls, spark: SparkSession, folder: str) -> Self:
-        """The warehouse over a folder of delivered Parquet tables, with the default rules."""
-        return cls(InputTables(spark, folder))
+    @staticmethod
+    def over(spark: SparkSession, folder: str) -> "Warehouse":
+        """The warehouse over a folder of delivered Parquet tables, or over the root of a lake."""
+        lake = Folders.under(folder)
+        if Layer(spark, lake.gold, schemas.GOLD).exists("fact_ventas"):
+            return StoredWarehouse(Lake(spark, lake))
+        return Warehouse(InputTables(spark, folder))
 
     def silver_table(self, source_name: str) -> DataFrame:
         return getattr(self, SILVER_ATTRIBUTES[source_name])
@@ -134,10 +138,28 @@ class Warehouse:
     @cached_property
     def member_sales(self) -> DataFrame:
         """`fact_ventas` without the anonymous sales, which go before any shuffle."""
-        named = facts.known_sales(dimensions.without_anonymous(self.delivered_sales), *self._masters)
+        known = facts.known_sales(self.delivered_sales, *self._masters)
+        named = dimensions.without_anonymous(known)
         return named.join(self.raw("crm_miembros"), "id_miembro", "left_semi")
 
     @property
     def _masters(self) -> tuple[DataFrame, DataFrame]:
         """Articles and stores as delivered: cleaning changes none of their ids."""
         return self.raw("mstr_articulos"), self.raw("mstr_tiendas")
+
+
+class StoredWarehouse(Warehouse):
+    """The same tables as a run has stored them, so that reports need not clean them again.
+
+    The few jobs that look at raw rows find them as Parquet in the lake's extracts folder.
+    """
+
+    def __init__(self, lake: Lake, rules: BusinessRules = DEFAULT_RULES) -> None:
+        super().__init__(InputTables(lake.spark, lake.folders.extracts), rules)
+        for name, attribute in SILVER_ATTRIBUTES.items():
+            setattr(self, attribute, lake.silver.read(name))
+        for name in schemas.GOLD:
+            setattr(self, name, lake.gold.read(name))
+        self.catalogue = self.dim_productos
+        self.sales = self.fact_ventas.drop("id_miembro")
+        self.member_sales = dimensions.without_anonymous(self.fact_ventas)

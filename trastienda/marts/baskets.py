@@ -32,7 +32,7 @@ def article_pairs(sales: DataFrame, min_tickets: int = 3) -> DataFrame:
         b["tickets"].alias("tickets_b"),
         (shared / a["tickets"]).alias("confianza_ab"),
         (shared / b["tickets"]).alias("confianza_ba"),
-        (shared * float(baskets.count) / (a["tickets"].cast("double") * b["tickets"])).alias("lift"),
+        (shared / a["tickets"] / (b["tickets"] / baskets.count)).alias("lift"),
     )
 
 

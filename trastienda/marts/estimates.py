@@ -26,7 +26,10 @@ def daily_buyer_sketches(sales: DataFrame, stores: DataFrame) -> DataFrame:
         describe(without_anonymous(sales), stores, "id_pais")
         .dropna(subset=keys)
         .groupBy(*keys)
-        .agg(F.count("*").alias("filas"), F.hll_sketch_agg("id_miembro", SKETCH_BITS).alias("buyers"))
+        .agg(
+            F.count("*").alias("filas"),
+            F.hll_sketch_agg("id_miembro", SKETCH_BITS).alias("buyers"),
+        )
     )
 
 
@@ -78,7 +81,8 @@ def top_articles(sales: DataFrame, stores: DataFrame, n: int = 20) -> DataFrame:
     counts, and all sketches of a country would meet in one task. Exact counts spread by article.
     """
     located = describe(sales, stores, "id_pais").dropna(subset="id_pais")
-    counts = materialise(located.groupBy("id_pais", "art_id").agg(F.count("*").alias("filas_aprox")))
+    counts = located.groupBy("id_pais", "art_id").agg(F.count("*").alias("filas_aprox"))
+    counts = materialise(counts)
     totals = counts.groupBy("id_pais").agg(F.sum("filas_aprox").alias("filas_pais"))
     best = top_per_group(counts, ["id_pais"], [F.desc("filas_aprox"), "art_id"], n)
     return best.drop("place").join(totals, "id_pais")

@@ -6,7 +6,7 @@ from trastienda.config import TRADING_PERIOD
 from trastienda.layers import facts, rfm
 from trastienda.layers.warehouse import Warehouse
 from trastienda.marts import baskets, customers, estimates, returns, sales, stock, suppliers, web
-from trastienda.session import scratch_folder
+from trastienda.session import work_folder
 from trastienda.sources.tables import InputTables, store
 
 MONTH_ENDS = TRADING_PERIOD.month_ends
@@ -62,7 +62,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(Warehouse.over(spark, data_dir).member_sales)
 
 
-def analyst_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyst_sales_extract(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The wide sales table for analysts, stored without the members' real ids."""
     tables = Warehouse.over(spark, data_dir)
     extract = customers.analyst_extract(
@@ -72,7 +74,7 @@ def analyst_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.catalogue,
         tables.dim_tiendas,
     )
-    return store(extract, f"{scratch_folder(spark, 'analysts')}/sales")
+    return store(extract, f"{work_folder(spark, folder)}/sales")
 
 
 def web_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +90,12 @@ def stock_replenishment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stock_alerts_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stock-out alerts and the sales at risk, by distribution zone and category."""
+    tables = Warehouse.over(spark, data_dir)
+    return stock.alerts_by_zone(tables.fact_inventario, tables.catalogue, tables.dim_tiendas)
+
+
 def stock_coverage_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of cover and alerts of every past count, at the pace of its own two weeks."""
     tables = Warehouse.over(spark, data_dir)
@@ -120,6 +128,12 @@ def returns_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.returns_by_reason(tables.silver_devoluciones, tables.sales, tables.catalogue)
 
 
+def return_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of units that come back, by the category and channel of the sale."""
+    tables = Warehouse.over(spark, data_dir)
+    return returns.rate_by_channel(tables.sales, tables.silver_devoluciones, tables.catalogue)
+
+
 def sales_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by store and channel, with refunds charged to the month of the sale."""
     tables = Warehouse.over(spark, data_dir)
@@ -142,11 +156,13 @@ def article_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.affinity_groups(tables.member_sales, tables.catalogue)
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Distinct buyers by country and month, estimated from stored daily sketches."""
     tables = Warehouse.over(spark, data_dir)
     sketches = estimates.daily_buyer_sketches(tables.member_sales, tables.dim_tiendas)
-    return estimates.distinct_buyers(store(sketches, f"{scratch_folder(spark, 'sketches')}/buyers"))
+    return estimates.distinct_buyers(store(sketches, f"{work_folder(spark, folder)}/buyers"))
 
 
 def approx_sale_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

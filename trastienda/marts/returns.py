@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trastienda.functions.amounts import exact_sum, minus
+from trastienda.functions.amounts import exact_sum, minus, ratio
 from trastienda.layers.dimensions import describe
 from trastienda.layers.facts import with_original_sale
 from trastienda.marts.sales import with_month
@@ -30,31 +30,51 @@ def returns_by_reason(returns: DataFrame, sales: DataFrame, products: DataFrame)
     )
 
 
+def rate_by_channel(sales: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
+    """Units sold and taken back, by the category and channel of the sale.
+
+    Unlike the rate in the returns fact, this counts copies once and leaves out rejected returns.
+    """
+    accepted = returns.where(~F.col("estado_devolucion").eqNullSafe("rejected"))
+    sold = sales.select("id_trans", "art_id", "canal_venta", "qty_vendida")
+    return (
+        describe(_with_returned(sold, accepted, "qty_devuelta"), products, "categoria_n1")
+        .groupBy("categoria_n1", "canal_venta")
+        .agg(
+            exact_sum("qty_vendida").alias("unidades_vendidas"),
+            exact_sum("qty_devuelta").alias("unidades_devueltas"),
+        )
+        .withColumn("tasa_devolucion", ratio("unidades_devueltas", "unidades_vendidas"))
+    )
+
+
 def sales_after_refunds(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Monthly revenue by store and channel, less the approved refunds of those same sales."""
     keys = ["mes", "id_tienda", "canal_venta"]
-    refunds = (
-        returns.where(_is_approved())
-        .select("id_devolucion", F.col("id_trans_origen").alias("id_trans"), "vr_reembolso")
-        .distinct()
-        .groupBy("id_trans")
-        .agg(exact_sum("vr_reembolso").alias("refund"))
-    )
-    # Dropping copies by the id alone leaves the sales partitioned as the join needs them.
+    sold = with_month(sales).select("id_trans", *keys, "vr_venta_neto")
     return (
-        with_month(sales)
-        .select("id_trans", *keys, "vr_venta_neto")
-        .dropDuplicates(["id_trans"])
-        .join(refunds, "id_trans", "left")
+        _with_returned(sold, returns.where(_is_approved()), "vr_reembolso")
         .groupBy(*keys)
         .agg(
             exact_sum("vr_venta_neto").alias("ventas_netas"),
-            exact_sum("refund").alias("reembolsos"),
-            F.count("refund").alias("ventas_devueltas"),
+            exact_sum("vr_reembolso").alias("reembolsos"),
+            F.count("vr_reembolso").alias("ventas_devueltas"),
         )
         .withColumn("ingreso_neto", minus("ventas_netas", "reembolsos"))
     )
 
 
+def _with_returned(sales: DataFrame, returns: DataFrame, amount: str) -> DataFrame:
+    """Each sale once, with the `amount` summed over its distinct returns; null if it has none."""
+    by_sale = (
+        returns.select("id_devolucion", F.col("id_trans_origen").alias("id_trans"), amount)
+        .distinct()
+        .groupBy("id_trans")
+        .agg(exact_sum(amount).alias(amount))
+    )
+    # Dropping copies by the id alone leaves the sales partitioned as the join needs them.
+    return sales.dropDuplicates(["id_trans"]).join(by_sale, "id_trans", "left")
+
+
 def _is_approved() -> Column:
     return F.col("estado_devolucion") == "approved"

@@ -54,7 +54,7 @@ def geo_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def category_margin_rollup(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales, discounts and estimated margin at each category level, with the share of the parent."""
+    """Sales, discounts and estimated margin at each category level, and the share of its parent."""
     articles = sales.groupBy("art_id").agg(
         exact_sum("vr_venta_neto").alias("net"), exact_sum("descuento_aplicado").alias("discount")
     )
@@ -78,18 +78,23 @@ def category_margin_rollup(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def channel_payment_mix(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Monthly sales of each country and channel by way of paying, and how many had a discount."""
-    payment, net = F.col("tipo_pago"), F.col("vr_venta_neto")
+    keys, payment, net = ["mes", "id_pais", "canal_venta"], F.col("tipo_pago"), F.col("net")
     portions = {name: payment == name for name in PAYMENT_TYPES}
     portions["other_payment"] = payment.isNull() | ~payment.isin(PAYMENT_TYPES)
-    return (
+    by_payment = (
         describe(with_month(sales), stores, "id_pais")
-        .groupBy("mes", "id_pais", "canal_venta")
+        .groupBy(*keys, payment)
         .agg(
-            exact_sum(net).alias("ventas_netas"),
-            *(exact_sum(F.when(paid, net)).alias(name) for name, paid in portions.items()),
-            (F.count_if("ind_venta_descuento") / F.count("*")).alias("cuota_con_descuento"),
+            exact_sum("vr_venta_neto").alias("net"),
+            F.count("*").alias("sales"),
+            F.count_if("ind_venta_descuento").alias("discounted"),
         )
     )
+    return by_payment.groupBy(*keys).agg(
+        exact_sum(net).alias("ventas_netas"),
+        *(exact_sum(F.when(paid, net)).alias(name) for name, paid in portions.items()),
+        (F.sum("discounted") / F.sum("sales")).alias("cuota_con_descuento"),
+    )
 
 
 def store_trend(sales: DataFrame, stores: DataFrame, period: Period = TRADING_PERIOD) -> DataFrame:

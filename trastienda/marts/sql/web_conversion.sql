@@ -1,6 +1,6 @@
 WITH moments AS (
     SELECT user_id, ts, bool_or(event_type = 'purchase') AS purchased,
-           coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTES, true)
+           ts > lag(ts, 1, '-infinity') OVER (PARTITION BY user_id ORDER BY ts) + to_minutes(30)
                AS opens
     FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
     GROUP BY user_id, ts

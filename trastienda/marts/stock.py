@@ -11,7 +11,7 @@ from trastienda.functions.amounts import exact_sum, exact_sum_over, minus, plus,
 from trastienda.functions.dates import by_calendar_day, each_of
 from trastienda.layers.facts import SHELF, recent_units, with_coverage
 from trastienda.operators.copies import latest_version
-from trastienda.operators.frames import union_all
+from trastienda.operators.frames import keep_computed, union_all
 from trastienda.operators.joins import lookup
 
 SHELF_DAY = [*SHELF, "fec_snapshot"]
@@ -27,31 +27,51 @@ def replenishment(
     stock: DataFrame, sales: DataFrame, products: DataFrame, stores: DataFrame, rules: BusinessRules
 ) -> DataFrame:
     """Orders that fill up the shelves which will fall below their minimum within the lead time."""
-    counts = stock.dropna(subset=SHELF_DAY).select(
-        *SHELF_DAY,
-        "id_snapshot",
-        "stock_minimo_config",
-        "stock_maximo_config",
-        minus(plus("stock_fisico", "stock_transito"), "stock_reservado").alias("disponible"),
-    )
+    # Both sides are multiplied by the window's days, so that no quotient blurs the comparison.
+    days, zero = rules.consumption_window_days, F.lit(0.0)
+    outlook = {
+        "demand": times(F.greatest("recent_units", zero), F.greatest("tiempo_repo_dias", zero)),
+        "headroom": times("above_minimum", days),
+        "cantidad_pedido": minus("stock_maximo_config", "disponible"),
+    }
     shelves = (
-        latest_version(counts, SHELF, ["fec_snapshot", "id_snapshot"])
+        latest_version(stock.dropna(subset=SHELF_DAY), SHELF, ["fec_snapshot", "id_snapshot"])
         .join(recent_units(sales, rules), SHELF, "left")
         .join(stores, "id_tienda", "left_semi")
         .join(products.select("art_id", "id_proveedor", "tiempo_repo_dias"), "art_id")
+        .withColumn("supply", plus("stock_fisico", "stock_transito"))
+        .withColumn("disponible", minus("supply", "stock_reservado"))
+        .withColumn("above_minimum", minus("disponible", "stock_minimo_config"))
+        .withColumns(outlook)
     )
-    # Both sides are multiplied by the window's days, so that no quotient blurs the comparison.
-    days, zero = rules.consumption_window_days, F.lit(0.0)
-    demand = times(F.greatest("recent_units", zero), F.greatest("tiempo_repo_dias", zero))
-    headroom = times(minus("disponible", "stock_minimo_config"), days)
-    order = minus("stock_maximo_config", "disponible")
-    return shelves.where((headroom < demand) & (order > 0)).select(
+    return keep_computed(shelves, F.expr("headroom < demand AND cantidad_pedido > 0")).select(
         *SHELF,
         "id_proveedor",
         "fec_snapshot",
         "disponible",
-        (demand / days).alias("demanda_plazo"),
-        order.alias("cantidad_pedido"),
+        (F.col("demand") / days).alias("demanda_plazo"),
+        "cantidad_pedido",
+    )
+
+
+def alerts_by_zone(inventory: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """For each distribution zone and category, the shelves whose latest count raises an alert.
+
+    `venta_diaria_en_riesgo` is what those shelves sell in a day, at list prices.
+    """
+    alert, pace = F.col("alerta_quiebre"), F.col("promedio_consumo_14dias")
+    counts = inventory.select(*SHELF_DAY, "id_snapshot", "stock_fisico", pace, alert)
+    return (
+        latest_version(counts.dropna(subset=SHELF_DAY), SHELF, ["fec_snapshot", "id_snapshot"])
+        .join(stores.select("id_tienda", "zona_distribucion_asignada"), "id_tienda")
+        .join(products.select("art_id", "categoria_n1", "precio_lista"), "art_id")
+        .groupBy("zona_distribucion_asignada", "categoria_n1")
+        .agg(
+            F.count("*").alias("posiciones"),
+            F.count_if(alert).alias("alertas"),
+            F.count_if(alert & (F.col("stock_fisico") == 0)).alias("agotadas"),
+            exact_sum(F.when(alert, pace * F.col("precio_lista"))).alias("venta_diaria_en_riesgo"),
+        )
     )
 
 
@@ -63,7 +83,8 @@ def coverage_as_of(stock: DataFrame, sales: DataFrame, rules: BusinessRules) ->
     counts = stock.select("id_snapshot", *SHELF_DAY, "stock_fisico").distinct()
     counted = stock.select(*SHELF_DAY, F.lit(True).alias("counted"))
     sold = sales.select(*SHELF, F.col("fec_trans").alias("fec_snapshot"), "qty_vendida")
-    window = by_calendar_day(SHELF, "fec_snapshot").rangeBetween(1 - rules.consumption_window_days, 0)
+    days = rules.consumption_window_days
+    window = by_calendar_day(SHELF, "fec_snapshot").rangeBetween(1 - days, 0)
     timeline = (
         union_all([counted, sold])
         .dropna(subset=SHELF_DAY)

@@ -13,7 +13,7 @@ def scorecard(
     return_rates: DataFrame,
     inventory: DataFrame,
 ) -> DataFrame:
-    """One row for each supplier. Each fact is summed by article first, so none multiplies another."""
+    """One row for each supplier. Facts are summed by article first, so none multiplies another."""
     revenue = sales.groupBy("art_id").agg(exact_sum("vr_venta_neto").alias("ventas_netas"))
     alerts = inventory.groupBy("art_id").agg(
         F.count("*").alias("conteos"), F.count_if("alerta_quiebre").alias("alertas")

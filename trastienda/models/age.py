@@ -35,7 +35,8 @@ def predict_age_ranges(members: DataFrame, sales: DataFrame, products: DataFrame
     clues = materialise(_clues(members, sales, products).join(labels, "id_miembro"))
 
     totals = [F.sum(F.col("times") * F.col(name)) for name in _PER_RANGE]
-    likeliest = {name: total == F.greatest(*totals) for name, total in zip(RANGES, totals, strict=True)}
+    best = F.greatest(*totals)
+    likeliest = {name: total == best for name, total in zip(RANGES, totals, strict=True)}
     return (
         lookup(clues, _log_likelihoods(clues), ["fold", "kind", "value"])
         .groupBy("id_miembro", "rango_declarado")

@@ -63,7 +63,7 @@ def demand_forecast(
 ) -> DataFrame:
     """Two weeks of daily units by country and category, forecast and real."""
     tables = Warehouse.over(spark, data_dir)
-    return demand.forecast(tables.delivered_sales, tables.dim_tiendas, tables.catalogue, history)
+    return demand.forecast(tables.sales, tables.dim_tiendas, tables.catalogue, history)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,9 @@ def _encode(rows: DataFrame, training: DataFrame) -> DataFrame:
     expected = F.col("sales") * overall(training, returned / F.sum("weight"))
     lift = F.log((F.col("returned") + SMOOTHING) / (expected + SMOOTHING))
     for label in LABELS:
-        counts = training.groupBy(label).agg(returned.alias("returned"), F.sum("weight").alias("sales"))
+        counts = training.groupBy(label).agg(
+            returned.alias("returned"), F.sum("weight").alias("sales")
+        )
         rows = lookup(rows, counts.select(label, lift.alias("lift")), [label])
         rows = rows.withColumn(label, F.coalesce("lift", F.lit(0.0))).drop("lift")
     return rows

@@ -22,9 +22,10 @@ def rfm_clusters(measures: DataFrame, clusters: int = 5) -> DataFrame:
     if members.isEmpty():
         return members.withColumn("segmento", F.lit(1))
     points = members.withColumn("features", _standardised(members))
+    kmeans = KMeans(k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
     fits = in_parallel(
         members.sparkSession,
-        lambda seed: KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points),
+        lambda seed: kmeans.fit(points, {kmeans.seed: seed}),
         SEEDS,
     )
     assigned = min(fits.values(), key=lambda fit: fit.summary.trainingCost).transform(points)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.monitoring import runs, volumes
-from trastienda.session import scratch_folder
+from trastienda.session import work_folder
 from trastienda.sources.tables import InputTables
 
 
-def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every run, with the status, duration and counts that its end reports gave it."""
     reports = InputTables(spark, data_dir).read("ctl_run_events")
-    return runs.record_reports(reports, scratch_folder(spark, "control"))
+    return runs.record_reports(reports, work_folder(spark, folder))
 
 
 def run_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:

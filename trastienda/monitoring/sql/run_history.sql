@@ -14,7 +14,7 @@ WITH RECURSIVE reports AS (
     UNION ALL
     SELECT source_system, n, run,
            [other FOR other IN running IF other IS DISTINCT FROM run]
-               || if(run IS NOT NULL AND (event_type = 'start' OR run_status = 'running'), [run], [])
+               || if(run > 0 AND (event_type = 'start' OR run_status = 'running'), [run], [])
     FROM (
         SELECT s.*, running,
                coalesce(if(event_type = 'end' AND run_id IS NULL, list_max(running), NULL),

@@ -9,16 +9,17 @@ from trastienda.functions.amounts import exact_sum
 from trastienda.operators.ordered import with_preceding
 from trastienda.sources import schemas
 
+_LOAD = ["batch_id", "table_name", "source_system", "ingestion_timestamp", "records_processed"]
+
 
 def volume_anomalies(log: DataFrame, recent_loads: int = 7, tolerance: float = 0.3) -> DataFrame:
     """Each load of a table against the mean of the `recent_loads` of the same source before it.
 
     The comparison is made in decimals, so a difference of exactly `tolerance` is no anomaly.
     """
-    columns = ["batch_id", "table_name", "source_system", "ingestion_timestamp", "records_processed"]
     records = F.col("records_processed").cast("decimal(20, 0)")
     loads = with_preceding(
-        log.where("records_processed IS NOT NULL").select(*columns).distinct(),
+        log.where("records_processed IS NOT NULL").select(*_LOAD).distinct(),
         ["source_system", "table_name"],
         ["ingestion_timestamp", "batch_id"],
         recent_loads,
@@ -29,7 +30,7 @@ def volume_anomalies(log: DataFrame, recent_loads: int = 7, tolerance: float = 0
     excess = records * count - total
     is_anomaly = F.abs(excess) > total * F.lit(Decimal(str(tolerance)))
     return loads.select(
-        *columns,
+        *_LOAD,
         F.try_divide(total.cast("double"), count).alias("expected"),
         F.when(total > 0, 100 * excess.cast("double") / total).alias("diff_pct"),
         F.coalesce(is_anomaly, F.lit(False)).alias("anomaly"),

@@ -8,12 +8,12 @@ pair, and the baskets set aside are only probed for the proposed pairs.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.frames import materialise, union_all
-from trastienda.operators.joins import lookup
 from trastienda.operators.ordered import top_per_group
 from trastienda.session import side_by_side
 
@@ -36,18 +36,22 @@ class Baskets:
             raise ValueError("support must be at least 1")
         self._key, self._support = list(key), support
         lines = materialise(lines.select(*key, "item").distinct())
-        self._sizes = lines.groupBy(*key).agg(F.count("*").alias("size"))
         items = lines.groupBy("item").agg(F.count("*").alias("item_baskets"))
-        common, (self.count, largest) = side_by_side(
+        # One row for each large basket, and one that counts all the small ones.
+        if_large = F.when(F.col("size") > BLOCK_SIZE, F.struct(*key, "size")).alias("large")
+        census = lines.groupBy(*key).agg(F.count("*").alias("size")).groupBy(if_large).count()
+        common, census = side_by_side(
             lines.sparkSession,
-            lambda: materialise(items.where(F.col("item_baskets") >= support)),
-            self._sizes.agg(F.count("*"), F.max("size")).first,
+            partial(materialise, items.where(F.col("item_baskets") >= support)),
+            partial(materialise, census),
         )
         self._lines = lines.join(common, "item")
-        self._all_small = (largest or 0) <= BLOCK_SIZE
+        self._large = census.dropna(subset="large").select("large.*")
+        count, self._large_count = census.agg(F.sum("count"), F.count("large")).first()
+        self.count: int = count or 0
 
     def frequent_pairs(self) -> DataFrame:
-        """Each `head` and `item` with the `baskets` they share, and the baskets that hold either."""
+        """Each `head` and `item`, the `baskets` they share, and those that hold either."""
         return self._frequent(self._pair_occurrences(), _PAIR)
 
     def frequent_itemsets(self) -> DataFrame:
@@ -76,26 +80,25 @@ class Baskets:
 
     def _pair_occurrences(self) -> DataFrame:
         """Every basket of every pair that may be frequent."""
-        if self._all_small:
+        if not self._large_count:
             return _pair_up(self._lines, self._lines, self._key)
-        line = [*self._key, "item"]
-        lines = materialise(lookup(self._lines, self._sizes, self._key))
-        large = lines.where(F.col("size") > BLOCK_SIZE)
+        line, head_line = [*self._key, "item"], [*self._key, "head"]
+        small = self._lines.join(self._large, self._key, "left_anti")
+        large = materialise(self._lines.join(self._large, self._key))
         largest = top_per_group(large, ["item"], [F.desc("size"), *self._key], self._support - 1)
         aside = materialise(largest.select(*line))
-        small = lines.where(F.col("size") <= BLOCK_SIZE)
-        large_kept = materialise(large.join(aside, line, "left_anti"))
-        direct = materialise(
-            _pair_up(small, small, self._key).unionByName(_pair_in_blocks(large_kept, self._key))
-        )
+        kept = materialise(large.join(aside, line, "left_anti"))
+        direct = _pair_up(small, small, self._key).unionByName(_pair_in_blocks(kept, self._key))
+        direct = materialise(direct)
+
         proposed = direct.select(*_PAIR).distinct()
-        head_aside = proposed.join(aside.withColumnsRenamed(_AS_HEAD), "head").join(
-            lines, line, "left_semi"
-        )
-        only_item_aside = proposed.join(aside, "item").join(
-            large_kept.withColumnsRenamed(_AS_HEAD), [*self._key, "head"], "left_semi"
-        )
-        return union_all([direct, head_aside, only_item_aside])
+        head_aside = proposed.join(aside.withColumnsRenamed(_AS_HEAD), "head")
+        item_aside = proposed.join(aside, "item")
+        probed = [
+            head_aside.join(large, line, "left_semi"),
+            item_aside.join(kept.withColumnsRenamed(_AS_HEAD), head_line, "left_semi"),
+        ]
+        return union_all([direct, *probed])
 
 
 def _pair_up(heads: DataFrame, tails: DataFrame, keys: list[str]) -> DataFrame:

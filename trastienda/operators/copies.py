@@ -8,11 +8,22 @@ from pyspark.sql import functions as F
 COPIES_PER_TASK = 10_000
 
 
-def collapse_copies(df: DataFrame) -> DataFrame:
+def count_equal_rows(df: DataFrame) -> DataFrame:
     """Each distinct row with its number of `copies`, which are counted before the shuffle."""
     return df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
 
 
+def collapse_copies(df: DataFrame, key: str) -> DataFrame:
+    """A faster `count_equal_rows` for a table in which only exact copies share a `key`.
+
+    Numbers and days are carried along instead of being hashed and compared. Text stays among the
+    grouping columns, because carrying it would make Spark sort instead of hash.
+    """
+    carried = [name for name, kind in df.dtypes if name != key and kind != "string"]
+    grouped = df.groupBy(*(name for name in df.columns if name not in carried))
+    return grouped.agg(*(F.max(name).alias(name) for name in carried), F.count("*").alias("copies"))
+
+
 def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that comes last by `order`; a null comes before any value.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `facts` to an aggregated `table` in such a way that a hot key of `facts` can be split."""
+    """Join `facts` to an aggregated `table` so that a hot key of `facts` can be split."""
     return facts.join(splittable(table, keys), list(keys), how)
 
 

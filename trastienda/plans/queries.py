@@ -33,7 +33,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = Batch(clock.now(), "files", "trial")
     # Bronze is an unchanged copy of the source, so the other layers need not wait for it.
     side_by_side(
-        spark, lambda: _build(source, lake), lambda: lake.bronze.ingest(source, batch, lake.evidence)
+        spark,
+        lambda: _build(source, lake),
+        lambda: lake.bronze.ingest(source, batch, lake.evidence),
     )
     return checks.quality_report(lake.bronze.tables(batch.batch_id), lake, REPORT_ONLY)
 

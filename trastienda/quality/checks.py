@@ -181,7 +181,7 @@ def check_business_rules(gold: Tables) -> list[DataFrame]:
     """The violations of each business rule, with one scan of each table."""
 
     def check(name: str) -> DataFrame:
-        rules = [rule.violations().alias(rule.name) for rule in BUSINESS_RULES if rule.table == name]
+        rules = [r.violations().alias(r.name) for r in BUSINESS_RULES if r.table == name]
         return (
             gold[name]
             .agg(F.count("*").alias("rows_checked"), *rules)

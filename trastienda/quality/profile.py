@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.amounts import ratio
 from trastienda.functions.labels import any_null
-from trastienda.operators.copies import collapse_copies
+from trastienda.operators.copies import count_equal_rows
 from trastienda.operators.frames import union_all
 from trastienda.session import in_parallel
 from trastienda.sources.evidence import Evidence
@@ -17,7 +17,7 @@ def profile_rows(df: DataFrame) -> DataFrame:
     """One row: how many rows `df` has, how many repeat another, and how many hold a null."""
     total, distinct = F.coalesce(F.sum("copies"), F.lit(0)), F.count("*")
     with_nulls = F.sum(F.when(any_null(df.columns), F.col("copies")))
-    return collapse_copies(df).agg(
+    return count_equal_rows(df).agg(
         total.alias("total_rows"),
         (total - distinct).alias("duplicate_rows"),
         F.coalesce(with_nulls, F.lit(0)).alias("rows_with_nulls"),

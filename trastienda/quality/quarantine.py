@@ -47,7 +47,7 @@ def screen_sales(source: TableSet, folder: str, period: Period = TRADING_PERIOD)
 
 def _judge(source: TableSet, period: Period) -> DataFrame:
     """Each distinct raw sale with its number of `copies` and the `outcome` of the first."""
-    sales = collapse_copies(source.read("trans_ventas"))
+    sales = collapse_copies(source.read("trans_ventas"), "id_trans")
     sales = mark_known(sales, source.read("mstr_articulos"), "art_id", "is_article")
     sales = mark_known(sales, source.read("mstr_tiendas"), "id_tienda", "is_store")
     sales = mark_known(sales, source.read("crm_miembros"), "id_miembro", "is_member")

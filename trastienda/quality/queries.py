@@ -9,13 +9,16 @@ from trastienda.operators.frames import union_all
 from trastienda.quality import (
     anomalies,
     checks,
+    cleaning_report,
     errors,
+    masters,
     profile,
     quarantine,
     reconciliation,
     suites,
 )
-from trastienda.session import scratch_folder
+from trastienda.session import work_folder
+from trastienda.sources import schemas
 from trastienda.sources.evidence import Evidence
 from trastienda.sources.tables import InputTables
 
@@ -70,6 +73,20 @@ def silver_profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_nulls(Warehouse.over(spark, data_dir).silver_tables())
 
 
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers and days of each source column that cleaning had to replace."""
+    read = InputTables(spark, data_dir).read
+    return cleaning_report.unreadable_values({name: read(name) for name in schemas.SOURCE})
+
+
+def master_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles and stores whose master data needs correcting, and why."""
+    warehouse = Warehouse.over(spark, data_dir)
+    return masters.audit_masters(
+        warehouse.silver_articulos, warehouse.silver_proveedores, warehouse.silver_tiendas
+    )
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each layer drops of the Silver sales, and why."""
     warehouse = Warehouse.over(spark, data_dir)
@@ -105,6 +122,6 @@ def anomaly_negative_net(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.negative_sales(InputTables(spark, data_dir).read("trans_ventas"))
 
 
-def ventas_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def ventas_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Whether each raw sale is accepted or quarantined, and why."""
-    return quarantine.screen_sales(InputTables(spark, data_dir), scratch_folder(spark, "screened"))
+    return quarantine.screen_sales(InputTables(spark, data_dir), work_folder(spark, folder))

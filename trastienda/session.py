@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch space, and running independent jobs side by side."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -21,20 +22,29 @@ MAX_CONCURRENT_JOBS = 12
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, so such a stage is faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """A session for the command line, tests and notebooks; `spark-submit` supplies the master."""
-    builder = (
-        SparkSession.builder.appName("trastienda")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config(map=dict(settings or {}))
-    )
-    return prepare((builder.master(master) if master else builder).getOrCreate())
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session without a web page, on the cluster that `spark-submit` or `settings` name."""
+    builder = SparkSession.builder.appName("trastienda").config("spark.ui.enabled", "false")
+    return prepare(builder.config(map=dict(settings or {})).getOrCreate())
+
+
+def local_settings(cores: int | None = None, memory: str = "4g") -> dict[str, str]:
+    """Settings for a single machine, where the overhead of a job weighs more than its data."""
+    cores = cores or os.cpu_count()
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.buffer.pageSize": "4m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -50,6 +60,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, _checkpoint_root(spark)).make_temporary(f"{purpose}-{uuid.uuid4().hex}")
 
 
+def work_folder(spark: SparkSession, chosen: str | None) -> str:
+    """Where a job keeps its tables: the `chosen` folder, or else scratch space for a trial run."""
+    return chosen or scratch_folder(spark, "trial")
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -31,6 +31,9 @@ EVIDENCE = {
     "silver_profile": """
         table_name string, total_rows bigint, duplicate_rows bigint, rows_with_nulls bigint,
         conforming_rows bigint, conforming_pct double""",
+    "volume_alert": """
+        batch_id string, table_name string, records_processed bigint, expected double,
+        diff_pct double""",
     "execution_report": "section string, available boolean, entries bigint, problems bigint",
     "run_notification": """
         checks_total bigint, checks_passed bigint, checks_failed bigint,

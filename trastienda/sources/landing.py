@@ -47,7 +47,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line, fields = F.col("raw_line"), F.col("fields")
     records = lines.where(~line.isin("", ",".join(_FIELDS))).withColumn("fields", _split(line))
-    texts = records.withColumns({name: _unquote(F.get(fields, i)) for i, name in enumerate(_FIELDS)})
+    values = {name: _unquote(F.get(fields, place)) for place, name in enumerate(_FIELDS)}
+    texts = records.withColumns(values)
     ids = {name: F.regexp_substr(name, F.lit(_ID)).try_cast("bigint") for name in _IDS}
     unreadable = (F.isnotnull(name) & value.isNull() for name, value in ids.items())
     faults = {

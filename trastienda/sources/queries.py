@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trastienda.session import scratch_folder
+from trastienda.session import work_folder
 from trastienda.sources.csv_files import CsvExtracts
 from trastienda.sources.landing import land_sales
 from trastienda.sources.tables import InputTables
 
 
-def csv_landing_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_landing_read(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every line that the stores sent in: its fields, or why it was quarantined."""
     lines = InputTables(spark, data_dir).read("landing_ventas")
-    return land_sales(lines, scratch_folder(spark, "landing"))
+    return land_sales(lines, work_folder(spark, folder))
 
 
-def csv_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_export_reload(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The article master as a reader of its CSV export gets it."""
-    extracts = CsvExtracts(spark, scratch_folder(spark, "extracts"))
+    extracts = CsvExtracts(spark, work_folder(spark, folder))
     extracts.export(InputTables(spark, data_dir), ["mstr_articulos"])
     return extracts.read("mstr_articulos")

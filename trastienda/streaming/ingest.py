@@ -20,7 +20,7 @@ class BronzeStream(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, table: str, source_system: str = "file_drop"
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, f"{folder}/progress/{table}")
         self.source_system = source_system
         self.path = f"{folder}/{table}"
         self.schema = f"{schemas.SOURCE[table]}, {schemas.AUDIT}"

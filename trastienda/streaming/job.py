@@ -11,7 +11,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trastienda.operators.frames import cached
 from trastienda.sources.versioned import Partitioning, VersionedTable
 
 
@@ -55,11 +54,7 @@ class MergingJob(StreamJob):
         """Store one micro-batch of prepared rows. After a crash it comes again, wherever it was."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        def apply_cached(batch: DataFrame, batch_no: int) -> None:
-            with cached(batch) as rows:
-                self.apply(rows, batch_no)
-
-        return self.prepare(stream).writeStream.foreachBatch(apply_cached)
+        return self.prepare(stream).writeStream.foreachBatch(self.apply)
 
     def table(self, name: str, schema: str, partitioning: Partitioning) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, partitioning)

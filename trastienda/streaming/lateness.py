@@ -39,7 +39,7 @@ class LateSalesStream(MergingJob):
         self.accounts = self.table("accounts", _ACCOUNTS, by_month(LOADED_AT))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Rows stay as delivered. A sale cannot be dated after its load, so it then has no `day`."""
+        """Rows stay as delivered. One that is dated after its own load has no valid `day`."""
         cleaned = clean_sales(stream.withColumn("delivered", F.struct("*")))
         day = F.when(F.col("fec_trans") <= F.to_date(LOADED_AT), F.col("fec_trans"))
         return cleaned.select("delivered.*", day.alias("day"), "vr_venta_neto")

@@ -1,9 +1,12 @@
-"""Each streaming job caught up on a folder of delivered Parquet tables, in scratch space."""
+"""Each streaming job, caught up on a folder of delivered Parquet tables.
+
+Given the same `folder` again, a job resumes and takes in only the files that have arrived since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.layers.warehouse import Warehouse
-from trastienda.session import scratch_folder
+from trastienda.session import work_folder
 from trastienda.sources.tables import InputTables
 from trastienda.streaming.alerts import RunAlertsStream
 from trastienda.streaming.lateness import LateSalesStream
@@ -12,48 +15,52 @@ from trastienda.streaming.sales import DailyKpiStream, HourlySalesStream, SalesF
 from trastienda.streaming.stock import StockPositionStream
 
 
-def stream_fact_ventas(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_ventas(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The sales fact fed from a stream, without the sales that were sent again."""
     inputs = InputTables(spark, data_dir)
-    job = SalesFactStream(scratch_folder(spark, "stream"), Warehouse(inputs))
+    job = SalesFactStream(work_folder(spark, folder), Warehouse(inputs))
     return job.catch_up(inputs.stream("trans_ventas"))
 
 
-def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_sales(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Sales of each store by the hour of sale."""
     inputs = InputTables(spark, data_dir)
-    job = HourlySalesStream(scratch_folder(spark, "stream"), Warehouse(inputs))
+    job = HourlySalesStream(work_folder(spark, folder), Warehouse(inputs))
     return job.catch_up(inputs.stream("trans_ventas"))
 
 
-def stream_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_kpi(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Daily KPIs over the nightly loads, each sale counting in its latest version."""
     inputs = InputTables(spark, data_dir)
-    job = DailyKpiStream(scratch_folder(spark, "stream"), Warehouse(inputs))
+    job = DailyKpiStream(work_folder(spark, folder), Warehouse(inputs))
     return job.catch_up(inputs.stream("bronze_ventas"))
 
 
-def stream_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_sales(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """How many rows of each load were on time, behind the watermark, or invalid."""
-    job = LateSalesStream(spark, scratch_folder(spark, "stream"))
+    job = LateSalesStream(spark, work_folder(spark, folder))
     return job.catch_up(InputTables(spark, data_dir).stream("bronze_ventas"))
 
 
-def stream_returns_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_returns_match(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each return, matched with its sale if it came within 30 days."""
     stream = InputTables(spark, data_dir).stream
-    job = ReturnsMatchStream(spark, scratch_folder(spark, "stream"))
+    job = ReturnsMatchStream(spark, work_folder(spark, folder))
     return job.catch_up(sales_and_returns(stream("trans_ventas"), stream("post_devoluciones")))
 
 
-def stream_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stock_position(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The latest count of each article and store, with its cover and stock-out alert."""
     inputs = InputTables(spark, data_dir)
-    job = StockPositionStream(scratch_folder(spark, "stream"), Warehouse(inputs).sales)
+    job = StockPositionStream(work_folder(spark, folder), Warehouse(inputs).sales)
     return job.catch_up(inputs.stream("inv_stock_diario"))
 
 
-def stream_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Alerts for runs that failed or reported no end within an hour."""
-    job = RunAlertsStream(spark, scratch_folder(spark, "stream"))
+    job = RunAlertsStream(spark, work_folder(spark, folder))
     return job.catch_up(InputTables(spark, data_dir).stream("ctl_run_events"))

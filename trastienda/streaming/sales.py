@@ -88,7 +88,7 @@ def _sum_by_hour(rows: DataFrame) -> DataFrame:
 
 
 class DailyKpiStream(MergingJob):
-    """The daily KPI over a stream of audited loads, in which later versions correct earlier ones."""
+    """The daily KPI over audited loads, in which later versions of a sale correct earlier ones."""
 
     def __init__(self, folder: str, masters: Warehouse) -> None:
         super().__init__(masters.spark, folder)
