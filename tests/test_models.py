@@ -40,15 +40,15 @@ def without_sales_after(tables: dict, day: str) -> dict:
     return tables | {"trans_ventas": kept}
 
 
-@pytest.fixture(params=["delivered_large", "awkward"])
+@pytest.fixture(params=["delivered", "delivered_large", "awkward"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def has_signal(data_dir, delivered_large) -> bool:
+def has_signal(data_dir, awkward) -> bool:
     """The awkward tables are random, so only the delivered ones can be learned from."""
-    return data_dir == delivered_large
+    return data_dir != awkward
 
 
 @pytest.mark.parametrize("query", LEARNED)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.comparing import assert_as_stated
 from tests.rows import NIGHT, as_arrow, logged, report, values
 from trastienda.monitoring import queries, runs
-from trastienda.monitoring.unnamed_ends import Step, replay
+from trastienda.monitoring.unnamed_ends import Step, replay_range, replay_rest
 
 REPORTS = st.lists(
     st.tuples(st.sampled_from(["start", "named", "unnamed"]), st.integers(0, 9), st.booleans()),
@@ -27,15 +27,17 @@ def test_replaying_in_ranges_settles_ends_like_replaying_in_one_go(reports, bord
         opened = list(is_running)
         named = at if kind == "start" else opened[choice % len(opened) if kind == "named" else -1]
         running = kind == "start" or stays_running
-        steps.append(Step("erp", at, at, named, named, running, kind == "unnamed", False))
+        steps.append(Step("erp", at, at, named, named, running, kind == "unnamed"))
         if kind == "unnamed":
             expected[at] = max(filter(is_running.get, opened), default=named)
         is_running[expected.get(at, named)] = running
 
     ranges = pairwise(sorted({0, len(steps), *borders}))
-    first = [s for low, high in ranges for s in replay(steps[low:high], from_the_start=False)]
-    passed_on = sorted((s for s in first if not s.settled), key=attrgetter("position"))
-    settled = [s for s in [*first, *replay(passed_on, from_the_start=True)] if s.settled]
+    first = [step for low, high in ranges for step in replay_range(steps[low:high])]
+    passed_on = sorted((step for step in first if not step.settled), key=attrgetter("position"))
+    ends = sum(step.depth is None for step in passed_on)
+    within_reach = [step for step in passed_on if (step.depth or 0) < ends]
+    settled = [step for step in [*first, *replay_rest(within_reach)] if step.settled]
     assert sorted((s.event_id, s.start_event_id) for s in settled) == list(expected.items())
 
 

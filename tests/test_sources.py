@@ -26,6 +26,13 @@ def test_only_the_first_exclusive_writer_succeeds(spark, tmp_path):
     assert folder.glob("locks/*.json") == ["locks/a.json"]
 
 
+def test_the_last_of_numbered_files_is_found(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for files in range(20):
+        assert folder.last_number("{}.json") == files
+        (tmp_path / f"{files + 1}.json").touch()
+
+
 def test_an_interrupted_table_does_not_count_as_stored(spark, tmp_path):
     layer = Layer(spark, str(tmp_path), {"numbers": "id bigint"})
     assert layer.write("numbers", spark.range(5)) == 5

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from trastienda.functions.amounts import exact_sum
 from trastienda.functions.dates import microseconds
@@ -128,16 +129,25 @@ def _settle_unnamed_ends(reports: DataFrame) -> DataFrame:
         F.expr(f"event_type = 'start' OR run_status <=> '{RUNNING}'").alias("running"),
         F.expr("event_type = 'end' AND run_id IS NULL").alias("unnamed"),
         F.lit(False).alias("settled"),
+        F.lit(None).cast("bigint").alias("depth"),
     )
-    within_ranges = materialise(_replay(steps.repartitionByRange(*_ORDER), from_the_start=False))
-    passed_on = within_ranges.where("NOT settled").repartition("source_system")
-    settled = [within_ranges.where("settled"), _replay(passed_on, from_the_start=True)]
+    ranges = materialise(_replay(unnamed_ends.replay_range, steps.repartitionByRange(*_ORDER)))
+    passed_on = _within_reach(ranges.where("NOT settled")).repartition("source_system")
+    settled = [ranges.where("settled"), _replay(unnamed_ends.replay_rest, passed_on)]
     return union_all(settled).select("event_id", "start_event_id")
 
 
-def _replay(steps: DataFrame, from_the_start: bool) -> DataFrame:
-    replay = partial(unnamed_ends.replay_batches, from_the_start=from_the_start)
-    return steps.sortWithinPartitions(*_ORDER).mapInArrow(replay, steps.schema.toNullable())
+def _within_reach(steps: DataFrame) -> DataFrame:
+    """Without the open runs that lie deeper than all passed-on ends of their system could dig."""
+    ends = steps.where("depth IS NULL").groupBy("source_system").agg(F.count("*").alias("ends"))
+    counted = lookup(steps, ends, ["source_system"], "inner")
+    return counted.where("depth IS NULL OR depth < ends").select(*steps.columns)
+
+
+def _replay(replay: unnamed_ends.Replay, steps: DataFrame) -> DataFrame:
+    schema = steps.schema.toNullable()
+    task = partial(unnamed_ends.over_batches, replay, to_arrow_schema(schema))
+    return steps.sortWithinPartitions(*_ORDER).mapInArrow(task, schema)
 
 
 def _runs(starts: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ This module imports nothing of the package, so that it can be sent to executors
 """
 
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, groupby
 from operator import attrgetter
 from typing import NamedTuple, Self
@@ -27,6 +27,7 @@ class Step(NamedTuple):
     """A report that makes a run `running` or not.
 
     An `unnamed` end comes with the last-opened run, which it falls back on if none is running.
+    A run that a range leaves open has `depth` later ones of that range open above it.
     """
 
     source_system: str
@@ -35,8 +36,9 @@ class Step(NamedTuple):
     run_time: int
     start_event_id: int
     running: bool
-    unnamed: bool
-    settled: bool
+    unnamed: bool = False
+    settled: bool = False
+    depth: int | None = None
 
     @property
     def position(self) -> Position:
@@ -50,38 +52,61 @@ class Step(NamedTuple):
         return self._replace(run_time=run[0], start_event_id=run[1], settled=True)
 
 
-def replay(steps: Iterable[Step], from_the_start: bool) -> Iterator[Step]:
-    """Replay one system's ordered `steps`, yielding each unnamed end once it is settled.
+Replay = Callable[[Iterable[Step]], Iterator[Step]]
 
-    Unless they run `from_the_start`, the steps that concern earlier runs and the runs left open
-    are yielded too, unsettled: replaying just those has the same effect on all other ranges.
+
+def replay_range(steps: Iterable[Step]) -> Iterator[Step]:
+    """Replay a stretch of one system's steps, not knowing what was running before it.
+
+    It yields the ends that it can settle. The steps that concern earlier runs, and the runs that
+    it leaves open, are passed on unsettled: they are all that other ranges can notice of it.
     """
     running: list[Position] = []
     known_from = None
     for step in steps:
         known_from = known_from or step.position
-        if step.unnamed and (running or from_the_start):
-            step = step.settle_on(running[-1] if running else step.run)
+        if step.unnamed and running:
+            step = step.settle_on(running[-1])
             yield step
-        elif not from_the_start and (step.unnamed or step.run < known_from):
-            # An unnamed end that is passed on may change any run opened before it.
-            known_from = step.position if step.unnamed else known_from
+            _apply(step, running)
+        elif step.unnamed:
+            # It may change any run opened before it, so those are no longer known either.
+            known_from = step.position
+            yield step
+        elif step.run < known_from:
+            yield step
+        else:
+            _apply(step, running)
+    for depth, run in enumerate(reversed(running)):
+        yield Step(step.source_system, *run, *run, running=True, depth=depth)
+
+
+def replay_rest(steps: Iterable[Step]) -> Iterator[Step]:
+    """Settle the unnamed ends among all steps that one system's ranges passed on."""
+    running: list[Position] = []
+    for step in steps:
+        if step.unnamed:
+            step = step.settle_on(running[-1] if running else step.run)
             yield step
-            continue
-        place = bisect_left(running, step.run)
-        was_running = running[place : place + 1] == [step.run]
-        running[place : place + was_running] = [step.run] * step.running
-    if not from_the_start:
-        for run in running:
-            yield Step(step.source_system, *run, *run, running=True, unnamed=False, settled=False)
+        _apply(step, running)
+
+
+def _apply(step: Step, running: list[Position]) -> None:
+    """Put the step's run into the sorted list of `running` runs, or take it out."""
+    place = bisect_left(running, step.run)
+    was_running = place < len(running) and running[place] == step.run
+    if step.running and not was_running:
+        running.insert(place, step.run)
+    elif was_running and not step.running:
+        del running[place]
 
 
-def replay_batches(
-    batches: Iterable[pa.RecordBatch], from_the_start: bool
+def over_batches(
+    replay: Replay, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """`replay` for a task's stream of steps, sorted by system and position."""
+    """Apply `replay` to each system in a task's stream of steps, sorted by system and position."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     systems = groupby(map(Step._make, rows), attrgetter("source_system"))
-    results = (step for _, steps in systems for step in replay(steps, from_the_start))
+    results = (step for _, steps in systems for step in replay(steps))
     for chunk in batched(results, ROWS_PER_BATCH):
-        yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), names=Step._fields)
+        yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), schema=schema)

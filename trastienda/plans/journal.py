@@ -13,6 +13,8 @@ from trastienda.sources.files import Folder
 
 WARNING = "warning"
 
+_RUN_RECORD = "runs/{:08d}.json"
+
 
 class RunConflictError(RuntimeError):
     """Another run has the lake."""
@@ -46,8 +48,8 @@ class RunJournal:
 
     def claim(self, policy: RunPolicy) -> None:
         """Make this the one active run: a new one, or the latest one taken up again."""
-        names = self.folder.glob("runs/*.json")
-        latest = self.folder.read_record(names[-1]) if names else {}
+        runs = self.folder.last_number(_RUN_RECORD)
+        latest = self.folder.read_record(_RUN_RECORD.format(runs)) or {}
         if latest.get("run_id") == self.run_id:
             self._run = latest
             self._update(run_status=RUNNING, finished_at=None, duration_seconds=None)
@@ -57,7 +59,7 @@ class RunJournal:
         if self.folder.exists(f"tasks/{self.run_id}"):
             raise RunConflictError(f"A later run has replaced the tables of run {self.run_id}")
         self._update(
-            start_event_id=latest.get("start_event_id", 0) + 1,
+            start_event_id=runs + 1,
             source_system=policy.source_system,
             run_id=self.run_id,
             run_status=RUNNING,
@@ -96,7 +98,7 @@ class RunJournal:
 
     def _update(self, **values: object) -> None:
         run = self._run | values | {"updated_at": clock.now()}
-        name = f"runs/{run['start_event_id']:08d}.json"
+        name = _RUN_RECORD.format(run["start_event_id"])
         try:
             self.folder.write_record(name, run, exclusive=not self._run)
         except FileExistsError as error:

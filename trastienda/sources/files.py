@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Self
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -39,6 +40,17 @@ class Folder:
         matches = self._storage.globStatus(self._path(pattern)) or []
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
+    def last_number(self, template: str) -> int:
+        """The highest number of a series of files that is numbered from 1 without gaps, or 0.
+
+        It takes a few dozen probes, where a listing would take longer with every file.
+        """
+        beyond = 1
+        while self.exists(template.format(beyond)):
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, key=lambda n: not self.exists(template.format(n)))
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a sub-folder."""
         return self._storage.getContentSummary(self._path(name)).getLength()

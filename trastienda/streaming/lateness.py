@@ -11,7 +11,7 @@ from trastienda.functions.amounts import exact_sum
 from trastienda.functions.labels import first_match
 from trastienda.incremental.sales import LOADED_AT
 from trastienda.layers.silver import clean_sales
-from trastienda.operators.frames import materialise
+from trastienda.operators.frames import cached
 from trastienda.session import in_parallel
 from trastienda.sources import schemas
 from trastienda.sources.versioned import VersionedTable, by_month
@@ -46,9 +46,25 @@ class LateSalesStream(MergingJob):
 
     def apply(self, rows: DataFrame, batch_no: int) -> None:
         faults = {INVALID: F.isnull("day"), LATE: F.col("day") < F.col("watermark")}
-        judged = rows.join(self._watermarks(rows), LOADED_AT).withColumn(
-            "reason", first_match(faults, ON_TIME)
+        with cached(self._watermarks(rows)) as watermarks:
+            # Once they are counted, Spark knows that they are few enough to broadcast.
+            watermarks.count()
+            marked = rows.join(watermarks, LOADED_AT)
+            self._store(marked.withColumn("reason", first_match(faults, ON_TIME)), batch_no)
+
+    def result(self) -> DataFrame:
+        """Each load with its watermark and what became of its rows."""
+        return (
+            self.accounts.read()
+            .groupBy(LOADED_AT)
+            .agg(
+                F.max("watermark").alias("watermark"),
+                *(F.sum(f"{verdict}_rows").alias(f"{verdict}_rows") for verdict in VERDICTS),
+                exact_sum("late_net").alias("late_net"),
+            )
         )
+
+    def _store(self, judged: DataFrame, batch_no: int) -> None:
         reason = F.col("reason")
         additions = {
             self.main: judged.where(reason == ON_TIME),
@@ -66,18 +82,6 @@ class LateSalesStream(MergingJob):
 
         in_parallel(self.spark, add, additions)
 
-    def result(self) -> DataFrame:
-        """Each load with its watermark and what became of its rows."""
-        return (
-            self.accounts.read()
-            .groupBy(LOADED_AT)
-            .agg(
-                F.max("watermark").alias("watermark"),
-                *(F.sum(f"{verdict}_rows").alias(f"{verdict}_rows") for verdict in VERDICTS),
-                exact_sum("late_net").alias("late_net"),
-            )
-        )
-
     def _watermarks(self, rows: DataFrame) -> DataFrame:
         """The watermark of every load so far. The window has one row for each load."""
         stored = self.accounts.read().select(LOADED_AT, F.col("latest_day").alias("day"))
@@ -85,4 +89,4 @@ class LateSalesStream(MergingJob):
         loads = days.groupBy(LOADED_AT).agg(F.max("day").alias("day"))
         earlier = Window.orderBy(LOADED_AT).rowsBetween(Window.unboundedPreceding, -1)
         watermark = F.date_sub(F.max("day").over(earlier), self.grace_days)
-        return materialise(loads.select(LOADED_AT, watermark.alias("watermark")))
+        return loads.select(LOADED_AT, watermark.alias("watermark"))
