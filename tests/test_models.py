@@ -72,12 +72,14 @@ def test_clusters_are_tight_and_numbered_by_spend(spark, data_dir, has_signal):
     assert not has_signal or own.sum() <= 0.35 * (points.values**2).sum()
 
 
-def test_equal_members_share_one_cluster(spark, data):
+@pytest.mark.parametrize("kinds", [1, 2, 3])
+def test_equal_members_share_a_cluster_and_none_is_skipped(spark, data, kinds):
+    units = {n: n % kinds + 1 for n in range(1, 8)}
     folder = data(
-        crm_miembros=[member(n) for n in range(1, 8)],
-        trans_ventas=[sale(n, id_miembro=n) for n in range(1, 8)],
+        crm_miembros=[member(n) for n in units],
+        trans_ventas=[sale(n, id_miembro=n, qty_vendida=str(units[n])) for n in units],
     )
-    assert values(queries.rfm_clusters(spark, folder), "segmento") == [1] * 7
+    assert values(queries.rfm_clusters(spark, folder), "segmento") == list(units.values())
 
 
 def test_churn_is_predicted_for_every_active_member(spark, data_dir, has_signal):

@@ -35,7 +35,8 @@ def test_the_last_of_numbered_files_is_found(spark, tmp_path):
 
 def test_an_interrupted_table_does_not_count_as_stored(spark, tmp_path):
     layer = Layer(spark, str(tmp_path), {"numbers": "id bigint"})
-    assert layer.write("numbers", spark.range(5)) == 5
+    layer.write("numbers", spark.range(5))
+    assert layer.row_counts() == {"numbers": 5}
     with pytest.raises(Exception, match="disk full"):
         layer.write("numbers", spark.range(5).where(F.raise_error("disk full").isNull()))
     with pytest.raises(MissingTablesError):

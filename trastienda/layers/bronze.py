@@ -14,7 +14,7 @@ from trastienda.session import in_parallel
 from trastienda.sources import schemas
 from trastienda.sources.evidence import Evidence
 from trastienda.sources.files import BYTES_PER_MB, Folder
-from trastienda.sources.tables import COMPLETE_MARKER, FolderTables, TableSet, write_parquet
+from trastienda.sources.tables import COMPLETE_MARKER, FolderTables, TableSet, store
 
 _LOG_SCHEMA = schemas.FEEDS["ctl_ingest_log"]
 _LOG_FIGURES = ("records_processed", "file_size_mb", "duration_seconds")
@@ -128,7 +128,7 @@ class Bronze:
         if entry := self.folder.read_record(log_name):
             return entry | asdict(batch)
         started, location = time.monotonic(), batch.location(name)
-        rows = write_parquet(batch.stamp(source.read(name)), self.folder / location)
+        rows = store(batch.stamp(source.read(name)), self.folder / location).count()
         entry = asdict(batch) | {
             "table_name": name,
             "records_processed": rows,

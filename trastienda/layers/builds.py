@@ -37,15 +37,15 @@ CONTROL_COLUMNS = {
 }
 
 
-def build_silver(source: TableSet, silver: Layer) -> dict[str, int]:
-    """Clean the seven source tables into `silver`; return the rows stored for each."""
+def build_silver(source: TableSet, silver: Layer) -> None:
+    """Clean the seven source tables into `silver`, replacing the earlier ones."""
     source.require(schemas.SOURCE)
     cleaned = Warehouse(source).silver_table
-    return in_parallel(silver.spark, lambda name: silver.write(name, cleaned(name)), schemas.SILVER)
+    in_parallel(silver.spark, lambda name: silver.write(name, cleaned(name)), schemas.SILVER)
 
 
-def build_gold(silver: Layer, gold: Layer, rules: BusinessRules = DEFAULT_RULES) -> dict[str, int]:
-    """Build the star schema from stored `silver` into `gold`; return the rows stored for each.
+def build_gold(silver: Layer, gold: Layer, rules: BusinessRules = DEFAULT_RULES) -> None:
+    """Build the star schema from stored `silver` into `gold`, replacing the earlier tables.
 
     The dimensions and the sales fact come first. The other five tables then read them from
     storage, each only the columns it needs.
@@ -59,7 +59,7 @@ def build_gold(silver: Layer, gold: Layer, rules: BusinessRules = DEFAULT_RULES)
         "dim_tiendas": lambda: dimensions.store_dimension(stores),
         "dim_clientes": lambda: dimensions.customer_dimension(members),
     }
-    stored = _store(gold, core)
+    _store(gold, core)
 
     sales, products = gold.read("fact_ventas"), gold.read("dim_productos")
     stock, returns = silver.read("inv_stock_diario"), silver.read("post_devoluciones")
@@ -70,11 +70,11 @@ def build_gold(silver: Layer, gold: Layer, rules: BusinessRules = DEFAULT_RULES)
         DAILY_KPI: lambda: kpis.daily_sales_kpi(sales, gold.read("dim_tiendas"), products),
         "kpi_top_articulos_categoria": lambda: kpis.top_articles_kpi(sales, products, rules),
     }
-    return stored | _store(gold, derived)
+    _store(gold, derived)
 
 
-def _store(layer: Layer, plans: Mapping[str, Callable[[], DataFrame]]) -> dict[str, int]:
-    return in_parallel(layer.spark, lambda name: layer.write(name, plans[name]()), plans)
+def _store(layer: Layer, plans: Mapping[str, Callable[[], DataFrame]]) -> None:
+    in_parallel(layer.spark, lambda name: layer.write(name, plans[name]()), plans)
 
 
 def partition_daily_kpi(lake: Lake) -> int:
@@ -84,8 +84,9 @@ def partition_daily_kpi(lake: Lake) -> int:
     """
     months = {"year": F.year("fec_trans"), "month": F.month("fec_trans")}
     kpi = lake.gold.read(DAILY_KPI).withColumns(months).hint("rebalance", *months)
-    rows = lake.gold_partitioned.write(DAILY_KPI, kpi, partition_by=months)
-    files = len(lake.gold_partitioned.folder.glob(f"{DAILY_KPI}/*/*/*.parquet"))
+    lake.gold_partitioned.write(DAILY_KPI, kpi, partition_by=months)
+    stored = lake.gold_partitioned.read(DAILY_KPI)
+    rows, files = stored.count(), len(stored.inputFiles())
     summary = {"partitioned by": ", ".join(months), "rows": rows, "files": files}
     lake.evidence.record("kpi_partitioned_write", [(DAILY_KPI, rows, files)], summary)
     return rows

@@ -1,6 +1,6 @@
 """The Gold KPI tables: daily sales and the best-selling articles."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.config import BusinessRules
@@ -8,6 +8,7 @@ from trastienda.functions.amounts import exact_sum, minus, ratio, to_cents
 from trastienda.functions.dates import by_calendar_day
 from trastienda.layers.dimensions import as_gold
 from trastienda.layers.facts import each_sale_once
+from trastienda.operators.frames import materialise
 from trastienda.operators.ordered import top_per_group
 
 SERIES = ["id_pais", "canal_venta", "categoria_n1"]
@@ -42,7 +43,9 @@ def daily_totals(sales: DataFrame, stores: DataFrame, products: DataFrame) -> Da
         .dropna(subset=KPI_KEYS)
         .groupBy(*KPI_KEYS)
         .agg(
-            *_volume(),
+            exact_sum("vr_venta_neto", weight="copies").alias("ventas_netas"),
+            exact_sum("qty_vendida", weight="copies").alias("unidades_vendidas"),
+            F.count("*").alias("transacciones"),
             exact_sum("descuento_aplicado", weight="copies").alias("descuento_total"),
             exact_sum("venta_bruta", weight="copies").alias("venta_bruta"),
         )
@@ -69,22 +72,21 @@ def with_country_and_category(
 
 
 def top_articles_kpi(sales: DataFrame, products: DataFrame, rules: BusinessRules) -> DataFrame:
-    """The articles with the highest net sales in each category; ties go to the smaller id."""
-    named = products.select("art_id", "categoria_n1", "desc_art").dropna()
-    once = each_sale_once(sales, "art_id", "qty_vendida", "vr_venta_neto")
-    best = top_per_group(
-        once.groupBy("art_id").agg(*_volume()).join(named, "art_id"),
-        ["categoria_n1"],
-        [to_cents("ventas_netas").desc(), "art_id"],
-        rules.top_articles_per_category,
-        rank="ranking_categoria",
-    )
-    return as_gold(best, "kpi_top_articulos_categoria").orderBy("categoria_n1", "ranking_categoria")
-
+    """The articles with the highest net sales in each category; ties go to the smaller id.
 
-def _volume() -> list[Column]:
-    return [
-        exact_sum("vr_venta_neto", weight="copies").alias("ventas_netas"),
-        exact_sum("qty_vendida", weight="copies").alias("unidades_vendidas"),
-        F.count("*").alias("transacciones"),
-    ]
+    Sums need no shuffle of the sales but distinct counts do, so only the winners get those.
+    """
+    totals = sales.groupBy("art_id").agg(
+        exact_sum("vr_venta_neto").alias("ventas_netas"),
+        exact_sum("qty_vendida").alias("unidades_vendidas"),
+    )
+    named = totals.join(products.select("art_id", "categoria_n1", "desc_art").dropna(), "art_id")
+    order, places = [to_cents("ventas_netas").desc(), "art_id"], rules.top_articles_per_category
+    best = materialise(top_per_group(named, ["categoria_n1"], order, places, "ranking_categoria"))
+    transactions = (
+        sales.join(best, "art_id", "left_semi")
+        .groupBy("art_id")
+        .agg(F.count_distinct("id_trans").alias("transacciones"))
+    )
+    kpi = as_gold(best.join(transactions, "art_id"), "kpi_top_articulos_categoria")
+    return kpi.orderBy("categoria_n1", "ranking_categoria")

@@ -22,7 +22,8 @@ def rfm_clusters(measures: DataFrame, clusters: int = 5) -> DataFrame:
     if members.isEmpty():
         return members.withColumn("segmento", F.lit(1))
     points = members.withColumn("features", _standardised(members))
-    kmeans = KMeans(k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    # The block solver fails when there are fewer distinct points than clusters.
+    kmeans = KMeans(k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
     fits = in_parallel(
         members.sparkSession,
         lambda seed: kmeans.fit(points, {kmeans.seed: seed}),

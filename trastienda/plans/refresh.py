@@ -8,6 +8,7 @@ from trastienda.layers import builds
 from trastienda.layers.lake import Lake
 from trastienda.operators.frames import small_table
 from trastienda.quality import checks
+from trastienda.session import side_by_side
 from trastienda.sources.csv_files import CsvExtracts
 from trastienda.sources.tables import TableSet
 
@@ -20,9 +21,14 @@ def full_refresh(spark: SparkSession, config: Config, source: TableSet | None =
     """
     source = source or CsvExtracts(spark, config.folders.extracts)
     lake = Lake(spark, config.folders)
-    silver = builds.build_silver(source, lake.silver)
-    gold = builds.build_gold(lake.silver, lake.gold, config.business_rules)
-    report = checks.quality_report(source, lake, config.quality)
+    builds.build_silver(source, lake.silver)
+    builds.build_gold(lake.silver, lake.gold, config.business_rules)
+    report, silver, gold = side_by_side(
+        spark,
+        lambda: checks.quality_report(source, lake, config.quality),
+        lake.silver.row_counts,
+        lake.gold.row_counts,
+    )
 
     # Silver keeps every source row, so the extracts need not be parsed again to count them.
     stored = {"bronze": silver, "silver": silver, "gold": gold}

@@ -28,10 +28,11 @@ def screen_sales(source: TableSet, folder: str, period: Period = TRADING_PERIOD)
 
     The result is the outcome of each row, read back from the two tables.
     """
-    judged = materialise(_judge(source, period))
+    assessed = materialise(_assess(source, period))
     accepted = F.col("outcome").isin(ACCEPTED_OUTCOMES)
-    first_copies = judged.where(accepted).withColumn("id_miembro", member_or_anonymous("is_member"))
-    all_copies = replicate(judged.where((F.col("copies") > 1) | ~accepted)).withColumn(
+    buyer = member_or_anonymous("is_member")
+    first_copies = assessed.where(accepted).withColumn("id_miembro", buyer)
+    all_copies = replicate(assessed.where((F.col("copies") > 1) | ~accepted)).withColumn(
         "outcome", F.when(F.col("copy_no") > 1, anomalies.DUPLICATE).otherwise(F.col("outcome"))
     )
     tables = {"accepted": clean_sales(first_copies), "quarantine": all_copies.where(~accepted)}
@@ -45,7 +46,7 @@ def screen_sales(source: TableSet, folder: str, period: Period = TRADING_PERIOD)
     )
 
 
-def _judge(source: TableSet, period: Period) -> DataFrame:
+def _assess(source: TableSet, period: Period) -> DataFrame:
     """Each distinct raw sale with its number of `copies` and the `outcome` of the first."""
     sales = collapse_copies(source.read("trans_ventas"), "id_trans")
     sales = mark_known(sales, source.read("mstr_articulos"), "art_id", "is_article")

@@ -35,8 +35,9 @@ def check_row_counts(
 
 def check_referential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the facts point only to customers, products, stores and sales that exist."""
-    gold = Warehouse.over(spark, data_dir).gold_tables(checks.LINKED_TABLES)
-    return union_all(checks.check_foreign_keys(gold))
+    warehouse = Warehouse.over(spark, data_dir)
+    gold = warehouse.gold_tables(name for name in checks.LINKED_TABLES if name != "dim_productos")
+    return union_all(checks.check_foreign_keys(gold | {"dim_productos": warehouse.catalogue}))
 
 
 def check_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ WITH split AS (
     FROM landing_ventas
     WHERE raw_line NOT IN ('', 'id_trans,id_miembro,id_tienda,art_id,fec_trans,hra_trans,'
         || 'qty_vendida,precio_unitario_venta,descuento_aplicado,tipo_pago,canal_venta')
-), judged AS (
+), assessed AS (
     SELECT file_name, line_no, fields,
            [try_cast(regexp_extract(f, '^(-?\d+)(\.0)?$', 1) AS BIGINT) FOR f IN fields[:4]] AS ids,
            CASE WHEN NOT well_formed THEN 'bad_shape'
@@ -20,6 +20,6 @@ SELECT file_name, line_no, status,
        fields[5] AS fec_trans, fields[6] AS hra_trans, fields[7] AS qty_vendida,
        fields[8] AS precio_unitario_venta, fields[9] AS descuento_aplicado,
        fields[10] AS tipo_pago, fields[11] AS canal_venta
-FROM judged WHERE status = 'ok'
+FROM assessed WHERE status = 'ok'
 UNION ALL BY NAME
-SELECT file_name, line_no, status FROM judged WHERE status <> 'ok'
+SELECT file_name, line_no, status FROM assessed WHERE status <> 'ok'

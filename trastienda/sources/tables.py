@@ -3,10 +3,9 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from trastienda.session import prepare
+from trastienda.session import in_parallel, prepare
 from trastienda.sources import schemas
 from trastienda.sources.files import Folder
 
@@ -56,6 +55,11 @@ class FolderTables(TableSet):
         self.folder = Folder(spark, folder)
         self.declared = declared
 
+    def row_counts(self) -> dict[str, int]:
+        """The rows that can be read of each declared table that exists."""
+        names = filter(self.exists, self.declared)
+        return in_parallel(self.spark, lambda name: self.read(name).count(), names)
+
 
 class InputTables(FolderTables):
     """Delivered inputs: one Parquet file or folder `<name>.parquet` for each table."""
@@ -90,21 +94,14 @@ class Layer(FolderTables):
         self.require([name])
         return self.spark.read.schema(self.declared[name]).parquet(self.folder / name)
 
-    def write(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> int:
-        """Replace the table with the declared columns of `df`; return the rows written."""
-        rows = df.selectExpr(*schemas.column_names(self.declared[name]))
-        return write_parquet(rows, self.folder / name, partition_by)
-
-
-def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> int:
-    """Replace the table at `path`; return its rows, which are counted as they are written."""
-    written = Observation()
-    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return written.get["rows"]
+    def write(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> None:
+        """Replace the table, partitions and all, with the declared columns of `df`."""
+        writer = df.selectExpr(*schemas.column_names(self.declared[name])).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+        writer.parquet(self.folder / name)
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with `df`, and return what is then stored there."""
-    write_parquet(df, path)
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -64,12 +64,12 @@ class LateSalesStream(MergingJob):
             )
         )
 
-    def _store(self, judged: DataFrame, batch_no: int) -> None:
+    def _store(self, assessed: DataFrame, batch_no: int) -> None:
         reason = F.col("reason")
         additions = {
-            self.main: judged.where(reason == ON_TIME),
-            self.side: judged.where(reason != ON_TIME),
-            self.accounts: judged.groupBy(LOADED_AT, "watermark").agg(
+            self.main: assessed.where(reason == ON_TIME),
+            self.side: assessed.where(reason != ON_TIME),
+            self.accounts: assessed.groupBy(LOADED_AT, "watermark").agg(
                 F.max("day").alias("latest_day"),
                 *(F.count_if(reason == verdict).alias(f"{verdict}_rows") for verdict in VERDICTS),
                 exact_sum(F.when(reason == LATE, F.col("vr_venta_neto"))).alias("late_net"),
