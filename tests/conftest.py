@@ -34,6 +34,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Change settings of the session for one test."""
+    before = {}
+
+    def change(wanted: dict[str, str]) -> None:
+        for key, value in wanted.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(before)
+
+
 @pytest.fixture(scope="session")
 def delivered() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

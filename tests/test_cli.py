@@ -54,6 +54,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []
+
+
 def test_a_query_is_stored(spark, tmp_path, data):
     output = str(tmp_path / "stores")
     assert cli.main(["query", "dim_tiendas", data(), "--output", output]) == 0

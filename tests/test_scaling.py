@@ -1,7 +1,6 @@
 """Properties of the plans that decide whether a job still works on a thousand times the data."""
 
 import re
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +8,11 @@ from pyspark.sql import functions as F
 
 from trastienda.operators.frames import materialise
 from trastienda.operators.joins import lookup
+from trastienda.operators.ordered import top_per_group
 from trastienda.registry import QUERIES
 from trastienda.session import CHECKPOINT_SETTING
 
-# Queries whose work is all in the plan that they return.
+# Queries whose heavy work is in the plan that they return.
 LAZY = [
     "silver_miembros",
     "fact_ventas",
@@ -33,20 +33,17 @@ LAZY = [
 
 
 @pytest.fixture
-def cluster(spark) -> Iterator[SparkSession]:
+def cluster(spark, settings) -> SparkSession:
     """A session to which nothing is small enough to broadcast, and little is needed for skew."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield spark
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    return spark
 
 
 def plan(df: DataFrame, capsys) -> str:
@@ -67,8 +64,9 @@ def test_only_the_needed_columns_are_read(spark, delivered, capsys):
     assert set(read) == {"art_id", "id_tienda", "fec_trans", "qty_vendida"}
 
 
-def test_top_articles_are_trimmed_before_the_shuffle(spark, delivered, capsys):
-    text = plan(QUERIES["kpi_top_articulos_categoria"](spark, delivered), capsys)
+def test_groups_are_trimmed_to_their_top_before_the_shuffle(spark, capsys):
+    rows = spark.range(1_000).withColumn("team", F.col("id") % 3)
+    text = plan(top_per_group(rows, ["team"], ["id"], 10), capsys)
     assert "WindowGroupLimit" in text and "10, Partial" in text
 
 

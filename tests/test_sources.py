@@ -13,7 +13,7 @@ from trastienda.sources import database, queries, schemas, versioned
 from trastienda.sources.csv_files import CsvExtracts
 from trastienda.sources.evidence import Evidence
 from trastienda.sources.files import Folder
-from trastienda.sources.landing import land_sales
+from trastienda.sources.landing import land_sales, read_lines
 from trastienda.sources.tables import InputTables, Layer, MissingTablesError
 
 
@@ -66,6 +66,14 @@ def test_an_extract_with_other_columns_is_refused(spark, tmp_path):
         CsvExtracts(spark, str(tmp_path)).read("mstr_proveedores").collect()
 
 
+def test_lines_are_numbered_within_their_file_across_splits(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "500"})
+    for name, length in {"a.csv": 900, "b.csv": 3}.items():
+        (tmp_path / name).write_text("".join(f"{n}\r\n" for n in range(1, length + 1)))
+    lines = values(read_lines(spark, str(tmp_path)), "line_no", "raw_line")
+    assert lines == [(n, str(n)) for n in [*range(1, 901), 1, 2, 3]]
+
+
 def test_bad_lines_are_quarantined_with_their_origin(spark, tmp_path):
     # Made-up lines: an unclosed quote, a good line and an id that is no integer.
     texts = ['1,2,3,4,"d,h,1,1,0,p,c', '2,"7.0",3,4,d,h,1,"1,5",0, p ,""', "3,x,3,4,d,h,1,1,0,p,c"]
@@ -130,7 +138,8 @@ class TestVersionedTable:
     def test_a_merge_rewrites_only_what_it_touches(self):
         self.table().append(self.rows((1, self.JANUARY), (2, self.MARCH), (3, None)), step=1)
         before = self.table().partitions
-        self.table().merge(self.rows((2, self.MARCH), (4, self.MARCH)), lambda df: df.distinct())
+        load = self.rows((2, self.MARCH), (4, self.MARCH))
+        self.table().merge(load, lambda rows: rows.distinct())
         after = self.table()
         assert values(after.read(), "id") == [1, 2, 3, 4] and after.marks == {"step": 1}
         assert [n for n in before if before[n] != after.partitions[n]] == ["year=2025/month=3"]

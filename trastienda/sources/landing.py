@@ -4,11 +4,12 @@ Spark's CSV reader repairs stray quotes without saying so, and lets an unclosed
 following lines. Here a line is either exactly right or quarantined.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions.labels import any_of, first_match
-from trastienda.operators.frames import cached, union_all
+from trastienda.operators.frames import cached, materialise, union_all
+from trastienda.operators.ordered import with_rank
 from trastienda.sources import schemas
 from trastienda.sources.tables import Layer
 
@@ -28,6 +29,18 @@ LANDED = {
 }
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text files at `path` as numbered lines, even where Spark splits a large one."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("raw_line"),
+    )
+    numbered = with_rank(materialise(lines), ["file_name"], ["split", "place"])
+    return numbered.select("file_name", F.col("rank").alias("line_no"), "raw_line")
+
+
 def land_sales(lines: DataFrame, folder: str) -> DataFrame:
     """Store the accepted records and the quarantined lines; return what became of each line."""
     landed = Layer(lines.sparkSession, folder, LANDED)

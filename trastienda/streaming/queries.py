@@ -9,12 +9,21 @@ from trastienda.layers.warehouse import Warehouse
 from trastienda.session import work_folder
 from trastienda.sources.tables import InputTables
 from trastienda.streaming.alerts import RunAlertsStream
+from trastienda.streaming.ingest import BronzeStream
 from trastienda.streaming.lateness import LateSalesStream
 from trastienda.streaming.returns import ReturnsMatchStream, sales_and_returns
 from trastienda.streaming.sales import DailyKpiStream, HourlySalesStream, SalesFactStream
 from trastienda.streaming.stock import StockPositionStream
 
 
+def stream_bronze_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Every row of the arriving sales files, unchanged and audited, exactly once."""
+    job = BronzeStream(spark, work_folder(spark, folder), "trans_ventas")
+    return job.catch_up(InputTables(spark, data_dir).stream("trans_ventas"))
+
+
 def stream_fact_ventas(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The sales fact fed from a stream, without the sales that were sent again."""
     inputs = InputTables(spark, data_dir)

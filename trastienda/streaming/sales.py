@@ -17,7 +17,7 @@ from trastienda.streaming.job import MergingJob, has_batch
 class SalesFactStream(MergingJob):
     """The sales fact with each sale once, however much later a copy is sent.
 
-    The members, articles and stores come from `masters`.
+    The members, articles and stores come from `masters`, as they are when the job starts.
     """
 
     def __init__(
