@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.operators.frames import materialise
-from trastienda.operators.joins import lookup
+from tests.comparing import assert_as_stated
+from tests.rows import values
+from trastienda.operators.frames import materialise, small_table
+from trastienda.operators.joins import keep_known, lookup, mark_known
 from trastienda.operators.ordered import top_per_group
 from trastienda.registry import QUERIES
 from trastienda.session import CHECKPOINT_SETTING
@@ -81,6 +83,21 @@ def test_a_hot_key_is_split_when_it_is_joined_to_an_aggregate(cluster):
     assert sum(sizes) == 90_000 and max(sizes) < 9_000
 
 
+def test_facts_are_checked_against_a_large_master_without_a_shuffle(spark, capsys):
+    master = spark.range(2_000_000).withColumnRenamed("id", "key")
+    facts = materialise(small_table(spark, [(7,), (7,), (-1,), (None,)], "key bigint"))
+    kept, marked = keep_known(facts, master, "key"), mark_known(facts, master, "key", "known")
+    assert values(kept, "key") == [7, 7]
+    assert values(marked, "key", "known") == [(None, False), (-1, False), (7, True), (7, True)]
+    assert not re.search("hashpartitioning|Range", plan(kept, capsys) + plan(marked, capsys))
+
+
+@pytest.mark.parametrize("name", ["gold_layer_build", "ventas_quarantine", "stream_fact_ventas"])
+def test_results_are_the_same_when_no_master_can_be_broadcast(spark, settings, awkward, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    assert_as_stated(QUERIES[name](spark, awkward), name, awkward)
+
+
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     (file,) = materialise(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -95,9 +95,8 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _load_database(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    folders = options.config.folders
-    extracts, evidence = CsvExtracts(spark, folders.extracts), Evidence(spark, folders.evidence)
-    return load_database(extracts, _database(spark), evidence)
+    evidence = Evidence(spark, options.config.folders.evidence)
+    return load_database(CsvExtracts.configured(spark, options.config), _database(spark), evidence)
 
 
 def _volumes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -120,8 +119,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _source(spark: SparkSession, options: argparse.Namespace) -> TableSet:
     if options.source == "database":
         return _database(spark)
-    tables = CsvExtracts if options.source == "csv" else InputTables
-    return tables(spark, options.config.folders.extracts)
+    if options.source == "parquet":
+        return InputTables(spark, options.config.folders.extracts)
+    return CsvExtracts.configured(spark, options.config)
 
 
 def _database(spark: SparkSession) -> Database:

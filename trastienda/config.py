@@ -115,6 +115,13 @@ class Folders:
         return replace(cls(*(f"{root}/{folder.name}" for folder in fields(cls))), **elsewhere)
 
 
+@dataclass(frozen=True)
+class ExtractFormat:
+    """`single_line` names the CSV extracts without line breaks in values, which can be split."""
+
+    single_line: list[str] = field(default_factory=list)
+
+
 @dataclass(frozen=True)
 class RunPolicy:
     """How the nightly run labels itself and how patiently it retries a failed task."""
@@ -130,6 +137,7 @@ class Config:
     """Everything that differs between deployments."""
 
     folders: Folders
+    extracts: ExtractFormat = field(default_factory=ExtractFormat)
     business_rules: BusinessRules = field(default_factory=BusinessRules)
     quality: QualityRules = field(default_factory=QualityRules)
     run: RunPolicy = field(default_factory=RunPolicy)
@@ -144,6 +152,7 @@ def load_config(path: str) -> Config:
     settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
     sections = {
         "folders": Folders.under,
+        "extracts": ExtractFormat,
         "business_rules": BusinessRules,
         "quality": QualityRules,
         "run": RunPolicy,

@@ -10,7 +10,7 @@ from trastienda.functions.amounts import exact_sum, minus, ratio, times
 from trastienda.layers.dimensions import CATEGORY_LEVELS, as_gold, describe
 from trastienda.operators.copies import collapse_copies, replicate
 from trastienda.operators.frames import materialise, overall, union_all
-from trastienda.operators.joins import lookup
+from trastienda.operators.joins import keep_known, lookup
 
 # An article in a store: the grain of stock and of demand.
 SHELF = ["art_id", "id_tienda"]
@@ -18,8 +18,7 @@ SHELF = ["art_id", "id_tienda"]
 
 def known_sales(sales: DataFrame, articles: DataFrame, stores: DataFrame) -> DataFrame:
     """The sales whose article and store exist."""
-    known_store = sales.join(stores.select("id_tienda"), "id_tienda", "left_semi")
-    return known_store.join(articles.select("art_id"), "art_id", "left_semi")
+    return keep_known(keep_known(sales, stores, "id_tienda"), articles, "art_id")
 
 
 def sales_fact(sales: DataFrame, articles: DataFrame, stores: DataFrame) -> DataFrame:

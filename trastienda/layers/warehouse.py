@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trastienda.config import DEFAULT_RULES, BusinessRules, Folders
 from trastienda.layers import dimensions, facts, kpis, rfm, silver
 from trastienda.layers.lake import Lake
+from trastienda.operators.joins import keep_known
 from trastienda.session import in_parallel
 from trastienda.sources import schemas
 from trastienda.sources.tables import InputTables, Layer, TableSet
@@ -115,7 +116,7 @@ class Warehouse:
 
     @cached_property
     def kpi_top_articulos_categoria(self) -> DataFrame:
-        return kpis.top_articles_kpi(self.sales, self.catalogue, self.rules)
+        return kpis.top_articles_kpi(self.store_sales, self.catalogue, self.rules)
 
     # Spark keeps an outer join even if none of its columns is used. The views below leave out
     # the joins that most jobs do not need.
@@ -130,6 +131,11 @@ class Warehouse:
         """`silver_ventas` with the buyer as delivered."""
         return silver.clean_sales(self.raw("trans_ventas"))
 
+    @cached_property
+    def store_sales(self) -> DataFrame:
+        """The sales of known stores, for jobs that drop unknown articles after summing up."""
+        return keep_known(self.delivered_sales, self.raw("mstr_tiendas"), "id_tienda")
+
     @cached_property
     def sales(self) -> DataFrame:
         """`fact_ventas` without the buyer."""
@@ -140,7 +146,7 @@ class Warehouse:
         """`fact_ventas` without the anonymous sales, which go before any shuffle."""
         known = facts.known_sales(self.delivered_sales, *self._masters)
         named = dimensions.without_anonymous(known)
-        return named.join(self.raw("crm_miembros"), "id_miembro", "left_semi")
+        return keep_known(named, self.raw("crm_miembros"), "id_miembro")
 
     @property
     def _masters(self) -> tuple[DataFrame, DataFrame]:
@@ -161,5 +167,5 @@ class StoredWarehouse(Warehouse):
         for name in schemas.GOLD:
             setattr(self, name, lake.gold.read(name))
         self.catalogue = self.dim_productos
-        self.sales = self.fact_ventas.drop("id_miembro")
+        self.sales = self.store_sales = self.fact_ventas.drop("id_miembro")
         self.member_sales = dimensions.without_anonymous(self.fact_ventas)

@@ -74,7 +74,9 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
     return limited.withColumns(scores).drop("limits")
 
 
-def top_articles(sales: DataFrame, stores: DataFrame, n: int = 20) -> DataFrame:
+def top_articles(
+    sales: DataFrame, stores: DataFrame, products: DataFrame, n: int = 20
+) -> DataFrame:
     """The `n` articles with the most sales in each country. The counts are in fact exact.
 
     A frequent-items sketch fine enough to rank a large catalogue is as big as a task's exact
@@ -82,7 +84,7 @@ def top_articles(sales: DataFrame, stores: DataFrame, n: int = 20) -> DataFrame:
     """
     located = describe(sales, stores, "id_pais").dropna(subset="id_pais")
     counts = located.groupBy("id_pais", "art_id").agg(F.count("*").alias("filas_aprox"))
-    counts = materialise(counts)
+    counts = materialise(counts.join(products, "art_id", "left_semi"))
     totals = counts.groupBy("id_pais").agg(F.sum("filas_aprox").alias("filas_pais"))
     best = top_per_group(counts, ["id_pais"], [F.desc("filas_aprox"), "art_id"], n)
     return best.drop("place").join(totals, "id_pais")

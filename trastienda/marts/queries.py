@@ -24,7 +24,7 @@ def sales_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales, discounts and estimated margin down the category tree."""
     tables = Warehouse.over(spark, data_dir)
-    return sales.category_margin_rollup(tables.sales, tables.catalogue)
+    return sales.category_margin_rollup(tables.store_sales, tables.catalogue)
 
 
 def channel_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def store_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's rank by net sales and its class A, B or C."""
     tables = Warehouse.over(spark, data_dir)
-    return sales.abc_classes(tables.sales, tables.catalogue)
+    return sales.abc_classes(tables.store_sales, tables.catalogue)
 
 
 def rfm_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,11 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse.over(spark, data_dir)
     rates = facts.return_rates(tables.silver_devoluciones, tables.sales)
     return suppliers.scorecard(
-        tables.silver_proveedores, tables.catalogue, tables.sales, rates, tables.fact_inventario
+        tables.silver_proveedores,
+        tables.catalogue,
+        tables.store_sales,
+        rates,
+        tables.fact_inventario,
     )
 
 
@@ -180,4 +184,4 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequently sold articles in each country."""
     tables = Warehouse.over(spark, data_dir)
-    return estimates.top_articles(tables.sales, tables.dim_tiendas)
+    return estimates.top_articles(tables.store_sales, tables.dim_tiendas, tables.catalogue)

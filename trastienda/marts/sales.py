@@ -59,7 +59,7 @@ def category_margin_rollup(sales: DataFrame, products: DataFrame) -> DataFrame:
         exact_sum("vr_venta_neto").alias("net"), exact_sum("descuento_aplicado").alias("discount")
     )
     groups = (
-        describe(articles, products, *CATEGORY_LEVELS, "margen_estimado_pct")
+        articles.join(products.select("art_id", *CATEGORY_LEVELS, "margen_estimado_pct"), "art_id")
         .rollup(*CATEGORY_LEVELS)
         .agg(
             (len(CATEGORY_LEVELS) - F.bit_count(F.grouping_id())).alias("nivel"),
@@ -120,11 +120,8 @@ def store_trend(sales: DataFrame, stores: DataFrame, period: Period = TRADING_PE
 
 def abc_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The whole catalogue ranked by net sales, and classed by the cumulative share."""
-    articles = (
-        union_all([sales.select("art_id", "vr_venta_neto"), products.select("art_id")])
-        .groupBy("art_id")
-        .agg(to_cents(exact_sum("vr_venta_neto")).alias("ventas_netas"))
-    )
+    sold = sales.groupBy("art_id").agg(to_cents(exact_sum("vr_venta_neto")).alias("ventas_netas"))
+    articles = products.select("art_id").join(sold, "art_id", "left").fillna(0.0, "ventas_netas")
     ordered = slice_in_order(articles, [F.desc("ventas_netas"), "art_id"])
     cents = F.rint(F.col("ventas_netas") * 100)
     ranked = with_running_sums(ordered, [], ranking=F.lit(1), cents_so_far=cents).withColumn(

@@ -69,4 +69,4 @@ def demand_forecast(
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the quantity per sale responds to price in each category."""
     tables = Warehouse.over(spark, data_dir)
-    return demand.price_elasticity(tables.sales, tables.catalogue)
+    return demand.price_elasticity(tables.store_sales, tables.catalogue)

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trastienda.operators.frames import materialise
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to an aggregated `table` so that a hot key of `facts` can be split."""
@@ -25,7 +27,33 @@ def splittable(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.withColumns({key: F.greatest(key, key) for key in keys})
 
 
+def keep_known(facts: DataFrame, master: DataFrame, key: str) -> DataFrame:
+    """The facts whose `key` is in `master`."""
+    if _is_worth_inverting(facts, master, key):
+        return facts.dropna(subset=key).join(_unknown_keys(facts, master, key), key, "left_anti")
+    return facts.join(master.select(key), key, "left_semi")
+
+
 def mark_known(facts: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the column `flag`: whether `master`, which is unique in `key`, has the row's key."""
-    joined = facts.join(master.select(key, F.lit(True).alias(flag)), key, "left")
-    return joined.select(*facts.columns, F.isnotnull(flag).alias(flag))
+    listed, is_known = master, F.isnotnull(flag)
+    if _is_worth_inverting(facts, master, key):
+        listed, is_known = _unknown_keys(facts, master, key), F.isnotnull(key) & F.isnull(flag)
+    joined = facts.join(listed.select(key, F.lit(True).alias(flag)), key, "left")
+    return joined.select(*facts.columns, is_known.alias(flag))
+
+
+def _unknown_keys(facts: DataFrame, master: DataFrame, key: str) -> DataFrame:
+    """The keys that `master` lacks. Finding them shuffles distinct keys, not whole facts.
+
+    They are usually few enough to broadcast even when `master` is not. The facts then stay where
+    they are, hot keys and all; if not, they are shuffled as they would have been anyway.
+    """
+    return materialise(facts.select(key).distinct().join(master, key, "left_anti"))
+
+
+def _is_worth_inverting(facts: DataFrame, master: DataFrame, key: str) -> bool:
+    """Whether Spark, which has no Python call for this, finds the keys too many to broadcast."""
+    limit = master.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = master.select(key)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return not facts.isStreaming and 0 < limit < size

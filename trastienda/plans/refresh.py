@@ -19,7 +19,7 @@ def full_refresh(spark: SparkSession, config: Config, source: TableSet | None =
     `source` serves as the Bronze layer and defaults to the configured CSV extracts. With gates
     on, failed checks raise `QualityGateError` after everything is stored.
     """
-    source = source or CsvExtracts(spark, config.folders.extracts)
+    source = source or CsvExtracts.configured(spark, config)
     lake = Lake(spark, config.folders)
     builds.build_silver(source, lake.silver)
     builds.build_gold(lake.silver, lake.gold, config.business_rules)

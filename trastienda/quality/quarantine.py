@@ -48,7 +48,7 @@ def screen_sales(source: TableSet, folder: str, period: Period = TRADING_PERIOD)
 
 def _assess(source: TableSet, period: Period) -> DataFrame:
     """Each distinct raw sale with its number of `copies` and the `outcome` of the first."""
-    sales = collapse_copies(source.read("trans_ventas"), "id_trans")
+    sales = source.read("trans_ventas")
     sales = mark_known(sales, source.read("mstr_articulos"), "art_id", "is_article")
     sales = mark_known(sales, source.read("mstr_tiendas"), "id_tienda", "is_store")
     sales = mark_known(sales, source.read("crm_miembros"), "id_miembro", "is_member")
@@ -59,5 +59,5 @@ def _assess(source: TableSet, period: Period) -> DataFrame:
         "UNKNOWN_STORE": ~F.col("is_store"),
         anomalies.INVALID_CUSTOMER: (F.col("id_miembro") != ANONYMOUS_MEMBER) & ~F.col("is_member"),
     }
-    priced = price_sales(sales.withColumn("delivered", F.struct("*")))
+    priced = price_sales(collapse_copies(sales, "id_trans").withColumn("delivered", F.struct("*")))
     return priced.select("delivered.*", first_match(faults, "OK").alias("outcome"))

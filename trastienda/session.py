@@ -18,6 +18,13 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 
+# Settings that have to be made before Spark starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Above 2,000 partitions Spark reports only average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
+
 # Settings that the jobs count on. A value that the deployment has chosen is left alone.
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
@@ -29,7 +36,7 @@ RUNTIME_DEFAULTS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session without a web page, on the cluster that `spark-submit` or `settings` name."""
-    builder = SparkSession.builder.appName("trastienda").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("trastienda").config(map=STARTUP_SETTINGS)
     return prepare(builder.config(map=dict(settings or {})).getOrCreate())
 
 

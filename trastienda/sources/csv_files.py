@@ -1,9 +1,11 @@
 """CSV that survives awkward text: commas, quotes, backslashes, line breaks and outer blanks."""
 
 from collections.abc import Collection, Iterable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trastienda.config import Config
 from trastienda.session import in_parallel
 from trastienda.sources import schemas
 from trastienda.sources.tables import FolderTables, TableSet
@@ -44,6 +46,10 @@ class CsvExtracts(FolderTables):
         super().__init__(spark, folder, schemas.SOURCE)
         self.single_line = single_line
 
+    @classmethod
+    def configured(cls, spark: SparkSession, config: Config) -> Self:
+        return cls(spark, config.folders.extracts, config.extracts.single_line)
+
     def exists(self, name: str) -> bool:
         return self.folder.exists(_file_name(name))
 
