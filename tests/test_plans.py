@@ -113,6 +113,18 @@ def test_only_one_run_is_active_at_a_time(source, config):
         NightlyRun(source, config, "first").run()
 
 
+def test_a_process_stops_once_another_has_resumed_its_run(source, config):
+    class Overtaken(NightlyRun):
+        def register_start(self) -> None:
+            NightlyRun(source, config, self.run_id).run(until="register_start")
+
+    slow = Overtaken(source, config)
+    with pytest.raises(RunConflictError, match="resumed"):
+        slow.run()
+    assert slow.journal.task("bronze_ingest").starts == 0
+    assert history(slow, "run_status") == ["running"]
+
+
 def test_reports_tolerate_missing_evidence(spark, tmp_path):
     evidence = Evidence(spark, str(tmp_path))
     report = values(reporting.execution_report(evidence), "available", "entries", "problems")

@@ -29,8 +29,10 @@ def rfm_fact(sales: DataFrame, rules: BusinessRules) -> DataFrame:
 def rfm_measures(sales: DataFrame, rules: BusinessRules) -> DataFrame:
     """Recency, frequency and spend of each active member, as of the last sale to any member."""
     bought = without_anonymous(sales)
-    today = overall(bought, F.max("fec_trans"))
-    purchases = member_purchases(bought.where(_in_window(today, rules)))
+    # Compared with the bare subquery, the day lets Parquet skip the older sales.
+    first_day = overall(bought, F.date_sub(F.max("fec_trans"), rules.rfm_window_days))
+    purchases = member_purchases(bought.where(F.col("fec_trans") >= first_day))
+    today = F.date_add(first_day, rules.rfm_window_days)
     return measures_at_cutoffs(purchases.withColumn("corte", today), rules).drop("corte")
 
 
@@ -42,7 +44,7 @@ def member_purchases(sales: DataFrame) -> DataFrame:
 def measures_at_cutoffs(purchases: DataFrame, rules: BusinessRules) -> DataFrame:
     """The measures for each member and `corte`, a column of cut-off days on or after the sale."""
     return (
-        purchases.where(_in_window(F.col("corte"), rules))
+        purchases.where(F.col("fec_trans") >= F.date_sub("corte", rules.rfm_window_days))
         .groupBy("corte", "id_miembro")
         .agg(
             F.max("fec_trans").alias("ultima_transaccion"),
@@ -82,10 +84,6 @@ def score(measures: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return scored.withColumns({"segmento_rfm": label, "segmento_valor": segment})
 
 
-def _in_window(cutoff: Column, rules: BusinessRules) -> Column:
-    return F.col("fec_trans") >= F.date_sub(cutoff, rules.rfm_window_days)
-
-
 def _quintile(rank: Column, members: Column) -> Column:
     """Quintile limits lie evenly between the first rank and the last; a lone member is average.
 

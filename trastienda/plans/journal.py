@@ -1,6 +1,7 @@
 """The stored state of nightly runs and their tasks: all that a restart needs to know."""
 
 import re
+import uuid
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -41,6 +42,7 @@ class RunJournal:
         self.folder = Folder(spark, folder)
         self.run_id = run_id
         self._run: dict = {}
+        self._holder = uuid.uuid4().hex
 
     @property
     def started_at(self) -> datetime:
@@ -72,6 +74,7 @@ class RunJournal:
 
     def close(self, status: str, tables: int = 0, records: int = 0) -> None:
         """Give the run its final `status`, which frees the lake for the next."""
+        self._check_still_held()
         now = clock.now()
         self._update(
             run_status=status,
@@ -91,13 +94,20 @@ class RunJournal:
         return TaskState(**self.folder.read_record(self._task_record(name)) or {})
 
     def set_task(self, name: str, state: TaskState) -> None:
+        self._check_still_held()
         self.folder.write_record(self._task_record(name), asdict(state))
 
+    def _check_still_held(self) -> None:
+        """Stop a process that was taken for dead once another has resumed its run."""
+        stored = self.folder.read_record(_RUN_RECORD.format(self._run["start_event_id"]))
+        if stored["holder"] != self._holder:
+            raise RunConflictError(f"Another process has resumed run {self.run_id}")
+
     def _task_record(self, name: str) -> str:
         return f"tasks/{self.run_id}/{name}.json"
 
     def _update(self, **values: object) -> None:
-        run = self._run | values | {"updated_at": clock.now()}
+        run = self._run | values | {"updated_at": clock.now(), "holder": self._holder}
         name = _RUN_RECORD.format(run["start_event_id"])
         try:
             self.folder.write_record(name, run, exclusive=not self._run)
