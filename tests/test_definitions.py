@@ -1,5 +1,7 @@
 """Every query that SQL can state, held against that SQL on delivered, awkward and empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import DEFINITIONS, assert_as_stated
@@ -8,30 +10,33 @@ from trastienda.plans.refresh import full_refresh
 from trastienda.registry import QUERIES
 from trastienda.sources.tables import InputTables
 
-STATED = [name for name in QUERIES if name in DEFINITIONS]
-
 # Queries with free text or a time in their result: the statement for the rest, and those columns.
 PARTLY_STATED = {
     "quality_report": ("check_statuses", ["detail"]),
     "expectation_suite": ("expectation_outcomes", ["details"]),
     "error_table": ("error_counts", ["error_timestamp", "error_description"]),
 }
+STATED = {name: (name, []) for name in QUERIES if name in DEFINITIONS} | PARTLY_STATED
 
 
-@pytest.fixture(params=["delivered", "awkward", "empty"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module", params=["delivered", "awkward", "empty"])
+def comparisons(request, spark) -> dict[str, Future]:
+    """The outcome for each selected query. They run together, as one leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
 
+    def compare(name: str) -> None:
+        statement, free_columns = STATED[name]
+        assert_as_stated(QUERIES[name](spark, data_dir).drop(*free_columns), statement, data_dir)
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_sql_states(spark, name, data_dir):
-    assert_as_stated(QUERIES[name](spark, data_dir), name, data_dir)
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    selected = {test.callspec.params["name"] for test in tests}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in STATED if name in selected}
 
 
-@pytest.mark.parametrize("name", PARTLY_STATED)
-def test_fixed_columns_are_what_their_sql_states(spark, name, data_dir):
-    statement, free_columns = PARTLY_STATED[name]
-    assert_as_stated(QUERIES[name](spark, data_dir).drop(*free_columns), statement, data_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_query_returns_what_its_sql_states(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.fixture(scope="module")
