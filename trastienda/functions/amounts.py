@@ -35,20 +35,24 @@ def exact_sum(amount: Amount, weight: str | None = None) -> Column:
 
 
 def exact_sum_over(amount: Amount, window: WindowSpec) -> Column:
+    """`exact_sum` as a window function."""
     return from_parts(*(F.sum(part).over(window) for part in in_parts(amount)))
 
 
 def times(left: Amount, right: Amount) -> Column:
+    """The product, as decimal arithmetic gives it."""
     product = _column(left) * _column(right)
     return _without_noise(product, F.abs(product))
 
 
 def plus(left: Amount, right: Amount) -> Column:
+    """The sum, as decimal arithmetic gives it."""
     left, right = _column(left), _column(right)
     return _without_noise(left + right, F.abs(left) + F.abs(right))
 
 
 def minus(left: Amount, right: Amount) -> Column:
+    """The difference, as decimal arithmetic gives it."""
     return plus(left, -_column(right))
 
 

@@ -14,6 +14,7 @@ def moment(value: datetime | str | None) -> Column:
 
 
 def within(day: str, period: Period) -> Column:
+    """Whether `day` lies in `period`; null if it is null."""
     return F.col(day).between(period.first, period.last)
 
 
@@ -39,6 +40,7 @@ def time_slot(timestamp: str, length: timedelta) -> Column:
 
 
 def microseconds(timestamp: str) -> Column:
+    """`timestamp` as a whole number, for exact differences and for ordering outside Spark."""
     return time_slot(timestamp, timedelta(microseconds=1))
 
 

@@ -25,8 +25,10 @@ def first_match(conditions: Mapping[str, Column], otherwise: str | None = None)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """True if one of the `conditions` is; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 
 def any_null(names: Iterable[str]) -> Column:
+    """Whether one of the named columns is null."""
     return any_of(map(F.isnull, names))

@@ -60,6 +60,7 @@ def product_dimension(articles: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 
 def store_dimension(stores: DataFrame) -> DataFrame:
+    """Every store, active or not; Silver has already derived all of its attributes."""
     return as_gold(stores, "dim_tiendas")
 
 

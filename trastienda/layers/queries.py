@@ -8,6 +8,7 @@ from trastienda.layers import builds, facts
 from trastienda.layers.bronze import Batch
 from trastienda.layers.lake import DAILY_KPI, Lake
 from trastienda.layers.warehouse import Warehouse
+from trastienda.sources.database import Database
 from trastienda.sources.tables import InputTables
 
 # Two nights of ingestion, of which the second is retried.
@@ -19,10 +20,13 @@ TRIAL_BATCHES = (
 
 
 def bronze_ingest(
-    spark: SparkSession, data_dir: str, batches: tuple[Batch, ...] = TRIAL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    batches: tuple[Batch, ...] = TRIAL_BATCHES,
+    database: Database | None = None,
 ) -> DataFrame:
-    """Ingest the source tables once for each batch, and list what Bronze then holds."""
-    lake, source = Lake.temporary(spark), InputTables(spark, data_dir)
+    """Ingest the source tables, or a database's, for each batch; list what Bronze then holds."""
+    lake, source = Lake.temporary(spark), database or InputTables(spark, data_dir)
     for batch in batches:
         lake.bronze.ingest(source, batch, lake.evidence)
     return lake.bronze.contents()

@@ -14,6 +14,7 @@ from trastienda.operators.frames import overall
 from trastienda.operators.joins import lookup, mark_known
 from trastienda.sources import schemas
 
+# The label of an attribute that a member did not state.
 NOT_GIVEN = "No informado"
 
 # Display names of the store formats.
@@ -68,10 +69,12 @@ def conform(
 
 
 def clean_suppliers(raw: DataFrame) -> DataFrame:
+    """Suppliers with numeric lead times and grades, and one spelling of each country."""
     return conform(raw, "mstr_proveedores").withColumn("pais_origen", title_case("pais_origen"))
 
 
 def clean_articles(raw: DataFrame) -> DataFrame:
+    """Articles with numeric prices and weights. Barcodes stay text, leading zeros and all."""
     return conform(raw, "mstr_articulos")
 
 
@@ -141,13 +144,16 @@ def settle_buyers(sales: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def member_or_anonymous(is_member: str) -> Column:
+    """The buyer's id if the column `is_member` says so, else the anonymous member's."""
     return F.when(F.col(is_member), F.col("id_miembro")).otherwise(ANONYMOUS_MEMBER)
 
 
 def clean_stock(raw: DataFrame) -> DataFrame:
+    """Stock counts whose quantities are never null or negative."""
     return conform(raw, "inv_stock_diario", number=parse_quantity)
 
 
 def clean_returns(raw: DataFrame) -> DataFrame:
+    """Returns with their reason spelt out; units and refunds are never negative."""
     typed = conform(raw, "post_devoluciones", number=parse_quantity)
     return typed.withColumn("motivo_desc", recode("motivo_cod", RETURN_REASONS, OTHER_REASON))

@@ -23,6 +23,8 @@ class RunConflictError(RuntimeError):
 
 @dataclass(frozen=True)
 class TaskState:
+    """How far a task is, how often it was started, and the records it reported."""
+
     state: str = "pending"
     starts: int = 0
     records: int | None = None

@@ -25,6 +25,8 @@ Tables = Mapping[str, DataFrame]
 
 
 class Check(NamedTuple):
+    """What identifies a row of the quality report."""
+
     layer: str
     table_name: str
     check_name: str
@@ -34,11 +36,15 @@ class Check(NamedTuple):
 
 
 class Outcome(NamedTuple):
+    """PASS or FAIL, and the figures or the reason behind it."""
+
     status: str
     detail: str
 
 
 class ForeignKey(NamedTuple):
+    """Every value of `table.column` has to occur in `parent.parent_column`."""
+
     table: str
     column: str
     parent: str
@@ -59,6 +65,7 @@ class Rule(NamedTuple):
         return (meeting == 0).cast("bigint") if self.any_row else F.count("*") - meeting
 
 
+# The columns by which the facts point to other Gold tables.
 FOREIGN_KEYS = (
     ForeignKey("fact_ventas", "id_miembro", "dim_clientes", "id_miembro"),
     ForeignKey("fact_ventas", "art_id", "dim_productos", "art_id"),
@@ -67,6 +74,7 @@ FOREIGN_KEYS = (
     ForeignKey("fact_devoluciones", "id_trans_origen", "fact_ventas", "id_trans"),
 )
 
+# What always holds in a sound Gold layer.
 BUSINESS_RULES = (
     Rule("dim_clientes", "anonymous_exists", f"id_miembro = {ANONYMOUS_MEMBER}", any_row=True),
     Rule("fact_ventas", "net_not_negative", "vr_venta_neto >= 0"),

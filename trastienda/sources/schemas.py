@@ -141,6 +141,7 @@ def column_types(schema: str) -> dict[str, str]:
 
 
 def column_names(schema: str) -> list[str]:
+    """The columns of a flat schema, in order."""
     return list(column_types(schema))
 
 
