@@ -21,7 +21,9 @@ def rfm_clusters(measures: DataFrame, clusters: int = 5) -> DataFrame:
     members = materialise(measures.select("id_miembro", *rfm.MEASURES))
     if members.isEmpty():
         return members.withColumn("segmento", F.lit(1))
-    points = members.withColumn("features", _standardised(members))
+    # The seeds pick rows by position, so a fixed order makes the segments repeatable.
+    in_order = members.repartition("id_miembro").sortWithinPartitions("id_miembro")
+    points = in_order.withColumn("features", _standardised(members))
     # The block solver fails when there are fewer distinct points than clusters.
     kmeans = KMeans(k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
     fits = in_parallel(

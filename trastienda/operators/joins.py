@@ -53,7 +53,7 @@ def _unknown_keys(facts: DataFrame, master: DataFrame, key: str) -> DataFrame:
 
 
 def _is_worth_inverting(facts: DataFrame, master: DataFrame, key: str) -> bool:
-    """Whether Spark, which has no Python call for this, finds the keys too many to broadcast."""
+    """Whether the keys of `master` exceed the broadcast limit, by Spark's own estimate."""
     limit = master.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = master.select(key)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return not facts.isStreaming and 0 < limit < size
