@@ -86,8 +86,9 @@ def with_original_sale(returns: DataFrame, sales: DataFrame, *columns: Column |
     originals = sales.groupBy(key).agg(
         F.count("*").alias("sale_copies"), *(F.max(name).alias(name) for name in sales.columns[1:])
     )
-    returned = originals.join(returns.select(key).distinct(), key, "left_semi")
-    return lookup(returns, returned, [key])
+    # If the stored ids are few enough to broadcast, Spark applies them even before that shuffle.
+    wanted = materialise(returns.select(key).distinct())
+    return lookup(returns, originals.join(wanted, key, "left_semi"), [key])
 
 
 def return_rates(returns: DataFrame, sales: DataFrame) -> DataFrame:
