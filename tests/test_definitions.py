@@ -4,7 +4,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import DEFINITIONS, assert_as_stated
+from tests.comparing import DEFINITIONS, assert_as_stated, assert_same_rows
 from trastienda.config import REPORT_ONLY, Config, Folders
 from trastienda.plans.refresh import full_refresh
 from trastienda.registry import QUERIES
@@ -52,3 +52,11 @@ def lake_root(spark, tmp_path_factory, awkward) -> str:
 )
 def test_reports_are_the_same_from_a_stored_lake(spark, lake_root, awkward, name):
     assert_as_stated(QUERIES[name](spark, lake_root), name, awkward)
+
+
+@pytest.mark.parametrize(
+    "wrong", [[], [(1, 0.5)] * 2, [(1, 0.500001)], [(1, None)], [(1.0, 0.5)], [(1, 0.5, "more")]]
+)
+def test_the_comparison_notices_differences(wrong):
+    with pytest.raises(AssertionError):
+        assert_same_rows(wrong, [(1, 0.5)])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_as_stated
-from tests.rows import NIGHT, loaded, sale, values
+from tests.rows import NIGHT, loaded, member, sale, values
 from trastienda.functions.dates import moment
 from trastienda.incremental import queries
 from trastienda.incremental.kpi import IncrementalKpi
@@ -100,5 +100,17 @@ def test_member_loads_merge_one_by_one_as_all_at_once(spark, tmp_path, awkward):
     assert_as_stated(CurrentMembers(spark, str(tmp_path)).table.read(), "miembros_merge", awkward)
 
 
+def test_a_member_who_vanishes_and_returns_starts_a_new_version(spark, data):
+    present = {1: [member(1)], 2: [member(1, id_ciudad=" Lima ")], 3: [member(2)], 4: [member(1)]}
+    days = ["2024-12-31", "2025-02-15", "2025-03-01", "2025-04-01"]
+    folder = data(
+        bronze_miembros=[loaded(row, datetime(2025, m, 1)) for m in present for row in present[m]],
+        trans_ventas=[sale(n, fec_trans=day) for n, day in enumerate(days)],
+    )
+    changes = queries.miembros_load_diff(spark, folder).where("id_miembro = 1")
+    assert values(changes, "change_type") == ["insert", "delete", "insert"]
+    assert values(queries.ventas_member_as_of(spark, folder), "version") == [None, 1, None, 2]
+
+
 def test_there_are_no_members_before_the_first_load(spark, awkward):
     assert queries.silver_miembros_replay(spark, awkward, as_of=datetime(2020, 1, 1)).isEmpty()

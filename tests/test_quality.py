@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.rows import sale, values
+from tests.rows import refund, sale, values
 from trastienda.config import REPORT_ONLY, QualityRules
 from trastienda.layers.lake import Lake
 from trastienda.operators.frames import small_table, union_all
-from trastienda.quality import checks, errors, quarantine, suites
+from trastienda.quality import checks, errors, quarantine, queries, suites
 from trastienda.quality.expectations import Between, InSet, NotNull, Unique, evaluate
 from trastienda.quality.gate import QualityGateError
 from trastienda.sources.tables import InputTables
@@ -110,6 +110,19 @@ def test_the_error_table_has_violated_rules_and_missing_facts(spark, lake):
     assert "high: 2" in Path(lake.folders.evidence, "error_table.txt").read_text()
 
 
+def test_returns_add_up_against_their_sale_unless_rejected(spark, data):
+    claims = [("0.1", "approved"), ("5", "rejected"), ("0.2", None), ("0.01", "pending")]
+    folder = data(
+        trans_ventas=[sale(1, qty_vendida="0.3")],
+        post_devoluciones=[
+            refund(n, qty_devuelta=units, estado_devolucion=state)
+            for n, (units, state) in enumerate(claims)
+        ],
+    )
+    found = values(queries.returns_audit(spark, folder), "devuelto_acumulado", "finding")
+    assert found == [(0.1, "ok"), (0.1, "ok"), (0.3, "ok"), (0.31, "too_many_units")]
+
+
 def test_quarantine_keeps_rejects_raw_and_cleans_the_rest(spark, tmp_path, data):
     good, undated = sale(1, id_miembro=9, qty_vendida=" 2 "), sale(2, fec_trans=" ayer")
     source = InputTables(spark, data(trans_ventas=[good, good, undated]))

@@ -112,6 +112,14 @@ def test_a_failed_load_replaces_no_table(spark, data, derby):
     assert derby.count("mstr_tiendas") == 1 and not derby.exists("other")
 
 
+def test_a_staging_table_with_doubled_rows_is_filled_again(spark, monkeypatch, data, derby):
+    reported = iter([2, 1])
+    with monkeypatch.context() as patch:
+        patch.setattr(derby, "count", lambda table: next(reported))
+        derby.replace_all({"mstr_tiendas": InputTables(spark, data()).read("mstr_tiendas")})
+    assert list(reported) == [] and derby.count("mstr_tiendas") == 1
+
+
 def test_one_error_lists_every_missing_extract(spark, tmp_path, awkward, derby):
     extracts = CsvExtracts(spark, str(tmp_path))
     extracts.export(InputTables(spark, awkward), list(schemas.SOURCE)[:5])

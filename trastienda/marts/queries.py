@@ -7,7 +7,7 @@ from trastienda.layers import facts, rfm
 from trastienda.layers.warehouse import Warehouse
 from trastienda.marts import baskets, customers, estimates, returns, sales, stock, suppliers, web
 from trastienda.session import work_folder
-from trastienda.sources.tables import InputTables, store
+from trastienda.sources.tables import store
 
 MONTH_ENDS = TRADING_PERIOD.month_ends
 
@@ -79,7 +79,7 @@ def analyst_sales_extract(
 
 def web_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of web sessions that end in a purchase."""
-    return web.daily_conversion(InputTables(spark, data_dir).read("events"))
+    return web.daily_conversion(Warehouse.over(spark, data_dir).raw("events"))
 
 
 def stock_replenishment(spark: SparkSession, data_dir: str) -> DataFrame:
