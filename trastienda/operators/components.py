@@ -7,19 +7,18 @@ never adds edges, and the number of passes grows with the logarithm of a chain's
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.operators.frames import materialise
+from trastienda.operators.frames import materialise, release
 from trastienda.operators.joins import lookup
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Each linked `node` with its `component`, which is the smallest node connected to it."""
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges = edges.where("high <> low")
-    while True:
-        edges = materialise(_small_star(_large_star(edges)))
-        nodes = _neighbourhoods(edges)
-        if nodes.where("component < node AND degree > 1").isEmpty():
-            return nodes.drop("degree")
+    edges = materialise(_small_star(_large_star(edges.where("high <> low"))))
+    while not _neighbourhoods(edges).where("component < node AND degree > 1").isEmpty():
+        before, edges = edges, materialise(_small_star(_large_star(edges)))
+        release(before)
+    return _neighbourhoods(edges).drop("degree")
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trastienda.session import scratch_folder
+from trastienda.session import temporary_folder
+from trastienda.sources.files import TemporaryFolder
+
+_STAGE_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def keep_computed(df: DataFrame, condition: Column) -> DataFrame:
@@ -46,9 +50,27 @@ def materialise(df: DataFrame) -> DataFrame:
     size of the result when it chooses how to join it.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark, "stage")
-    df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    folder = temporary_folder(spark, "stage")
+    df.write.mode("append").parquet(folder.address)
+    stage = spark.read.schema(df.schema).parquet(folder.address)
+    _STAGE_FOLDERS[stage] = folder
+    return stage
+
+
+def release(*stages: DataFrame) -> None:
+    """Free the storage behind results of `materialise` that nothing will read again."""
+    for stage in stages:
+        _STAGE_FOLDERS.pop(stage).remove()
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """`df`, materialised for as long as the block runs."""
+    stage = materialise(df)
+    try:
+        yield stage
+    finally:
+        release(stage)
 
 
 @contextmanager

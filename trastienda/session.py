@@ -2,7 +2,6 @@
 
 import os
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,7 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from trastienda.sources.files import Folder
+from trastienda.sources.files import TemporaryFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -64,7 +63,12 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the cluster's shared checkpoint space; it goes when the application ends."""
-    return Folder(spark, _checkpoint_root(spark)).make_temporary(f"{purpose}-{uuid.uuid4().hex}")
+    return temporary_folder(spark, purpose).address
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """Like `scratch_folder`, for a caller that writes small files into it or removes it early."""
+    return TemporaryFolder(spark, _checkpoint_root(spark), purpose)
 
 
 def work_folder(spark: SparkSession, chosen: str | None) -> str:

@@ -55,15 +55,6 @@ class Folder:
         """The bytes in a file, or in all files below a sub-folder."""
         return self._storage.getContentSummary(self._path(name)).getLength()
 
-    def make_temporary(self, name: str) -> str:
-        """Create a sub-folder that is removed when the application ends; it must be new."""
-        path = self._path(name)
-        if self._storage.exists(path):
-            raise FileExistsError(self / name)
-        self._storage.mkdirs(path)
-        self._storage.deleteOnExit(path)
-        return self / name
-
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._path(name))
         try:
@@ -72,6 +63,9 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str, *, exclusive: bool = False) -> None:
+        self.write_bytes(name, text.encode("utf-8"), exclusive=exclusive)
+
+    def write_bytes(self, name: str, content: bytes, *, exclusive: bool = False) -> None:
         """Store a file in one step, so that a reader sees all of it or nothing.
 
         With `exclusive`, only the first writer of a name succeeds; others get `FileExistsError`.
@@ -80,7 +74,7 @@ class Folder:
         draft = self._path(f"{parent}{slash}.draft-{uuid.uuid4().hex}")
         stream = self._storage.create(draft)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         try:
@@ -123,3 +117,22 @@ class Folder:
 
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self._spark._jvm, class_name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder below `parent`. It goes at the latest with the application.
+
+    This is the only kind of folder that can be removed, so no one else's files ever are.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+        self._made = self._to_path(self.address)
+        if self._storage.exists(self._made):
+            raise FileExistsError(self.address)
+        self._storage.mkdirs(self._made)
+        self._storage.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._storage.delete(self._made, True)
+        self._storage.cancelDeleteOnExit(self._made)
