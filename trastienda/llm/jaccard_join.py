@@ -37,6 +37,8 @@ from trastienda.operators.joins import lookup
 
 # A shingle is counted as frequent where it is in this many documents of one slice of a scan.
 FREQUENT_IN_SLICE = 3
+# Beyond its leading shingles a document posts one more for every so many that it has.
+SHINGLES_PER_EXTRA = 20
 
 
 class Links(NamedTuple):
@@ -160,11 +162,37 @@ class JaccardJoin:
             return most_frequent(stored, self.broadcast_shingles)
 
     def _cells(self, docs: DataFrame) -> DataFrame:
-        """Distinct pairs of `doc_id` and `cell`: all who lead with one shingle share a cell.
+        """`doc_id`, `n_shingles` and `cell`: those of like size who lead with a shingle share one.
 
-        Frequent shingles come last in the order, so they lead only where a text has little else.
-        Their cells are known beforehand, which keeps them from being a hot key. A cell is named
-        after a document, so the many shingles that near copies share give the same few cells.
+        A cell is named after a document, so the many shingles that near copies share give the same
+        few cells. Similar sets share one more of their postings for each extra one that both make.
+        A document that shares fewer with all others together, as by a quotation, needs no cell.
+        """
+        size, threshold = F.col("n_shingles"), self._fraction
+        sharing = Window.partitionBy(F.expr("IF(cell IS NULL, shingle, doc_id)")).orderBy(size)
+        smaller, larger = F.lag(size).over(sharing), F.lead(size).over(sharing)
+        has_company = (smaller * threshold.denominator >= size * threshold.numerator) | (
+            size * threshold.denominator >= larger * threshold.numerator
+        )
+        everyone = sharing.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        cell = F.coalesce("cell", F.when(has_company, F.min("doc_id").over(everyone)))
+        divisor = threshold.denominator * SHINGLES_PER_EXTRA
+        fewest_extras = F.expr(f"n_shingles * {threshold.numerator} DIV {divisor}")
+        return (
+            self._postings(docs)
+            .withColumn("cell", cell)
+            .dropna(subset="cell")
+            .groupBy("doc_id", "n_shingles")
+            .agg(F.count("*").alias("n"), F.expr("collect_set(IF(leads, cell, NULL)) AS cells"))
+            .where(F.col("n") > fewest_extras)
+            .select("doc_id", "n_shingles", F.explode("cells").alias("cell"))
+        )
+
+    def _postings(self, docs: DataFrame) -> DataFrame:
+        """The first shingles of each text: those that it `leads` with, and the extra ones.
+
+        Frequent shingles come last in the order, so they are posted only where a text has little
+        else. Their `cell` is known beforehand, which keeps them from being a hot key.
         """
         frequent = self._frequent_shingles(docs)
         shingles = frequent["shingle"].to_numpy().view(np.uint64)
@@ -173,25 +201,27 @@ class JaccardJoin:
         table = (shingles[order], levels[order], frequent["first"].to_numpy()[order])
         shared = docs.sparkSession.sparkContext.broadcast([np.pad(part, (0, 1)) for part in table])
 
-        def leading(batch: pa.RecordBatch) -> Columns:
+        def post(batch: pa.RecordBatch) -> Columns:
             sets, threshold = ShingleSets(batch["text"], self.shingle_words), self._fraction
             known, known_levels, known_cells = shared.value
             entries = np.searchsorted(known[:-1], sets.values)
             level = np.where(known[entries] == sets.values, known_levels[entries], 0)
             needed = -(-sets.sizes * threshold.numerator // threshold.denominator)
-            places = ranges(sets.bounds[:-1], np.minimum(sets.sizes - needed + 1, sets.sizes))
+            n_leading = sets.sizes - needed + 1
+            n_posted = np.minimum(n_leading + sets.sizes // SHINGLES_PER_EXTRA, sets.sizes)
+            places = ranges(sets.bounds[:-1], n_posted)
             chosen = np.argsort(sets.rows * 64 + level, kind="stable")[places]
+            rows = sets.rows[chosen]
             return {
-                "doc_id": batch["doc_id"].take(sets.rows[chosen]),
-                "shingle": sets.values[chosen].view(np.int64),
+                "doc_id": batch["doc_id"].take(rows),
+                "n_shingles": sets.sizes[rows],
+                "leads": ranges(0, n_posted) < n_leading[rows],
                 "cell": pa.array(known_cells[entries[chosen]], mask=level[chosen] == 0),
+                "shingle": sets.values[chosen].view(np.int64),
             }
 
-        postings = map_slices(_named_texts(docs), leading, "doc_id long, shingle long, cell long")
-        sharing = Window.partitionBy(F.expr("IF(cell IS NULL, shingle, doc_id)"))
-        first, last = F.min("doc_id").over(sharing), F.max("doc_id").over(sharing)
-        cell = F.coalesce("cell", F.when(first < last, first))
-        return postings.select("doc_id", cell.alias("cell")).dropna().distinct()
+        schema = "doc_id long, n_shingles long, leads boolean, cell long, shingle long"
+        return map_slices(_named_texts(docs), post, schema)
 
     def _map_tiles(
         self,
@@ -220,7 +250,7 @@ class JaccardJoin:
     def _placements(self, docs: DataFrame, members: DataFrame) -> DataFrame:
         """Each representative that has company, with its `places`: `cell` and its `n_blocks`."""
         representatives = members.where("doc_id = representative_id")
-        with staged(self._cells(docs).join(representatives, "doc_id")) as seats:
+        with staged(self._cells(docs).join(representatives, ["doc_id", "n_shingles"])) as seats:
             by_number = F.count("*") / self.block_documents
             by_size = F.least(F.sum("n_shingles") / self.block_shingles, F.count("*"))
             n_blocks = F.when(F.count("*") > 1, F.ceil(F.greatest(by_number, by_size)))
