@@ -109,8 +109,8 @@ class JaccardJoin:
         kept = members.where("doc_id = representative_id").join(later, "doc_id", "left_anti")
         keys = ["doc_id", "text_hash"]
         rows = docs.select("doc_id", text_hash(), F.struct("*").alias("row"))
-        named = rows.join(kept, keys, "left_semi").dropDuplicates(keys).select("row.*")
-        return named.union(docs.where("doc_id IS NULL"))
+        named = rows.join(kept.hint("merge"), keys, "left_semi").dropDuplicates(keys)
+        return named.select("row.*").union(docs.where("doc_id IS NULL"))
 
     @property
     def _fraction(self) -> Fraction:
@@ -237,7 +237,9 @@ class JaccardJoin:
             return pa.Table.from_batches([to_batch(report(tile, self._links(tile)))])
 
         keys = ["doc_id", "text_hash"]
-        placed = _named_texts(docs).join(self._placements(docs, members), keys).dropDuplicates(keys)
+        # The placements grow with the corpus, so they are never broadcast.
+        placements = self._placements(docs, members).hint("merge")
+        placed = _named_texts(docs).join(placements, keys).dropDuplicates(keys)
         tiles = (
             placed.select("*", F.col("places.cell").alias("cells"), F.inline("places"))
             .drop("places", "text_hash")
