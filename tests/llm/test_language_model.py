@@ -82,7 +82,8 @@ def test_training_learns_what_only_attention_can_see(corpus, tokenizer):
         return f"so {first} it is and {last}"
 
     rows = [(n, text(n, agrees=n < 50)) for n in range(-24_000, 100)]
-    recipe = Recipe(Shape(inputs=40, outputs=16, context=8), overlap=2, windows_per_batch=8)
+    shape = Shape(inputs=40, outputs=16, width=16, context=8)
+    recipe = Recipe(shape, overlap=2, windows_per_batch=8)
     scored = attention_scores(corpus(rows).coalesce(2), F.col("doc_id") < 0, tokenizer, recipe)
     unseen = [row.score for row in scored.where("doc_id >= 0").orderBy("doc_id").collect()]
     assert min(unseen[:50]) > max(unseen[50:]) + 0.5
