@@ -117,3 +117,15 @@ def test_time_slots_ignore_summer_time(applied):
     hours = [datetime(2024, 9, 7, 22, 59) + timedelta(hours=n) for n in range(4)]
     slots = applied(lambda name: dates.time_slot(name, timedelta(hours=1)), hours, "timestamp_ntz")
     assert slots == list(range(slots[0], slots[0] + 4))
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_a_total_of_ten_trillion_is_exact(spark, partitions):
+    rows = spark.range(200_000, numPartitions=partitions).selectExpr("id * 50021 / 100 AS amount")
+    expected = Decimal(sum(range(200_000)) * 50_021) / 100
+    assert rows.agg(amounts.exact_sum("amount")).first()[0] == float(expected) > 1e13
+
+
+def test_a_huge_amount_stays_finite(spark):
+    rows = small_table(spark, [(1e303,), (0.1,)], "amount double")
+    assert rows.agg(amounts.exact_sum("amount")).first()[0] == 1e303

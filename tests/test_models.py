@@ -11,6 +11,8 @@ from tests.rows import article, member, sale, values
 from trastienda.layers.rfm import MEASURES
 from trastienda.models import queries
 from trastienda.models.age import RANGES
+from trastienda.models.recommendations import recommend
+from trastienda.operators.frames import small_table
 
 CUTOFF = pd.Timestamp("2025-03-17")
 LEARNED = [
@@ -226,3 +228,10 @@ def test_elasticity_compares_each_article_with_itself(spark, data):
     )
     slopes = values(queries.price_elasticity(spark, folder), "elasticidad")
     assert slopes == [pytest.approx(-2), None]
+
+
+def test_a_long_history_teaches_the_same_rules_as_a_short_one(spark):
+    bought = [(buyer, art) for buyer in (1, 2) for art in range(3_000)] + [(3, 1_500)]
+    rows = [(n, buyer, art, date(2025, 1, 1)) for n, (buyer, art) in enumerate(bought)]
+    history = small_table(spark, rows, "id_trans int, id_miembro int, art_id int, fec_trans date")
+    assert values(recommend(history, n=2), "id_miembro", "art_id") == [(3, 1_499), (3, 1_501)]

@@ -2,11 +2,13 @@
 
 Plain doubles make 3 * 0.1 - 0.3 slightly positive, and make a sum depend on the order of its
 rows; either can flip a threshold or a ranking. Casting every row to a wide decimal cures that at
-several times the cost of the whole scan. These expressions count in millionths instead: a double
-holds whole numbers exactly, so amounts of up to six decimals give the decimal result, in any
-order, for totals up to nine billion. Finer or larger amounts get the usual precision of a double.
+several times the cost of the whole scan. These expressions count in whole millionths instead, and
+add those up as decimals. Amounts of up to six decimals thus give the decimal result, in any order
+and however large the total. A single finer or huge amount has the usual precision of a double.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,18 +16,21 @@ Amount = Column | str | float
 
 _MILLION = 1e6
 _FLOAT_NOISE = 1e-15
+# The millionths of a larger amount do not fit into 64 bits.
+_LARGEST_COUNTED = 9e12
 
 
 def in_parts(amount: Amount) -> tuple[Column, Column]:
     """The nearest whole number of millionths, and the rest: exactly 0 for up to six decimals."""
     amount = _column(amount)
-    millionths = F.rint(amount * _MILLION)
-    return millionths, amount - millionths / _MILLION
+    millionths = F.when(F.abs(amount) < _LARGEST_COUNTED, F.rint(amount * _MILLION)).otherwise(0.0)
+    return millionths.cast("bigint").cast("decimal(20)"), amount - millionths / _MILLION
 
 
 def from_parts(millionths: Amount, rest: Amount) -> Column:
     """The amount made of totals of the two parts; 0 for null."""
-    return F.coalesce(_column(millionths) / _MILLION + _column(rest), F.lit(0.0))
+    counted = (_column(millionths) * F.lit(Decimal("0.000001"))).cast("double")
+    return F.coalesce(counted + _column(rest), F.lit(0.0))
 
 
 def exact_sum(amount: Amount, weight: str | None = None) -> Column:

@@ -5,14 +5,14 @@ the same member first bought one after the other, so the work grows with the pur
 their square, and members are never crossed with the catalogue.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.layers.dimensions import without_anonymous
 from trastienda.operators.copies import replicate
 from trastienda.operators.frames import materialise, union_all
 from trastienda.operators.joins import lookup
-from trastienda.operators.ordered import top_per_group, with_rank
+from trastienda.operators.ordered import top_per_group, with_preceding, with_rank
 from trastienda.session import side_by_side
 
 # A rule needs this many observations, and this share of all those of its first article.
@@ -22,9 +22,6 @@ MIN_CONFIDENCE = 0.025
 # Added to an article's observations, so that rules from rarely bought articles count less.
 SHRINKAGE = 20
 
-# A longer history, such as that of a shared card, is dealt into strands of about this length.
-STRAND_LENGTH = 1_000
-
 
 def recommend(history: DataFrame, n: int = 10) -> DataFrame:
     """For each member in the sales `history`, the `n` best articles that are new to them.
@@ -42,7 +39,7 @@ def recommend(history: DataFrame, n: int = 10) -> DataFrame:
         lambda: materialise(owned.groupBy("id_miembro").agg(F.count("*").alias("articles"))),
         lambda: with_rank(owned.groupBy("art_id").count(), [], [F.desc("count"), "art_id"]),
     )
-    by_rule = lookup(owned, _rules(owned, members), ["art_id"], "inner").select(
+    by_rule = lookup(owned, _rules(owned), ["art_id"], "inner").select(
         "id_miembro", F.col("other").alias("art_id"), F.col("confidence").alias("points")
     )
     # Whatever a member owns, that many more of the most popular articles include `n` new ones.
@@ -61,14 +58,12 @@ def recommend(history: DataFrame, n: int = 10) -> DataFrame:
     return best.select("id_miembro", "ranking", "art_id", "puntuacion")
 
 
-def _rules(owned: DataFrame, members: DataFrame) -> DataFrame:
+def _rules(owned: DataFrame) -> DataFrame:
     """The `confidence` that a buyer of `art_id` takes up the `other` article next to it."""
-    strand = F.pmod(F.xxhash64("art_id"), F.ceil(F.col("articles") / STRAND_LENGTH))
-    in_order = Window.partitionBy("id_miembro", strand).orderBy("first_day", "first_sale")
+    order = ["first_day", "first_sale", "art_id"]
     both_ways = F.stack(F.lit(2), "art_id", "previous", "previous", "art_id")
     links = materialise(
-        owned.join(members, "id_miembro")
-        .withColumn("previous", F.lag("art_id").over(in_order))
+        with_preceding(owned, ["id_miembro"], order, 1, previous=F.max("art_id"))
         .where("previous IS NOT NULL")
         .select(both_ways.alias("art_id", "other"))
         .groupBy("art_id", "other")

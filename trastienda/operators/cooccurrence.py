@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.operators.frames import materialise, union_all
+from trastienda.operators.frames import materialise, release, union_all
 from trastienda.operators.ordered import top_per_group
 from trastienda.session import side_by_side
 
@@ -62,14 +62,17 @@ class Baskets:
         most frequent sets, are never a prefix to be extended.
         """
         candidates = self._pair_occurrences().withColumn("prefix", F.array("head"))
-        levels = []
+        levels, in_use = [], []
         while True:
             levels.append(materialise(self._frequent(candidates, ["prefix", "item"])))
             if levels[-1].groupBy("prefix").count().where("count > 1").isEmpty():
+                release(*in_use)
                 items = F.sort_array(F.array_append("prefix", F.col("item")))
                 return union_all(levels).select(items.alias("items"), "baskets")
             held = candidates.join(levels[-1], ["prefix", "item"], "left_semi")
             held = materialise(held.select(*self._key, "prefix", *_AS_HEAD))
+            release(*in_use)
+            in_use = [held]
             candidates = _pair_up(held, held, [*self._key, "prefix"]).withColumn(
                 "prefix", F.array_append("prefix", F.col("head"))
             )
