@@ -16,6 +16,7 @@ BAD_DAYS = ["2025-02-30", "14/03/2025", "20250107", "2025-3-1", "2000-01-01", "2
 PADDING = [" ", "\t", "\u00a0", "\u2003", "\n", ""]
 CHANNELS = ["ecommerce", "physical_store", "marketplace"]
 AGES = ["18-25", "26-35", "36-45", "46-60", "+60", "60+"]
+ERASED = [1, 1, 7, 41, 0, None, 555]
 FLAGS = ["True", "False", "FALSE", "0", "1", "si"]
 TEXTS = ['dice "sí", y\\no', "dos\nlíneas", "fin\r\nde línea", "retorno\rsolo"]
 TEXTS += ["🛒", "NaN", "#1", '"']
@@ -42,6 +43,9 @@ class AwkwardChain:
             "ctl_run_events": self.with_copies([self.report(n) for n in range(400)]),
             "ctl_ingest_log": self.with_copies(self.ingest_log()),
             "events": self.with_copies([self.click(n // 2) for n in range(400)]),
+            "bronze_stock": self.with_copies(self.stock_loads()),
+            "inv_recepciones": self.with_copies([self.receipt(n) for n in range(400)]),
+            "crm_borrados": [rows.erasure(n, id_miembro=m) for n, m in enumerate(ERASED)],
         }
 
     def spoil(self, text: object, wrong: list[str] | None = None) -> str | None:
@@ -172,6 +176,23 @@ class AwkwardChain:
             for n in self.random.sample([*range(1, 60), *range(2_999_970, 3_000_030)], 50)
         ]
 
+    def stock_loads(self) -> list[dict]:
+        return [
+            rows.loaded(self.count(n), datetime(2025, 6, day))
+            for day in (18, 20, 23)
+            for n in self.random.sample(range(870, 930), 40)
+        ]
+
+    def receipt(self, n: int) -> dict:
+        return rows.receipt(
+            n,
+            art_id=self.key(6),
+            id_tienda=self.key(4),
+            fec_pedido=self.day(),
+            fec_recepcion=self.day(),
+            qty_recibida=self.number(0, 0.1, 0.2, 3, 1e7),
+        )
+
     def member_loads(self) -> list[dict]:
         members, loads = [self.member(n) for n in range(40)], []
         for month in (1, 2, 3, 5, 6):

@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from trastienda.definitions import Definitions
-from trastienda.sources import schemas
 
 DEFINITIONS = Definitions()
 
@@ -16,10 +15,9 @@ DEFINITIONS = Definitions()
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a DuckDB statement over the tables in `data_dir`."""
     with duckdb.connect() as database:
-        for name in schemas.INPUTS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = database.sql(statement)
         return list(result.columns), result.fetchall()
 

@@ -48,15 +48,21 @@ def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     change(before)
 
 
+def _delivered(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def delivered() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _delivered("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def delivered_large() -> str:
     """Enough data for the models' accuracy to mean something."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _delivered("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -47,6 +47,8 @@ count = _builder("inv_stock_diario", 1, 1, "2025-06-01", "20", "0", "0", "5", "5
 refund = _builder(
     "post_devoluciones", 1, 1, 1, "2025-06-05", "1", "DAMAGED", "ecommerce", "approved", "10"
 )
+receipt = _builder("inv_recepciones", 1, 1, "2025-05-20", "2025-05-25", "10")
+erasure = _builder("crm_borrados", 1, "2025-06-10")
 report = _builder("ctl_run_events", "erp", None, "start", NIGHT, None, "batch", "cron", None, None)
 logged = _builder("ctl_ingest_log", "erp", NIGHT, "trans_ventas", 100, 1.0, 2.0)
 click = _builder("events", NIGHT, 1, "view")

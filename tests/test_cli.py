@@ -1,5 +1,6 @@
 """The command line and the configuration file."""
 
+import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -100,6 +101,7 @@ def test_extracts_reach_consumers_through_the_database(
     config = config_file(tmp_path, "[quality]\ngates = false\n[run]\nretries = 0")
     assert cli.main(["load-database", config]) == 0
     assert cli.main(["nightly", config, "--source", "database"]) == 0
-    kpi = spark.read.parquet(f"{tmp_path}/published/gold/kpi_ventas_diarias")
+    release = json.loads((tmp_path / "published/current.json").read_text())["release"]
+    kpi = spark.read.parquet(f"{tmp_path}/published/{release}/gold/kpi_ventas_diarias")
     assert values(kpi, "transacciones", "ventas_netas") == [(2, 20)]
     assert "source_db_load: 6 entries" in (tmp_path / "evidence/execution_report.txt").read_text()

@@ -1,20 +1,24 @@
 """Merges that are repeated, reordered or interrupted end where a single clean one does."""
 
 from datetime import date, datetime
+from hashlib import sha256
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_as_stated
-from tests.rows import NIGHT, loaded, member, sale, values
+from tests.rows import NIGHT, erasure, loaded, member, sale, values
 from trastienda.functions.dates import moment
 from trastienda.incremental import queries
 from trastienda.incremental.kpi import IncrementalKpi
 from trastienda.incremental.members import CurrentMembers
+from trastienda.incremental.run import IncrementalRun
 from trastienda.incremental.sales import LOADED_AT, RawSales, SilverSales
 from trastienda.layers.warehouse import Warehouse
+from trastienda.sources import schemas
 
 
 def each_load(loads: DataFrame) -> list[DataFrame]:
@@ -91,6 +95,79 @@ def test_a_correction_rewrites_only_its_months(
     assert found == [(date(2024, 10, 1), 0), (date(2025, 1, 4), 0), (date(2025, 5, 5), 0)]
     assert daily.kpi.partitions["year=2024/month=10"] == october
     assert "year=2024/month=12" not in daily.kpi.partitions and daily.kpi.version == 2
+    readable = tables.spark.read.parquet(daily.readable)
+    assert values(readable, "fec_trans", "ventas_netas_semana_anterior") == found
+
+
+def test_a_correction_rewrites_only_the_sales_of_its_day(tmp_path, warehouse):
+    tables = warehouse(
+        trans_ventas=[sale(n, fec_trans=f"1970-01-0{n + 1}") for n in (1, 2, 3)],
+        bronze_ventas=[loaded(sale(2, fec_trans="1970-01-03", qty_vendida="4"), NIGHT)],
+    )
+    daily = daily_kpi(tmp_path, tables)
+    daily.start(tables.raw("trans_ventas"))
+    before = daily.sales.partitions
+    daily.apply(tables.raw("bronze_ventas"))
+    assert [day for day in before if before[day] != daily.sales.partitions[day]] == ["day_no=2"]
+    assert values(daily.kpi.read(), "ventas_netas") == [10, 40, 10]
+
+
+def test_each_member_load_is_a_merge_of_its_own_and_only_once(spark, tmp_path, data):
+    loads = [loaded(member(1), NIGHT), loaded(member(2), datetime(2025, 7, 1))]
+    for _ in range(2):
+        merged = queries.miembros_merge(spark, data(bronze_miembros=loads), str(tmp_path / "job"))
+    assert values(merged, "deleted") == [True, False]
+    assert CurrentMembers(spark, str(tmp_path / "job")).table.version == 2
+
+
+def test_an_interrupted_incremental_run_ends_with_the_gold_of_a_full_build(
+    spark, tmp_path, awkward, awkward_tables, data, crash_at_commit
+):
+    limit, current = datetime(2025, 6, 20), dict(awkward_tables)
+    feeds = {"trans_ventas": "bronze_ventas", "inv_stock_diario": "bronze_stock"}
+    for name in (*feeds, "post_devoluciones"):
+        loads = [row for row in current.get(feeds.get(name), []) if row[LOADED_AT] <= limit]
+        versions = current[name] + sorted(loads, key=lambda row: row[LOADED_AT])
+        current[name] = list({next(iter(row.values())): row for row in versions}.values())
+
+    def resumed() -> IncrementalRun:
+        return IncrementalRun(Warehouse.over(spark, awkward), str(tmp_path / "lake"))
+
+    resumed().start()
+    crash_at_commit(3)
+    with pytest.raises(ConnectionError):
+        resumed().advance(limit)
+    for _ in range(2):
+        resumed().advance(limit)
+    run, afresh = resumed(), data(**current)
+    for name in schemas.GOLD:
+        assert_as_stated(run.read(name), name, afresh)
+    assert_as_stated(run.control_totals().drop("second_total"), "gold_layer_build", afresh)
+
+
+def test_an_interrupted_erasure_leaves_no_trace_and_every_sale(
+    spark, tmp_path, data, crash_at_commit
+):
+    members, sales = [member(1), member(7)], [sale(1), sale(2, id_miembro=7), sale(2, id_miembro=7)]
+    folder = tmp_path / "tables"
+    source = data(
+        crm_miembros=members,
+        bronze_miembros=[loaded(row, NIGHT) for row in members],
+        trans_ventas=sales,
+        bronze_ventas=[loaded(sale(3, id_miembro=99), NIGHT)],
+        crm_borrados=[erasure(n, id_miembro=m) for n, m in enumerate([7, 7, 99, 0, None])],
+    )
+    crash_at_commit(12)
+    with pytest.raises(ConnectionError):
+        queries.member_erasure(spark, source, str(folder))
+    queries.member_erasure(spark, source, str(folder))
+    repeated = queries.member_erasure(spark, source, str(folder))
+    again = {name: rest for name, *rest in repeated.collect()}
+    assert again["fact_ventas"] == again["analyst_sales_extract"] == [0, 3, 2, 1, 30]
+    assert again["dim_clientes"] == [0, 2, 1, 1, 0] and again["bronze_ventas"] == [0, 1, 1, 0, 0]
+    stored = [row for file in folder.rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
+    names = {row.get(key) for row in stored for key in ("id_miembro", "id_miembro_hash")}
+    assert names == {None, 0, 1, sha256(b"0").hexdigest(), sha256(b"1").hexdigest()}
 
 
 def test_member_loads_merge_one_by_one_as_all_at_once(spark, tmp_path, awkward):

@@ -34,11 +34,28 @@ def test_replaying_in_ranges_settles_ends_like_replaying_in_one_go(reports, bord
 
     ranges = pairwise(sorted({0, len(steps), *borders}))
     first = [step for low, high in ranges for step in replay_range(steps[low:high])]
-    passed_on = sorted((step for step in first if not step.settled), key=attrgetter("position"))
-    ends = sum(step.depth is None for step in passed_on)
-    within_reach = [step for step in passed_on if (step.depth or 0) < ends]
-    settled = [step for step in [*first, *replay_rest(within_reach)] if step.settled]
-    assert sorted((s.event_id, s.start_event_id) for s in settled) == list(expected.items())
+    settled = [step for step in [*first, *replay_rest(within_reach(first))] if step.settled]
+    fallbacks = {step.event_id: step.start_event_id for step in steps if step.unnamed}
+    assert len({step.event_id for step in settled}) == len(settled)
+    assert fallbacks | {step.event_id: step.start_event_id for step in settled} == expected
+
+
+def within_reach(steps: list[Step]) -> list[Step]:
+    passed_on = sorted((step for step in steps if not step.settled), key=attrgetter("position"))
+    ends = sum(step.depth is None or step.unnamed for step in passed_on)
+    opened = sum(step.running for step in passed_on)
+    return [s for s in passed_on if s.depth is None or s.depth < (ends if s.running else opened)]
+
+
+def test_runs_that_end_twice_are_not_left_to_one_task(spark, monkeypatch):
+    kinds = [("start", None), ("end", "success"), ("end", "failed")] * 3_000
+    reports = [report(n, event_type=kind, run_status=end) for n, (kind, end) in enumerate(kinds)]
+    replayed, replay = {}, runs._replay
+    monkeypatch.setattr(runs, "_replay", lambda how, df: replay(how, replayed.setdefault(how, df)))
+    arrived = spark.createDataFrame(as_arrow("ctl_run_events", reports), runs.REPORT_SCHEMA)
+    history, _ = runs.replay_reports(arrived)
+    assert values(history, "run_status") == ["failed"] * 3_000
+    assert replayed[replay_rest].count() < 20
 
 
 @pytest.fixture
@@ -70,7 +87,8 @@ def test_an_unreadable_log_counts_as_empty_and_stray_ends_are_errors(spark, tmp_
     )
     assert values(history, "run_id", "run_status", "duration_seconds") == [("a", "success", 1.01)]
     assert values(spark.read.csv(f"{tmp_path}/run_history.csv", header=True), "run_id") == ["a"]
-    assert values(spark.read.parquet(f"{tmp_path}/run_errors"), "event_id") == [3]
+    errors = values(spark.read.parquet(f"{tmp_path}/run_errors"), "event_id", "file_name")
+    assert errors == [(None, "part-0.parquet"), (3, None)]
 
 
 @pytest.mark.parametrize(

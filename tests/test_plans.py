@@ -8,6 +8,8 @@ import pytest
 from tests.comparing import assert_same_rows, stated_rows
 from tests.rows import count, refund, sale, values
 from trastienda.config import Config, QualityRules
+from trastienda.layers import silver
+from trastienda.layers.lake import Lake
 from trastienda.plans import queries, reporting
 from trastienda.plans.journal import RunConflictError
 from trastienda.plans.nightly import NightlyRun
@@ -60,12 +62,53 @@ def test_clean_data_passes_the_gates_night_after_night(source, gated):
         ("tuesday", "success", 7, 7),
     ]
 
-    target = Path(gated.folders.published)
-    files = [*target.glob("gold/*/[!._]*"), *target.glob("evidence/[!.]*")]
-    manifest = Publication(run.lake).manifest().collect()
+    release = Publication(run.lake).current()
+    target, manifest = Path(release.folder.address), release.manifest().collect()
+    files = [*target.glob("gold/**/[!._]*.parquet"), *target.glob("evidence/[!.]*")]
     listed = {target / row.container_name / row.blob_name: row.size_bytes for row in manifest}
     assert listed == {path: path.stat().st_size for path in files}
     assert target / "evidence/chart.PNG" in files and target / "evidence/notes.md" not in files
+    for row in manifest:
+        if row.container_name == "gold":
+            copy = target / "gold" / row.blob_name
+            assert copy.read_bytes() == Path(row.source_path).read_bytes()
+
+
+def test_a_publication_replaces_the_last_one_in_full_or_not_at_all(source, config, crash_at_commit):
+    full_refresh(source.spark, config, source)
+    publication = Publication(Lake(source.spark, config.folders))
+    first = publication.publish()
+    Path(config.folders.evidence, "quality_report.txt").unlink()
+    crash_at_commit(1)
+    with pytest.raises(ConnectionError):
+        publication.publish()
+    assert publication.current().folder.address == first.folder.address
+    assert first.gold.read("fact_ventas").count() == 1
+    evidence = Path(publication.publish().evidence.place)
+    assert [file.name for file in evidence.glob("[!.]*")] == ["quality_report.csv"]
+    assert len(publication.superseded()) == 2
+
+
+def test_a_damaged_history_is_reported_and_the_evidence_begins_a_new_one(source, config, caplog):
+    NightlyRun(source, config).run(until="register_start")
+    # A deliberately corrupted record.
+    Path(config.folders.control, "runs", "00000001.json").write_text("{oops")
+    run = NightlyRun(source, config)
+    run.run()
+    assert "unreadable" in caplog.text
+    assert run.lake.evidence.summary("run_history")["unreadable runs"] == "1"
+    message = ("success", "14/14 successful (0 failed)", True)
+    assert reporting.evidence_trail(run.lake.evidence).first() == (1, 1, "success", 7, *message)
+    published = Publication(run.lake).current().evidence
+    assert reporting.evidence_trail(published).first() == (1, 0, "running", 0, *message)
+
+
+def test_rows_that_silver_loses_show_in_the_refresh(spark, source, config, monkeypatch):
+    clean_members = silver.clean_members
+    monkeypatch.setattr(silver, "clean_members", lambda raw: clean_members(raw).limit(0))
+    counts = full_refresh(spark, config, source).where("table_name = 'crm_miembros'")
+    assert values(counts, "layer", "row_count") == [("bronze", 1), ("silver", 0)]
+    assert values(Lake(spark, config.folders).silver.read("trans_ventas"), "id_miembro") == [0]
 
 
 def test_a_failed_check_stops_all_later_tasks_without_a_retry(source, config):

@@ -1,18 +1,23 @@
 """Properties of the plans that decide whether a job still works on a thousand times the data."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_as_stated
-from tests.rows import values
-from trastienda.operators.frames import materialise, small_table
-from trastienda.operators.joins import keep_known, lookup, mark_known
+from tests.rows import sale, values
+from trastienda.layers.facts import with_original_sale
+from trastienda.layers.gold import GoldLayer
+from trastienda.layers.warehouse import Warehouse
+from trastienda.operators.frames import materialise, release
+from trastienda.operators.joins import lookup
 from trastienda.operators.ordered import top_per_group
 from trastienda.registry import QUERIES
-from trastienda.session import CHECKPOINT_SETTING
+from trastienda.session import CHECKPOINT_SETTING, own_scratch, side_by_side
 
 # Queries whose heavy work is in the plan that they return.
 LAZY = [
@@ -83,13 +88,51 @@ def test_a_hot_key_is_split_when_it_is_joined_to_an_aggregate(cluster):
     assert sum(sizes) == 90_000 and max(sizes) < 9_000
 
 
-def test_facts_are_checked_against_a_large_master_without_a_shuffle(spark, capsys):
-    master = spark.range(2_000_000).withColumnRenamed("id", "key")
-    facts = materialise(small_table(spark, [(7,), (7,), (-1,), (None,)], "key bigint"))
-    kept, marked = keep_known(facts, master, "key"), mark_known(facts, master, "key", "known")
-    assert values(kept, "key") == [7, 7]
-    assert values(marked, "key", "known") == [(None, False), (-1, False), (7, True), (7, True)]
-    assert not re.search("hashpartitioning|Range", plan(kept, capsys) + plan(marked, capsys))
+def test_planning_the_sales_fact_starts_no_job(spark, settings, awkward):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    QUERIES["fact_ventas"](spark, awkward)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("planning") == []
+
+
+def test_the_daily_kpi_shuffles_no_amounts_sale_by_sale(spark, delivered, capsys):
+    text = plan(QUERIES["kpi_ventas_diarias"](spark, delivered), capsys)
+    shuffled = re.findall(r"\) Exchange\nInput.*", text)
+    assert shuffled and not re.search("vr_venta_neto|qty_vendida", "".join(shuffled))
+
+
+def test_returns_find_their_sales_without_a_sorting_aggregate(cluster, delivered, capsys):
+    tables = Warehouse.over(cluster, delivered)
+    matched = with_original_sale(tables.silver_devoluciones, tables.sales, "canal_venta")
+    assert "SortAggregate" not in plan(matched, capsys)
+
+
+def test_facts_made_of_stored_sales_do_not_read_the_raw_ones(spark, delivered):
+    tables = Warehouse.over(spark, delivered).with_sales_stored()
+    for table in tables.gold_tables(["fact_ventas", "fact_inventario"]).values():
+        assert not any("trans_ventas" in file for file in table.inputFiles())
+
+
+def test_a_window_reads_only_its_months_of_the_stored_sales(spark, tmp_path, warehouse, capsys):
+    sold = [("2025-01-31", 1), ("2025-02-28", 1), ("2025-03-02", 1), ("2025-06-01", 0), (None, 1)]
+    rows = [sale(n, fec_trans=day, id_miembro=buyer) for n, (day, buyer) in enumerate(sold)]
+    gold = GoldLayer(spark, str(tmp_path / "gold"))
+    gold.write_sales(warehouse(trans_ventas=rows).fact_ventas)
+    assert values(gold.recent_sales(14), "id_trans") == [3]
+    assert values(gold.recent_sales(14, F.col("id_miembro") != 0), "id_trans") == [1, 2]
+    assert re.search("PartitionFilters.*202505", plan(gold.recent_sales(14), capsys))
+
+
+def test_a_job_frees_its_stages_and_no_others(spark):
+    outside = materialise(spark.range(1))
+    with own_scratch(spark):
+        (inside,) = side_by_side(spark, lambda: materialise(spark.range(1, numPartitions=1)))
+        file = Path(urlparse(inside.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists() and outside.count() == 1
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(*outside.inputFiles()))
 
 
 @pytest.mark.parametrize("name", ["gold_layer_build", "ventas_quarantine", "stream_fact_ventas"])

@@ -9,7 +9,7 @@ from trastienda import session
 
 
 def test_defaults_fill_in_only_what_the_deployment_left_unset(spark, settings):
-    chosen, unset = session.RUNTIME_DEFAULTS
+    chosen, unset, *_ = session.RUNTIME_DEFAULTS
     settings({chosen: "false"})
     spark.conf.unset(unset)
     session.prepare(spark)

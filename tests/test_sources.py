@@ -60,6 +60,24 @@ def test_an_extract_from_another_system_is_read(spark, tmp_path, single_line):
     assert_same_rows(table.collect(), [(7, 'A, "B"', None, "3", "4", "1")])
 
 
+@pytest.mark.parametrize(("name", "is_split"), [('"A, ""B"""', True), ('"A\nB"', False)])
+def test_one_file_is_split_unless_a_value_holds_a_line_break(
+    spark, tmp_path, settings, name, is_split
+):
+    settings({"spark.sql.files.maxPartitionBytes": "500"})
+    header = ",".join(schemas.column_names(schemas.SOURCE["mstr_proveedores"]))
+    lines = [header, *(f"{n},{name},,3,4,1" for n in range(200))]
+    (tmp_path / "MSTR_PROVEEDORES.csv").write_text("\n".join(lines))
+    table = CsvExtracts(spark, str(tmp_path)).read("mstr_proveedores")
+    assert values(table, "razon_social") == [name[1:-1].replace('""', '"')] * 200
+    assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
+def test_ranges_of_ids_never_wrap_around(spark, tmp_path):
+    table = versioned.VersionedTable(spark, str(tmp_path), "id bigint", versioned.by_id_range("id"))
+    assert len(table.partitions_of(spark.range(0, 10**10, 4_096_000_000))) == 3
+
+
 def test_an_extract_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "MSTR_PROVEEDORES.csv").write_text("a,b,c,d,e,f\n1,2,3,4,5,6\n")
     with pytest.raises(Exception, match="header"):

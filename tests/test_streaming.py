@@ -121,3 +121,13 @@ def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path, warehou
     finally:
         query.stop()
     assert values(job.result(), "id_trans") == [1, 2]
+
+
+def test_a_backlog_is_cut_into_batches_that_are_each_read_once(spark, tmp_path):
+    for n in range(3):
+        drop_file(tmp_path, "ctl_run_events", [report(n)])
+    stream = InputTables(spark, str(tmp_path)).stream("ctl_run_events", files_per_batch=2)
+    query = RunAlertsStream(spark, str(tmp_path / "job")).start(stream, every="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    assert [batch.numInputRows for batch in query.recentProgress if batch.numInputRows] == [2, 1]

@@ -75,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder in which to store the result as Parquet")
     query.add_argument("--folder", help="where a job that keeps tables stores and resumes them")
+    query.add_argument("--config", type=_config, help="a configuration, for its section [loads]")
     query.set_defaults(run=_query)
     return parser
 
@@ -109,6 +110,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         if "folder" not in inspect.signature(query).parameters:
             raise SystemExit(f"{options.name} takes no --folder; use --output to store its result")
         query = partial(query, folder=options.folder)
+    if options.config and "loads" in inspect.signature(query).parameters:
+        query = partial(query, loads=options.config.loads)
     result = query(spark, options.data_dir)
     if not options.output:
         return result

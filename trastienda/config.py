@@ -117,7 +117,7 @@ class Folders:
 
 @dataclass(frozen=True)
 class ExtractFormat:
-    """`single_line` names the CSV extracts without line breaks in values, which can be split."""
+    """`single_line` names the CSV extracts that need not be searched for quoted line breaks."""
 
     single_line: list[str] = field(default_factory=list)
 
@@ -132,6 +132,21 @@ class RunPolicy:
     first_retry_seconds: float = 300.0
 
 
+@dataclass(frozen=True)
+class LoadPolicy:
+    """How merges and streams cut their work.
+
+    `ids_per_partition` should be about a day's ids; a stored table keeps the width it began with.
+    A micro-batch takes at most `files_per_batch`, so a failure loses no more progress than that.
+    """
+
+    ids_per_partition: int = 1_000_000
+    files_per_batch: int = 1_000
+
+
+DEFAULT_LOADS = LoadPolicy()
+
+
 @dataclass(frozen=True)
 class Config:
     """Everything that differs between deployments."""
@@ -141,6 +156,7 @@ class Config:
     business_rules: BusinessRules = field(default_factory=BusinessRules)
     quality: QualityRules = field(default_factory=QualityRules)
     run: RunPolicy = field(default_factory=RunPolicy)
+    loads: LoadPolicy = DEFAULT_LOADS
 
 
 def load_config(path: str) -> Config:
@@ -156,6 +172,7 @@ def load_config(path: str) -> Config:
         "business_rules": BusinessRules,
         "quality": QualityRules,
         "run": RunPolicy,
+        "loads": LoadPolicy,
     }
     try:
         return Config(**{name: sections[name](**values) for name, values in settings.items()})

@@ -118,7 +118,15 @@ class CurrentMembers:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = VersionedTable(spark, folder, self.SCHEMA, by_id_range("id_miembro"))
 
-    def merge(self, extracts: DataFrame) -> None:
+    def catch_up(self, extracts: DataFrame) -> None:
+        """Merge in each load that is not merged yet, in time order and with a commit of its own."""
+        load = F.col(LOADED_AT).cast("string")
+        delivered = {time for (time,) in extracts.select(load).distinct().collect()}
+        for time in sorted(delivered.difference(self.table.marks.get("loads", []))):
+            merged = [*self.table.marks.get("loads", []), time]
+            self.merge(extracts.where(F.col(LOADED_AT) == moment(time)), loads=merged)
+
+    def merge(self, extracts: DataFrame, **marks: object) -> None:
         """Merge in one load or several; the result is that of merging each in time order."""
         seen = [F.col(LOADED_AT).alias(name) for name in ("first_seen", "last_seen")]
         sightings = type_members(extracts).select(*_MEMBER, *seen)
@@ -133,4 +141,4 @@ class CurrentMembers:
             .select("id_miembro", "latest.*", "first_seen", "last_seen")
             .withColumn("deleted", F.col("last_seen") < overall(known, F.max("last_seen")))
         )
-        self.table.replace(self.table.partitions, merged)
+        self.table.replace(self.table.partitions, merged, **marks)

@@ -8,23 +8,69 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trastienda.config import DEFAULT_LOADS, LoadPolicy
 from trastienda.incremental import members
+from trastienda.incremental.erasure import MemberTables
 from trastienda.incremental.kpi import IncrementalKpi
+from trastienda.incremental.run import IncrementalRun
 from trastienda.incremental.sales import RawSales, SilverSales
+from trastienda.incremental.stock import SilverStock
 from trastienda.layers.warehouse import Warehouse
-from trastienda.operators.frames import small_table
+from trastienda.operators.frames import materialise, small_table, union_all
 from trastienda.session import work_folder
 from trastienda.sources.tables import InputTables, store
 
 # Upper limits of successive runs: the third repeats the second, and the last has none.
 RUN_LIMITS = (datetime(2025, 6, 19), datetime(2025, 6, 22), datetime(2025, 6, 22), None)
+# The same for the incremental run, whose last night finds nothing new.
+NIGHT_LIMITS = (datetime(2025, 6, 20), None, None)
 REPLAY_MOMENT = datetime(2025, 3, 15)
 
 
-def ventas_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def incremental_run(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    limits: Sequence[datetime | None] = NIGHT_LIMITS,
+    loads: LoadPolicy = DEFAULT_LOADS,
+) -> DataFrame:
+    """The Gold tables' totals after the first full build, and after each incremental run."""
+    source, folder = Warehouse(InputTables(spark, data_dir)), work_folder(spark, folder)
+    totals = []
+    for number, limit in enumerate([None, *limits]):
+        run = IncrementalRun(source, folder, loads)
+        run.start()
+        if number:
+            run.advance(limit)
+        totals.append(materialise(run.control_totals().selectExpr(f"{number} AS run_no", "*")))
+    return union_all(totals)
+
+
+def member_erasure(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """What each table with members holds once those who asked for it are erased."""
+    source = Warehouse(InputTables(spark, data_dir))
+    tables = MemberTables(source, work_folder(spark, folder))
+    tables.fill()
+    return tables.report(tables.erase(source.raw("crm_borrados")))
+
+
+def silver_stock_incremental(
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads: LoadPolicy = DEFAULT_LOADS
+) -> DataFrame:
+    """The Silver stock after the nightly loads have been merged into the full extract."""
+    read = InputTables(spark, data_dir).read
+    stock = SilverStock(spark, work_folder(spark, folder), loads.ids_per_partition)
+    stock.start(read("inv_stock_diario"))
+    stock.merge(read("bronze_stock"))
+    return stock.table.read()
+
+
+def ventas_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads: LoadPolicy = DEFAULT_LOADS
+) -> DataFrame:
     """The Silver sales after the nightly loads have been merged into the full extract."""
     read = InputTables(spark, data_dir).read
-    sales = SilverSales(work_folder(spark, folder), read("crm_miembros"))
+    sales = SilverSales(work_folder(spark, folder), read("crm_miembros"), loads.ids_per_partition)
     sales.start(read("trans_ventas"))
     sales.merge(read("bronze_ventas"))
     return sales.table.read()
@@ -35,10 +81,11 @@ def ventas_watermark_load(
     data_dir: str,
     folder: str | None = None,
     limits: Sequence[datetime | None] = RUN_LIMITS,
+    loads: LoadPolicy = DEFAULT_LOADS,
 ) -> DataFrame:
     """What each of several runs above the stored watermark inserted, updated and left alone."""
     read, folder = InputTables(spark, data_dir).read, work_folder(spark, folder)
-    RawSales(spark, folder).start(read("trans_ventas"))
+    RawSales(spark, folder, loads.ids_per_partition).start(read("trans_ventas"))
     logs = [RawSales(spark, folder).load(read("bronze_ventas"), limit) for limit in limits]
     return small_table(
         spark,
@@ -74,7 +121,7 @@ def miembros_load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def miembros_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Everyone in any member extract, as last seen, and whether they have since vanished."""
     current = members.CurrentMembers(spark, work_folder(spark, folder))
-    current.merge(_member_extracts(spark, data_dir))
+    current.catch_up(_member_extracts(spark, data_dir))
     return current.table.read()
 
 

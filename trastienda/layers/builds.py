@@ -5,14 +5,16 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.config import DEFAULT_RULES, BusinessRules
+from trastienda.config import ANONYMOUS_MEMBER, DEFAULT_RULES, BusinessRules
 from trastienda.functions.amounts import exact_sum
 from trastienda.functions.labels import any_null
 from trastienda.layers import dimensions, facts, kpis, rfm
+from trastienda.layers.gold import GoldLayer
 from trastienda.layers.lake import DAILY_KPI, Lake
+from trastienda.layers.silver import settle_buyers
 from trastienda.layers.warehouse import Warehouse
 from trastienda.operators.frames import union_all
-from trastienda.session import in_parallel
+from trastienda.session import in_parallel, own_scratch, side_by_side
 from trastienda.sources import schemas
 from trastienda.sources.tables import Layer, TableSet
 
@@ -38,39 +40,53 @@ CONTROL_COLUMNS = {
 
 
 def build_silver(source: TableSet, silver: Layer) -> None:
-    """Clean the seven source tables into `silver`, replacing the earlier ones."""
+    """Clean the seven source tables into `silver`. The sales wait for the stored members."""
     source.require(schemas.SOURCE)
-    cleaned = Warehouse(source).silver_table
-    in_parallel(silver.spark, lambda name: silver.write(name, cleaned(name)), schemas.SILVER)
+    tables = Warehouse(source)
 
+    def store(name: str) -> None:
+        silver.write(name, tables.silver_table(name))
+        if name == "crm_miembros":
+            silver.write("trans_ventas", settle_buyers(tables.delivered_sales, silver.read(name)))
 
-def build_gold(silver: Layer, gold: Layer, rules: BusinessRules = DEFAULT_RULES) -> None:
+    in_parallel(silver.spark, store, schemas.SILVER.keys() - {"trans_ventas"})
+
+
+def build_gold(silver: Layer, gold: GoldLayer, rules: BusinessRules = DEFAULT_RULES) -> None:
     """Build the star schema from stored `silver` into `gold`, replacing the earlier tables.
 
     The dimensions and the sales fact come first. The other five tables then read them from
-    storage, each only the columns it needs.
+    storage, each only the columns and months it needs.
     """
     silver.require(schemas.SILVER)
     articles, stores = silver.read("mstr_articulos"), silver.read("mstr_tiendas")
     suppliers, members = silver.read("mstr_proveedores"), silver.read("crm_miembros")
     core = {
-        "fact_ventas": lambda: facts.sales_fact(silver.read("trans_ventas"), articles, stores),
         "dim_productos": lambda: dimensions.product_dimension(articles, suppliers),
         "dim_tiendas": lambda: dimensions.store_dimension(stores),
         "dim_clientes": lambda: dimensions.customer_dimension(members),
     }
-    _store(gold, core)
+    side_by_side(
+        gold.spark,
+        lambda: gold.write_sales(facts.sales_fact(silver.read("trans_ventas"), articles, stores)),
+        lambda: _store(gold, core),
+    )
 
     sales, products = gold.read("fact_ventas"), gold.read("dim_productos")
     stock, returns = silver.read("inv_stock_diario"), silver.read("post_devoluciones")
+    to_members = F.col("id_miembro") != ANONYMOUS_MEMBER
+    consumed = gold.recent_sales(rules.consumption_window_days)
     derived = {
-        "fact_rfm_clientes": lambda: rfm.rfm_fact(sales, rules),
+        "fact_rfm_clientes": lambda: rfm.rfm_fact(
+            gold.recent_sales(rules.rfm_window_days, to_members), rules
+        ),
         "fact_devoluciones": lambda: facts.returns_fact(returns, sales, products),
-        "fact_inventario": lambda: facts.inventory_fact(stock, sales, rules),
+        "fact_inventario": lambda: facts.inventory_fact(stock, consumed, rules),
         DAILY_KPI: lambda: kpis.daily_sales_kpi(sales, gold.read("dim_tiendas"), products),
         "kpi_top_articulos_categoria": lambda: kpis.top_articles_kpi(sales, products, rules),
     }
-    _store(gold, derived)
+    with own_scratch(gold.spark):
+        _store(gold, derived)
 
 
 def _store(layer: Layer, plans: Mapping[str, Callable[[], DataFrame]]) -> None:

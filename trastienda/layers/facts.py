@@ -78,22 +78,19 @@ def inventory_fact(stock: DataFrame, sales: DataFrame, rules: BusinessRules) ->
 def with_original_sale(returns: DataFrame, sales: DataFrame, *columns: Column | str) -> DataFrame:
     """Add `columns` of each return's sale, and `sale_copies`; all null if there is no such sale.
 
-    Copies of a sale are counted before the join, so they cannot pile up in one of its tasks. The
-    sales are shuffled once: the few that were returned are picked out in that same partitioning.
+    The sales are first reduced to the few that were returned, without a shuffle if those ids are
+    few enough to broadcast. Only they are then grouped, so that copies multiply no return.
     """
     key = "id_trans_origen"
-    sales = sales.select(F.col("id_trans").alias(key), *columns)
-    originals = sales.groupBy(key).agg(
-        F.count("*").alias("sale_copies"), *(F.max(name).alias(name) for name in sales.columns[1:])
-    )
-    # If the stored ids are few enough to broadcast, Spark applies them even before that shuffle.
     wanted = materialise(returns.select(key).distinct())
-    return lookup(returns, originals.join(wanted, key, "left_semi"), [key])
+    returned = sales.select(F.col("id_trans").alias(key), *columns).join(wanted, key, "left_semi")
+    originals = collapse_copies(returned, key).withColumnRenamed("copies", "sale_copies")
+    return lookup(returns, originals, [key])
 
 
 def return_rates(returns: DataFrame, sales: DataFrame) -> DataFrame:
     """Units returned, in any state, over units sold, for every article that was ever sold."""
-    return _return_rates(_with_sale_copies(returns, sales), sales)
+    return _return_rates(with_sale_copies(returns, sales), sales)
 
 
 def returns_fact(returns: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -102,13 +99,13 @@ def returns_fact(returns: DataFrame, sales: DataFrame, products: DataFrame) -> D
     A return whose sale was delivered several times appears once for each delivery.
     """
     sale = ["precio_unitario_venta", "vr_venta_neto", "canal_venta"]
-    matched = materialise(_with_sale_copies(returns, sales, *sale))
+    matched = materialise(with_sale_copies(returns, sales, *sale))
     rates = _return_rates(matched, sales).select("art_id", "tasa_devolucion_articulo")
     described = describe(replicate(matched), products, *CATEGORY_LEVELS)
     return as_gold(lookup(described, rates, ["art_id"]), "fact_devoluciones")
 
 
-def _with_sale_copies(returns: DataFrame, sales: DataFrame, *columns: str) -> DataFrame:
+def with_sale_copies(returns: DataFrame, sales: DataFrame, *columns: str) -> DataFrame:
     """A return counts once for each copy of its sale, just as those copies count as sold."""
     matched = with_original_sale(returns, sales, *columns)
     return matched.withColumn("copies", F.coalesce("sale_copies", F.lit(1)))

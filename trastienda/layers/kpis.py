@@ -8,7 +8,7 @@ from trastienda.functions.amounts import exact_sum, minus, ratio, to_cents
 from trastienda.functions.dates import by_calendar_day
 from trastienda.layers.dimensions import as_gold
 from trastienda.layers.facts import each_sale_once
-from trastienda.operators.frames import materialise
+from trastienda.operators.frames import materialise, union_all
 from trastienda.operators.ordered import top_per_group
 
 SERIES = ["id_pais", "canal_venta", "categoria_n1"]
@@ -33,21 +33,35 @@ def daily_sales_kpi(sales: DataFrame, stores: DataFrame, products: DataFrame) ->
 
     Sales that lack one of the four, or whose store or article is unknown, are left out.
     """
-    return with_week_earlier(daily_totals(each_sale_once(sales, *SALE_COLUMNS), stores, products))
+    rows = union_all([as_transactions(sales.select(*SALE_COLUMNS)), _surplus_copies(sales)])
+    return with_week_earlier(daily_totals(rows, stores, products))
+
+
+def as_transactions(sales: DataFrame) -> DataFrame:
+    """Let each row count as one of the `transacciones`."""
+    return sales.withColumn("transacciones", F.lit(1).cast("bigint"))
+
+
+def _surplus_copies(sales: DataFrame) -> DataFrame:
+    """For each sale that was delivered again, the `transacciones` to take off. Only ids shuffle."""
+    repeated = materialise(sales.groupBy("id_trans").count().where("count > 1").drop("count"))
+    place = ["id_tienda", "art_id", "fec_trans", "canal_venta"]
+    copies = each_sale_once(sales.join(repeated, "id_trans", "left_semi"), *place)
+    return copies.select(*place, (1 - F.col("copies")).alias("transacciones"))
 
 
 def daily_totals(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """The figures that depend on their own day alone, from distinct sales and their `copies`."""
+    """The figures that depend on their own day alone. All are summed before the shuffle."""
     return (
         with_country_and_category(sales, stores, products)
         .dropna(subset=KPI_KEYS)
         .groupBy(*KPI_KEYS)
         .agg(
-            exact_sum("vr_venta_neto", weight="copies").alias("ventas_netas"),
-            exact_sum("qty_vendida", weight="copies").alias("unidades_vendidas"),
-            F.count("*").alias("transacciones"),
-            exact_sum("descuento_aplicado", weight="copies").alias("descuento_total"),
-            exact_sum("venta_bruta", weight="copies").alias("venta_bruta"),
+            exact_sum("vr_venta_neto").alias("ventas_netas"),
+            exact_sum("qty_vendida").alias("unidades_vendidas"),
+            F.sum("transacciones").alias("transacciones"),
+            exact_sum("descuento_aplicado").alias("descuento_total"),
+            exact_sum("venta_bruta").alias("venta_bruta"),
         )
         .withColumn("ticket_promedio", ratio("ventas_netas", "transacciones"))
         .withColumn("tasa_descuento_promedio", ratio("descuento_total", "venta_bruta"))

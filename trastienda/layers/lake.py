@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from trastienda.config import REPORT_ONLY, Config, Folders, RunPolicy
 from trastienda.layers.bronze import Bronze
+from trastienda.layers.gold import GoldLayer
 from trastienda.session import scratch_folder
 from trastienda.sources import schemas
 from trastienda.sources.evidence import EVIDENCE, Evidence
@@ -28,7 +29,7 @@ class Lake:
         self.folders = folders
         self.bronze = Bronze(spark, folders.bronze)
         self.silver = Layer(spark, folders.silver, schemas.SILVER)
-        self.gold = Layer(spark, folders.gold, schemas.GOLD)
+        self.gold = GoldLayer(spark, folders.gold)
         by_period = {DAILY_KPI: f"{schemas.GOLD[DAILY_KPI]}, year int, month int"}
         self.gold_partitioned = Layer(spark, folders.gold_partitioned, by_period)
         self.errors = Layer(spark, folders.errors, {"error_table": EVIDENCE["error_table"]})

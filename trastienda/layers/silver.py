@@ -153,6 +153,12 @@ def clean_stock(raw: DataFrame) -> DataFrame:
     return conform(raw, "inv_stock_diario", number=parse_quantity)
 
 
+def clean_receipts(raw: DataFrame) -> DataFrame:
+    """Each lot of goods received once; its units are negative if goods were sent back."""
+    days = {name: parse_day(name) for name in ("fec_pedido", "fec_recepcion")}
+    return raw.withColumns(days | {"qty_recibida": parse_number("qty_recibida")}).distinct()
+
+
 def clean_returns(raw: DataFrame) -> DataFrame:
     """Returns with their reason spelt out; units and refunds are never negative."""
     typed = conform(raw, "post_devoluciones", number=parse_quantity)

@@ -2,12 +2,14 @@
 
 from collections.abc import Iterable
 from functools import cache, cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.config import DEFAULT_RULES, BusinessRules, Folders
 from trastienda.layers import dimensions, facts, kpis, rfm, silver
 from trastienda.layers.lake import Lake
+from trastienda.operators.frames import materialise
 from trastienda.operators.joins import keep_known
 from trastienda.session import in_parallel
 from trastienda.sources import schemas
@@ -24,6 +26,12 @@ SILVER_ATTRIBUTES = {
     "post_devoluciones": "silver_devoluciones",
 }
 
+# What the other facts, and the checks on them, read of a sale.
+SALE_ESSENTIALS = [
+    *("id_trans", "id_miembro", "id_tienda", "art_id", "fec_trans", "canal_venta"),
+    *("qty_vendida", "precio_unitario_venta", "vr_venta_neto"),
+]
+
 
 class Warehouse:
     """Every Silver and Gold table as a plan over raw `source` tables, made on first use.
@@ -44,6 +52,16 @@ class Warehouse:
             return StoredWarehouse(Lake(spark, lake))
         return Warehouse(InputTables(spark, folder))
 
+    def with_sales_stored(self) -> Self:
+        """Clean the `SALE_ESSENTIALS` once, for a job that derives several tables from them."""
+        self._derive_from(materialise(self.fact_ventas.select(*SALE_ESSENTIALS)))
+        return self
+
+    def _derive_from(self, sales: DataFrame) -> None:
+        self.fact_ventas = sales
+        self.sales = self.store_sales = sales.drop("id_miembro")
+        self.member_sales = dimensions.without_anonymous(sales)
+
     def silver_table(self, source_name: str) -> DataFrame:
         return getattr(self, SILVER_ATTRIBUTES[source_name])
 
@@ -167,5 +185,7 @@ class StoredWarehouse(Warehouse):
         for name in schemas.GOLD:
             setattr(self, name, lake.gold.read(name))
         self.catalogue = self.dim_productos
-        self.sales = self.store_sales = self.fact_ventas.drop("id_miembro")
-        self.member_sales = dimensions.without_anonymous(self.fact_ventas)
+        self._derive_from(self.fact_ventas)
+
+    def with_sales_stored(self) -> Self:
+        return self

@@ -3,9 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.config import TRADING_PERIOD
-from trastienda.layers import facts, rfm
+from trastienda.layers import rfm
+from trastienda.layers.silver import clean_receipts
 from trastienda.layers.warehouse import Warehouse
-from trastienda.marts import baskets, customers, estimates, returns, sales, stock, suppliers, web
+from trastienda.marts import (
+    baskets,
+    customers,
+    estimates,
+    returns,
+    sales,
+    stock,
+    stock_flows,
+    suppliers,
+    web,
+)
 from trastienda.session import work_folder
 from trastienda.sources.tables import store
 
@@ -113,15 +124,41 @@ def stock_month_end_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stock_value(tables.silver_stock, tables.catalogue, tables.dim_tiendas, MONTH_ENDS)
 
 
+def stock_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that vanished between each two counts of a shelf."""
+    tables = Warehouse.over(spark, data_dir)
+    receipts, sold = clean_receipts(tables.raw("inv_recepciones")), tables.delivered_sales
+    return stock_flows.shrinkage(tables.silver_stock, receipts, sold, tables.silver_devoluciones)
+
+
+def stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves of spare stock to the stores of the same zone that are below their minimum."""
+    tables = Warehouse.over(spark, data_dir)
+    return stock_flows.transfers(tables.silver_stock, tables.catalogue, tables.dim_tiendas)
+
+
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The age and value of the stock on hand, traced to its lots first in, first out."""
+    tables = Warehouse.over(spark, data_dir)
+    receipts = clean_receipts(tables.raw("inv_recepciones"))
+    return stock_flows.ageing(tables.silver_stock, receipts, tables.catalogue, tables.dim_tiendas)
+
+
+def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each supplier's deliveries really take."""
+    tables = Warehouse.over(spark, data_dir)
+    receipts = clean_receipts(tables.raw("inv_recepciones"))
+    return suppliers.lead_times(tables.silver_proveedores, tables.catalogue, receipts)
+
+
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, returns and stock-out alerts of each supplier's articles."""
-    tables = Warehouse.over(spark, data_dir)
-    rates = facts.return_rates(tables.silver_devoluciones, tables.sales)
+    tables = Warehouse.over(spark, data_dir).with_sales_stored()
     return suppliers.scorecard(
         tables.silver_proveedores,
         tables.catalogue,
-        tables.store_sales,
-        rates,
+        tables.sales,
+        tables.silver_devoluciones,
         tables.fact_inventario,
     )
 

@@ -23,6 +23,11 @@ def daily_counts(stock: DataFrame) -> DataFrame:
     return stock.dropna(subset=SHELF_DAY).groupBy(*SHELF_DAY).agg(on_hand)
 
 
+def latest_counts(stock: DataFrame) -> DataFrame:
+    """The last dated count of each shelf, however old it is."""
+    return latest_version(stock.dropna(subset=SHELF_DAY), SHELF, ["fec_snapshot", "id_snapshot"])
+
+
 def replenishment(
     stock: DataFrame, sales: DataFrame, products: DataFrame, stores: DataFrame, rules: BusinessRules
 ) -> DataFrame:
@@ -35,7 +40,7 @@ def replenishment(
         "cantidad_pedido": minus("stock_maximo_config", "disponible"),
     }
     shelves = (
-        latest_version(stock.dropna(subset=SHELF_DAY), SHELF, ["fec_snapshot", "id_snapshot"])
+        latest_counts(stock)
         .join(recent_units(sales, rules), SHELF, "left")
         .join(stores, "id_tienda", "left_semi")
         .join(products.select("art_id", "id_proveedor", "tiempo_repo_dias"), "art_id")
@@ -62,7 +67,7 @@ def alerts_by_zone(inventory: DataFrame, products: DataFrame, stores: DataFrame)
     alert, pace = F.col("alerta_quiebre"), F.col("promedio_consumo_14dias")
     counts = inventory.select(*SHELF_DAY, "id_snapshot", "stock_fisico", pace, alert)
     return (
-        latest_version(counts.dropna(subset=SHELF_DAY), SHELF, ["fec_snapshot", "id_snapshot"])
+        latest_counts(counts)
         .join(stores.select("id_tienda", "zona_distribucion_asignada"), "id_tienda")
         .join(products.select("art_id", "categoria_n1", "precio_lista"), "art_id")
         .groupBy("zona_distribucion_asignada", "categoria_n1")

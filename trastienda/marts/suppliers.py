@@ -1,20 +1,26 @@
 """Suppliers compared by what their articles sell, how many come back and how often they run out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trastienda.functions.amounts import exact_sum, ratio
+from trastienda.layers.facts import with_sale_copies
 
 
 def scorecard(
     suppliers: DataFrame,
     products: DataFrame,
     sales: DataFrame,
-    return_rates: DataFrame,
+    returns: DataFrame,
     inventory: DataFrame,
 ) -> DataFrame:
     """One row for each supplier. Facts are summed by article first, so none multiplies another."""
-    revenue = sales.groupBy("art_id").agg(exact_sum("vr_venta_neto").alias("ventas_netas"))
+    sold = sales.groupBy("art_id").agg(
+        exact_sum("vr_venta_neto").alias("ventas_netas"),
+        exact_sum("qty_vendida").alias("unidades_vendidas"),
+    )
+    units_back = exact_sum("qty_devuelta", weight="copies").alias("unidades_devueltas")
+    returned = with_sale_copies(returns, sales).groupBy("art_id").agg(units_back)
     alerts = inventory.groupBy("art_id").agg(
         F.count("*").alias("conteos"), F.count_if("alerta_quiebre").alias("alertas")
     )
@@ -22,8 +28,7 @@ def scorecard(
     counts = ["conteos", "alertas"]
     totals = (
         products.select("art_id", "id_proveedor")
-        .join(revenue, "art_id", "left")
-        .join(return_rates, "art_id", "left")
+        .join(sold.join(returned, "art_id", "left"), "art_id", "left")
         .join(alerts, "art_id", "left")
         .groupBy("id_proveedor")
         .agg(
@@ -44,3 +49,32 @@ def scorecard(
             *counts,
         )
     )
+
+
+def lead_times(suppliers: DataFrame, products: DataFrame, receipts: DataFrame) -> DataFrame:
+    """How long each supplier's deliveries took, against the lead time that it states.
+
+    The percentile is exact, from one count for each supplier and number of days.
+    """
+    days, count, stated = F.col("days"), F.col("count"), F.col("tiempo_repo_dias")
+    supplier = Window.partitionBy("id_proveedor")
+    is_late = 10 * F.sum(count).over(supplier.orderBy(days)) >= 9 * F.sum(count).over(supplier)
+    histogram = (
+        receipts.withColumn("days", F.datediff("fec_recepcion", "fec_pedido").cast("bigint"))
+        .where("qty_recibida > 0 AND days >= 0")
+        .join(products.select("art_id", "id_proveedor"), "art_id")
+        .groupBy("id_proveedor", days)
+        .count()
+        .withColumn("in_last_tenth", is_late)
+    )
+    on_time = F.sum(F.when(days <= stated, count).otherwise(0)) / F.sum(count)
+    return (
+        suppliers.join(histogram, "id_proveedor", "left")
+        .groupBy("id_proveedor", stated)
+        .agg(
+            F.zeroifnull(F.sum(count)).alias("entregas"),
+            (F.sum(days * count) / F.sum(count)).alias("plazo_medio"),
+            F.min(F.when(F.col("in_last_tenth"), days)).alias("plazo_p90"),
+            F.when(stated > 0, on_time).alias("cuota_a_tiempo"),
+        )
+    )

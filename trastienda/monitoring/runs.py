@@ -15,8 +15,8 @@ from trastienda.functions.amounts import exact_sum
 from trastienda.functions.dates import microseconds
 from trastienda.monitoring import unnamed_ends
 from trastienda.operators.copies import latest_version
-from trastienda.operators.frames import materialise, union_all
-from trastienda.operators.joins import lookup
+from trastienda.operators.frames import materialise, small_table, union_all
+from trastienda.operators.joins import lookup, splittable
 from trastienda.operators.ordered import slice_in_order, with_running_maxima
 from trastienda.session import side_by_side
 from trastienda.sources import schemas
@@ -28,11 +28,6 @@ cloudpickle.register_pickle_by_value(unnamed_ends)
 RUNNING, SUCCESS, FAILED = "running", "success", "failed"
 
 REPORT_SCHEMA = schemas.FEEDS["ctl_run_events"]
-HISTORY_SCHEMA = """
-    start_event_id bigint, source_system string, run_id string, run_status string,
-    execution_mode string, orchestrator string, started_at timestamp_ntz,
-    finished_at timestamp_ntz, duration_seconds double, tables_processed bigint,
-    records_processed bigint, updated_at timestamp_ntz"""
 
 _ORDER = ["source_system", "event_time", "event_id"]
 
@@ -41,18 +36,32 @@ def record_reports(reports: DataFrame, folder: str) -> DataFrame:
     """Add `reports` to the log in `folder`, store the history that results, and return it.
 
     A log that is missing or unreadable counts as empty. Ends that belong to no run are stored in
-    the table `run_errors`.
+    the table `run_errors`, and so is the `file_name` of each part of the log that was skipped.
     """
     spark, log = reports.sparkSession, f"{folder}/run_reports"
     reports.write.mode("append").parquet(log)
     logged = spark.read.schema(REPORT_SCHEMA).option("ignoreCorruptFiles", True).parquet(log)
     history, strays = replay_reports(logged)
     stored, _ = side_by_side(
-        spark, lambda: save_history(history, folder), lambda: store(strays, f"{folder}/run_errors")
+        spark,
+        lambda: save_history(history, folder),
+        lambda: store(union_all([strays, _skipped_files(logged, log)]), f"{folder}/run_errors"),
     )
     return stored
 
 
+def _skipped_files(logged: DataFrame, log: str) -> DataFrame:
+    """The files of the log that do not end as Parquet does; only those without rows are opened."""
+    spark, name = logged.sparkSession, F.col("_metadata.file_name")
+    files = spark.read.format("binaryFile")
+    silent = files.load(log).select(name).subtract(logged.select(name).distinct()).collect()
+    if not silent:
+        return small_table(spark, [], "file_name string")
+    opened = files.load([f"{log}/{file.file_name}" for file in silent])
+    broken = opened.where(~F.endswith("content", F.lit(b"PAR1")))
+    return broken.select(name, F.lit("UNREADABLE_LOG").alias("error_type"))
+
+
 def save_history(history: DataFrame, folder: str) -> DataFrame:
     """Store the history as Parquet for jobs and as CSV for people; return what is stored."""
     stored = store(history, f"{folder}/run_history")
@@ -119,7 +128,10 @@ def _with_last_opened(reports: DataFrame) -> DataFrame:
 
 
 def _settle_unnamed_ends(reports: DataFrame) -> DataFrame:
-    """The `start_event_id` for the `event_id` of each end that names no run."""
+    """The `start_event_id` for the `event_id` of each unnamed end that finds a running run."""
+    unnamed = reports.where("event_type = 'end' AND run_id IS NULL").select("source_system")
+    systems = splittable(unnamed.distinct(), ["source_system"])
+    reports = reports.join(systems, "source_system", "left_semi")
     steps = reports.where("run IS NOT NULL").select(
         "source_system",
         microseconds("event_time").alias("event_time"),
@@ -138,10 +150,14 @@ def _settle_unnamed_ends(reports: DataFrame) -> DataFrame:
 
 
 def _within_reach(steps: DataFrame) -> DataFrame:
-    """Without the open runs that lie deeper than all passed-on ends of their system could dig."""
-    ends = steps.where("depth IS NULL").groupBy("source_system").agg(F.count("*").alias("ends"))
-    counted = lookup(steps, ends, ["source_system"], "inner")
-    return counted.where("depth IS NULL OR depth < ends").select(*steps.columns)
+    """Without the open runs too deep for any end, and the ends too late for any open run."""
+    sizes = steps.groupBy("source_system").agg(
+        F.count_if(F.isnull("depth") | F.col("unnamed")).alias("ends"),
+        F.count_if("running").alias("opened"),
+    )
+    counted = lookup(steps, sizes, ["source_system"], "inner")
+    matters = "depth IS NULL OR depth < IF(running, ends, opened)"
+    return counted.where(matters).select(*steps.columns)
 
 
 def _replay(replay: unnamed_ends.Replay, steps: DataFrame) -> DataFrame:
@@ -169,4 +185,4 @@ def _runs(starts: DataFrame, outcomes: DataFrame) -> DataFrame:
         "updated_at": F.coalesce("finished_at", "started_at"),
     }
     runs = opened.join(outcomes, "start_event_id", "left").withColumns(state)
-    return runs.select(*schemas.column_names(HISTORY_SCHEMA))
+    return runs.select(*schemas.column_names(schemas.RUN_HISTORY))

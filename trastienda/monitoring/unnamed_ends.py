@@ -3,8 +3,8 @@
 It is the last-opened run that is still running, and which runs those are depends on every earlier
 report. No window function expresses that, so the reports are replayed in order. To spread a busy
 source system over the cluster, each task replays one range of reports and settles the ends whose
-run was opened in that range, which is nearly all. Only what crosses a range's border is passed on
-to a second, much shorter replay.
+run was opened in that range. An end that finds nothing running there can only close a run that
+some range left open, and each closes one. So only as many go on to a second, much shorter replay.
 
 This module imports nothing of the package, so that it can be sent to executors by value.
 """
@@ -27,7 +27,8 @@ class Step(NamedTuple):
     """A report that makes a run `running` or not.
 
     An `unnamed` end comes with the last-opened run, which it falls back on if none is running.
-    A run that a range leaves open has `depth` later ones of that range open above it.
+    A run that a range leaves open has `depth` later ones of that range open above it. An end that
+    finds nothing to close in its range comes after `depth` others that dug into the earlier runs.
     """
 
     source_system: str
@@ -62,23 +63,27 @@ def replay_range(steps: Iterable[Step]) -> Iterator[Step]:
     it leaves open, are passed on unsettled: they are all that other ranges can notice of it.
     """
     running: list[Position] = []
-    known_from = None
+    known_from, dug = None, 0
     for step in steps:
         known_from = known_from or step.position
         if step.unnamed and running:
             step = step.settle_on(running[-1])
             yield step
             _apply(step, running)
+        elif step.unnamed and not step.running:
+            yield step._replace(depth=dug)
+            dug += 1
         elif step.unnamed:
-            # It may change any run opened before it, so those are no longer known either.
-            known_from = step.position
+            # It may open any earlier run again, so those are no longer known either.
+            known_from, dug = step.position, 0
             yield step
         elif step.run < known_from:
+            dug = 0 if step.running else dug
             yield step
         else:
             _apply(step, running)
     for depth, run in enumerate(reversed(running)):
-        yield Step(step.source_system, *run, *run, running=True, depth=depth)
+        yield Step(step.source_system, *step.position, *run, running=True, depth=depth)
 
 
 def replay_rest(steps: Iterable[Step]) -> Iterator[Step]:

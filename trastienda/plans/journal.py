@@ -1,20 +1,27 @@
 """The stored state of nightly runs and their tasks: all that a restart needs to know."""
 
+import logging
 import re
 import uuid
+from collections import Counter
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from trastienda import clock
 from trastienda.config import RunPolicy
-from trastienda.monitoring.runs import HISTORY_SCHEMA, RUNNING, SUCCESS, save_history
+from trastienda.monitoring.runs import RUNNING, SUCCESS, save_history
+from trastienda.sources import schemas
+from trastienda.sources.evidence import Evidence
 from trastienda.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 WARNING = "warning"
 
 _RUN_RECORD = "runs/{:08d}.json"
+_LAST_RUN = ("run_id", "run_status", "updated_at", "records_processed")
 
 
 class RunConflictError(RuntimeError):
@@ -37,11 +44,12 @@ class TaskState:
 class RunJournal:
     """The journal of one run. Runs are numbered, and taking the next number is the lock."""
 
-    def __init__(self, spark: SparkSession, folder: str, run_id: str) -> None:
+    def __init__(self, folder: str, evidence: Evidence, run_id: str) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", run_id):
             raise ValueError(f"{run_id!r} cannot name a run's folder")
-        self.spark = spark
-        self.folder = Folder(spark, folder)
+        self.spark = evidence.spark
+        self.folder = Folder(self.spark, folder)
+        self.evidence = evidence
         self.run_id = run_id
         self._run: dict = {}
         self._holder = uuid.uuid4().hex
@@ -53,7 +61,11 @@ class RunJournal:
     def claim(self, policy: RunPolicy) -> None:
         """Make this the one active run: a new one, or the latest one taken up again."""
         runs = self.folder.last_number(_RUN_RECORD)
-        latest = self.folder.read_record(_RUN_RECORD.format(runs)) or {}
+        try:
+            latest = self.folder.read_record(_RUN_RECORD.format(runs)) or {}
+        except ValueError as error:
+            log.warning("The latest run's record is unreadable and is left out: %s", error)
+            latest = {}
         if latest.get("run_id") == self.run_id:
             self._run = latest
             self._update(run_status=RUNNING, finished_at=None, duration_seconds=None)
@@ -88,9 +100,19 @@ class RunJournal:
         self.save_history()
 
     def save_history(self) -> DataFrame:
-        """Store all runs so far as the run history table, and return it."""
-        runs = self.spark.read.json(self.folder / "runs", HISTORY_SCHEMA)
-        return save_history(runs, self.folder.address)
+        """Store the runs whose records are readable as a table and as evidence; return them."""
+        reader = self.spark.read.option("ignoreCorruptFiles", True)
+        records = reader.json(self.folder / "runs", schemas.RUN_HISTORY)
+        history = save_history(records.dropna(subset="start_event_id"), self.folder.address)
+        runs = sorted(history.collect())
+        by_status = Counter(run.run_status for run in runs)
+        summary = {
+            **{f"{status} runs": count for status, count in by_status.most_common()},
+            "unreadable runs": self._run["start_event_id"] - len(runs),
+            **{f"last {name}": runs[-1][name] for name in _LAST_RUN},
+        }
+        self.evidence.record("run_history", runs, summary)
+        return history
 
     def task(self, name: str) -> TaskState:
         return TaskState(**self.folder.read_record(self._task_record(name)) or {})

@@ -50,7 +50,7 @@ def publish_gold(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame
     publication = Publication(_examined_lake(spark, data_dir))
     for _ in range(runs):
         publication.publish()
-    return publication.datasets()
+    return publication.current().datasets()
 
 
 def _build(source: InputTables, lake: Lake) -> None:

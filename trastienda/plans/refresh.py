@@ -8,7 +8,8 @@ from trastienda.layers import builds
 from trastienda.layers.lake import Lake
 from trastienda.operators.frames import small_table
 from trastienda.quality import checks
-from trastienda.session import side_by_side
+from trastienda.session import in_parallel, side_by_side
+from trastienda.sources import schemas
 from trastienda.sources.csv_files import CsvExtracts
 from trastienda.sources.tables import TableSet
 
@@ -23,15 +24,14 @@ def full_refresh(spark: SparkSession, config: Config, source: TableSet | None =
     lake = Lake(spark, config.folders)
     builds.build_silver(source, lake.silver)
     builds.build_gold(lake.silver, lake.gold, config.business_rules)
-    report, silver, gold = side_by_side(
+    report, bronze, silver, gold = side_by_side(
         spark,
         lambda: checks.quality_report(source, lake, config.quality),
+        lambda: in_parallel(spark, lambda name: source.read(name).count(), schemas.SOURCE),
         lake.silver.row_counts,
         lake.gold.row_counts,
     )
-
-    # Silver keeps every source row, so the extracts need not be parsed again to count them.
-    stored = {"bronze": silver, "silver": silver, "gold": gold}
+    stored = {"bronze": bronze, "silver": silver, "gold": gold}
     tables = small_table(
         spark,
         [(layer, name, rows) for layer, counts in stored.items() for name, rows in counts.items()],

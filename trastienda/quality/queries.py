@@ -27,7 +27,7 @@ def check_row_counts(
     spark: SparkSession, data_dir: str, rules: QualityRules = REPORT_ONLY
 ) -> DataFrame:
     """Source tables against minimum volumes, and Gold tables against expected counts."""
-    warehouse = Warehouse.over(spark, data_dir)
+    warehouse = Warehouse.over(spark, data_dir).with_sales_stored()
     source = {name: warehouse.raw(name) for name in rules.minimum_rows}
     gold = warehouse.gold_tables(rules.exact_rows)
     return union_all(checks.check_row_counts(source, gold, rules))
@@ -35,20 +35,20 @@ def check_row_counts(
 
 def check_referential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the facts point only to customers, products, stores and sales that exist."""
-    warehouse = Warehouse.over(spark, data_dir)
+    warehouse = Warehouse.over(spark, data_dir).with_sales_stored()
     gold = warehouse.gold_tables(name for name in checks.LINKED_TABLES if name != "dim_productos")
     return union_all(checks.check_foreign_keys(gold | {"dim_productos": warehouse.catalogue}))
 
 
 def check_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the six business rules of the Gold layer."""
-    gold = Warehouse.over(spark, data_dir).gold_tables(checks.RULED_TABLES)
+    gold = Warehouse.over(spark, data_dir).with_sales_stored().gold_tables(checks.RULED_TABLES)
     return union_all(checks.check_business_rules(gold))
 
 
 def expectation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared column expectations of the Gold tables."""
-    gold = Warehouse.over(spark, data_dir).gold_tables(suites.GOLD_SUITES)
+    gold = Warehouse.over(spark, data_dir).with_sales_stored().gold_tables(suites.GOLD_SUITES)
     return suites.run_suites(gold, Evidence.temporary(spark), gate=False)
 
 
@@ -59,7 +59,7 @@ def load_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations in the Gold facts, by type and severity."""
-    facts = Warehouse.over(spark, data_dir).gold_tables(errors.ERROR_RULES)
+    facts = Warehouse.over(spark, data_dir).with_sales_stored().gold_tables(errors.ERROR_RULES)
     return errors.record_errors(facts, Lake.temporary(spark))
 
 

@@ -2,8 +2,9 @@
 
 import os
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,8 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 
+_OWN_SCRATCH = "trastienda.scratch"
+
 # Settings that have to be made before Spark starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,6 +33,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, so such a stage is faster operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Listing the days of a few years takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 
@@ -76,11 +81,24 @@ def work_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or scratch_folder(spark, "trial")
 
 
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch folders that the block and its parallel jobs make, and free them after."""
+    context, folder = spark.sparkContext, temporary_folder(spark, "job")
+    outer = context.getLocalProperty(_OWN_SCRATCH)
+    context.setLocalProperty(_OWN_SCRATCH, folder.address)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_OWN_SCRATCH, outer)
+        folder.remove()
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
-        return root
+        return context.getLocalProperty(_OWN_SCRATCH) or root
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="trastienda-"))

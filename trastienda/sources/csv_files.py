@@ -1,9 +1,11 @@
 """CSV that survives awkward text: commas, quotes, backslashes, line breaks and outer blanks."""
 
 from collections.abc import Collection, Iterable
+from functools import cache, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trastienda.config import Config
 from trastienda.session import in_parallel
@@ -35,16 +37,24 @@ def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = Tr
     return reader.options(multiLine=line_breaks, enforceSchema=False, mode="FAILFAST").csv(path)
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value runs over the end of a line, which leaves it an unpaired quote."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 class CsvExtracts(FolderTables):
     """The source tables as CSV: one file or folder for each, named like `MSTR_TIENDAS.csv`.
 
-    Name a table in `single_line` if none of its values holds a line break. Spark can then split
-    even one huge file of it over the cluster.
+    Spark can split even one huge file over the cluster, unless a value holds a line break. Each
+    table is therefore searched for one first, in parallel; those named in `single_line` are
+    trusted to have none. A table that has one is read by one task for each file.
     """
 
     def __init__(self, spark: SparkSession, folder: str, single_line: Collection[str] = ()) -> None:
         super().__init__(spark, folder, schemas.SOURCE)
         self.single_line = single_line
+        self._has_line_breaks = cache(partial(has_line_breaks, spark))
 
     @classmethod
     def configured(cls, spark: SparkSession, config: Config) -> Self:
@@ -54,7 +64,8 @@ class CsvExtracts(FolderTables):
         return self.folder.exists(_file_name(name))
 
     def read(self, name: str) -> DataFrame:
-        path, line_breaks = self.folder / _file_name(name), name not in self.single_line
+        path = self.folder / _file_name(name)
+        line_breaks = name not in self.single_line and self._has_line_breaks(path)
         return read_csv(self.spark, path, self.declared[name], line_breaks)
 
     def export(self, source: TableSet, names: Iterable[str] = tuple(schemas.SOURCE)) -> None:
@@ -64,6 +75,7 @@ class CsvExtracts(FolderTables):
             write_csv(source.read(name), self.folder / _file_name(name))
 
         in_parallel(self.spark, export_table, names)
+        self._has_line_breaks.cache_clear()
 
 
 def _file_name(table: str) -> str:

@@ -14,8 +14,8 @@ from trastienda.sources import schemas
 from trastienda.sources.csv_files import read_csv
 from trastienda.sources.tables import FolderTables
 
-# Each table is named after the job that writes it. It has a row for each table or rule, so its
-# size does not depend on the data.
+# Each table is named after the job that writes it. It has a row for each table, rule or run, so
+# its size does not depend on the data.
 EVIDENCE = {
     "source_db_load": "source_table string, db_table string, row_count bigint",
     "bronze_ingest": schemas.FEEDS["ctl_ingest_log"],
@@ -34,6 +34,7 @@ EVIDENCE = {
     "volume_alert": """
         batch_id string, table_name string, records_processed bigint, expected double,
         diff_pct double""",
+    "run_history": schemas.RUN_HISTORY,
     "execution_report": "section string, available boolean, entries bigint, problems bigint",
     "run_notification": """
         checks_total bigint, checks_passed bigint, checks_failed bigint,
@@ -71,6 +72,11 @@ class Evidence(FolderTables):
     def summarise(self, name: str, summary: Mapping[str, object]) -> None:
         self.folder.write_text(f"{name}.txt", as_text(name, summary))
 
+    def summary(self, name: str) -> dict[str, str]:
+        """The figures that `summarise` stored, as text."""
+        _, *lines = self.folder.read_text(f"{name}.txt").splitlines()
+        return dict(line.split(": ", 1) for line in lines)
+
 
 def as_text(title: str, figures: Mapping[str, object]) -> str:
     """A dated heading, and one line for each figure."""

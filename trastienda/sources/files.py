@@ -28,6 +28,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.address}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The address with its scheme, for clients that do not know Spark's default storage."""
+        return self._storage.makeQualified(self._to_path(self.address)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._storage.exists(self._path(name))
 
@@ -59,6 +64,10 @@ class Folder:
         stream = self._storage.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+                raise ValueError(f"{self / name} is damaged") from error
+            raise
         finally:
             stream.close()
 

@@ -13,6 +13,11 @@ _MEMBER = """
     id_miembro bigint, fec_registro string, id_ciudad string, genero string, rango_edad string,
     canal_pref string, activo string, fec_ultima_compra string"""
 
+_COUNT = """
+    id_snapshot bigint, art_id bigint, id_tienda bigint, fec_snapshot string, stock_fisico string,
+    stock_transito string, stock_reservado string, stock_minimo_config string,
+    stock_maximo_config string"""
+
 AUDIT = "ingestion_timestamp timestamp_ntz, source_system string, batch_id string"
 
 # The seven tables that the operational systems deliver in full.
@@ -29,20 +34,22 @@ SOURCE = {
         metros_cuadrados bigint, activo string, fec_apertura string""",
     "crm_miembros": _MEMBER,
     "trans_ventas": _SALE,
-    "inv_stock_diario": """
-        id_snapshot bigint, art_id bigint, id_tienda bigint, fec_snapshot string,
-        stock_fisico string, stock_transito string, stock_reservado string,
-        stock_minimo_config string, stock_maximo_config string""",
+    "inv_stock_diario": _COUNT,
     "post_devoluciones": """
         id_devolucion bigint, id_trans_origen bigint, art_id bigint, id_tienda bigint,
         fec_devolucion string, qty_devuelta string, motivo_cod string, canal_devolucion string,
         estado_devolucion string, vr_reembolso string""",
 }
 
-# Inputs that arrive piece by piece: audited loads, dropped files, control logs and web traffic.
+# Inputs that arrive piece by piece: audited loads, receipts, requests, files, logs and clicks.
 FEEDS = {
     "bronze_ventas": f"{_SALE}, {AUDIT}",
     "bronze_miembros": f"{_MEMBER}, {AUDIT}",
+    "bronze_stock": f"{_COUNT}, {AUDIT}",
+    "inv_recepciones": """
+        id_recepcion bigint, art_id bigint, id_tienda bigint, fec_pedido string,
+        fec_recepcion string, qty_recibida string""",
+    "crm_borrados": "id_solicitud bigint, id_miembro bigint, fec_solicitud string",
     "landing_ventas": "file_name string, line_no bigint, raw_line string",
     "ctl_run_events": """
         event_id bigint, source_system string, run_id string, event_type string,
@@ -134,6 +141,12 @@ GOLD = {
         ventas_netas double, unidades_vendidas double, transacciones bigint""",
 }
 
+RUN_HISTORY = """
+    start_event_id bigint, source_system string, run_id string, run_status string,
+    execution_mode string, orchestrator string, started_at timestamp_ntz,
+    finished_at timestamp_ntz, duration_seconds double, tables_processed bigint,
+    records_processed bigint, updated_at timestamp_ntz"""
+
 
 def column_types(schema: str) -> dict[str, str]:
     """The type of each column of a flat schema, in order."""

@@ -96,7 +96,8 @@ class Layer(FolderTables):
 
     def write(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> None:
         """Replace the table, partitions and all, with the declared columns of `df`."""
-        writer = df.selectExpr(*schemas.column_names(self.declared[name])).write.mode("overwrite")
+        columns = dict.fromkeys([*schemas.column_names(self.declared[name]), *partition_by])
+        writer = df.selectExpr(*columns).write.mode("overwrite")
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
         writer.parquet(self.folder / name)
 

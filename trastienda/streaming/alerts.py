@@ -9,7 +9,7 @@ from trastienda.functions.dates import moment, time_slot
 from trastienda.monitoring.runs import FAILED
 from trastienda.operators.joins import lookup
 from trastienda.sources.versioned import by_id_range
-from trastienda.streaming.job import MergingJob
+from trastienda.streaming.job import MergingJob, has_batch
 
 FAILURE, TIMEOUT = "FAILED", "TIMEOUT"
 RUN_TIMEOUT = timedelta(minutes=60)
@@ -54,7 +54,8 @@ class RunAlertsStream(MergingJob):
         partitions = self.alerts.partitions_of(nearby)
         (now,) = rows.agg(F.greatest(F.max("event_time"), self._now()).cast("string")).first()
 
-        self.ends.append(rows.where("event_type = 'end'"))
+        if not has_batch(self.ends, batch_no):
+            self.ends.append(rows.where("event_type = 'end'"), batch_no=batch_no)
         raised = rows.where("alert IS NOT NULL").select(*self.alerts.columns)
         alerts = raised.unionByName(self.alerts.read(partitions)).distinct()
         self.alerts.replace(partitions, _uncleared(alerts, self.ends.read(partitions)), now=now)

@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trastienda.operators.frames import cached
 from trastienda.sources.versioned import Partitioning, VersionedTable
 
 
@@ -54,10 +55,14 @@ class MergingJob(StreamJob):
         """Store one micro-batch of prepared rows. After a crash it comes again, wherever it was."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.prepare(stream).writeStream.foreachBatch(self.apply)
+        def read_once(rows: DataFrame, batch_no: int) -> None:
+            with cached(rows):
+                self.apply(rows, batch_no)
 
-    def table(self, name: str, schema: str, partitioning: Partitioning) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, partitioning)
+        return self.prepare(stream).writeStream.foreachBatch(read_once)
+
+    def table(self, name: str, schema: str, layout: Partitioning, **options: int) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, layout, **options)
 
 
 def has_batch(table: VersionedTable, batch_no: int) -> bool:

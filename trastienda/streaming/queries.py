@@ -3,8 +3,11 @@
 Given the same `folder` again, a job resumes and takes in only the files that have arrived since.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from trastienda.config import DEFAULT_LOADS, LoadPolicy
 from trastienda.layers.warehouse import Warehouse
 from trastienda.session import work_folder
 from trastienda.sources.tables import InputTables
@@ -17,59 +20,70 @@ from trastienda.streaming.stock import StockPositionStream
 
 
 def stream_bronze_ingest(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads: LoadPolicy = DEFAULT_LOADS
 ) -> DataFrame:
     """Every row of the arriving sales files, unchanged and audited, exactly once."""
     job = BronzeStream(spark, work_folder(spark, folder), "trans_ventas")
-    return job.catch_up(InputTables(spark, data_dir).stream("trans_ventas"))
+    return job.catch_up(InputTables(spark, data_dir).stream("trans_ventas", loads.files_per_batch))
 
 
-def stream_fact_ventas(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_fact_ventas(
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads: LoadPolicy = DEFAULT_LOADS
+) -> DataFrame:
     """The sales fact fed from a stream, without the sales that were sent again."""
     inputs = InputTables(spark, data_dir)
-    job = SalesFactStream(work_folder(spark, folder), Warehouse(inputs))
-    return job.catch_up(inputs.stream("trans_ventas"))
+    job = SalesFactStream(work_folder(spark, folder), Warehouse(inputs), loads.ids_per_partition)
+    return job.catch_up(inputs.stream("trans_ventas", loads.files_per_batch))
 
 
-def stream_hourly_sales(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_hourly_sales(
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads: LoadPolicy = DEFAULT_LOADS
+) -> DataFrame:
     """Sales of each store by the hour of sale."""
     inputs = InputTables(spark, data_dir)
-    job = HourlySalesStream(work_folder(spark, folder), Warehouse(inputs))
-    return job.catch_up(inputs.stream("trans_ventas"))
+    job = HourlySalesStream(work_folder(spark, folder), Warehouse(inputs), loads.ids_per_partition)
+    return job.catch_up(inputs.stream("trans_ventas", loads.files_per_batch))
 
 
-def stream_daily_kpi(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_daily_kpi(
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads: LoadPolicy = DEFAULT_LOADS
+) -> DataFrame:
     """Daily KPIs over the nightly loads, each sale counting in its latest version."""
     inputs = InputTables(spark, data_dir)
     job = DailyKpiStream(work_folder(spark, folder), Warehouse(inputs))
-    return job.catch_up(inputs.stream("bronze_ventas"))
+    return job.catch_up(inputs.stream("bronze_ventas", loads.files_per_batch))
 
 
 def stream_late_sales(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """How many rows of each load were on time, behind the watermark, or invalid."""
+    # The files of a backlog need not be in the order of their loads, so it is taken in at once.
     job = LateSalesStream(spark, work_folder(spark, folder))
     return job.catch_up(InputTables(spark, data_dir).stream("bronze_ventas"))
 
 
 def stream_returns_match(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads: LoadPolicy = DEFAULT_LOADS
 ) -> DataFrame:
     """Each return, matched with its sale if it came within 30 days."""
-    stream = InputTables(spark, data_dir).stream
-    job = ReturnsMatchStream(spark, work_folder(spark, folder))
+    stream = partial(InputTables(spark, data_dir).stream, files_per_batch=loads.files_per_batch)
+    folder = work_folder(spark, folder)
+    job = ReturnsMatchStream(spark, folder, ids_per_partition=loads.ids_per_partition)
     return job.catch_up(sales_and_returns(stream("trans_ventas"), stream("post_devoluciones")))
 
 
 def stream_stock_position(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads: LoadPolicy = DEFAULT_LOADS
 ) -> DataFrame:
     """The latest count of each article and store, with its cover and stock-out alert."""
     inputs = InputTables(spark, data_dir)
     job = StockPositionStream(work_folder(spark, folder), Warehouse(inputs).sales)
-    return job.catch_up(inputs.stream("inv_stock_diario"))
+    return job.catch_up(inputs.stream("inv_stock_diario", loads.files_per_batch))
 
 
-def stream_run_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_run_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads: LoadPolicy = DEFAULT_LOADS
+) -> DataFrame:
     """Alerts for runs that failed or reported no end within an hour."""
     job = RunAlertsStream(spark, work_folder(spark, folder))
-    return job.catch_up(InputTables(spark, data_dir).stream("ctl_run_events"))
+    reports = InputTables(spark, data_dir).stream("ctl_run_events", loads.files_per_batch)
+    return job.catch_up(reports)

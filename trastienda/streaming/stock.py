@@ -21,20 +21,15 @@ class StockPositionStream(MergingJob):
     A store sends its counts together, so the table is partitioned by store.
     """
 
-    def __init__(
-        self,
-        folder: str,
-        sales: DataFrame,
-        rules: BusinessRules = DEFAULT_RULES,
-        stores_per_partition: int = 64,
-    ) -> None:
+    def __init__(self, folder: str, sales: DataFrame, rules: BusinessRules = DEFAULT_RULES) -> None:
         super().__init__(sales.sparkSession, folder)
         self.rules = rules
         self.recent_units = materialise(recent_units(sales, rules))
         self.positions = self.table(
             "positions",
             schemas.subset(schemas.GOLD["fact_inventario"], _POSITION),
-            by_id_range("id_tienda", stores_per_partition),
+            by_id_range("id_tienda", width=1),
+            writers=1,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
