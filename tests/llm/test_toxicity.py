@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.texts import LONG_TEXT, ODD_ROWS, prose
+from tests.llm.texts import LONG_TEXT, ODD_ROWS, edited, prose
 from trastienda.llm import queries
 from trastienda.llm.arrays import bounds_of
 from trastienda.llm.block_max import BlockMaxIndex, Vectors
@@ -58,6 +58,13 @@ def test_scores_come_with_evidence_and_odd_rows_are_harmless(spark, corpus):
     assert 0 < by_id[901].score == by_id[902].score and by_id[901].neighbours == []
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_telling(spark, corpus):
+    rows = [(n, abusive(n) if n % 4 == 0 else prose(n, 40)) for n in range(200)]
+    rows += [(1_000 + 4 * n, edited(f"{prose(999, 300)} grok", n)) for n in range(100)]
+    labels = small_table(spark, [(n, int(n % 4 == 0)) for n, _ in rows], "doc_id long, toxic int")
+    assert sorted(fit_toxicity_model(corpus(rows), labels).terms.to_pylist()) == sorted(INSULTS)
+
+
 def test_without_examples_there_is_no_opinion(spark, corpus):
     model = fit_toxicity_model(corpus([]), small_table(spark, [], "doc_id long, toxic int"))
     assert model.score(corpus([])).collect() == []

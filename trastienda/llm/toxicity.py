@@ -11,12 +11,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trastienda.llm.arrays import bounds_of, from_lists, owners, sums, to_lists
+from trastienda.llm.arrays import bounds_of, from_lists, mix, owners, sums, to_lists
 from trastienda.llm.block_max import BlockMaxIndex, Vectors
 from trastienda.llm.logistic import fit_logistic, sigmoid
+from trastienda.llm.shingles import ShingleSets
 from trastienda.llm.tasks import Columns, map_slices, texts_of
 from trastienda.llm.words import count_pairs, folded_words
 from trastienda.operators.frames import staged
@@ -27,6 +28,7 @@ MIN_CHI_SQUARED = 23.9
 MIN_TERM_EXAMPLES = 5
 # Cutting words short stands in for a stemmer, in any language that inflects by endings.
 STEM_LETTERS = 5
+COPY_SHINGLE_WORDS, MIN_HASHES = 5, 3
 
 _COUNTS = "doc_id long, n_terms long, terms array<long>, counts array<long>"
 _SCORES = (
@@ -106,15 +108,16 @@ def fit_toxicity_model(
 
     `labels` has `doc_id` and `toxic` (0 or 1). Labels with a null, or without a document, are
     ignored; an id with several labels is toxic if any says so, and one with several texts counts
-    with the last in sort order. Document frequencies come from all of `docs`. The votes are
-    calibrated by logistic regression, each example being judged by the others. Without examples
-    every score is 0.5.
+    with the last in sort order. Copies and near copies are one example. Document frequencies come
+    from all of `docs`. The votes are calibrated by logistic regression, each example being judged
+    by the others. Without examples every score is 0.5.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = texts_of(docs).join(F.broadcast(drawn), "doc_id")
-    with staged(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))) as examples:
+    labelled = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    with staged(labelled) as sample, staged(_without_copies(sample)) as examples:
         terms = _telling_terms(examples, max_terms)
         idf = _inverse_frequencies(docs, terms)
 
@@ -132,6 +135,27 @@ def fit_toxicity_model(
     return replace(model, calibration=fit_logistic(features, model.is_toxic.astype(float), RIDGE))
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The examples that share no min-hash with an earlier one of their label.
+
+    Copies are no independent evidence: every word of a much copied toxic text would seem telling.
+    """
+
+    def sign(batch: pa.RecordBatch) -> Columns:
+        sets = ShingleSets(batch["text"], COPY_SHINGLE_WORDS)
+        hashes = np.zeros((MIN_HASHES, len(batch)), np.uint64)
+        for seed, row in enumerate(hashes):
+            values = mix(sets.values + np.uint64(seed))
+            row[sets.sizes > 0] = np.minimum.reduceat(values, sets.bounds[:-1][sets.sizes > 0])
+        repeated = batch.select(["doc_id", "toxic"]).take(np.tile(range(len(batch)), MIN_HASHES))
+        return {**repeated.to_pydict(), "min_hash": hashes.ravel().view(np.int64)}
+
+    signed = map_slices(examples, sign, "doc_id long, toxic boolean, min_hash long")
+    first = F.min("doc_id").over(Window.partitionBy("toxic", "min_hash"))
+    copies = signed.withColumn("first", first).where("first < doc_id").select("doc_id")
+    return examples.join(copies, "doc_id", "left_anti")
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """The terms whose presence says most clearly that an example is toxic."""
 
@@ -151,10 +175,11 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     excess = toxic - present * n_toxic / max(n_all, 1) - 0.5
     margins = present * (n_all - present) * n_toxic * (n_all - n_toxic)
     chi_squared = F.try_divide(n_all**3 * excess * F.abs(excess), margins)
+    is_mostly_toxic = (toxic >= MIN_TERM_EXAMPLES) & (2 * toxic > present)
     chosen = (
         map_slices(examples, count, "term string, toxic double, harmless double")
         .groupBy("term")
-        .agg(F.when(toxic >= MIN_TERM_EXAMPLES, chi_squared).alias("chi_squared"))
+        .agg(F.when(is_mostly_toxic, chi_squared).alias("chi_squared"))
         .where(F.col("chi_squared") >= MIN_CHI_SQUARED)
         .orderBy(F.desc("chi_squared"), "term")
         .limit(max_terms)
