@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import LONG_TEXT
@@ -64,10 +65,19 @@ def test_no_messages_give_no_conversations(spark):
     assert linked(spark, []) == []
 
 
-def test_deep_wide_and_random_trees_are_walked_depth_first(spark):
+def test_messages_of_one_turn_and_role_stay_apart_in_a_fixed_order(spark):
+    rows = [(1, 0, "user", text) for text in ("One.", "Two.", "> One.\nTwo.", "Two.")]
+    forwards = linked(spark, rows)
+    assert sorted(m.text for m in forwards) == ["One.", "Two.", "Two."]
+    assert linked(spark, rows[::-1]) == forwards
+
+
+@pytest.mark.parametrize("messages_per_row", [127, 128])
+def test_deep_wide_and_random_trees_are_walked_depth_first(spark, messages_per_row):
     chance, numbers = random.Random(11), range(1, 129)
     shapes = {1: lambda n: n - 1, 2: lambda n: 1, 3: lambda n: chance.randint(1, n - 1)}
     rows = [(c, 128, n, of(n) if n > 1 else None) for c, of in shapes.items() for n in numbers]
+    rows += [(4, 4, 1, None), (4, 4, 2, 1), (4, 4, 3, 1), (4, 4, 4, 2)]
     replies = defaultdict(list)
     for conversation, _, number, parent in rows:
         replies[conversation, parent].append(number)
@@ -77,6 +87,8 @@ def test_deep_wide_and_random_trees_are_walked_depth_first(spark):
             yield number, depth
             yield from walk(conversation, number, depth + 1)
 
-    expected = {(c, n, p, depth) for c in shapes for p, (n, depth) in enumerate(walk(c, None, 0))}
+    trees = {conversation for conversation, *_ in rows}
+    expected = {(c, n, p, depth) for c in trees for p, (n, depth) in enumerate(walk(c, None, 0))}
     schema = "conv_id long, n_messages long, message_no long, reply_to long"
-    assert set(map(tuple, depth_first(small_table(spark, rows, schema)).collect())) == expected
+    placed = depth_first(small_table(spark, rows, schema), messages_per_row).collect()
+    assert sorted(map(tuple, placed)) == sorted(expected)

@@ -1,6 +1,8 @@
 """Conversations in reply order and without quotes, from messages that quote each other.
 
-Nothing here gathers a conversation in one task, so one may hold any share of the messages.
+Messages are parsed once, in the scan. Numbering, linking and ordering then work on hashes and
+numbers alone, and a text is shuffled at most once, without its quotes. No long conversation is
+gathered in one task, so one may hold any share of the messages.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +10,8 @@ from pyspark.sql import functions as F
 
 from trastienda.llm.expressions import let, split_where
 from trastienda.llm.reply_trees import depth_first
-from trastienda.llm.tasks import text_or_empty
-from trastienda.operators.frames import materialise
+from trastienda.llm.tasks import text_hash, text_or_empty
+from trastienda.operators.frames import materialise, staged
 from trastienda.operators.joins import lookup
 from trastienda.operators.ordered import with_rank
 
@@ -34,29 +36,23 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     of all its quotes, and its `text` without quotes and the lines that introduce them.
 
     Repeated rows count once, and rows without a conversation are left out. A null text is empty.
-    Null turns come last, and equal turns are ordered by role and text. Texts are read whole, no
-    rows give no rows, and other columns are ignored.
+    Null turns come last, and equal turns are ordered by role and a hash of the text. Texts are
+    read whole, no rows give no rows, and other columns are ignored.
     """
     rows = messages.select("conv_id", "turn", "role", text_or_empty()).dropna(subset="conv_id")
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    numbered = with_rank(rows.distinct(), ["conv_id"], order)
-    numbered = numbered.withColumnsRenamed({"rank": "message_no", "group_rows": "n_messages"})
-    parsed = numbered.withColumn("lines", quote_levels(F.col("text")))
-
-    quoted = F.min_by("source", F.struct("level", -F.col("weight"), -F.col("source")))
-    sources = F.array_sort(F.collect_list(F.struct("level", F.col("source").alias("message_no"))))
-    quoting = _quoted_sources(parsed).groupBy(*_MESSAGE)
-    quoting = quoting.agg(quoted.alias("quoted"), sources.alias("sources"))
-    previous = F.nullif(F.col("message_no") - 1, F.lit(0))
-    found_by = F.when(F.isnotnull("quoted"), "quote").when(previous.isNotNull(), "turn")
-    linked = materialise(
-        parsed.withColumn("text", own_text(F.col("lines")))
-        .drop("lines")
-        .join(quoting, _MESSAGE, "left")
-        .withColumns({"reply_to": F.coalesce("quoted", previous), "found_by": found_by})
-        .withColumn("sources", F.coalesce("sources", F.array()))
+    parsed = materialise(
+        rows.withColumn("lines", quote_levels(F.col("text"))).select(
+            *("conv_id", "turn", "role", text_hash()),
+            F.monotonically_increasing_id().alias("row_no"),
+            own_text(F.col("lines")).alias("text"),
+            passages(F.col("lines")).alias("passages"),
+        )
     )
-    return linked.join(depth_first(linked), _MESSAGE).select(
+    with staged(_numbered(parsed)) as numbered:
+        hashed = numbered.join(parsed.select("row_no", "passages"), "row_no")
+        linked = materialise(_with_replies(numbered, _quoted_sources(hashed)))
+    placed = linked.join(depth_first(linked), _MESSAGE)
+    return placed.join(parsed.select("row_no", "text"), "row_no").select(
         *("conv_id", "position", "depth", "message_no", "turn", "role"),
         *("reply_to", "found_by", "sources", "text"),
     )
@@ -111,9 +107,30 @@ def passages(lines: Column) -> Column:
     return F.filter(found, lambda passage: passage["weight"] > 0)
 
 
-def _quoted_sources(parsed: DataFrame) -> DataFrame:
+def _numbered(parsed: DataFrame) -> DataFrame:
+    """Each distinct message with its `message_no`, and the `row_no` of one of its copies."""
+    distinct = parsed.groupBy("conv_id", "turn", "role", "text_hash")
+    distinct = distinct.agg(F.min("row_no").alias("row_no"))
+    ranked = with_rank(distinct, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text_hash"])
+    return ranked.withColumnsRenamed({"rank": "message_no", "group_rows": "n_messages"})
+
+
+def _with_replies(numbered: DataFrame, quotes: DataFrame) -> DataFrame:
+    quoted = F.min_by("source", F.struct("level", -F.col("weight"), -F.col("source")))
+    sources = F.array_sort(F.collect_list(F.struct("level", F.col("source").alias("message_no"))))
+    quoting = quotes.groupBy(*_MESSAGE).agg(quoted.alias("quoted"), sources.alias("sources"))
+    previous = F.nullif(F.col("message_no") - 1, F.lit(0))
+    found_by = F.when(F.isnotnull("quoted"), "quote").when(previous.isNotNull(), "turn")
+    return (
+        numbered.join(quoting, _MESSAGE, "left")
+        .withColumns({"reply_to": F.coalesce("quoted", previous), "found_by": found_by})
+        .withColumn("sources", F.coalesce("sources", F.array()))
+    )
+
+
+def _quoted_sources(messages: DataFrame) -> DataFrame:
     """For each message and `level`, the `weight` of what it quotes from each `source`."""
-    hashed = materialise(parsed.select(*_MESSAGE, F.inline_outer(passages(F.col("lines")))))
+    hashed = messages.select(*_MESSAGE, F.inline("passages"))
     keys = ["conv_id", "digest"]
     originals = hashed.where("level = 0").groupBy(*keys).agg(F.min("message_no").alias("source"))
     return (

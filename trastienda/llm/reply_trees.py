@@ -1,8 +1,10 @@
-"""Depth-first order in trees of any height and width, by ranking their Euler tours.
+"""Depth-first order in trees of any height and width.
 
-A walk round a tree enters and leaves each message once. Each such *event* knows the one before it.
-Pointer jumping then sums along the walk in a number of joins that grows with the logarithm of the
-tree's size. No two events have the same predecessor, so no join has a hot key.
+A small tree fits into one row, where its paths from the root are sorted. A larger one is ranked by
+its Euler tour, which gives the same order without ever gathering it. A walk round a tree enters and
+leaves each message once. Each such *event* knows the one before it. Pointer jumping then sums along
+the walk in a number of joins that grows with the logarithm of the tree's size. No two events have
+the same predecessor, so no join has a hot key.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +13,42 @@ from pyspark.sql import functions as F
 from trastienda.operators.frames import materialise, release, union_all
 from trastienda.operators.ordered import with_preceding
 
+MESSAGES_PER_ROW = 512
 
-def depth_first(messages: DataFrame) -> DataFrame:
+
+def depth_first(messages: DataFrame, messages_per_row: int = MESSAGES_PER_ROW) -> DataFrame:
     """`conv_id`, `message_no`, `position` and `depth`; siblings keep the order of their numbers.
 
-    `messages` has `conv_id`, its `n_messages`, a `message_no` from 1, and the number that it is a
-    `reply_to`, which is null for one message of each conversation.
+    The stored `messages` have `conv_id`, its `n_messages`, a `message_no` from 1, and the smaller
+    number that they are a `reply_to`, which is null for the first of each conversation.
+    `messages_per_row` moves work between the two methods and has no effect on the result.
     """
+    fits = F.col("n_messages") <= messages_per_row
+    small, large = _by_paths(messages.where(fits)), messages.where(~fits)
+    return small if large.isEmpty() else small.unionByName(_by_tour(large))
+
+
+def _by_paths(messages: DataFrame) -> DataFrame:
+    def extend(paths: Column, link: Column) -> Column:
+        above = F.coalesce(F.get(paths, (link["reply_to"] - 1).cast("int")), F.array())
+        return F.concat(paths, F.array(F.concat(above, F.array(link["message_no"]))))
+
+    links = F.sort_array(F.collect_list(F.struct("message_no", "reply_to"))).alias("links")
+    paths = F.aggregate("links", F.array().cast("array<array<long>>"), extend)
+    return (
+        messages.groupBy("conv_id")
+        .agg(links)
+        .select("conv_id", F.posexplode(F.sort_array(paths)).alias("position", "path"))
+        .select(
+            "conv_id",
+            F.element_at("path", -1).alias("message_no"),
+            F.col("position").cast("long"),
+            (F.size("path") - 1).cast("long").alias("depth"),
+        )
+    )
+
+
+def _by_tour(messages: DataFrame) -> DataFrame:
     stages, finished, reach = [materialise(_events(messages))], [], 1
     longest = stages[0].select(F.max("n_events")).first()[0] or 0
     while reach < longest:
