@@ -13,11 +13,15 @@ from tests.awkward import AwkwardChain
 from tests.rows import deliver
 from trastienda.config import REPORT_ONLY, Config, Folders, RunPolicy
 from trastienda.layers.warehouse import Warehouse
-from trastienda.session import build_session, local_settings
+from trastienda.session import LOCAL_JAVA_OPTIONS, build_session, local_settings
 from trastienda.sources import schemas
 from trastienda.sources.files import Folder
 
+# On tables this small, the JVM's optimising compiler costs more time than it saves.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 SETTINGS = {
+    "spark.driver.extraJavaOptions": f"{LOCAL_JAVA_OPTIONS} {QUICK_COMPILER}",
     "spark.sql.shuffle.partitions": "4",
     # Keep even tiny tables in several partitions, so that work across their borders is tested.
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -37,6 +37,9 @@ RUNTIME_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
+# A batch job wants throughput, not short pauses, and loads many generated classes.
+LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=256m"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session without a web page, on the cluster that `spark-submit` or `settings` name."""
@@ -50,6 +53,7 @@ def local_settings(cores: int | None = None, memory: str = "4g") -> dict[str, st
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": LOCAL_JAVA_OPTIONS,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.buffer.pageSize": "4m",
         "spark.sql.codegen.cache.maxEntries": "2000",
