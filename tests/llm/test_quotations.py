@@ -1,13 +1,14 @@
 """Quotes lead to the messages that they come from. All conversations here are made up."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import LONG_TEXT
-from trastienda.llm.quotations import link_quotations
+from trastienda.llm.quotations import link_quotations, passages, quote_levels
 from trastienda.llm.reply_trees import depth_first
 from trastienda.operators.frames import small_table
 
@@ -44,6 +45,22 @@ def test_replies_follow_what_they_quote_and_lose_their_quotes(spark):
     assert result[2].sources == [(1, 2), (2, 1)] and result[3].sources == []
 
 
+def test_passages_are_the_normalised_lines_and_sentences(spark):
+    def expected(lines: list[str]) -> list[str]:
+        sentences = re.split(r"(?<=[.!?])\s+", " ".join(lines))
+        found = ("".join(filter(str.isalnum, part.lower())) for part in [*lines, *sentences])
+        return [passage for passage in found if passage]
+
+    chance, rows = random.Random(5), []
+    for ending in ["\n", "\r\n"] * 100:
+        lines = ["-" + "".join(chance.choices("aBñÉ7.!?,¿ \t", k=12)) for _ in range(3)]
+        rows.append((ending.join(lines), expected(lines)))
+    texts = small_table(spark, rows, "text string, expected array<string>")
+    wanted = F.transform("expected", lambda passage: F.xxhash64(passage))
+    compared = texts.select(passages(quote_levels(F.col("text")))["digest"], wanted).collect()
+    assert all(found == digests for found, digests in compared)
+
+
 def test_odd_messages_have_a_defined_place(spark):
     rows = [
         (1, None, None, f"> {LONG_TEXT[-300:]}\nLast."),

@@ -18,7 +18,9 @@ from trastienda.operators.ordered import with_rank
 # The marks before a quoted line, and a line that says whose words follow.
 QUOTE_MARKS = r"^[ \t>]*>"
 ATTRIBUTION = r"(?:wrote|writes|said|escribió|a écrit|schrieb.{0,80}) ?:\s*$"
-SENTENCE_BORDER = r"(?<=[.!?])\s+"
+SENTENCE_MARKS = ".!?"
+# What does not count in a passage. Naming a to z first saves the look-up of most letters.
+IGNORED = r"[^a-z\n\p{L}\p{N}]+"
 
 _MESSAGE = ["conv_id", "message_no"]
 
@@ -74,7 +76,8 @@ def quote_levels(text: Column) -> Column:
 
         return F.filter(lines, is_kept)
 
-    return let(F.transform(F.split(text, r"\r?\n"), parse), without_attributions)
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return let(F.transform(lines, parse), without_attributions)
 
 
 def own_text(lines: Column) -> Column:
@@ -97,11 +100,12 @@ def passages(lines: Column) -> Column:
             level, weight = paragraph[0]["level"].alias("level"), F.length(words).alias("weight")
             return F.struct(level, F.xxhash64(words).alias("digest"), weight)
 
-        def normalise(passage: Column) -> Column:
-            return F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", "")
+        def lines_and_sentences(bodies: Column) -> Column:
+            whole = F.transform(bodies, lambda body: F.replace(body, F.lit("\n")))
+            return F.concat(whole, F.split(F.array_join(bodies, ""), "\n"))
 
-        sentences = F.split(F.array_join(paragraph["body"], " "), SENTENCE_BORDER)
-        return F.transform(F.transform(F.concat(paragraph["body"], sentences), normalise), describe)
+        bodies = F.transform(paragraph["body"], _normalise)
+        return F.transform(let(bodies, lines_and_sentences), describe)
 
     found = F.flatten(F.transform(split_where(lines, begins_paragraph), of_paragraph))
     return F.filter(found, lambda passage: passage["weight"] > 0)
@@ -141,5 +145,16 @@ def _quoted_sources(messages: DataFrame) -> DataFrame:
     )
 
 
+def _normalise(body: Column) -> Column:
+    """The letters and digits of a line in lower case, with a line break where a sentence ends.
+
+    Plain replacements do most of it, as each match of a pattern costs several times as much.
+    """
+    line = F.concat(F.replace(F.lower(body), F.lit("\t"), F.lit(" ")), F.lit(" "))
+    for mark in SENTENCE_MARKS:
+        line = F.replace(line, F.lit(f"{mark} "), F.lit("\n"))
+    return F.regexp_replace(F.replace(line, F.lit(" ")), IGNORED, "")
+
+
 def _is_blank(line: Column) -> Column:
     return F.trim(line["body"]) == ""
