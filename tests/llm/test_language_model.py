@@ -14,16 +14,12 @@ from tests.llm.texts import ODD_ROWS, lower_words, prose
 from trastienda.llm import queries
 from trastienda.llm.arrays import bounds_of
 from trastienda.llm.attention import AttentionModel, Shape
-from trastienda.llm.language_model import (
-    Recipe,
-    Symbols,
-    attention_scores,
-    score_texts,
-    unigram_scores,
-)
+from trastienda.llm.language_model import Recipe, attention_scores, score_texts, unigram_scores
+from trastienda.llm.symbols import Symbols, cluster_by_context
 
 SHAPE = Shape(inputs=9, outputs=4, width=4, context=6)
-SYMBOLS = Symbols(np.array([50.0, 0, 7, 30, 2, 2, 9, 1, 0, 12]), SHAPE)
+PAIRS = np.random.default_rng(0).integers(4, size=(9, 9)).astype(float)
+SYMBOLS = Symbols(np.array([50.0, 0, 7, 30, 2, 2, 9, 1, 0, 12]), PAIRS, SHAPE.outputs)
 
 
 @pytest.fixture
@@ -54,8 +50,20 @@ def test_a_prediction_depends_on_earlier_inputs_only(model):
 def test_the_probabilities_of_all_ids_add_up_to_one(model):
     following = np.arange(10)[:, None].repeat(6, axis=1)
     of_class = model.log_probabilities(np.ones_like(following), SYMBOLS.classes[following])
-    totals = np.exp(of_class + SYMBOLS.log_share_of_class[following]).sum(axis=0)
-    assert totals == pytest.approx(1, abs=1e-5)
+    for before in range(10):
+        totals = np.exp(of_class + SYMBOLS.log_share_of_class(before, following)).sum(axis=0)
+        assert totals == pytest.approx(1, abs=1e-5)
+
+
+def test_symbols_that_follow_the_same_symbols_share_a_class():
+    language = np.arange(12) % 3
+    pairs = (language[:, None] == language) * np.random.default_rng(3).uniform(5, 50, (12, 12))
+    assert cluster_by_context(pairs, 3).tolist() == language.tolist()
+
+
+@pytest.mark.parametrize("pairs", [np.zeros((9, 9)), np.ones((9, 9)), np.eye(9), PAIRS])
+def test_no_class_is_left_empty(pairs):
+    assert set(cluster_by_context(pairs, 7)) == set(range(7))
 
 
 def test_overlapping_windows_score_each_token_once(model):
@@ -65,7 +73,7 @@ def test_overlapping_windows_score_each_token_once(model):
             start = max(place - 2, 0) // 4 * 4
             inputs = SYMBOLS.inputs[np.resize(stream[start : place + 1], (1, 6))]
             of_class = model.log_probabilities(inputs, np.full((1, 6), SYMBOLS.classes[token]))
-            total += of_class[0, place - start] + SYMBOLS.log_share_of_class[token]
+            total += of_class[0, place - start] + SYMBOLS.log_share_of_class(stream[place], token)
         return total / math.log(10)
 
     texts = [np.random.default_rng(n).integers(9, size=n) for n in range(24)]
@@ -89,6 +97,12 @@ def test_training_learns_what_only_attention_can_see(corpus, tokenizer):
     assert min(unseen[:50]) > max(unseen[50:]) + 0.5
 
 
+def test_unseen_texts_are_likelier_than_under_the_counts_of_words(spark, delivered_large):
+    unseen = queries.language_model_scores(spark, delivered_large).where("held_out")
+    score, base_score = unseen.select(F.sum("score"), F.sum("base_score")).first()
+    assert base_score < score < 0
+
+
 def base_scores(rows: list[tuple], is_training) -> list[tuple]:
     tokens = [(doc_id, [*lower_words(text), None]) for doc_id, text in rows]
     counts = Counter(token for doc_id, text in tokens if is_training(doc_id) for token in text)
