@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import lower_words
+from trastienda.llm import subwords
 from trastienda.llm.subwords import SharedTokenizer
 from trastienda.llm.tasks import slices
 from trastienda.llm.words import Words, folded_words, spaced_words
@@ -51,6 +52,22 @@ def test_ids_are_those_of_the_tokenizer(tokenizer, plain_tokenizer, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_pretokens_are_remembered_only_while_there_is_room(plain_tokenizer, monkeypatch):
+    monkeypatch.setattr(subwords, "REMEMBERED_BYTES", 100)
+    encoder, asked = subwords.Subwords(plain_tokenizer.to_str()), []
+    pieces = encoder.pieces
+
+    def record(pretokens: pa.Array) -> pa.ListArray:
+        asked.append(pretokens.to_pylist())
+        return pieces(pretokens)
+
+    monkeypatch.setattr(encoder, "pieces", record)
+    long = " " + "xyz" * 40
+    for text in ["one two", f"one{long}", f"one two{long}", "one two two"]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain_tokenizer.encode(text).ids
+    assert asked == [["one", " two"], [long], [long], []]
+
+
 def test_pretokens_are_as_fine_as_the_tokenizers(tokenizer):
     pretokens = tokenizer.open().pretokens(pa.array(["It's  12.5%, 's <|endoftext|>x\n\n"]))
     assert by_text(pretokens) == ["It/'s/ / 12/./5/%,/ '/s/ /<|endoftext|>/x/\n\n".split("/")]

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.llm.arrays import ranges, to_binary
-from trastienda.llm.subwords import SharedTokenizer
-from trastienda.llm.tasks import LARGE_SLICE_BYTES, Columns, map_slices, texts_of
+from trastienda.llm.subwords import ENCODING_BYTES, SharedTokenizer
+from trastienda.llm.tasks import Columns, map_slices, texts_of
 from trastienda.operators.frames import small_table, staged
 from trastienda.operators.ordered import with_rank
 
@@ -68,7 +68,7 @@ def cut_into_pieces(
         }
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_slices(texts_of(docs), cut, schema, LARGE_SLICE_BYTES)
+    return map_slices(texts_of(docs), cut, schema, ENCODING_BYTES)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

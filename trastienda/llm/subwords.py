@@ -22,6 +22,10 @@ from trastienda.llm.words import Words, classify_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 STRINGS_PER_CALL = 64
+# A process remembers the ids of the pre-tokens that it meets first, up to this size in all.
+REMEMBERED_BYTES = 24 << 20
+# How much text to encode at a time; the work takes many times that in memory.
+ENCODING_BYTES = 4 << 20
 
 # What forms a pre-token of its own together with an apostrophe.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
@@ -46,12 +50,16 @@ class Subwords:
         for token, token_id in vocabulary.items():
             self._bytes_of_id[token_id] = len(specials.get(token_id, token))
         self._kind_of = cache(self._ask_kind)
+        self._remembered = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and the bounds of each text among them."""
-        pretokens = self.pretokens(texts)
-        coded = pretokens.strings().dictionary_encode()
-        ids, bounds = from_lists(self.pieces(coded.dictionary).take(coded.indices))
+        pretokens, (known, known_ids) = self.pretokens(texts), self._remembered
+        coded = pa.concat_arrays([known, pretokens.strings()]).dictionary_encode()
+        ids_of_code = pa.concat_arrays([known_ids, self.pieces(coded.dictionary[len(known) :])])
+        if coded.dictionary.nbytes + ids_of_code.nbytes <= REMEMBERED_BYTES:
+            self._remembered = coded.dictionary, ids_of_code
+        ids, bounds = from_lists(ids_of_code.take(coded.indices[len(known) :]))
         return ids, bounds[pretokens.bounds]
 
     def pieces(self, pretokens: pa.Array) -> pa.ListArray:
