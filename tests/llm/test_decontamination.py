@@ -1,5 +1,6 @@
 """Fingerprints and their search against brute force, and planted benchmark items."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, edited, prose
 from trastienda.llm import queries
-from trastienda.llm.decontamination import WEIGHT_BUCKETS, Decontaminator, ItemIndex
+from trastienda.llm.decontamination import WEIGHT_BUCKETS, WORDS_PER_STEP, Decontaminator, ItemIndex
 from trastienda.llm.simhash import HammingIndex, WindowHasher
 from trastienda.operators.frames import small_table
 
@@ -37,7 +38,7 @@ def test_running_sums_give_the_plain_fingerprints(size):
     assert (WindowHasher(hashes, weights, 4 * size).fingerprints(starts, size) == expected).all()
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 9])
+@pytest.mark.parametrize("radius", [0, 3, 7, 9, 11])
 def test_every_fingerprint_within_the_radius_is_found(radius):
     chance = np.random.default_rng(10)
     indexed = chance.integers(1 << 64, size=100, dtype=np.uint64)
@@ -64,6 +65,32 @@ def test_nine_in_ten_copies_with_a_changed_word_are_found():
     assert len(matches) >= 180
 
 
+def best_of_item_length(item: str, text: str) -> float:
+    ours, theirs = (side.lower().replace(".", "").split() for side in (item, text))
+    wanted, found = (list(zip(side, side[1:], side[2:])) for side in (ours, theirs))
+    passages = [Counter(found[n : n + len(wanted)]) for n in range(len(found))]
+    return max((p & Counter(wanted)).total() / (p | Counter(wanted)).total() for p in passages)
+
+
+@pytest.mark.parametrize("n_edits", [1, 2, 3, 4])
+def test_every_edited_copy_that_a_plain_scan_finds_is_found(n_edits):
+    # The items and their corrupted copies are made up for the test.
+    chance, items = random.Random(n_edits), [prose(3_000 + n, 20 + n % 40) for n in range(200)]
+    copies = [edited(item, *chance.sample(range(len(item.split())), n_edits)) for item in items]
+    texts = [f"{prose(n, n % 9)} {copy} {prose(n, 12)}" for n, copy in enumerate(copies)]
+    expected = {n for n, pair in enumerate(zip(items, texts)) if best_of_item_length(*pair) >= 0.6}
+    found = {m.row for m in index_of(items).matches(pa.array(texts)) if m.row == m.item}
+    assert expected and not expected - found
+
+
+def test_an_edited_copy_is_found_across_the_border_of_two_steps():
+    # The corrupted copy is made up for the test.
+    index, copy = index_of([ITEMS[8]]), edited(ITEMS[8], 10, 22, 35, 48)
+    for lead in range(WORDS_PER_STEP - 60, WORDS_PER_STEP + 6, 5):
+        matches = index.matches(pa.array(["so " * lead + copy]))
+        assert [(m.first_word, m.n_words) for m in matches] == [(lead, 60)]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 2_000])
 def test_planted_items_are_found_in_any_part_of_the_benchmark(corpus, benchmark, broadcast_bytes):
     shuffled = " ".join(sorted(ITEMS[5].split()))

@@ -1,14 +1,15 @@
 """Finding benchmark items in training documents, also where they are reformatted or edited.
 
-Windows of about each item's size are fingerprinted all along every text. A window within the
-Hamming radius of a part of an item is a candidate. The passage that lies where the whole item
-would lie is then compared with it exactly.
+Windows of about each item's size are fingerprinted at every word of every text. A window within
+the Hamming radius of a part of an item is a candidate. No radius holds every edited copy, so any
+place that shares enough shingles with an item is one too. Candidates are then compared exactly.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from math import ceil
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.llm.arrays import ranges, sums
+from trastienda.llm.passages import ShingleIndex
 from trastienda.llm.simhash import HammingIndex, WindowHasher
 from trastienda.llm.tasks import Columns, map_slices, of_text, text_or_empty, texts_of
 from trastienda.llm.words import Words, count_pairs, folded_words
@@ -26,8 +28,8 @@ from trastienda.operators.frames import materialise, union_all
 
 HEAVIEST_WORD = 4
 WEIGHT_BUCKETS = 1 << 18
-# Each window size is this many times the one before, and as many windows cover each word.
-SIZE_RATIO, WINDOWS_PER_WORD = 1.3, 6
+# Each window size is this many times the one before.
+SIZE_RATIO = 1.3
 WORDS_PER_STEP = 1 << 15
 
 _MATCHES = "doc_id long, item_id long, first_word long, n_words long, similarity double"
@@ -48,9 +50,9 @@ class Decontaminator:
     """A passage matches an item if their weighted shingles reach a Jaccard `threshold`.
 
     Words are runs of letters and digits in any case, and weigh more the fewer items they are in.
-    A whole copy of an item is always found. An edited one is found if any of its windows is within
-    `radius` bits of 64. Texts are searched whole. Null and empty texts and items match nothing,
-    nor does anything match an empty benchmark; a repeated item counts once.
+    Every match is found, also one whose windows are all more than `radius` bits of 64 away. Texts
+    are searched whole. Null and empty texts and items match nothing, nor does anything match an
+    empty benchmark; a repeated item counts once.
 
     A `benchmark` has `item_id` and `text`. It is broadcast in parts of about `broadcast_bytes`,
     with one scan of the documents for each part. Other columns of either table are ignored.
@@ -58,7 +60,7 @@ class Decontaminator:
 
     threshold: float = 0.6
     shingle_words: int = 3
-    radius: int = 7
+    radius: int = 11
     broadcast_bytes: int = 2 << 20
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -126,11 +128,18 @@ class _Rung(NamedTuple):
     offsets: np.ndarray
 
 
+class _Sightings(NamedTuple):
+    """Words of the texts, each with an item that may begin `offsets` words earlier."""
+
+    places: np.ndarray
+    items: np.ndarray
+    offsets: np.ndarray
+
+
 class ItemIndex:
     """One part of a benchmark, ready to be searched for.
 
-    Items of like length share a window size. Texts are fingerprinted only at every few words, but
-    items at each, so every whole copy holds a window with the very fingerprint of one of its item.
+    Items of like length share a window size. Texts and items are fingerprinted at each word.
     """
 
     def __init__(self, items: pa.Table, weights: np.ndarray, rules: Decontaminator) -> None:
@@ -142,6 +151,8 @@ class ItemIndex:
         for item in np.flatnonzero(words.counts):
             by_size[window_size(words.counts[item])].append(item)
         self._longest = max(by_size, default=0)
+        # A longer passage outweighs the item too much to match, even if its words are the lightest.
+        self._reach = np.ceil(words.counts * HEAVIEST_WORD / rules.threshold).astype(np.int64)
         hasher = self._hasher(self._hashes)
         self._rungs = []
         for size, suited in by_size.items():
@@ -150,6 +161,12 @@ class ItemIndex:
             fingerprints = hasher.fingerprints(words.bounds[owners] + offsets, size)
             index = HammingIndex(fingerprints, rules.radius)
             self._rungs.append(_Rung(size, index, owners, offsets))
+        sizes = np.minimum(words.counts, rules.shingle_words)
+        weighted = (self._hashes, self._weights_of(self._hashes), words.bounds)
+        self._shingle_indexes = [
+            ShingleIndex(*weighted, np.flatnonzero(sizes == size), size, rules.threshold)
+            for size in np.unique(sizes[sizes > 0]).tolist()
+        ]
 
     def matches(self, texts: pa.Array) -> list[Match]:
         words = folded_words(texts)
@@ -168,21 +185,29 @@ class ItemIndex:
 
     def _candidates(self, words: Words, hashes: np.ndarray) -> set[tuple[int, int, int]]:
         """Each text, item, and word of the text at which the item may begin."""
-        windows = [_window_starts(words, rung.size) for rung in self._rungs]
         candidates = set()
         for begin in range(0, len(hashes), WORDS_PER_STEP):
-            end = begin + WORDS_PER_STEP
-            hasher = self._hasher(hashes[begin : end + self._longest])
-            for rung, all_starts in zip(self._rungs, windows, strict=True):
-                starts = all_starts[slice(*np.searchsorted(all_starts, [begin, end]))]
-                fingerprints = hasher.fingerprints(starts - begin, rung.size)
-                for asked, found in rung.index.within_radius(fingerprints):
-                    rows = np.searchsorted(words.bounds, starts[asked], side="right") - 1
-                    aligned = starts[asked] - words.bounds[rows] - rung.offsets[found]
-                    triples = np.column_stack([rows, rung.items[found], aligned])
-                    candidates.update(map(tuple, triples.tolist()))
+            step = hashes[begin : begin + WORDS_PER_STEP + self._reach.max(initial=0)]
+            for places, items, offsets in chain(self._near_windows(step), self._openings(step)):
+                rows = np.searchsorted(words.bounds, begin + places, side="right") - 1
+                aligned = begin + places - words.bounds[rows] - offsets
+                triples = np.column_stack([rows, items, aligned])[places < WORDS_PER_STEP]
+                candidates.update(map(tuple, triples.tolist()))
         return candidates
 
+    def _near_windows(self, hashes: np.ndarray) -> Iterator[_Sightings]:
+        hasher = self._hasher(hashes)
+        for rung in self._rungs:
+            starts = np.arange(min(len(hashes) - rung.size + 1, WORDS_PER_STEP))
+            for places, found in rung.index.within_radius(hasher.fingerprints(starts, rung.size)):
+                yield _Sightings(places, rung.items[found], rung.offsets[found])
+
+    def _openings(self, hashes: np.ndarray) -> Iterator[_Sightings]:
+        for index in self._shingle_indexes:
+            places, items = index.openings(hashes, self._weights_of(hashes))
+            counts = np.diff(self._bounds)[items]
+            yield _Sightings(np.repeat(places, counts), np.repeat(items, counts), ranges(0, counts))
+
     def _similarity(self, item: np.ndarray, passage: np.ndarray) -> float:
         size = min(self._rules.shingle_words, len(item))
         ours, theirs = self._shingles(item, size), self._shingles(passage, size)
@@ -191,33 +216,27 @@ class ItemIndex:
 
     def _shingles(self, hashes: np.ndarray, size: int) -> Counter:
         """Each shingle with its weight, which is that of its words each time that it occurs."""
-        words, weights = hashes.tolist(), self._weights[_buckets(hashes)].tolist()
+        words, weights = hashes.tolist(), self._weights_of(hashes).tolist()
         shingles = Counter()
         for start in range(len(words) - size + 1):
             shingles[tuple(words[start : start + size])] += sum(weights[start : start + size])
         return shingles
 
     def _hasher(self, hashes: np.ndarray) -> WindowHasher:
-        return WindowHasher(hashes, self._weights[_buckets(hashes)], HEAVIEST_WORD * self._longest)
+        return WindowHasher(hashes, self._weights_of(hashes), HEAVIEST_WORD * self._longest)
+
+    def _weights_of(self, hashes: np.ndarray) -> np.ndarray:
+        return self._weights[_buckets(hashes)]
 
 
 def window_size(n_words: int) -> int:
-    """The largest size on the ladder of which any `n_words` words of a text hold a whole window."""
+    """The largest size on the ladder that fits into `n_words` words."""
     size = 1
-    while (larger := ceil(size * SIZE_RATIO)) + _stride(larger) - 1 <= n_words:
+    while (larger := ceil(size * SIZE_RATIO)) <= n_words:
         size = larger
     return size
 
 
-def _stride(size: int) -> int:
-    return ceil(size / WINDOWS_PER_WORD)
-
-
-def _window_starts(words: Words, size: int) -> np.ndarray:
-    counts = np.maximum((words.counts - size) // _stride(size) + 1, 0)
-    return ranges(words.bounds[:-1], counts, _stride(size))
-
-
 def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(WEIGHT_BUCKETS - 1)).view(np.int64)
 
