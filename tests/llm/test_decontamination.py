@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from tests.llm.texts import LONG_TEXT, ODD_ROWS, edited, prose
 from trastienda.llm import queries
 from trastienda.llm.decontamination import WEIGHT_BUCKETS, WORDS_PER_STEP, Decontaminator, ItemIndex
 from trastienda.llm.simhash import HammingIndex, WindowHasher
+from trastienda.llm.words import folded_words
 from trastienda.operators.frames import small_table
 
 ITEMS = {n: prose(1_000 + n, 20 + 5 * n) for n in range(12)}
@@ -91,6 +93,44 @@ def test_an_edited_copy_is_found_across_the_border_of_two_steps():
         assert [(m.first_word, m.n_words) for m in matches] == [(lead, 60)]
 
 
+def test_the_words_around_a_partial_copy_do_not_count_against_it():
+    # The fragments are made up for the test.
+    words = ITEMS[8].split()
+    parts = [words[:42], words[9:51], words[18:], words[:30]]
+    texts = pa.array(["before " * 50 + " ".join(part) + " after" * 50 for part in parts])
+    assert index_of([ITEMS[8]]).matches(texts) == [(row, 0, 50, 42, 40 / 58) for row in range(3)]
+
+
+def test_the_match_is_the_best_of_all_passages_of_any_length():
+    chance, weights = random.Random(5), dict(zip("abc", [1, 2, 4]))
+    items = [chance.choices("abc", k=size) for size in range(1, 17)]
+    texts = [chance.choices("abc", k=size) for size in range(36)]
+
+    def weighted(words: list[str], size: int) -> Counter:
+        shingles = Counter(zip(*(words[shift:] for shift in range(size))))
+        return Counter({key: n * sum(map(weights.get, key)) for key, n in shingles.items()})
+
+    def passages(item: list[str], text: list[str]):
+        size = min(3, len(item))
+        wanted = weighted(item, size)
+        for first, end in combinations(range(len(text) + 1), 2):
+            found = weighted(text[first:end], size)
+            if (similarity := (wanted & found).total() / (wanted | found).total()) >= 0.6:
+                yield first, end - first, similarity
+
+    expected = [
+        (row, number, *max(found, key=lambda passage: passage[2]))
+        for row, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if (found := list(passages(item, text)))
+    ]
+    by_bucket = np.ones(WEIGHT_BUCKETS, np.uint8)
+    by_bucket[folded_words(pa.array(["a b c"])).hashes() % WEIGHT_BUCKETS] = list(weights.values())
+    table = pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items))})
+    index = ItemIndex(table, by_bucket, Decontaminator())
+    assert index.matches(pa.array(map(" ".join, texts))) == expected
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 2_000])
 def test_planted_items_are_found_in_any_part_of_the_benchmark(corpus, benchmark, broadcast_bytes):
     shuffled = " ".join(sorted(ITEMS[5].split()))

@@ -50,9 +50,9 @@ class Decontaminator:
     """A passage matches an item if their weighted shingles reach a Jaccard `threshold`.
 
     Words are runs of letters and digits in any case, and weigh more the fewer items they are in.
-    Every match is found, also one whose windows are all more than `radius` bits of 64 away. Texts
-    are searched whole. Null and empty texts and items match nothing, nor does anything match an
-    empty benchmark; a repeated item counts once.
+    Every match is found, whatever its length, also one whose windows are all more than `radius`
+    bits of 64 away. Texts are searched whole. Null and empty texts and items match nothing, nor
+    does anything match an empty benchmark; a repeated item counts once.
 
     A `benchmark` has `item_id` and `text`. It is broadcast in parts of about `broadcast_bytes`,
     with one scan of the documents for each part. Other columns of either table are ignored.
@@ -175,12 +175,10 @@ class ItemIndex:
             so_far = best[row, item].similarity if (row, item) in best else 0
             if so_far == 1:
                 continue
-            wanted = self._hashes[self._bounds[item] : self._bounds[item + 1]]
-            text, first = hashes[words.bounds[row] : words.bounds[row + 1]], max(start, 0)
-            passage = text[first : start + len(wanted)]
-            similarity = self._similarity(wanted, passage)
-            if similarity >= self._rules.threshold and similarity > so_far:
-                best[row, item] = Match(row, item, first, len(passage), similarity)
+            text = hashes[words.bounds[row] : words.bounds[row + 1]]
+            match = Match(row, item, *self._best_passage(item, text, max(start, 0)))
+            if match.similarity >= self._rules.threshold and match.similarity > so_far:
+                best[row, item] = match
         return list(best.values())
 
     def _candidates(self, words: Words, hashes: np.ndarray) -> set[tuple[int, int, int]]:
@@ -205,22 +203,38 @@ class ItemIndex:
     def _openings(self, hashes: np.ndarray) -> Iterator[_Sightings]:
         for index in self._shingle_indexes:
             places, items = index.openings(hashes, self._weights_of(hashes))
-            counts = np.diff(self._bounds)[items]
-            yield _Sightings(np.repeat(places, counts), np.repeat(items, counts), ranges(0, counts))
+            yield _Sightings(places, items, np.zeros_like(places))
 
-    def _similarity(self, item: np.ndarray, passage: np.ndarray) -> float:
-        size = min(self._rules.shingle_words, len(item))
-        ours, theirs = self._shingles(item, size), self._shingles(passage, size)
-        shared = (ours & theirs).total()
-        return shared / (ours.total() + theirs.total() - shared)
+    def _best_passage(self, item: int, text: np.ndarray, start: int) -> tuple[int, int, float]:
+        """The first word, length and similarity of the best passage from the next shared shingle.
 
-    def _shingles(self, hashes: np.ndarray, size: int) -> Counter:
-        """Each shingle with its weight, which is that of its words each time that it occurs."""
+        It ends with a shared shingle too, so the words around a copy do not count against it.
+        """
+        wanted = self._hashes[self._bounds[item] : self._bounds[item + 1]]
+        size, unmatched = min(self._rules.shingle_words, len(wanted)), Counter()
+        for shingle, weight in self._shingles(wanted, size):
+            unmatched[shingle] += weight
+        total = union = unmatched.total()
+        first, n_words, shared, similarity = start, 0, 0, 0.0
+        shingles = self._shingles(text[start : start + self._reach[item]], size)
+        for place, (shingle, weight) in enumerate(shingles, start):
+            if unmatched.get(shingle):
+                first = first if shared else place
+                unmatched[shingle] -= weight
+                shared += weight
+                if shared / union > similarity:
+                    n_words, similarity = place + size - first, shared / union
+            elif shared:
+                union += weight
+                if total / union < max(similarity, self._rules.threshold):
+                    break
+        return first, n_words, similarity
+
+    def _shingles(self, hashes: np.ndarray, size: int) -> Iterator[tuple[tuple[int, ...], int]]:
+        """Each shingle in turn with its weight, which is that of its words."""
         words, weights = hashes.tolist(), self._weights_of(hashes).tolist()
-        shingles = Counter()
         for start in range(len(words) - size + 1):
-            shingles[tuple(words[start : start + size])] += sum(weights[start : start + size])
-        return shingles
+            yield tuple(words[start : start + size]), sum(weights[start : start + size])
 
     def _hasher(self, hashes: np.ndarray) -> WindowHasher:
         return WindowHasher(hashes, self._weights_of(hashes), HEAVIEST_WORD * self._longest)
