@@ -10,6 +10,7 @@ from trastienda.llm import queries
 from trastienda.llm.arrays import bounds_of
 from trastienda.llm.block_max import BlockMaxIndex, Vectors
 from trastienda.llm.corpus import read_table
+from trastienda.llm.cosine_scan import CosineScan
 from trastienda.llm.toxicity import fit_toxicity_model
 from trastienda.operators.frames import small_table
 
@@ -41,6 +42,29 @@ def test_skipping_blocks_loses_no_neighbour_and_ties_go_to_the_earlier(n_example
         assert values[: len(best)] == pytest.approx(exact[best])
 
 
+@pytest.mark.parametrize("n_examples, dense_terms", [(500, 0), (500, 9), (500, 99), (5, 9), (0, 9)])
+def test_the_scan_finds_the_same_neighbours_as_the_blocks(n_examples, dense_terms):
+    examples, asked = sparse(random_unit_rows(7, n_examples)), sparse(random_unit_rows(8, 600))
+    found, cosines = CosineScan(examples, 30, dense_terms).nearest(asked, 6)
+    expected, exact = BlockMaxIndex(examples, 30).nearest(asked, 6)
+    assert (found == expected).all() and cosines == pytest.approx(exact, abs=1e-11)
+
+
+def test_a_text_without_telling_terms_is_judged_by_all_its_words(spark, corpus):
+    # Made-up abuse, in too few examples for any of its words to be telling.
+    rare = "zorp quix vlem drax"
+    rows = [(n, abusive(n) if n % 4 == 0 else prose(n, 40)) for n in range(200)]
+    rows += [(n, f"{prose(n, 6)} {rare}") for n in (400, 404, 408)]
+    labels = small_table(spark, [(n, int(n % 4 == 0)) for n, _ in rows], "doc_id long, toxic int")
+    model = fit_toxicity_model(corpus(rows), labels, k=5)
+    unseen = corpus([(1, "drax vlem quix zorp"), (2, prose(1, 40))])
+    toxic, harmless = sorted(model.score(unseen).collect())
+    assert toxic.terms == harmless.terms == []
+    assert toxic.neighbours and {n.example_id for n in toxic.neighbours} <= {400, 404, 408}
+    assert harmless.neighbours[0] == (1, False, pytest.approx(1))
+    assert harmless.score < 0.5 < toxic.score
+
+
 def test_scores_come_with_evidence_and_odd_rows_are_harmless(spark, corpus):
     rows = [(n, abusive(n) if n % 4 == 0 else prose(n, 40)) for n in range(200)]
     labels = [(n, int(n % 4 == 0)) for n in range(200)]

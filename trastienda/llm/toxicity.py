@@ -1,24 +1,28 @@
 """Toxicity scores from the nearest labelled examples, which are shown as evidence.
 
-Over all words, a text's nearest neighbours would be those of its topic and language. The TF-IDF
-space is therefore spanned by the words and stems whose presence depends on the label, chosen by
-the chi-squared test as in Yang and Pedersen (1997). Within that space the search is exact.
+Over all words, a text's nearest neighbours are mostly those of its topic and language. The first
+TF-IDF space is therefore spanned by the words and stems whose presence depends on the label, chosen
+by the chi-squared test as in Yang and Pedersen (1997). A text without any of those is searched over
+all words and stems of the examples. Both searches are exact.
 """
 
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trastienda.llm.arrays import bounds_of, from_lists, mix, owners, sums, to_lists
 from trastienda.llm.block_max import BlockMaxIndex, Vectors
+from trastienda.llm.cosine_scan import CosineScan
 from trastienda.llm.logistic import fit_logistic, sigmoid
 from trastienda.llm.shingles import ShingleSets
-from trastienda.llm.tasks import Columns, map_slices, texts_of
+from trastienda.llm.tasks import LARGE_SLICE_BYTES, Columns, map_slices, texts_of
 from trastienda.llm.words import count_pairs, folded_words
 from trastienda.operators.frames import staged
 
@@ -30,7 +34,7 @@ MIN_TERM_EXAMPLES = 5
 STEM_LETTERS = 5
 COPY_SHINGLE_WORDS, MIN_HASHES = 5, 3
 
-_COUNTS = "doc_id long, n_terms long, terms array<long>, counts array<long>"
+_VOTES = "doc_id long, is_plain boolean, toxic double, harmless double"
 _SCORES = (
     "doc_id long, score double, terms array<string>, "
     "neighbours array<struct<example_id:long,toxic:boolean,cosine:double>>"
@@ -38,16 +42,45 @@ _SCORES = (
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """What `fit_toxicity_model` learns; its size is bounded by that function's limits."""
+class _Space:
+    """A TF-IDF space. The `examples` are term counts in Parquet, far smaller than their index."""
 
     terms: pa.Array
     idf: np.ndarray
-    index: BlockMaxIndex
+    examples: pa.Buffer
+    index_type: type
+
+    @cached_property
+    def index(self) -> BlockMaxIndex | CosineScan:
+        table = pq.ParquetFile(pa.BufferReader(self.examples)).read(use_threads=False)
+        (codes, bounds), (counts, _) = (from_lists(c.combine_chunks()) for c in table.columns)
+        return self.index_type(_weigh(codes, counts, bounds, self.idf), len(self.terms))
+
+    def search(self, texts: pa.Array, k: int) -> tuple[Vectors, np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's vector, the share of the text that is in it, its neighbours and cosines."""
+        vectors, shares = _unit_vectors(self.terms, self.idf, texts)
+        return vectors, shares, *self.index.nearest(vectors, k)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """What `fit_toxicity_model` learns; its size is bounded by that of the examples.
+
+    `calibration` has a row for the votes from the `telling` space and one for the `whole` one.
+    `shared` is the model as it was broadcast to be calibrated, so that it is sent only once.
+    """
+
+    telling: _Space
+    whole: _Space
     example_ids: np.ndarray
     is_toxic: np.ndarray
     k: int
     calibration: np.ndarray | None = None
+    shared: Broadcast | None = None
+
+    @property
+    def terms(self) -> pa.Array:
+        return self.telling.terms
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, the probability of being toxic as `score`, and the evidence for it.
@@ -57,15 +90,16 @@ class ToxicityModel:
         text scores like any other without neighbours. Every row gives one row, also if it is
         repeated or has no id, and other columns are ignored.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        return map_slices(texts_of(docs), lambda batch: shared.value._score(batch), _SCORES)
-
-    def _score(self, batch: pa.RecordBatch) -> Columns:
-        counts = _count_terms(self.terms, batch)
-        vectors = _unit_vectors(counts, self.idf)
-        found, cosines = self.index.nearest(vectors, self.k)
-        margins = self._votes(counts, found, cosines) @ self.calibration[:-1] + self.calibration[-1]
+        shared, calibration = self.shared, self.calibration
+        return map_slices(
+            texts_of(docs), lambda batch: shared.value._score(batch, calibration), _SCORES
+        )
+
+    def _score(self, batch: pa.RecordBatch, calibration: np.ndarray) -> Columns:
+        vectors, shares, found, cosines = self._search(batch["text"], self.k)
         near = found >= 0
+        weights = calibration[(_is_plain(vectors) & near.any(axis=1)).astype(np.intp)]
+        margins = (self._votes(shares, found, cosines) * weights[:, :2]).sum(axis=1) + weights[:, 2]
         evidence = [self.example_ids[found[near]], self.is_toxic[found[near]], cosines[near]]
         neighbours = pa.StructArray.from_arrays(evidence, ["example_id", "toxic", "cosine"])
         return {
@@ -75,26 +109,33 @@ class ToxicityModel:
             "neighbours": to_lists(neighbours, bounds_of(near.sum(axis=1))),
         }
 
-    def _votes(self, counts: Columns, found: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    def _search(
+        self, texts: pa.Array, k: int
+    ) -> tuple[Vectors, np.ndarray, np.ndarray, np.ndarray]:
+        """The search over the telling terms, and over all terms for the texts that have none."""
+        vectors, shares, found, cosines = self.telling.search(texts, k)
+        if len(plain := np.flatnonzero(_is_plain(vectors))):
+            _, shares[plain], found[plain], cosines[plain] = self.whole.search(texts.take(plain), k)
+        return vectors, shares, found, cosines
+
+    def _votes(self, shares: np.ndarray, found: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """The toxic and the harmless votes for each text.
 
         A vote weighs its cosine, times the root of the share of the text that the vector stands
         for: one stray word in a long text says little, however well it is matched.
         """
-        frequencies, bounds = from_lists(counts["counts"])
-        share = sums(owners(bounds), frequencies, len(found)) / np.maximum(counts["n_terms"], 1)
-        weights = cosines * np.sqrt(share)[:, None] / self.k
+        weights = cosines * np.sqrt(shares)[:, None] / self.k
         toxic = np.append(self.is_toxic, False)[found]
         return np.column_stack([(weights * toxic).sum(axis=1), (weights * ~toxic).sum(axis=1)])
 
     def _votes_of_others(self, examples: pa.RecordBatch) -> Columns:
         """The votes that each example gets when it is itself left out."""
-        counts = _count_terms(self.terms, examples)
-        found, cosines = self.index.nearest(_unit_vectors(counts, self.idf), self.k + 1)
+        vectors, shares, found, cosines = self._search(examples["text"], self.k + 1)
         is_own = found == np.searchsorted(self.example_ids, examples["doc_id"])[:, None]
         is_own[:, -1] |= ~is_own.any(axis=1)
-        toxic, harmless = self._votes(counts, found, cosines * ~is_own).T
-        return {"doc_id": examples["doc_id"], "toxic": toxic, "harmless": harmless}
+        toxic, harmless = self._votes(shares, found, cosines * ~is_own).T
+        votes = {"is_plain": _is_plain(vectors), "toxic": toxic, "harmless": harmless}
+        return {"doc_id": examples["doc_id"], **votes}
 
 
 def fit_toxicity_model(
@@ -102,7 +143,6 @@ def fit_toxicity_model(
     labels: DataFrame,
     k: int = 25,
     max_examples: int = 30_000,
-    max_terms: int = 2_048,
 ) -> ToxicityModel:
     """Index at most `max_examples` labelled documents, chosen by a hash of their id.
 
@@ -118,21 +158,50 @@ def fit_toxicity_model(
     labelled = texts_of(docs).join(F.broadcast(drawn), "doc_id")
     labelled = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     with staged(labelled) as sample, staged(_without_copies(sample)) as examples:
-        terms = _telling_terms(examples, max_terms)
-        idf = _inverse_frequencies(docs, terms)
-
-        def count(batch: pa.RecordBatch) -> Columns:
-            return {**_count_terms(terms, batch), "toxic": batch["toxic"]}
-
-        table = map_slices(examples, count, f"{_COUNTS}, toxic boolean").toArrow().sort_by("doc_id")
-        counts = {name: table[name].combine_chunks() for name in ("terms", "counts")}
-        index = BlockMaxIndex(_unit_vectors(counts, idf), len(terms))
-        ids, is_toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
-        model = ToxicityModel(terms, idf, index, ids, is_toxic, k)
-        schema = "doc_id long, toxic double, harmless double"
-        votes = map_slices(examples, model._votes_of_others, schema).toArrow().sort_by("doc_id")
+        terms, vocabulary = _telling_terms(examples), _vocabulary(examples)
+        idf = _inverse_frequencies(docs, vocabulary)
+        telling_idf = idf[pc.index_in(terms, vocabulary).to_numpy()]
+        table = examples.select("doc_id", "toxic").toArrow().sort_by("doc_id")
+        model = ToxicityModel(
+            _space_of(examples, terms, telling_idf, BlockMaxIndex),
+            _space_of(examples, vocabulary, idf, CosineScan),
+            table["doc_id"].to_numpy(),
+            table["toxic"].to_numpy(),
+            k,
+        )
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+        votes = map_slices(examples, lambda batch: shared.value._votes_of_others(batch), _VOTES)
+        calibration = _calibrate(votes.toArrow(), model.is_toxic)
+    return replace(model, calibration=calibration, shared=shared)
+
+
+def _calibrate(votes: pa.Table, is_toxic: np.ndarray) -> np.ndarray:
+    """The weights of each space's votes. The first intercept is for texts without neighbours."""
+    votes, targets = votes.sort_by("doc_id"), is_toxic.astype(float)
     features = np.column_stack([votes["toxic"].to_numpy(), votes["harmless"].to_numpy()])
-    return replace(model, calibration=fit_logistic(features, model.is_toxic.astype(float), RIDGE))
+    is_plain = votes["is_plain"].to_numpy()
+    telling = fit_logistic(features * ~is_plain[:, None], targets, RIDGE)
+    if not is_plain.any():
+        return np.array([telling, [0, 0, telling[-1]]])
+    return np.array([telling, fit_logistic(features[is_plain], targets[is_plain], RIDGE)])
+
+
+def _space_of(examples: DataFrame, terms: pa.Array, idf: np.ndarray, index_type: type) -> _Space:
+    def count(batch: pa.RecordBatch) -> Columns:
+        rows, codes, counts = _count_terms(terms, *_all_terms(batch["text"]))
+        bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
+        return {
+            "doc_id": batch["doc_id"],
+            "terms": to_lists(codes.astype(np.int32), bounds),
+            "counts": to_lists(counts.astype(np.int32), bounds),
+        }
+
+    schema = "doc_id long, terms array<int>, counts array<int>"
+    table = map_slices(examples, count, schema).toArrow().sort_by("doc_id").drop_columns("doc_id")
+    packed = pa.BufferOutputStream()
+    encoding = {"use_dictionary": False, "column_encoding": "DELTA_BINARY_PACKED"}
+    pq.write_table(table, packed, compression="zstd", **encoding)
+    return _Space(terms, idf, packed.getvalue(), index_type)
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
@@ -156,7 +225,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples.join(copies, "doc_id", "left_anti")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
+def _telling_terms(examples: DataFrame) -> pa.Array:
     """The terms whose presence says most clearly that an example is toxic."""
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -182,15 +251,26 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         .agg(F.when(is_mostly_toxic, chi_squared).alias("chi_squared"))
         .where(F.col("chi_squared") >= MIN_CHI_SQUARED)
         .orderBy(F.desc("chi_squared"), "term")
-        .limit(max_terms)
     )
     return chosen.toArrow()["term"].combine_chunks().cast(pa.large_string())
 
 
+def _vocabulary(examples: DataFrame) -> pa.Array:
+    def distinct(batch: pa.RecordBatch) -> Columns:
+        return {"term": _all_terms(batch["text"])[0].unique()}
+
+    terms = map_slices(examples, distinct, "term string").distinct().toArrow()["term"]
+    return terms.combine_chunks().cast(pa.large_string()).sort()
+
+
 def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
-    counts = map_slices(texts_of(docs), partial(_count_terms, terms), _COUNTS)
-    table = counts.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    frequencies = sums(table["term"].to_numpy(), table["count"].to_numpy(), len(terms))
+    def count(batch: pa.RecordBatch) -> Columns:
+        counts = np.bincount(_count_terms(terms, *_all_terms(batch["text"]))[1])
+        return {"term": np.flatnonzero(counts), "n": counts[counts > 0]}
+
+    partial = map_slices(texts_of(docs), count, "term long, n long", LARGE_SLICE_BYTES)
+    table = partial.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequencies = sums(table["term"].to_numpy(), table["n"].to_numpy(), len(terms))
     return 1 + np.log((1 + docs.count()) / (1 + frequencies))
 
 
@@ -203,21 +283,31 @@ def _all_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays([strings, stems]), np.append(words.rows, words.rows[is_long])
 
 
-def _count_terms(terms: pa.Array, batch: pa.RecordBatch) -> Columns:
-    found, found_in = _all_terms(batch["text"])
-    codes = pc.index_in(found, terms).fill_null(-1).to_numpy()
-    rows, codes, counts = count_pairs(found_in[codes >= 0], codes[codes >= 0])
-    bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
-    return {
-        "doc_id": batch["doc_id"],
-        "n_terms": np.bincount(found_in, minlength=len(batch)),
-        "terms": to_lists(codes, bounds),
-        "counts": to_lists(counts, bounds),
-    }
-
-
-def _unit_vectors(counts: Columns, idf: np.ndarray) -> Vectors:
-    terms, bounds = from_lists(counts["terms"])
-    weights = (1 + np.log(from_lists(counts["counts"])[0])) * idf[terms]
-    rows = owners(bounds)
-    return Vectors(terms, weights / np.sqrt(sums(rows, weights**2, len(bounds) - 1))[rows], bounds)
+def _count_terms(
+    terms: pa.Array, found: pa.Array, found_in: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    # A vocabulary has far more terms than a slice, so the slice's are the ones put in a table.
+    coded = found.dictionary_encode()
+    places = pc.index_in(terms, coded.dictionary).fill_null(-1).to_numpy()
+    numbers = np.full(len(coded.dictionary), -1)
+    numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+    codes = numbers[coded.indices.to_numpy()]
+    return count_pairs(found_in[codes >= 0], codes[codes >= 0])
+
+
+def _unit_vectors(terms: pa.Array, idf: np.ndarray, texts: pa.Array) -> tuple[Vectors, np.ndarray]:
+    """Each text's vector over `terms`, and the share of the text that those make up."""
+    found, found_in = _all_terms(texts)
+    rows, codes, counts = _count_terms(terms, found, found_in)
+    shares = sums(rows, counts, len(texts)) / np.bincount(found_in, minlength=len(texts)).clip(1)
+    return _weigh(codes, counts, np.searchsorted(rows, np.arange(len(texts) + 1)), idf), shares
+
+
+def _weigh(codes: np.ndarray, counts: np.ndarray, bounds: np.ndarray, idf: np.ndarray) -> Vectors:
+    weights, rows = (1 + np.log(counts)) * idf[codes], owners(bounds)
+    weights /= np.sqrt(sums(rows, weights**2, len(bounds) - 1))[rows]
+    return Vectors(codes, weights, bounds)
+
+
+def _is_plain(vectors: Vectors) -> np.ndarray:
+    return np.diff(vectors.bounds) == 0
