@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -16,6 +17,7 @@ from trastienda.llm.arrays import bounds_of
 from trastienda.llm.attention import AttentionModel, Shape
 from trastienda.llm.language_model import Recipe, attention_scores, score_texts, unigram_scores
 from trastienda.llm.symbols import Symbols, cluster_by_context
+from trastienda.operators.frames import materialise
 
 SHAPE = Shape(inputs=9, outputs=4, width=4, context=6)
 PAIRS = np.random.default_rng(0).integers(4, size=(9, 9)).astype(float)
@@ -97,6 +99,28 @@ def test_training_learns_what_only_attention_can_see(corpus, tokenizer):
     assert min(unseen[:50]) > max(unseen[50:]) + 0.5
 
 
+def test_context_tells_even_the_rarest_of_many_ids_apart(corpus, tokenizer, plain_tokenizer):
+    pieces = (plain_tokenizer.decode([n]) for n in range(tokenizer.n_ids))
+    words = [piece[1:] for piece in pieces if re.fullmatch(" [a-z]{3,}", piece)][:2_604]
+    *common, a, b, c, d = words
+    assert len(words) == 2_604
+    texts = [" ".join(common)] * 30 + [f"so {a} {b}", f"so {c} {d}"] * 20
+    rows = [(-2, f"so {a} {b}"), (-1, f"so {a} {d}"), *enumerate(texts)]
+    scored = attention_scores(corpus(rows), F.col("doc_id") >= 0, tokenizer)
+    seen, crossed = sorted(scored.where("doc_id < 0").collect())
+    assert seen.score > crossed.score + 0.5
+
+
+def test_rare_pairs_count_the_same_when_they_are_joined_by_a_shuffle(corpus, tokenizer):
+    docs = corpus([(1, None), *((n, prose(n % 7, 12 + n)) for n in range(2, 20))])
+    docs = materialise(docs.coalesce(1))
+    whole, joined = (
+        attention_scores(docs, F.col("doc_id") < 15, tokenizer, recipe).collect()
+        for recipe in (Recipe(), Recipe(broadcast_pairs=60))
+    )
+    assert_same_rows(joined, whole)
+
+
 def test_unseen_texts_are_likelier_than_under_the_counts_of_words(spark, delivered_large):
     unseen = queries.language_model_scores(spark, delivered_large).where("held_out")
     score, base_score = unseen.select(F.sum("score"), F.sum("base_score")).first()
