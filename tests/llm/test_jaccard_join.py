@@ -8,6 +8,7 @@ from itertools import combinations
 import duckdb
 import numpy as np
 import pytest
+from pyspark import Accumulator
 
 from tests.comparing import DEFINITIONS, assert_same_rows
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, edited, lower_words, prose
@@ -79,6 +80,48 @@ def test_classes_and_link_counts_are_those_of_all_pairs(corpus):
     assert_same_rows(classes.drop("representative_id").collect(), expected)
 
 
+def counting_join(spark, **options: int) -> tuple[JaccardJoin, Accumulator]:
+    """A join that counts the texts which are sent to its tiles."""
+    sent = spark.sparkContext.accumulator(0)
+
+    class CountingJoin(JaccardJoin):
+        def _links(self, tile):
+            sent.add(len(tile))
+            return JaccardJoin._links(self, tile)
+
+    return CountingJoin(**options), sent
+
+
+def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, corpus):
+    join, sent = counting_join(spark, block_documents=8)
+    kept = join.keep_one_of_each(corpus((n, edited(prose(1, 400), n)) for n in range(320)))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert sent.value < 4 * 320
+
+
+def test_a_phrase_shared_by_chance_sends_no_text_to_another_tile(spark, corpus):
+    def text(n: int) -> str:
+        phrases = (f"a-long-phrase-of-{min(n, m)}-and-{max(n, m)} " * 5 for m in range(12))
+        filler = [" ".join(f"w{n}x{m}y{k}" for k in range(80)) for m in range(12)]
+        return " ".join(map(str.__add__, phrases, filler))
+
+    rows = [(n, f"{text(n % 12)} {n}") for n in range(24)]
+    join, sent = counting_join(spark, broadcast_shingles=0)
+    pairs = join.pairs(corpus(rows)).collect()
+    assert sorted(row[:2] for row in pairs) == [(n, n + 12) for n in range(12)]
+    assert sent.value == 24
+
+
+def test_the_first_of_each_component_is_kept_when_tiles_are_left_out(corpus):
+    texts = tangled_texts()
+    links, roots = all_pairs(texts, 4, Fraction(17, 20)), {n: n for n in texts}
+    while unsettled := [(a, b) for a, b in links if roots[a] != roots[b]]:
+        for a, b in unsettled:
+            roots[a] = roots[b] = min(roots[a], roots[b])
+    kept = JaccardJoin(4, 0.85, block_documents=2).keep_one_of_each(corpus(texts.items()))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(set(roots.values()))
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(corpus):
     words = [f"w{n}" for n in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:])), (3, "short")]

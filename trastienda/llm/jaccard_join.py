@@ -6,6 +6,8 @@
 3. A large cell is cut into blocks, and each pair of blocks is a *tile*, which is one call's work.
 4. In a tile, R-trees over count vectors bound the overlaps, and the surviving pairs are verified.
    A pair that meets in several cells is reported by the smallest.
+
+Where only the components are wanted, tiles of documents that are already connected are left out.
 """
 
 import hashlib
@@ -16,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trastienda.llm.arrays import from_lists, owners, ranges, sums
@@ -32,13 +34,17 @@ from trastienda.llm.tasks import (
 )
 from trastienda.llm.terms import most_frequent
 from trastienda.operators.components import connected_components
-from trastienda.operators.frames import materialise, staged
-from trastienda.operators.joins import lookup
+from trastienda.operators.frames import materialise, release, staged
+from trastienda.operators.joins import lookup, sift
 
 # A shingle is counted as frequent where it is in this many documents of one slice of a scan.
 FREQUENT_IN_SLICE = 3
 # Beyond its leading shingles a document posts one more for every so many that it has.
 SHINGLES_PER_EXTRA = 20
+# A cell of more blocks is worth a first pass that finds out which documents are connected.
+BLOCKS_IN_ONE_PASS = 4
+
+_DOCUMENT = ["doc_id", "text_hash", "n_shingles", "copies"]
 
 
 class Links(NamedTuple):
@@ -81,7 +87,7 @@ class JaccardJoin:
         """
         members = self._members(docs)
         schema = "representative_id long, root long, partners long"
-        found = materialise(self._map_tiles(docs, members, _summarise, schema))
+        found = materialise(self._map_tiles(docs, self._seats(docs, members), _summarise, schema))
         components = connected_components(found, "representative_id", "root")
         components = components.withColumnRenamed("node", "representative_id")
         partners = found.groupBy("representative_id").agg(F.sum("partners").alias("partners"))
@@ -97,27 +103,29 @@ class JaccardJoin:
     def pairs(self, docs: DataFrame) -> DataFrame:
         """Each similar pair of representatives: `left_id` below `right_id`, and `similarity`."""
         schema = "left_id long, right_id long, similarity double"
-        return self._map_tiles(docs, self._members(docs), _list_pairs, schema)
+        return self._map_tiles(docs, self._seats(docs, self._members(docs)), _list_pairs, schema)
 
     def keep_one_of_each(self, docs: DataFrame) -> DataFrame:
         """Of each component the row with the smallest id, and all rows without an id."""
         members = self._members(docs)
-        found = self._map_tiles(docs, members, _summarise, "representative_id long, root long")
-        with staged(found) as links:
-            components = connected_components(links, "representative_id", "root")
+        components = self._components(docs, self._seats(docs, members))
         later = components.where("component < node").select(F.col("node").alias("doc_id"))
         kept = members.where("doc_id = representative_id").join(later, "doc_id", "left_anti")
-        keys = ["doc_id", "text_hash"]
+        repeated = members.where("doc_id <> representative_id OR n_rows > 1").select("doc_id")
+        # Only the texts of documents that may lose a row are shuffled.
         rows = docs.select("doc_id", text_hash(), F.struct("*").alias("row"))
-        named = rows.join(kept.hint("merge"), keys, "left_semi").dropDuplicates(keys)
-        return named.select("row.*").union(docs.where("doc_id IS NULL"))
+        losers = materialise(later.union(repeated))
+        doubtful, safe = sift(rows.where("doc_id IS NOT NULL"), losers, "doc_id")
+        keys = ["doc_id", "text_hash"]
+        named = doubtful.join(kept.hint("merge"), keys, "left_semi").dropDuplicates(keys)
+        return safe.union(named).select("row.*").union(docs.where("doc_id IS NULL"))
 
     @property
     def _fraction(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
     def _members(self, docs: DataFrame) -> DataFrame:
-        """Each document with its `representative_id` and the number of `copies` of its set."""
+        """Each document with its `n_rows`, its `representative_id` and the `copies` of its set."""
 
         def digest(batch: pa.RecordBatch) -> Columns:
             sets = ShingleSets(batch["text"], self.shingle_words)
@@ -131,8 +139,9 @@ class JaccardJoin:
 
         schema = "doc_id long, n_shingles long, digest binary, text_hash long"
         largest = F.max(F.struct("n_shingles", "digest", "text_hash")).alias("set")
-        profiles = map_slices(_named_texts(docs), digest, schema).groupBy("doc_id").agg(largest)
-        with staged(profiles.select("doc_id", "set.*")) as stored:
+        profiles = map_slices(_named_texts(docs), digest, schema).groupBy("doc_id")
+        profiles = profiles.agg(largest, F.count("*").alias("n_rows"))
+        with staged(profiles.select("doc_id", "n_rows", "set.*")) as stored:
             sets = stored.where("n_shingles > 0").groupBy("digest")
             sets = sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
             members = lookup(stored, sets, ["digest"]).fillna(1, "copies")
@@ -162,11 +171,13 @@ class JaccardJoin:
             return most_frequent(stored, self.broadcast_shingles)
 
     def _cells(self, docs: DataFrame) -> DataFrame:
-        """`doc_id`, `n_shingles` and `cell`: those of like size who lead with a shingle share one.
+        """`doc_id`, `n_shingles` and `cell`: those of like size who post a shingle share one.
 
         A cell is named after a document, so the many shingles that near copies share give the same
         few cells. Similar sets share one more of their postings for each extra one that both make.
         A document that shares fewer with all others together, as by a quotation, needs no cell.
+        Each may also give up half as many, and does so in its weakest cells: those come from
+        phrases shared by chance, of which a document has the more the larger the corpus is.
         """
         size, threshold = F.col("n_shingles"), self._fraction
         sharing = Window.partitionBy(F.expr("IF(cell IS NULL, shingle, doc_id)")).orderBy(size)
@@ -178,18 +189,24 @@ class JaccardJoin:
         cell = F.coalesce("cell", F.when(has_company, F.min("doc_id").over(everyone)))
         divisor = threshold.denominator * SHINGLES_PER_EXTRA
         fewest_extras = F.expr(f"n_shingles * {threshold.numerator} DIV {divisor}")
+        document = Window.partitionBy("doc_id", "n_shingles")
+        shared = {
+            "in_all": F.sum("count").over(document),
+            "up_to_here": F.sum("count").over(document.orderBy("count", F.desc("cell"))),
+        }
         return (
             self._postings(docs)
             .withColumn("cell", cell)
             .dropna(subset="cell")
-            .groupBy("doc_id", "n_shingles")
-            .agg(F.count("*").alias("n"), F.expr("collect_set(IF(leads, cell, NULL)) AS cells"))
-            .where(F.col("n") > fewest_extras)
-            .select("doc_id", "n_shingles", F.explode("cells").alias("cell"))
+            .groupBy("doc_id", "n_shingles", "cell")
+            .count()
+            .withColumns(shared)
+            .where(F.least("in_all", 2 * F.col("up_to_here")) > fewest_extras)
+            .select("doc_id", "n_shingles", "cell")
         )
 
     def _postings(self, docs: DataFrame) -> DataFrame:
-        """The first shingles of each text: those that it `leads` with, and the extra ones.
+        """The first shingles of each text: those that it leads with, and the extra ones.
 
         Frequent shingles come last in the order, so they are posted only where a text has little
         else. Their `cell` is known beforehand, which keeps them from being a hot key.
@@ -215,53 +232,100 @@ class JaccardJoin:
             return {
                 "doc_id": batch["doc_id"].take(rows),
                 "n_shingles": sets.sizes[rows],
-                "leads": ranges(0, n_posted) < n_leading[rows],
                 "cell": pa.array(known_cells[entries[chosen]], mask=level[chosen] == 0),
                 "shingle": sets.values[chosen].view(np.int64),
             }
 
-        schema = "doc_id long, n_shingles long, leads boolean, cell long, shingle long"
+        schema = "doc_id long, n_shingles long, cell long, shingle long"
         return map_slices(_named_texts(docs), post, schema)
 
     def _map_tiles(
         self,
         docs: DataFrame,
-        members: DataFrame,
+        seats: DataFrame,
         report: Callable[[pa.Table, Links], Columns],
         schema: str,
     ) -> DataFrame:
-        """The rows that `report` makes of the links of each tile."""
+        """The rows that `report` makes of the links of each tile that has an open block."""
         to_batch = batch_maker(docs.sparkSession, schema)
 
         def join_tile(tile: pa.Table) -> pa.Table:
             return pa.Table.from_batches([to_batch(report(tile, self._links(tile)))])
 
         keys = ["doc_id", "text_hash"]
+        places = F.collect_list(F.struct("cell", "block", "n_blocks", "n_open")).alias("places")
         # The placements grow with the corpus, so they are never broadcast.
-        placements = self._placements(docs, members).hint("merge")
-        placed = _named_texts(docs).join(placements, keys).dropDuplicates(keys)
+        placements = seats.groupBy(*_DOCUMENT).agg(places).hint("merge")
+        texts, _ = sift(_named_texts(docs), seats, "doc_id")
+        placed = texts.join(placements, keys).dropDuplicates(keys)
+        n_met = F.expr("IF(block < n_open, n_blocks, n_open)")
         tiles = (
             placed.select("*", F.col("places.cell").alias("cells"), F.inline("places"))
             .drop("places", "text_hash")
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
         )
         corners = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-        return tiles.withColumns(corners).groupBy("cell", *corners).applyInArrow(join_tile, schema)
+        tiles = tiles.withColumns(corners).drop("other", "n_blocks", "n_open")
+        return tiles.groupBy("cell", *corners).applyInArrow(join_tile, schema)
+
+    def _seats(self, docs: DataFrame, members: DataFrame) -> DataFrame:
+        """Each representative in each `cell` where it has company, with its `block` of `n_blocks`.
 
-    def _placements(self, docs: DataFrame, members: DataFrame) -> DataFrame:
-        """Each representative that has company, with its `places`: `cell` and its `n_blocks`."""
-        representatives = members.where("doc_id = representative_id")
+        The first `n_open` blocks of a cell meet all others. A cell is left out if all of its
+        documents have the same smaller one as their first.
+        """
+        representatives = members.where("doc_id = representative_id").select(*_DOCUMENT)
         with staged(self._cells(docs).join(representatives, ["doc_id", "n_shingles"])) as seats:
-            by_number = F.count("*") / self.block_documents
-            by_size = F.least(F.sum("n_shingles") / self.block_shingles, F.count("*"))
-            n_blocks = F.when(F.count("*") > 1, F.ceil(F.greatest(by_number, by_size)))
+            shared = seats.groupBy("cell").count().where("count > 1").select("cell")
+            first = F.min("cell").over(Window.partitionBy("doc_id"))
+            seats = lookup(seats, shared, ["cell"], "inner").withColumn("first", first)
+            is_needed = F.min("first") != F.max("first")
+            is_needed |= F.max("first") == F.col("cell")
+            n_blocks = F.when(is_needed, self._blocks_for(F.lit(True)))
             cells = seats.groupBy("cell").agg(n_blocks.alias("n_blocks")).dropna()
-            return materialise(
-                lookup(seats, cells, ["cell"], "inner")
-                .groupBy("doc_id", "text_hash", "n_shingles", "copies")
-                .agg(F.collect_list(F.struct("cell", "n_blocks")).alias("places"))
-            )
+            blocks = {"block": _block_among(F.col("n_blocks")), "n_open": F.col("n_blocks")}
+            needed = lookup(seats.drop("first"), cells, ["cell"], "inner")
+            return materialise(needed.withColumns(blocks))
+
+    def _blocks_for(self, chosen: Column) -> Column:
+        """The aggregate that says how many blocks the `chosen` documents of a cell fill."""
+        number, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_shingles")))
+        by_size = F.least(size / self.block_shingles, number)
+        return F.ceil(F.greatest(number / self.block_documents, by_size))
+
+    def _components(self, docs: DataFrame, seats: DataFrame) -> DataFrame:
+        """The components of all links, without comparing a large group of near copies in pairs.
+
+        The documents of a large cell first meet one of its blocks only, which connects most near
+        copies. Those that are then outside the cell's largest component meet all others.
+        """
+        ends, schema = ("representative_id", "root"), "representative_id long, root long"
+        is_large = F.col("n_blocks") > BLOCKS_IN_ONE_PASS
+        first_pass = seats.withColumn("n_open", F.when(is_large, 1).otherwise(F.col("n_open")))
+        with staged(self._map_tiles(docs, first_pass, _summarise, schema)) as links:
+            components = connected_components(links, *ends)
+        if seats.where(is_large).isEmpty():
+            return components
+        second_pass = self._reseat(seats.where(is_large), components)
+        with staged(self._map_tiles(docs, second_pass, _summarise, schema)) as links:
+            release(second_pass)
+            return connected_components(links.union(components), *ends)
+
+    def _reseat(self, seats: DataFrame, components: DataFrame) -> DataFrame:
+        """New blocks, of which those that hold the largest component of a cell are not open."""
+        known = seats.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        component = F.coalesce("component", "doc_id").alias("component")
+        with staged(known.select(*_DOCUMENT, "cell", component)) as seats:
+            sizes = seats.groupBy("cell", "component").count()
+            largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+            seats = lookup(seats, sizes.groupBy("cell").agg(largest), ["cell"])
+            is_outside, n_open = F.col("component") != F.col("largest"), F.col("n_open")
+            outer, inner = self._blocks_for(is_outside), self._blocks_for(~is_outside)
+            counts = outer.alias("n_open"), (outer + inner).alias("n_blocks")
+            cells = seats.groupBy("cell").agg(*counts).where(n_open > 0)
+            closed_block = n_open + _block_among(F.col("n_blocks") - n_open)
+            block = F.when(is_outside, _block_among(n_open)).otherwise(closed_block)
+            return materialise(lookup(seats, cells, ["cell"], "inner").withColumn("block", block))
 
     def _links(self, tile: pa.Table) -> Links:
         sets = ShingleSets(tile["text"].combine_chunks(), self.shingle_words)
@@ -281,6 +345,10 @@ def _named_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs, text_hash()).where("doc_id IS NOT NULL")
 
 
+def _block_among(n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), n_blocks)
+
+
 def _first_meetings(
     tile: pa.Table, left: np.ndarray, right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
