@@ -108,6 +108,12 @@ def test_returns_find_their_sales_without_a_sorting_aggregate(cluster, delivered
     assert "SortAggregate" not in plan(matched, capsys)
 
 
+def test_the_places_on_the_members_lists_are_never_broadcast(spark, awkward, capsys):
+    text = plan(QUERIES["article_recommendations"](spark, awkward), capsys)
+    broadcast = re.findall(r"\) BroadcastExchange\nInput.*", text)
+    assert broadcast and "copy_no" not in "".join(broadcast)
+
+
 def test_facts_made_of_stored_sales_do_not_read_the_raw_ones(spark, delivered):
     tables = Warehouse.over(spark, delivered).with_sales_stored()
     for table in tables.gold_tables(["fact_ventas", "fact_inventario"]).values():

@@ -37,14 +37,16 @@ def recommend(history: DataFrame, n: int = 10) -> DataFrame:
     members, popular = side_by_side(
         spark,
         lambda: materialise(owned.groupBy("id_miembro").agg(F.count("*").alias("articles"))),
-        lambda: with_rank(owned.groupBy("art_id").count(), [], [F.desc("count"), "art_id"]),
+        lambda: materialise(_by_buyers(owned)),
     )
     by_rule = lookup(owned, _rules(owned), ["art_id"], "inner").select(
         "id_miembro", F.col("other").alias("art_id"), F.col("confidence").alias("points")
     )
     # Whatever a member owns, that many more of the most popular articles include `n` new ones.
     places = replicate(members.withColumn("copies", F.col("articles") + n))
-    by_popularity = places.join(popular, F.col("copy_no") == F.col("rank")).select(
+    # Spark takes the places to be as few as the members, and an inner join would broadcast them.
+    # A place beyond the last article has no points, and goes with the vetoed ones.
+    by_popularity = places.join(popular, F.col("copy_no") == F.col("rank"), "left").select(
         "id_miembro", "art_id", (MIN_CONFIDENCE / (F.col("rank") + 1)).alias("points")
     )
     vetoes = owned.select("id_miembro", "art_id", F.lit(float("-inf")).alias("points"))
@@ -58,6 +60,12 @@ def recommend(history: DataFrame, n: int = 10) -> DataFrame:
     return best.select("id_miembro", "ranking", "art_id", "puntuacion")
 
 
+def _by_buyers(owned: DataFrame) -> DataFrame:
+    """The `rank` of each article by its number of buyers."""
+    buyers = owned.groupBy("art_id").count()
+    return with_rank(buyers, [], [F.desc("count"), "art_id"]).select("art_id", "rank")
+
+
 def _rules(owned: DataFrame) -> DataFrame:
     """The `confidence` that a buyer of `art_id` takes up the `other` article next to it."""
     order = ["first_day", "first_sale", "art_id"]
