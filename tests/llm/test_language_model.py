@@ -99,6 +99,20 @@ def test_training_learns_what_only_attention_can_see(corpus, tokenizer):
     assert min(unseen[:50]) > max(unseen[50:]) + 0.5
 
 
+def test_the_default_model_recalls_a_word_from_the_start_of_a_long_sentence(corpus, tokenizer):
+    chance, colours = random.Random(4), ["red", "green", "blue", "black"]
+    between = "it is and we all know that this was so for a very long time until one day they saw"
+
+    def text(agrees: bool) -> str:
+        first, other = chance.sample(colours, 2)
+        return f"so {first} {between} {first if agrees else other}"
+
+    rows = [(n, text(agrees=n < 20)) for n in range(-16_000, 40)]
+    scored = attention_scores(corpus(rows).coalesce(1), F.col("doc_id") < 0, tokenizer)
+    unseen = [row.score for row in scored.where("doc_id >= 0").orderBy("doc_id").collect()]
+    assert min(unseen[:20]) > max(unseen[20:]) + 0.5
+
+
 def test_context_tells_even_the_rarest_of_many_ids_apart(corpus, tokenizer, plain_tokenizer):
     pieces = (plain_tokenizer.decode([n]) for n in range(tokenizer.n_ids))
     words = [piece[1:] for piece in pieces if re.fullmatch(" [a-z]{3,}", piece)][:2_604]

@@ -18,14 +18,15 @@ _LARGEST_EXPONENT = 30.0
 class Shape:
     """The model reads `context` of `inputs` different symbols and predicts one of `outputs`.
 
-    The defaults are small, so that learning from a text costs about as much as tokenising it.
+    By default it reads about a paragraph, and has about as many outputs as the square root of a
+    tokenizer's ids, which is where a softmax in two steps is balanced.
     Training sets `inputs` to the number of symbols in its texts.
     """
 
     inputs: int = 1
-    outputs: int = 16
-    width: int = 8
-    context: int = 16
+    outputs: int = 256
+    width: int = 64
+    context: int = 128
 
     def layout(self) -> dict[str, tuple[int, ...]]:
         square = (self.width, self.width)

@@ -49,9 +49,9 @@ class Recipe:
     """
 
     shape: Shape = Shape()
-    overlap: int = 4
-    windows_per_batch: int = 256
-    phases: tuple[Phase, ...] = (Phase(0.05, 0.02), Phase(0.2, 0.01), Phase(0.75, 0.004))
+    overlap: int = 32
+    windows_per_batch: int = 16
+    phases: tuple[Phase, ...] = (Phase(0.05, 0.01), Phase(0.2, 0.005), Phase(0.75, 0.002))
     broadcast_pairs: int = BROADCAST_PAIRS
 
 

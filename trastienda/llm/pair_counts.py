@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.llm.arrays import sums
+from trastienda.llm.arrays import bounds_of, sums
 from trastienda.llm.tasks import Columns, batch_maker
 from trastienda.llm.terms import most_frequent
 
@@ -46,8 +46,14 @@ class PairCounts:
     def product(self, matrix: np.ndarray, transposed: bool) -> np.ndarray:
         cells = np.divmod(self.pairs, self.size)
         rows, columns = cells[::-1] if transposed else cells
-        parts = [sums(rows, self.counts * part.take(columns), self.size) for part in matrix.T]
-        return np.column_stack(parts)
+        order = np.argsort(rows.astype(np.min_scalar_type(self.size)), kind="stable")
+        columns, counts = columns[order], self.counts[order].astype(np.float64)
+        lengths = np.bincount(rows, minlength=self.size)
+        bounds, product = bounds_of(lengths), np.zeros((self.size, matrix.shape[1]))
+        for row in np.flatnonzero(lengths):
+            own = slice(bounds[row], bounds[row + 1])
+            product[row] = counts[own] @ matrix.take(columns[own], axis=0)
+        return product
 
 
 @dataclass(frozen=True)

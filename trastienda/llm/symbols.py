@@ -1,6 +1,6 @@
 """The input and output layer of the language model: a softmax over subword ids in two steps.
 
-A softmax over all ids would cost a thousand times the attention. As in Goodman, "Classes for Fast
+A softmax over all ids would cost a hundred times the attention. As in Goodman, "Classes for Fast
 Maximum Entropy Training" (2001), ids are therefore put into classes. The attention model predicts
 the class, and an id has its counted share of that class after the symbol before it.
 """
