@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trastienda.config import ANONYMOUS_MEMBER, TRADING_PERIOD, Period
 from trastienda.functions.labels import first_match
 from trastienda.layers.silver import clean_sales, member_or_anonymous, price_sales
-from trastienda.operators.copies import collapse_copies, replicate
+from trastienda.operators.copies import collapse_copies, replicate, split_by_repeats
 from trastienda.operators.frames import materialise, union_all
 from trastienda.operators.joins import mark_known
 from trastienda.quality import anomalies
@@ -59,5 +59,7 @@ def _assess(source: TableSet, period: Period) -> DataFrame:
         "UNKNOWN_STORE": ~F.col("is_store"),
         anomalies.INVALID_CUSTOMER: (F.col("id_miembro") != ANONYMOUS_MEMBER) & ~F.col("is_member"),
     }
-    priced = price_sales(collapse_copies(sales, "id_trans").withColumn("delivered", F.struct("*")))
+    alone, repeated = split_by_repeats(sales, "id_trans")
+    counted = [alone.withColumn("copies", F.lit(1)), collapse_copies(repeated, "id_trans")]
+    priced = price_sales(union_all(counted).withColumn("delivered", F.struct("*")))
     return priced.select("delivered.*", first_match(faults, "OK").alias("outcome"))
