@@ -11,3 +11,13 @@ def test_screening_groups_only_the_repeated_sales(spark, data):
     assert rows.values(outcomes.where("NOT accepted"), "id_trans", "copy_no") == [(5, 2), (6, 2)]
     assert outcomes.count() == effort.SALES + 2
     effort.assert_sales_stayed_put(spent)
+
+
+def test_shrinkage_takes_more_tasks_for_more_movements(spark, data, monkeypatch):
+    monkeypatch.setattr("trastienda.operators.frames.ROWS_PER_TASK", 100, raising=False)
+    counts = [rows.count(1, fec_snapshot="2025-05-31"), rows.count(2, stock_fisico="7")]
+    folder = data(trans_ventas=effort.bulky_sales(), inv_stock_diario=[*counts, rows.count(3)])
+    with effort.measured(spark) as spent:
+        (interval,) = QUERIES["stock_shrinkage"](spark, folder).collect()
+    assert (interval.vendidas, interval.stock_final) == (effort.SALES, 20)
+    assert spent.most_tasks > effort.SALES / 100

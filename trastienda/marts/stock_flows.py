@@ -12,10 +12,12 @@ from trastienda.functions.amounts import (
     plus,
     times,
 )
+from trastienda.functions.labels import any_null
 from trastienda.layers.facts import SHELF, each_sale_once
 from trastienda.layers.silver import OTHER_ZONE
-from trastienda.marts.stock import daily_counts, latest_counts
-from trastienda.operators.frames import keep_computed, materialise, union_all
+from trastienda.marts.stock import latest_counts
+from trastienda.operators.copies import split_by_repeats
+from trastienda.operators.frames import deal_out, keep_computed, materialise, union_all
 from trastienda.operators.ordered import slice_in_order, with_running_sums
 
 ZONE = "zona_distribucion_asignada"
@@ -28,35 +30,37 @@ def shrinkage(
     """For each two successive counts of a shelf, the units that no movement between explains.
 
     Counts and movements are summed on one daily timeline, so no window is longer than the calendar.
+    The timeline has nearly a row for each movement, so its number of tasks grows with them.
     """
 
-    def daily(rows: DataFrame, day: str, units: str, name: str) -> DataFrame:
-        return rows.select(*SHELF, F.col(day).alias("day"), F.col(units).alias(name))
+    def daily(rows: DataFrame, day: str, units: str, name: str, *more: str) -> DataFrame:
+        return rows.select(*SHELF, F.col(day).alias("day"), F.col(units).alias(name), *more)
 
-    sold = each_sale_once(sales, *SHELF, "fec_trans", "qty_vendida")
+    alone, repeated = split_by_repeats(sales, "id_trans")
+    sold = union_all([alone, each_sale_once(repeated, *SHELF, "fec_trans", "qty_vendida")])
     approved = returns.where("estado_devolucion = 'approved'")
     taken_back = approved.select("id_devolucion", *SHELF, "fec_devolucion", "qty_devuelta")
     timeline = union_all(
         [
-            daily(daily_counts(stock), "fec_snapshot", "stock_fisico", "stock_final"),
+            daily(stock, "fec_snapshot", "stock_fisico", "stock_final", "id_snapshot"),
             daily(receipts, "fec_recepcion", "qty_recibida", "recibidas"),
             daily(taken_back.distinct(), "fec_devolucion", "qty_devuelta", "devueltas"),
             daily(sold, "fec_trans", "qty_vendida", "vendidas"),
         ]
     )
     totals = [exact_sum(name).alias(name) for name in MOVEMENTS]
-    totals.append(F.max("stock_final").alias("stock_final"))
+    n_rows, shelf_day = timeline.count(), [*SHELF, "day"]
+    days = deal_out(keep_computed(timeline, ~any_null(shelf_day)), shelf_day, n_rows)
+    last_count = F.max_by("stock_final", "id_snapshot").alias("stock_final")
     shelf = Window.partitionBy(*SHELF)
     next_count = F.min(F.when(F.isnotnull("stock_final"), F.col("day")))
     before = {"desde": F.lag("hasta"), "stock_inicial": F.lag("stock_final")}
     return (
-        timeline.dropna(subset=[*SHELF, "day"])
-        .groupBy(*SHELF, "day")
-        .agg(*totals)
+        deal_out(days.groupBy(*shelf_day).agg(*totals, last_count), SHELF, n_rows)
         .withColumn("hasta", next_count.over(shelf.orderBy(F.desc("day"))))
         .dropna(subset="hasta")
         .groupBy(*SHELF, "hasta")
-        .agg(*totals)
+        .agg(*totals, F.max("stock_final").alias("stock_final"))
         .withColumns({name: value.over(shelf.orderBy("hasta")) for name, value in before.items()})
         .dropna(subset="desde")
         .withColumn("came_in", plus("recibidas", "devueltas"))
