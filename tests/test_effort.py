@@ -21,3 +21,12 @@ def test_shrinkage_takes_more_tasks_for_more_movements(spark, data, monkeypatch)
         (interval,) = QUERIES["stock_shrinkage"](spark, folder).collect()
     assert (interval.vendidas, interval.stock_final) == (effort.SALES, 20)
     assert spent.most_tasks > effort.SALES / 100
+
+
+def test_the_profile_compares_only_rows_that_share_an_id(spark, data):
+    others = [rows.sale(7), rows.sale(None), rows.sale(None)]
+    folder = data(trans_ventas=effort.bulky_sales() + others)
+    with effort.measured(spark) as spent:
+        profile = QUERIES["silver_profile"](spark, folder).where("table_name = 'trans_ventas'")
+    assert rows.values(profile, "total_rows", "duplicate_rows") == [(effort.SALES + 5, 3)]
+    effort.assert_sales_stayed_put(spent)

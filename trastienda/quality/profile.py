@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.amounts import ratio
 from trastienda.functions.labels import any_null
-from trastienda.operators.copies import count_equal_rows
+from trastienda.operators.copies import count_equal_rows, split_by_repeats
 from trastienda.operators.frames import union_all
 from trastienda.session import in_parallel
 from trastienda.sources.evidence import Evidence
 
 
 def profile_rows(df: DataFrame) -> DataFrame:
-    """One row: how many rows `df` has, how many repeat another, and how many hold a null."""
+    """One row: how many rows `df` has, how many repeat another, and how many hold a null.
+
+    Rows are compared in full only if they share their first column, which is best an id.
+    """
+    alone, repeated = split_by_repeats(df, df.columns[0])
+    counted = union_all([alone.withColumn("copies", F.lit(1)), count_equal_rows(repeated)])
     total, distinct = F.coalesce(F.sum("copies"), F.lit(0)), F.count("*")
     with_nulls = F.sum(F.when(any_null(df.columns), F.col("copies")))
-    return count_equal_rows(df).agg(
+    return counted.agg(
         total.alias("total_rows"),
         (total - distinct).alias("duplicate_rows"),
         F.coalesce(with_nulls, F.lit(0)).alias("rows_with_nulls"),
