@@ -30,3 +30,13 @@ def test_the_profile_compares_only_rows_that_share_an_id(spark, data):
         profile = QUERIES["silver_profile"](spark, folder).where("table_name = 'trans_ventas'")
     assert rows.values(profile, "total_rows", "duplicate_rows") == [(effort.SALES + 5, 3)]
     effort.assert_sales_stayed_put(spent)
+
+
+def test_an_upsert_groups_only_copies_and_corrected_sales(spark, data):
+    load = [rows.loaded(rows.sale(n), rows.NIGHT) for n in (5, effort.SALES)]
+    folder = data(trans_ventas=effort.bulky_sales(), bronze_ventas=load)
+    with effort.measured(spark) as spent:
+        stored = QUERIES["ventas_upsert"](spark, folder)
+    assert rows.values(stored.where("tipo_pago = 'cash'"), "id_trans") == [5, effort.SALES]
+    assert stored.count() == effort.SALES + 1
+    effort.assert_sales_stayed_put(spent)
