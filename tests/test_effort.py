@@ -40,3 +40,12 @@ def test_an_upsert_groups_only_copies_and_corrected_sales(spark, data):
     assert rows.values(stored.where("tipo_pago = 'cash'"), "id_trans") == [5, effort.SALES]
     assert stored.count() == effort.SALES + 1
     effort.assert_sales_stayed_put(spent)
+
+
+def test_a_watermark_load_does_not_shuffle_the_stored_sales(spark, data):
+    load = [rows.loaded(rows.sale(n), rows.NIGHT) for n in (5, effort.SALES)]
+    folder = data(trans_ventas=effort.bulky_sales(), bronze_ventas=load)
+    with effort.measured(spark) as spent:
+        log = QUERIES["ventas_watermark_load"](spark, folder)
+    assert rows.values(log, "inserted", "updated", "stored_rows")[0] == (1, 1, effort.SALES + 1)
+    effort.assert_sales_stayed_put(spent)
