@@ -1,6 +1,7 @@
 """The block-max search against all cosines, and the scores against held-out labels."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -50,6 +51,17 @@ def test_the_scan_finds_the_same_neighbours_as_the_blocks(n_examples, dense_term
     assert (found == expected).all() and cosines == pytest.approx(exact, abs=1e-11)
 
 
+def test_building_the_scan_takes_little_more_memory_than_it_keeps():
+    terms = np.arange(2_000_000, dtype=np.int32) % 9_973
+    examples = Vectors(terms, np.full(len(terms), 0.1), np.arange(0, len(terms) + 1, 100))
+    scan = CosineScan(examples, 9_973, dense_terms=8)
+    tracemalloc.start()
+    found, _ = scan.nearest(examples._replace(bounds=examples.bounds[:2]), 1)
+    kept, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.tolist() == [[0]] and peak < 1.3 * kept
+
+
 def test_a_text_without_telling_terms_is_judged_by_all_its_words(spark, corpus):
     # Made-up abuse, in too few examples for any of its words to be telling.
     rare = "zorp quix vlem drax"

@@ -4,15 +4,17 @@ Common words are in every block of examples, so block maxima would skip next to
 are taken in single precision instead, and those that may be among the best again in double.
 """
 
+from collections.abc import Iterator
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from trastienda.llm.arrays import bounds_of, ranges
+from trastienda.llm.arrays import bounds_of, owners, ranges
 from trastienda.llm.block_max import DECIMALS, Vectors
 
 QUERIES_PER_STEP = 256
+EXAMPLES_PER_STEP = 256
 
 
 class _Postings(NamedTuple):
@@ -76,15 +78,29 @@ class CosineScan:
 
     @cached_property
     def _postings(self) -> _Postings:
-        terms, weights = self._examples.terms, self._examples.weights.astype(np.float32)
-        examples = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
-        lengths = np.bincount(terms, minlength=self._n_terms)
+        lengths = np.zeros(self._n_terms, np.int64)
+        for _, terms, _ in self._entries():
+            np.add.at(lengths, terms, 1)
         common = np.argsort(-lengths, kind="stable")[: self._dense_terms]
         matrix_rows = np.full(self._n_terms, -1, np.int32)
         matrix_rows[common], lengths[common] = np.arange(len(common)), 0
-        is_common = matrix_rows[terms] >= 0
-        matrix = np.zeros((len(common), len(self._sizes)), np.float32)
-        matrix[matrix_rows[terms[is_common]], examples[is_common]] = weights[is_common]
-        others = np.flatnonzero(~is_common)
-        others = others[np.argsort(terms[others])]
-        return _Postings(matrix_rows, matrix, bounds_of(lengths), examples[others], weights[others])
+        matrix, bounds = np.zeros((len(common), len(self._sizes)), np.float32), bounds_of(lengths)
+        listed, listed_weights = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.float32)
+        free = bounds[:-1].copy()
+        for examples, terms, weights in self._entries():
+            is_common = matrix_rows[terms] >= 0
+            matrix[matrix_rows[terms[is_common]], examples[is_common]] = weights[is_common]
+            others = np.flatnonzero(~is_common)
+            others = others[np.argsort(terms[others])]
+            present, counts = np.unique(terms[others], return_counts=True)
+            places = ranges(free[present], counts)
+            listed[places], listed_weights[places] = examples[others], weights[others]
+            free[present] += counts
+        return _Postings(matrix_rows, matrix, bounds, listed, listed_weights)
+
+    def _entries(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The example, term and weight of each entry, in steps that need little extra memory."""
+        terms, weights, bounds = self._examples
+        for first in range(0, len(self._sizes), EXAMPLES_PER_STEP):
+            step = bounds[first : first + EXAMPLES_PER_STEP + 1]
+            yield first + owners(step), terms[step[0] : step[-1]], weights[step[0] : step[-1]]

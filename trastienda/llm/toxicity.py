@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from trastienda.llm.arrays import bounds_of, from_lists, mix, owners, sums, to_lists
 from trastienda.llm.block_max import BlockMaxIndex, Vectors
-from trastienda.llm.cosine_scan import CosineScan
+from trastienda.llm.cosine_scan import EXAMPLES_PER_STEP, CosineScan
 from trastienda.llm.logistic import fit_logistic, sigmoid
 from trastienda.llm.shingles import ShingleSets
-from trastienda.llm.tasks import LARGE_SLICE_BYTES, Columns, map_slices, texts_of
+from trastienda.llm.tasks import Columns, map_slices, texts_of
 from trastienda.llm.words import count_pairs, folded_words
 from trastienda.operators.frames import staged
 
@@ -33,6 +33,8 @@ MIN_TERM_EXAMPLES = 5
 # Cutting words short stands in for a stemmer, in any language that inflects by endings.
 STEM_LETTERS = 5
 COPY_SHINGLE_WORDS, MIN_HASHES = 5, 3
+# Words and stems take dozens of times the memory of their text, and a worker keeps what it took.
+COUNTING_BYTES = 3 << 20
 
 _VOTES = "doc_id long, is_plain boolean, toxic double, harmless double"
 _SCORES = (
@@ -48,13 +50,21 @@ class _Space:
     terms: pa.Array
     idf: np.ndarray
     examples: pa.Buffer
+    n_entries: int
     index_type: type
 
     @cached_property
     def index(self) -> BlockMaxIndex | CosineScan:
-        table = pq.ParquetFile(pa.BufferReader(self.examples)).read(use_threads=False)
-        (codes, bounds), (counts, _) = (from_lists(c.combine_chunks()) for c in table.columns)
-        return self.index_type(_weigh(codes, counts, bounds, self.idf), len(self.terms))
+        """Built a few examples at a time, since every Python worker builds its own."""
+        file = pq.ParquetFile(pa.BufferReader(self.examples))
+        terms, weights = np.empty(self.n_entries, np.int32), np.empty(self.n_entries)
+        bounds = [0]
+        for batch in file.iter_batches(EXAMPLES_PER_STEP, use_threads=False):
+            (codes, own_bounds), (counts, _) = map(from_lists, batch.columns)
+            own = slice(bounds[-1], bounds[-1] + len(codes))
+            terms[own], weights[own], _ = _weigh(codes, counts, own_bounds, self.idf)
+            bounds.extend(own.start + own_bounds[1:])
+        return self.index_type(Vectors(terms, weights, np.array(bounds)), len(self.terms))
 
     def search(self, texts: pa.Array, k: int) -> tuple[Vectors, np.ndarray, np.ndarray, np.ndarray]:
         """Each text's vector, the share of the text that is in it, its neighbours and cosines."""
@@ -201,7 +211,7 @@ def _space_of(examples: DataFrame, terms: pa.Array, idf: np.ndarray, index_type:
     packed = pa.BufferOutputStream()
     encoding = {"use_dictionary": False, "column_encoding": "DELTA_BINARY_PACKED"}
     pq.write_table(table, packed, compression="zstd", **encoding)
-    return _Space(terms, idf, packed.getvalue(), index_type)
+    return _Space(terms, idf, packed.getvalue(), len(pc.list_flatten(table["terms"])), index_type)
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
@@ -268,7 +278,7 @@ def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
         counts = np.bincount(_count_terms(terms, *_all_terms(batch["text"]))[1])
         return {"term": np.flatnonzero(counts), "n": counts[counts > 0]}
 
-    partial = map_slices(texts_of(docs), count, "term long, n long", LARGE_SLICE_BYTES)
+    partial = map_slices(texts_of(docs), count, "term long, n long", COUNTING_BYTES)
     table = partial.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     frequencies = sums(table["term"].to_numpy(), table["n"].to_numpy(), len(terms))
     return 1 + np.log((1 + docs.count()) / (1 + frequencies))
