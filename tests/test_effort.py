@@ -49,3 +49,13 @@ def test_a_watermark_load_does_not_shuffle_the_stored_sales(spark, data):
         log = QUERIES["ventas_watermark_load"](spark, folder)
     assert rows.values(log, "inserted", "updated", "stored_rows")[0] == (1, 1, effort.SALES + 1)
     effort.assert_sales_stayed_put(spent)
+
+
+def test_an_incremental_run_does_not_shuffle_the_stored_sales(spark, data):
+    load = [rows.loaded(rows.sale(n), rows.NIGHT) for n in (5, effort.SALES)]
+    folder = data(trans_ventas=effort.bulky_sales(), bronze_ventas=load)
+    with effort.measured(spark) as spent:
+        totals = QUERIES["incremental_run"](spark, folder, limits=[None])
+    sales = rows.values(totals.where("table_name = 'fact_ventas'"), "row_count")
+    assert sales == [effort.SALES, effort.SALES + 1]
+    effort.assert_sales_stayed_put(spent)
