@@ -10,8 +10,8 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-# Exponents are kept within this, so that a softmax needs no search for its largest input.
-_LARGEST_EXPONENT = 30.0
+# Exponents are kept above this, so that no probability becomes 0 or a slow subnormal number.
+_SMALLEST_EXPONENT = -30.0
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,7 @@ class AttentionModel:
         self.weights = weights.astype(np.float32)
         self._parts = self._named(self.weights)
         self._causal_mask = np.tri(shape.context, dtype=np.float32)
+        self._later_places = np.where(self._causal_mask, 0, -np.inf).astype(np.float32)
 
     @classmethod
     def untrained(cls, shape: Shape, output_shares: np.ndarray) -> Self:
@@ -113,7 +114,7 @@ class AttentionModel:
         # Scaled by the root of the width only, attention hardens before it has found its places.
         queries = (embedded @ (parts["query"] / self.shape.width)).reshape(windows.shape)
         values = (embedded @ parts["value"]).reshape(windows.shape)
-        attention = _exponentiate(queries @ _transposed(windows))
+        attention = _exponentiate(queries @ _transposed(windows) + self._later_places)
         attention *= self._causal_mask
         attention /= _row_sums(attention)[..., None]
         hidden = (windows + attention @ values).reshape(embedded.shape)
@@ -146,7 +147,9 @@ class Adam:
 
 
 def _exponentiate(values: np.ndarray) -> np.ndarray:
-    return np.exp(values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values), out=values)
+    """The odds of each value against the largest of its row, in place."""
+    values -= values.max(axis=-1, keepdims=True)
+    return np.exp(np.maximum(values, _SMALLEST_EXPONENT, out=values), out=values)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
