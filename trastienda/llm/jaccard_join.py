@@ -26,9 +26,11 @@ from trastienda.llm.rtree import CountTree, reaches
 from trastienda.llm.shingles import ShingleSets
 from trastienda.llm.tasks import (
     LARGE_SLICE_BYTES,
+    SLICE_BYTES,
     Columns,
     batch_maker,
     map_slices,
+    slices,
     text_hash,
     texts_of,
 )
@@ -150,26 +152,31 @@ class JaccardJoin:
 
     def _frequent_shingles(self, docs: DataFrame) -> pa.Table:
         """Shingles of boilerplate and of large groups of copies, with the `first` id seen."""
-
-        def count(batch: pa.RecordBatch) -> Columns:
-            sets = ShingleSets(batch["text"], self.shingle_words)
-            order = np.argsort(sets.values)
-            values, ids = sets.values[order], batch["doc_id"].to_numpy()[sets.rows[order]]
-            starts = np.flatnonzero(np.diff(values, prepend=~values[:1]))
-            counts = np.diff(starts, append=len(values))
-            frequent = counts >= FREQUENT_IN_SLICE
-            return {
-                "shingle": values[starts[frequent]].view(np.int64),
-                "n": counts[frequent],
-                "first": np.minimum.reduceat(ids, starts)[frequent],
-            }
-
-        schema = "shingle long, n long, first long"
+        count, schema = self._frequent_in_slice, "shingle long, n long, first long"
         counts = map_slices(_named_texts(docs), count, schema, LARGE_SLICE_BYTES).groupBy("shingle")
         totals = counts.agg(F.sum("n").alias("occurrences"), F.min("first").alias("first"))
         with staged(totals) as stored:
             return most_frequent(stored, self.broadcast_shingles)
 
+    def _frequent_in_slice(self, batch: pa.RecordBatch) -> Columns:
+        """Making shingles takes many times their own memory, so it is done in small steps."""
+        values, sizes = [], []
+        for part in slices(batch["text"], SLICE_BYTES):
+            sets = ShingleSets(batch["text"][part], self.shingle_words)
+            values.append(sets.values)
+            sizes.append(sets.sizes)
+        values = np.concatenate(values)
+        ids = batch["doc_id"].to_numpy().repeat(np.concatenate(sizes))[np.argsort(values)]
+        values.sort()
+        starts = np.flatnonzero(np.diff(values, prepend=~values[:1]))
+        counts = np.diff(starts, append=len(values))
+        frequent = counts >= FREQUENT_IN_SLICE
+        return {
+            "shingle": values[starts[frequent]].view(np.int64),
+            "n": counts[frequent],
+            "first": np.minimum.reduceat(ids, starts)[frequent],
+        }
+
     def _cells(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `n_shingles` and `cell`: those of like size who post a shingle share one.
 

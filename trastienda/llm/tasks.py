@@ -1,6 +1,8 @@
 """Running vectorised Python on the executors, a bounded number of bytes at a time."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from functools import cache
@@ -54,10 +56,22 @@ def map_slices(
         for batch in batches:
             for part in slices(batch[measured], max_bytes):
                 yield to_batch(work(batch[part]))
+        return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def return_free_memory() -> None:
+    """Give the system what this process has freed.
+
+    A worker outlives its task. Arrow and NumPy would each keep the most that any task ever took,
+    and neither can use what the other keeps.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def of_text(spark: SparkSession, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column of the values that `work` gives for the `text` of each row."""
     ship_library(spark)
