@@ -62,6 +62,20 @@ def test_building_the_scan_takes_little_more_memory_than_it_keeps():
     assert found.tolist() == [[0]] and peak < 1.3 * kept
 
 
+def test_each_language_gets_matrices_of_its_own_common_terms():
+    language = np.arange(2_400) % 2
+    dense = np.random.default_rng(9).uniform(1, 2, (2_400, 40))
+    dense *= np.arange(40) // 20 == language[:, None]
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    scan = CosineScan(sparse(dense), 40, dense_terms=20)
+    found, cosines = scan.nearest(sparse(dense[:50]), 6)
+    exact = dense[:50] @ dense.T
+    assert (found == np.argsort(-exact)[:, :6]).all()
+    assert cosines == pytest.approx(-np.sort(-exact)[:, :6], abs=1e-11)
+    left_in_lists, _, _ = scan._index._by_term.take(np.arange(40))
+    assert len(left_in_lists) == 0
+
+
 def test_a_text_without_telling_terms_is_judged_by_all_its_words(spark, corpus):
     # Made-up abuse, in too few examples for any of its words to be telling.
     rare = "zorp quix vlem drax"

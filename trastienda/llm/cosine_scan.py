@@ -1,106 +1,233 @@
 """Exact nearest neighbours of sparse vectors over a whole vocabulary.
 
 Common words are in every block of examples, so block maxima would skip next to nothing. All cosines
-are taken in single precision instead, and those that may be among the best again in double.
+are taken instead. Examples of like vocabulary and length, as those of one language are, form a
+block with a matrix of the terms that are common in it; all other entries are in lists by term.
+The matrices are multiplied in single precision, and again in double for what may be among the best.
 """
 
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from trastienda.llm.arrays import bounds_of, owners, ranges
+from trastienda.llm.arrays import bounds_of, owners, ranges, sums
 from trastienda.llm.block_max import DECIMALS, Vectors
 
 QUERIES_PER_STEP = 256
 EXAMPLES_PER_STEP = 256
+ENTRIES_PER_STEP = 1 << 15
+BLOCK_EXAMPLES = 1_024
+# Texts are put into this many groups by their use of this many of the most common terms.
+GROUPS, GROUPING_TERMS, GROUPING_STEPS = 8, 128, 8
+# The matrices choose their terms from this many times as many as they have on average.
+CHOICE_OF_TERMS = 16
+# The k-th largest of the maxima of this many stripes of a row is a close bound on its k-th best.
+STRIPES = 512
 
 
-class _Postings(NamedTuple):
-    """A matrix row for each common term, and for each other term a list between its `bounds`."""
+class _Block(NamedTuple):
+    """The weights of the examples at these `places`, for the terms of these `ranks`."""
 
-    matrix_rows: np.ndarray
+    places: slice
+    ranks: np.ndarray
     matrix: np.ndarray
-    bounds: np.ndarray
-    examples: np.ndarray
-    weights: np.ndarray
+
+
+class _Lists:
+    """Lists of the given `lengths`, of numbers up to `largest` with a weight each.
+
+    They are kept in rows of `width` entries, filled up with weights of 0, because whole rows are
+    copied several times faster than single entries.
+    """
+
+    def __init__(self, lengths: np.ndarray, largest: int, width: int) -> None:
+        self._bounds = bounds_of(-(-lengths // width))
+        self._numbers = np.zeros((self._bounds[-1], width), np.min_scalar_type(largest))
+        self._weights = np.zeros(self._numbers.shape)
+        self._free = self._bounds[:-1] * width
+
+    def add(self, lists: np.ndarray, numbers: np.ndarray, weights: np.ndarray) -> None:
+        order, (present, counts) = np.argsort(lists), np.unique(lists, return_counts=True)
+        cells = ranges(self._free[present], counts)
+        self._numbers.ravel()[cells], self._weights.ravel()[cells] = numbers[order], weights[order]
+        self._free[present] += counts
+
+    def take(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The numbers and weights of these `lists` end to end, and the length of each."""
+        starts = self._bounds[lists]
+        n_rows = self._bounds[lists + 1] - starts
+        rows = ranges(starts, n_rows)
+        numbers, weights = self._numbers.take(rows, axis=0), self._weights.take(rows, axis=0)
+        return numbers.ravel(), weights.ravel(), n_rows * weights.shape[1]
 
 
 class CosineScan:
-    """`dense_terms` moves work from lists to a matrix product and has no effect on the result."""
+    """`dense_terms` moves work from lists to matrix products and has no effect on the result.
+
+    It is the number of matrix cells for each example, on average.
+    """
 
     def __init__(self, examples: Vectors, n_terms: int, dense_terms: int = 1_024) -> None:
         self._examples, self._n_terms, self._dense_terms = examples, n_terms, dense_terms
-        self._sizes = np.diff(examples.bounds)
 
     def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The same as `BlockMaxIndex.nearest`."""
-        sizes = np.diff(queries.bounds)
-        found, cosines = np.full((len(sizes), k), -1), np.zeros((len(sizes), k))
-        asking, spread = np.flatnonzero(sizes), np.zeros(self._n_terms)
-        for start in range(0, len(asking), QUERIES_PER_STEP):
-            step = asking[start : start + QUERIES_PER_STEP]
-            for row, rough in zip(step, self._over_common_terms(queries, step), strict=True):
+        n_queries = len(queries.bounds) - 1
+        found, cosines = np.full((n_queries, k), -1), np.zeros((n_queries, k))
+        for step in self._index.steps(queries):
+            for row, rough in zip(step, self._index.over_matrices(queries, step), strict=True):
                 own = slice(*queries.bounds[row : row + 2])
-                terms, weights = queries.terms[own], queries.weights[own]
-                self._add_other_terms(rough, terms, weights)
-                kth_best = np.partition(rough, -k)[-k] if len(rough) > k else 0
-                rounding = 2 * (len(terms) + 2) * np.finfo(np.float32).eps
-                near = np.flatnonzero(rough > max(kth_best - rounding, 0))
-                spread[terms] = weights
-                exact = self._cosines(spread, near)
-                spread[terms] = 0
-                best = np.argsort(-exact, kind="stable")[:k]
+                near, exact = self._index.near(rough, queries.terms[own], queries.weights[own], k)
+                best = np.lexsort((near, -exact))[:k]
                 found[row, : len(best)], cosines[row, : len(best)] = near[best], exact[best]
         return found, cosines
 
-    def _over_common_terms(self, queries: Vectors, chosen: np.ndarray) -> np.ndarray:
-        sizes = np.diff(queries.bounds)[chosen]
-        entries = ranges(queries.bounds[chosen], sizes)
-        columns = self._postings.matrix_rows[queries.terms[entries]]
-        dense = np.zeros((len(chosen), len(self._postings.matrix) + 1), np.float32)
-        dense[np.repeat(np.arange(len(chosen)), sizes), columns] = queries.weights[entries]
-        return dense[:, :-1] @ self._postings.matrix
-
-    def _add_other_terms(self, rough: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
-        lists = self._postings
-        lengths = lists.bounds[terms + 1] - lists.bounds[terms]
-        entries = ranges(lists.bounds[terms], lengths)
-        products = np.repeat(weights.astype(np.float32), lengths) * lists.weights.take(entries)
-        np.add.at(rough, lists.examples.take(entries), products)
-
-    def _cosines(self, query: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        examples, sizes = self._examples, self._sizes[chosen]
-        entries = ranges(examples.bounds[chosen], sizes)
-        products = query.take(examples.terms.take(entries)) * examples.weights.take(entries)
-        return np.add.reduceat(products, bounds_of(sizes)[:-1]).round(DECIMALS)
-
     @cached_property
-    def _postings(self) -> _Postings:
-        lengths = np.zeros(self._n_terms, np.int64)
-        for _, terms, _ in self._entries():
-            np.add.at(lengths, terms, 1)
-        common = np.argsort(-lengths, kind="stable")[: self._dense_terms]
-        matrix_rows = np.full(self._n_terms, -1, np.int32)
-        matrix_rows[common], lengths[common] = np.arange(len(common)), 0
-        matrix, bounds = np.zeros((len(common), len(self._sizes)), np.float32), bounds_of(lengths)
-        listed, listed_weights = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.float32)
-        free = bounds[:-1].copy()
-        for examples, terms, weights in self._entries():
-            is_common = matrix_rows[terms] >= 0
-            matrix[matrix_rows[terms[is_common]], examples[is_common]] = weights[is_common]
-            others = np.flatnonzero(~is_common)
-            others = others[np.argsort(terms[others])]
-            present, counts = np.unique(terms[others], return_counts=True)
-            places = ranges(free[present], counts)
-            listed[places], listed_weights[places] = examples[others], weights[others]
-            free[present] += counts
-        return _Postings(matrix_rows, matrix, bounds, listed, listed_weights)
-
-    def _entries(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The example, term and weight of each entry, in steps that need little extra memory."""
-        terms, weights, bounds = self._examples
-        for first in range(0, len(self._sizes), EXAMPLES_PER_STEP):
-            step = bounds[first : first + EXAMPLES_PER_STEP + 1]
-            yield first + owners(step), terms[step[0] : step[-1]], weights[step[0] : step[-1]]
+    def _index(self) -> "_Index":
+        index, self._examples = _Index(self._examples, self._n_terms, self._dense_terms), None
+        return index
+
+
+class _Index:
+    """Each example has a *place*, block by block, and each common term a *rank*.
+
+    All other terms share the last rank, which is in no matrix.
+    """
+
+    def __init__(self, examples: Vectors, n_terms: int, dense_terms: int) -> None:
+        frequencies, sizes = np.zeros(n_terms, np.int64), np.diff(examples.bounds)
+        for _, terms, _ in _entries(examples):
+            np.add.at(frequencies, terms, 1)
+        common = np.argsort(-frequencies, kind="stable")[: dense_terms * CHOICE_OF_TERMS]
+        self._ranks, self._n_ranks = np.full(n_terms, len(common), np.int32), len(common) + 1
+        self._ranks[common] = np.arange(len(common))
+        self._centres, groups = _cluster(self._profiles(examples))
+        members = list(_parts(np.argsort(-sizes, kind="stable"), groups, BLOCK_EXAMPLES))
+        self._numbers = np.concatenate([np.zeros(0, np.intp), *members])
+        self._n_places = (len(sizes) // STRIPES + 1) * STRIPES
+        bounds, places = bounds_of([len(part) for part in members]), np.argsort(self._numbers)
+        block_of = owners(bounds)[places]
+
+        counts = np.zeros((len(members), self._n_ranks), np.int64)
+        for numbers, terms, _ in _entries(examples):
+            np.add.at(counts.ravel(), block_of[numbers] * self._n_ranks + self._ranks[terms], 1)
+        is_dense = _densest(counts, np.diff(bounds), frequencies[common], dense_terms)
+        chosen = map(np.flatnonzero, is_dense)
+        self._blocks = [
+            _Block(slice(start, end), ranks, np.zeros((len(ranks), end - start), np.float32))
+            for (start, end), ranks in zip(pairwise(bounds), chosen, strict=True)
+        ]
+        n_dense = np.zeros_like(sizes)
+        for numbers, terms, _ in _entries(examples):
+            np.add.at(n_dense, numbers[is_dense[block_of[numbers], self._ranks[terms]]], 1)
+        frequencies[common] -= (counts * is_dense).sum(axis=0)[:-1]
+        self._by_term = _Lists(frequencies, len(sizes), width=4)
+        self._by_place = _Lists(n_dense[self._numbers], len(common), width=16)
+        for block in self._blocks:
+            self._fill(block, examples)
+
+    def steps(self, queries: Vectors) -> Iterator[np.ndarray]:
+        """The queries that have terms, in steps that need few rows of other groups' matrices."""
+        groups = (self._profiles(queries) @ self._centres.T).argmax(axis=1)
+        return _parts(np.flatnonzero(np.diff(queries.bounds)), groups, QUERIES_PER_STEP)
+
+    def over_matrices(self, queries: Vectors, chosen: np.ndarray) -> np.ndarray:
+        """For each `chosen` query and each place, roughly what the matrices add to the cosine."""
+        rows, terms, weights = _entries_of(queries, chosen)
+        dense = np.zeros((self._n_ranks, len(chosen)), np.float32)
+        dense[self._ranks[terms], rows] = weights
+        is_asked = np.bincount(self._ranks[terms], minlength=self._n_ranks) > 0
+        rough = np.zeros((len(chosen), self._n_places), np.float32)
+        for places, ranks, matrix in self._blocks:
+            # Leaving rows out means copying the others.
+            if 3 * len(asked := np.flatnonzero(is_asked[ranks])) < 2 * len(ranks):
+                ranks, matrix = ranks[asked], matrix[asked]
+            np.matmul(dense[ranks].T, matrix, out=rough[:, places])
+        return rough
+
+    def near(
+        self, rough: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The examples that may be among a query's `k` nearest, and their exact cosines."""
+        places, theirs, lengths = self._by_term.take(terms)
+        products = weights.repeat(lengths)
+        products *= theirs
+        listed = sums(places, products, self._n_places)
+        rough += listed.astype(np.float32)
+        maxima = rough.reshape(-1, STRIPES).max(axis=0) if 4 * k < STRIPES else rough
+        least = np.partition(maxima, -k)[-k] if len(maxima) > k else 0
+        rounding = 2 * (len(terms) + 2) * np.finfo(np.float32).eps
+        near = np.flatnonzero(rough > max(least - rounding, 0))
+
+        spread, cosines = np.zeros(self._n_ranks), listed[near]
+        spread[self._ranks[terms]] = weights
+        ranks, theirs, lengths = self._by_place.take(near)
+        starts = (lengths.cumsum() - lengths)[lengths > 0]
+        cosines[lengths > 0] += np.add.reduceat(spread.take(ranks) * theirs, starts)
+        return self._numbers[near], cosines.round(DECIMALS)
+
+    def _fill(self, block: _Block, examples: Vectors) -> None:
+        """Put each entry of the block's examples either into its matrix or into its term's list."""
+        matrix_rows, numbers = np.full(self._n_ranks, -1), self._numbers[block.places]
+        matrix_rows[block.ranks] = np.arange(len(block.ranks))
+        n_entries = np.diff(examples.bounds)[numbers].sum()
+        for step in np.array_split(np.arange(len(numbers)), n_entries // ENTRIES_PER_STEP + 1):
+            own, terms, weights = _entries_of(examples, numbers[step])
+            ranks, columns = self._ranks[terms], step[own]
+            rows, places = matrix_rows[ranks], block.places.start + columns
+            dense, other = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
+            block.matrix[rows[dense], columns[dense]] = weights[dense]
+            self._by_place.add(places[dense], ranks[dense], weights[dense])
+            self._by_term.add(terms[other], places[other], weights[other])
+
+    def _profiles(self, vectors: Vectors) -> np.ndarray:
+        profiles = np.zeros((len(vectors.bounds) - 1, GROUPING_TERMS + 1), np.float32)
+        for rows, terms, weights in _entries(vectors):
+            profiles[rows, np.minimum(self._ranks[terms], GROUPING_TERMS)] = weights
+        return profiles[:, :-1]
+
+
+def _cluster(profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spherical k-means: the centres, and the group of each profile."""
+    groups = profiles.argmax(axis=1) % GROUPS
+    for _ in range(GROUPING_STEPS):
+        centres = np.eye(GROUPS, dtype=np.float32)[groups].T @ profiles
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-9)
+        groups = (profiles @ centres.T).argmax(axis=1)
+    return centres, groups
+
+
+def _parts(rows: np.ndarray, groups: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """The `rows` of each group, in their order, in equal parts of at `most` so many."""
+    for group in np.unique(groups[rows]):
+        own = rows[groups[rows] == group]
+        yield from np.array_split(own, -(-len(own) // most))
+
+
+def _densest(
+    counts: np.ndarray, widths: np.ndarray, frequencies: np.ndarray, dense_terms: int
+) -> np.ndarray:
+    """By block and rank, whether a matrix row is among those that save most for their size."""
+    savings = counts / widths[:, None] * np.append(frequencies, 0)
+    order = np.argsort(-savings, axis=None, kind="stable")
+    fits = widths[order // counts.shape[1]].cumsum() <= dense_terms * widths.sum()
+    savings.ravel()[order[~fits]] = 0
+    return savings > 0
+
+
+def _entries(vectors: Vectors) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The vector, term and weight of each entry, in steps that need little extra memory."""
+    terms, weights, bounds = vectors
+    for first in range(0, len(bounds) - 1, EXAMPLES_PER_STEP):
+        step = bounds[first : first + EXAMPLES_PER_STEP + 1]
+        yield first + owners(step), terms[step[0] : step[-1]], weights[step[0] : step[-1]]
+
+
+def _entries_of(vectors: Vectors, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for the `chosen` vectors alone, which are numbered from 0."""
+    sizes = vectors.bounds[chosen + 1] - vectors.bounds[chosen]
+    entries = ranges(vectors.bounds[chosen], sizes)
+    return owners(bounds_of(sizes)), vectors.terms[entries], vectors.weights[entries]

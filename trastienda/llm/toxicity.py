@@ -8,6 +8,7 @@ all words and stems of the examples. Both searches are exact.
 
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ STEM_LETTERS = 5
 COPY_SHINGLE_WORDS, MIN_HASHES = 5, 3
 # Words and stems take dozens of times the memory of their text, and a worker keeps what it took.
 COUNTING_BYTES = 3 << 20
+# The vocabulary is gone through once for each slice, and its texts share the matrix products.
+SEARCHING_BYTES = 3 << 20
 
 _VOTES = "doc_id long, is_plain boolean, toxic double, harmless double"
 _SCORES = (
@@ -43,6 +46,24 @@ _SCORES = (
 )
 
 
+class _Texts(NamedTuple):
+    """The terms `found` in `size` texts, coded once for both spaces, and the text of each."""
+
+    found: pa.DictionaryArray
+    found_in: np.ndarray
+    size: int
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Self:
+        found, found_in = _all_terms(texts)
+        return cls(found.dictionary_encode(), found_in, len(texts))
+
+    def only(self, is_wanted: np.ndarray) -> Self:
+        """The same texts, of which those that are not wanted are empty."""
+        kept = is_wanted[self.found_in]
+        return self._replace(found=self.found.filter(kept), found_in=self.found_in[kept])
+
+
 @dataclass(frozen=True)
 class _Space:
     """A TF-IDF space. The `examples` are term counts in Parquet, far smaller than their index."""
@@ -66,7 +87,7 @@ class _Space:
             bounds.extend(own.start + own_bounds[1:])
         return self.index_type(Vectors(terms, weights, np.array(bounds)), len(self.terms))
 
-    def search(self, texts: pa.Array, k: int) -> tuple[Vectors, np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, texts: _Texts, k: int) -> tuple[Vectors, np.ndarray, np.ndarray, np.ndarray]:
         """Each text's vector, the share of the text that is in it, its neighbours and cosines."""
         vectors, shares = _unit_vectors(self.terms, self.idf, texts)
         return vectors, shares, *self.index.nearest(vectors, k)
@@ -100,9 +121,9 @@ class ToxicityModel:
         text scores like any other without neighbours. Every row gives one row, also if it is
         repeated or has no id, and other columns are ignored.
         """
-        shared, calibration = self.shared, self.calibration
+        shared, calibration, texts = self.shared, self.calibration, texts_of(docs)
         return map_slices(
-            texts_of(docs), lambda batch: shared.value._score(batch, calibration), _SCORES
+            texts, lambda batch: shared.value._score(batch, calibration), _SCORES, SEARCHING_BYTES
         )
 
     def _score(self, batch: pa.RecordBatch, calibration: np.ndarray) -> Columns:
@@ -123,9 +144,11 @@ class ToxicityModel:
         self, texts: pa.Array, k: int
     ) -> tuple[Vectors, np.ndarray, np.ndarray, np.ndarray]:
         """The search over the telling terms, and over all terms for the texts that have none."""
-        vectors, shares, found, cosines = self.telling.search(texts, k)
-        if len(plain := np.flatnonzero(_is_plain(vectors))):
-            _, shares[plain], found[plain], cosines[plain] = self.whole.search(texts.take(plain), k)
+        coded = _Texts.of(texts)
+        vectors, shares, found, cosines = self.telling.search(coded, k)
+        if (plain := _is_plain(vectors)).any():
+            _, *wider = self.whole.search(coded.only(plain), k)
+            shares[plain], found[plain], cosines[plain] = (part[plain] for part in wider)
         return vectors, shares, found, cosines
 
     def _votes(self, shares: np.ndarray, found: np.ndarray, cosines: np.ndarray) -> np.ndarray:
@@ -180,7 +203,9 @@ def fit_toxicity_model(
             k,
         )
         shared = docs.sparkSession.sparkContext.broadcast(model)
-        votes = map_slices(examples, lambda batch: shared.value._votes_of_others(batch), _VOTES)
+        votes = map_slices(
+            examples, lambda batch: shared.value._votes_of_others(batch), _VOTES, SEARCHING_BYTES
+        )
         calibration = _calibrate(votes.toArrow(), model.is_toxic)
     return replace(model, calibration=calibration, shared=shared)
 
@@ -305,12 +330,12 @@ def _count_terms(
     return count_pairs(found_in[codes >= 0], codes[codes >= 0])
 
 
-def _unit_vectors(terms: pa.Array, idf: np.ndarray, texts: pa.Array) -> tuple[Vectors, np.ndarray]:
+def _unit_vectors(terms: pa.Array, idf: np.ndarray, texts: _Texts) -> tuple[Vectors, np.ndarray]:
     """Each text's vector over `terms`, and the share of the text that those make up."""
-    found, found_in = _all_terms(texts)
+    found, found_in, size = texts
     rows, codes, counts = _count_terms(terms, found, found_in)
-    shares = sums(rows, counts, len(texts)) / np.bincount(found_in, minlength=len(texts)).clip(1)
-    return _weigh(codes, counts, np.searchsorted(rows, np.arange(len(texts) + 1)), idf), shares
+    shares = sums(rows, counts, size) / np.bincount(found_in, minlength=size).clip(1)
+    return _weigh(codes, counts, np.searchsorted(rows, np.arange(size + 1)), idf), shares
 
 
 def _weigh(codes: np.ndarray, counts: np.ndarray, bounds: np.ndarray, idf: np.ndarray) -> Vectors:
