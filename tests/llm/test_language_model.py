@@ -84,6 +84,14 @@ def test_overlapping_windows_score_each_token_once(model):
     assert scores == pytest.approx([token_by_token(ids) for ids in texts], rel=1e-5)
 
 
+def test_overlaps_and_padding_are_read_but_not_predicted(model, monkeypatch):
+    predicted, odds = [], model._odds
+    monkeypatch.setattr(model, "_odds", lambda rows: predicted.append(len(rows)) or odds(rows))
+    ids, recipe = np.arange(43) % 9, Recipe(SHAPE, overlap=2, windows_per_batch=5)
+    score_texts(model, SYMBOLS, ids, bounds_of([0, 2, 41]), recipe)
+    assert sum(predicted) == len(ids) + 3
+
+
 def test_training_learns_what_only_attention_can_see(corpus, tokenizer):
     def text(seed: int, agrees: bool) -> str:
         chance, colours = random.Random(seed), ["red", "green", "blue", "black"]

@@ -46,7 +46,6 @@ class _Activations(NamedTuple):
     values: np.ndarray
     attention: np.ndarray
     hidden: np.ndarray
-    odds: np.ndarray
 
 
 class AttentionModel:
@@ -68,9 +67,17 @@ class AttentionModel:
         model._parts["bias"][:] = np.log(output_shares)
         return model
 
-    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """For each place of each window, ln P(its target | the inputs up to that place)."""
-        odds = self._forward(inputs).odds
+    def log_probabilities(
+        self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray | None = None
+    ) -> np.ndarray:
+        """For each place of each window, ln P(its target | the inputs up to that place).
+
+        With `counted`, only those places are predicted, and their results lie end to end.
+        """
+        hidden = self._forward(inputs).hidden
+        if counted is not None:
+            hidden, targets = hidden.compress(counted.ravel(), axis=0), targets[counted]
+        odds = self._odds(hidden)
         chosen = odds[np.arange(targets.size), targets.ravel()]
         return np.log(chosen / _row_sums(odds)).reshape(targets.shape)
 
@@ -81,7 +88,7 @@ class AttentionModel:
         of = self._named(gradient)
 
         share = (counted.ravel() / counted.sum()).astype(np.float32)
-        d_logits = seen.odds
+        d_logits = self._odds(seen.hidden)
         d_logits *= (share / _row_sums(d_logits))[:, None]
         d_logits[np.arange(targets.size), targets.ravel()] -= share
         of["output"][:] = seen.hidden.T @ d_logits
@@ -114,14 +121,18 @@ class AttentionModel:
         # Scaled by the root of the width only, attention hardens before it has found its places.
         queries = (embedded @ (parts["query"] / self.shape.width)).reshape(windows.shape)
         values = (embedded @ parts["value"]).reshape(windows.shape)
-        attention = _exponentiate(queries @ _transposed(windows) + self._later_places)
+        attention = queries @ _transposed(windows)
+        attention += self._later_places
+        _exponentiate(attention)
         attention *= self._causal_mask
         attention /= _row_sums(attention)[..., None]
         hidden = (windows + attention @ values).reshape(embedded.shape)
-        logits = hidden @ parts["output"]
-        logits += parts["bias"]
-        odds = _exponentiate(logits)
-        return _Activations(embedded, queries, values, attention, hidden, odds)
+        return _Activations(embedded, queries, values, attention, hidden)
+
+    def _odds(self, hidden: np.ndarray) -> np.ndarray:
+        logits = hidden @ self._parts["output"]
+        logits += self._parts["bias"]
+        return _exponentiate(logits)
 
     def _named(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         layout = self.shape.layout()

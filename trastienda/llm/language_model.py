@@ -161,9 +161,10 @@ def score_texts(
     for start in range(0, len(totals), recipe.windows_per_batch):
         batch = slice(start, start + recipe.windows_per_batch)
         read, following, counted = windows.take(batch)
-        of_class = model.log_probabilities(symbols.inputs[read], symbols.classes[following])
-        within_class = symbols.log_share_of_class(read, following)
-        totals[batch] = ((of_class + within_class) * counted).sum(axis=1)
+        inputs, targets = symbols.inputs[read], symbols.classes[following]
+        of_class = model.log_probabilities(inputs, targets, counted)
+        within_class = symbols.log_share_of_class(read[counted], following[counted])
+        totals[batch] = sums(counted.nonzero()[0], of_class + within_class, len(counted))
     return sums(windows.rows, totals, len(bounds) - 1) / log(10)
 
 
