@@ -1,6 +1,8 @@
 """Large tables are neither broadcast nor grouped whole for the sake of a few of their rows."""
 
 from tests import effort, rows
+from trastienda.quality.checks import check_foreign_keys
+from trastienda.quality.expectations import Between, Unique, evaluate
 from trastienda.registry import QUERIES
 
 
@@ -59,3 +61,23 @@ def test_an_incremental_run_does_not_shuffle_the_stored_sales(spark, data):
     sales = rows.values(totals.where("table_name = 'fact_ventas'"), "row_count")
     assert sales == [effort.SALES, effort.SALES + 1]
     effort.assert_sales_stayed_put(spent)
+
+
+def test_checking_returns_shuffles_only_the_ids_of_returned_sales(spark):
+    sales = spark.range(100_000).selectExpr("xxhash64(id) AS id_trans")
+    returns = spark.range(-2, 8).selectExpr("IF(id = 7, NULL, xxhash64(id)) AS id_trans_origen")
+    with effort.measured(spark) as spent:
+        (checked,) = check_foreign_keys({"fact_ventas": sales, "fact_devoluciones": returns})
+        assert rows.values(checked, "rows_checked", "violations", "missing_keys") == [(10, 3, 2)]
+    assert 0 < spent.shuffled_bytes < 100_000
+
+
+def test_other_expectations_are_not_shuffled_with_each_distinct_id(spark):
+    table = spark.range(100_000).selectExpr("id % 99999 AS id", "pmod(xxhash64(id), 100) AS size")
+    suite = [Unique("id"), *(Between("size", low=low) for low in range(0, 100, 10))]
+    with effort.measured(spark) as alone:
+        evaluate(table, suite[:1]).collect()
+    with effort.measured(spark) as together:
+        results = evaluate(table, suite).collect()
+    assert [row.unexpected_count for row in results[:2]] == [1, 0]
+    assert together.shuffled_bytes < 1.1 * alone.shuffled_bytes
