@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.texts import ODD_ROWS, lower_words, prose
-from trastienda.llm import queries
+from trastienda.llm import attention, queries
 from trastienda.llm.arrays import bounds_of
-from trastienda.llm.attention import AttentionModel, Shape
+from trastienda.llm.attention import Adam, AttentionModel, Shape
 from trastienda.llm.language_model import Recipe, attention_scores, score_texts, unigram_scores
 from trastienda.llm.symbols import Symbols, cluster_by_context
 from trastienda.operators.frames import materialise
@@ -30,6 +31,26 @@ def model() -> AttentionModel:
     return AttentionModel(SHAPE, np.random.default_rng(1).normal(0, 0.7, size))
 
 
+def long_model(context: int) -> AttentionModel:
+    shape = Shape(inputs=9, outputs=4, width=4, context=context)
+    size = sum(map(math.prod, shape.layout().values()))
+    return AttentionModel(shape, np.random.default_rng(1).normal(0, 0.7, size))
+
+
+def by_the_formula(shape: Shape, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """ln P of every output at every place, over whole windows and in double precision."""
+
+    def log_softmax(values: np.ndarray) -> np.ndarray:
+        return values - np.log(np.exp(values).sum(axis=-1, keepdims=True))
+
+    sizes = shape.layout().values()
+    parts = np.split(weights.astype(float), np.cumsum([*map(math.prod, sizes)])[:-1])
+    embedding, position, query, value, output, bias = map(np.reshape, parts, sizes)
+    read = embedding[inputs] + position
+    scores = np.where(np.tri(shape.context), read @ query @ read.mT / shape.width, -np.inf)
+    return log_softmax((read + np.exp(log_softmax(scores)) @ (read @ value)) @ output + bias)
+
+
 def test_the_gradient_is_the_slope_of_the_loss(model):
     chance = np.random.default_rng(2)
     inputs, targets = chance.integers(9, size=(5, 6)), chance.integers(4, size=(5, 6))
@@ -92,6 +113,53 @@ def test_overlaps_and_padding_are_read_but_not_predicted(model, monkeypatch):
     assert sum(predicted) == len(ids) + 3
 
 
+@pytest.mark.parametrize("context", [33, 70, 128])
+def test_long_windows_have_the_probabilities_and_gradient_of_the_formula(context):
+    model, chance = long_model(context), np.random.default_rng(2)
+    inputs, targets = chance.integers(9, size=(4, context)), chance.integers(4, size=(4, context))
+    spans = [range(context), range(5), range(32, context), range(20, 40)]
+    counted = np.array([np.isin(range(context), span) for span in spans])
+
+    def expected(change: np.ndarray | float) -> np.ndarray:
+        of_all = by_the_formula(model.shape, model.weights + change, inputs)
+        return np.take_along_axis(of_all, targets[..., None], axis=-1)[counted, 0]
+
+    steps = 1e-4 * np.eye(len(model.weights))
+    slopes = [(expected(-step) - expected(step)).mean() / 2e-4 for step in steps]
+    assert model.log_probabilities(inputs, targets, counted) == pytest.approx(expected(0), abs=1e-5)
+    assert model.gradient(inputs, targets, counted) == pytest.approx(slopes, abs=1e-5)
+
+
+@pytest.mark.parametrize("work", [AttentionModel.log_probabilities, AttentionModel.gradient])
+@pytest.mark.parametrize(
+    ("span", "share"),
+    [(range(128), 10 / 16), (range(32, 128), 9 / 16), (range(20), 1 / 16)],
+    ids=["whole", "overlapping", "padded"],
+)
+def test_attention_is_not_spent_on_later_or_uncounted_blocks(monkeypatch, work, span, share):
+    scores, odds = [], attention._exponentiate
+    monkeypatch.setattr(attention, "_exponentiate", lambda x: scores.append(x.size) or odds(x))
+    model, ids = long_model(128), np.arange(128)[None] % 4
+    monkeypatch.setattr(model, "_odds", lambda hidden: np.ones((len(hidden), 4), np.float32))
+    work(model, ids, ids, np.isin(range(128), span)[None])
+    assert 0 < sum(scores) <= share * 128**2
+
+
+def test_the_optimiser_moves_every_weight_without_copying_them():
+    weights = np.zeros(1_000_003, np.float32)
+    gradient = np.random.default_rng(0).choice(np.float32([-3, 0.5]), len(weights))
+    optimiser = Adam(weights, rate=0.01)
+    tracemalloc.start()
+    try:
+        optimiser.step(gradient)
+        optimiser.step(gradient)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(weights, -0.02 * np.sign(gradient))
+    assert peak < weights.nbytes / 4
+
+
 def test_training_learns_what_only_attention_can_see(corpus, tokenizer):
     def text(seed: int, agrees: bool) -> str:
         chance, colours = random.Random(seed), ["red", "green", "blue", "black"]

@@ -12,6 +12,10 @@ import numpy as np
 
 # Exponents are kept above this, so that no probability becomes 0 or a slow subnormal number.
 _SMALLEST_EXPONENT = -30.0
+# Attention is worked out in blocks of so many places, none of which reads a later block.
+_BLOCK_PLACES = 32
+# So many weights stay in the processor's cache, with their averages, while they are updated.
+_WEIGHTS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -40,11 +44,20 @@ class Shape:
         }
 
 
+class _Block(NamedTuple):
+    """The `attention` that some `places` of some `windows` pay to the places that they `read`."""
+
+    windows: slice | np.ndarray
+    places: slice
+    read: slice
+    attention: np.ndarray
+
+
 class _Activations(NamedTuple):
     embedded: np.ndarray
     queries: np.ndarray
     values: np.ndarray
-    attention: np.ndarray
+    blocks: list[_Block]
     hidden: np.ndarray
 
 
@@ -74,7 +87,7 @@ class AttentionModel:
 
         With `counted`, only those places are predicted, and their results lie end to end.
         """
-        hidden = self._forward(inputs).hidden
+        hidden = self._forward(inputs, counted).hidden
         if counted is not None:
             hidden, targets = hidden.compress(counted.ravel(), axis=0), targets[counted]
         odds = self._odds(hidden)
@@ -83,7 +96,7 @@ class AttentionModel:
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean of -ln P over the places that are `counted`."""
-        seen, parts = self._forward(inputs), self._parts
+        seen, parts = self._forward(inputs, counted), self._parts
         gradient = np.zeros_like(self.weights)
         of = self._named(gradient)
 
@@ -96,14 +109,9 @@ class AttentionModel:
 
         d_embedded = d_logits @ parts["output"].T
         d_mixed = d_embedded.reshape(seen.values.shape)
-        d_scores = d_mixed @ _transposed(seen.values)
-        d_scores -= _row_sums(d_scores * seen.attention)[..., None]
-        d_scores *= seen.attention
-        d_projected = {
-            "query": d_scores @ seen.embedded.reshape(d_mixed.shape) / self.shape.width,
-            "value": seen.attention.mT @ d_mixed,
-        }
-        d_embedded += (d_scores.mT @ seen.queries).reshape(d_embedded.shape)
+        d_queries, d_keys, d_values = _attention_gradients(seen, d_mixed)
+        d_projected = {"query": d_queries / self.shape.width, "value": d_values}
+        d_embedded += d_keys.reshape(d_embedded.shape)
         for name, change in d_projected.items():
             change = change.reshape(d_embedded.shape)
             of[name][:] = seen.embedded.T @ change
@@ -114,20 +122,27 @@ class AttentionModel:
             of["embedding"][:, column] = np.bincount(symbols, change, self.shape.inputs)
         return gradient
 
-    def _forward(self, inputs: np.ndarray) -> _Activations:
+    def _forward(self, inputs: np.ndarray, counted: np.ndarray | None) -> _Activations:
+        """A block of a window in which no place is `counted` is read, but pays no attention."""
         parts = self._parts
         windows = parts["embedding"].take(inputs, axis=0) + parts["position"]
         embedded = windows.reshape(-1, self.shape.width)
         # Scaled by the root of the width only, attention hardens before it has found its places.
         queries = (embedded @ (parts["query"] / self.shape.width)).reshape(windows.shape)
         values = (embedded @ parts["value"]).reshape(windows.shape)
-        attention = queries @ _transposed(windows)
-        attention += self._later_places
-        _exponentiate(attention)
-        attention *= self._causal_mask
-        attention /= _row_sums(attention)[..., None]
-        hidden = (windows + attention @ values).reshape(embedded.shape)
-        return _Activations(embedded, queries, values, attention, hidden)
+        keys, hidden, blocks = _transposed(windows), windows.copy(), []
+        for places in _blocks_of(self.shape.context):
+            chosen, read = slice(None), slice(places.stop)
+            if counted is not None and not (needed := counted[:, places].any(axis=1)).all():
+                chosen = np.flatnonzero(needed)
+            attention = queries[chosen, places] @ keys[chosen, :, read]
+            attention += self._later_places[places, read]
+            _exponentiate(attention)
+            attention *= self._causal_mask[places, read]
+            attention /= _row_sums(attention)[..., None]
+            hidden[chosen, places] += attention @ values[chosen, read]
+            blocks.append(_Block(chosen, places, read, attention))
+        return _Activations(embedded, queries, values, blocks, hidden.reshape(embedded.shape))
 
     def _odds(self, hidden: np.ndarray) -> np.ndarray:
         logits = hidden @ self._parts["output"]
@@ -149,18 +164,46 @@ class Adam:
 
     def step(self, gradient: np.ndarray) -> None:
         self._steps += 1
-        # The offset keeps idle weights' averages from decaying into slow subnormal numbers.
-        gradient = gradient + 1e-15
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
         rate = self._rate * sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-        self._weights -= rate * self._mean / (np.sqrt(self._square) + 1e-8)
+        for start in range(0, len(gradient), _WEIGHTS_AT_ONCE):
+            part = slice(start, start + _WEIGHTS_AT_ONCE)
+            mean, square = self._mean[part], self._square[part]
+            # The offset keeps idle weights' averages from decaying into slow subnormal numbers.
+            slope = gradient[part] + 1e-15
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope * slope - square)
+            self._weights[part] -= rate * mean / (np.sqrt(square) + 1e-8)
+
+
+def _attention_gradients(seen: _Activations, d_mixed: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The gradients of the queries, keys and values, from that of the values as they were mixed."""
+    n_windows, context, _ = d_mixed.shape
+    keys, values = seen.embedded.reshape(d_mixed.shape), _transposed(seen.values)
+    d_queries, d_keys, d_values = np.zeros((3, *d_mixed.shape), np.float32)
+    attention, d_scores = np.zeros((2, n_windows, context, context), np.float32)
+    for windows, places, read, paid in seen.blocks:
+        change = d_mixed[windows, places] @ values[windows, :, read]
+        change -= _row_sums(change * paid)[..., None]
+        change *= paid
+        d_queries[windows, places] = change @ keys[windows, read]
+        attention[windows, places, read], d_scores[windows, places, read] = paid, change
+    for places in _blocks_of(context):
+        readers = slice(places.start, None)
+        np.matmul(d_scores[:, readers, places].mT, seen.queries[:, readers], out=d_keys[:, places])
+        np.matmul(attention[:, readers, places].mT, d_mixed[:, readers], out=d_values[:, places])
+    return d_queries, d_keys, d_values
+
+
+def _blocks_of(context: int) -> list[slice]:
+    return [slice(start, start + _BLOCK_PLACES) for start in range(0, context, _BLOCK_PLACES)]
 
 
 def _exponentiate(values: np.ndarray) -> np.ndarray:
     """The odds of each value against the largest of its row, in place."""
     values -= values.max(axis=-1, keepdims=True)
-    return np.exp(np.maximum(values, _SMALLEST_EXPONENT, out=values), out=values)
+    if values.min(initial=0) < _SMALLEST_EXPONENT:
+        np.maximum(values, _SMALLEST_EXPONENT, out=values)
+    return np.exp(values, out=values)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
