@@ -145,6 +145,62 @@ def test_attention_is_not_spent_on_later_or_uncounted_blocks(monkeypatch, work,
     assert 0 < sum(scores) <= share * 128**2
 
 
+def test_training_predicts_no_padding_of_short_windows_among_long_ones(monkeypatch):
+    model, chance = long_model(128), np.random.default_rng(2)
+    inputs, targets = chance.integers(9, size=(16, 128)), chance.integers(4, size=(16, 128))
+    lengths = np.tile([128, 11], 8)
+    counted = np.arange(128) < lengths[:, None]
+    alone = [model.gradient(inputs[[n]], targets[[n]], counted[[n]]) for n in range(16)]
+
+    predicted, odds = [], model._odds
+    monkeypatch.setattr(model, "_odds", lambda rows: predicted.append(len(rows)) or odds(rows))
+    together = model.gradient(inputs, targets, counted)
+    assert together == pytest.approx(np.average(alone, axis=0, weights=lengths), abs=1e-5)
+    assert sum(predicted) == counted.sum()
+
+
+def test_many_texts_share_their_lookups_of_pairs_and_keep_their_scores(monkeypatch):
+    model, chance = long_model(128), np.random.default_rng(2)
+    texts = [chance.integers(9, size=n) for n in chance.integers(400, size=300)]
+    recipe = Recipe(model.shape)
+    alone = [score_texts(model, SYMBOLS, ids, bounds_of([len(ids)]), recipe)[0] for ids in texts]
+
+    lookups, look_up = [], SYMBOLS.log_share_of_class
+    monkeypatch.setattr(SYMBOLS, "log_share_of_class", lambda *x: lookups.append(x) or look_up(*x))
+    ids, bounds = np.concatenate(texts), bounds_of([*map(len, texts)])
+    assert score_texts(model, SYMBOLS, ids, bounds, recipe) == pytest.approx(alone, rel=1e-6)
+    assert len(lookups) <= 2
+
+
+@pytest.mark.parametrize("part", ["query", "bias"])
+def test_exponents_too_large_for_single_precision_still_follow_the_formula(part):
+    model, chance = long_model(40), np.random.default_rng(2)
+    inputs, targets = chance.integers(9, size=(3, 40)), chance.integers(4, size=(3, 40))
+    counted = np.ones((3, 40), bool)
+    model._parts[part] += {"query": 20, "bias": 100}[part]
+
+    def expected(change: np.ndarray | float) -> np.ndarray:
+        of_all = by_the_formula(model.shape, model.weights + change, inputs)
+        return np.take_along_axis(of_all, targets[..., None], axis=-1)[counted, 0]
+
+    steps = 1e-5 * np.eye(len(model.weights))
+    slopes = [(expected(-step) - expected(step)).mean() / 2e-5 for step in steps]
+    assert model.log_probabilities(inputs, targets, counted) == pytest.approx(expected(0), abs=1e-4)
+    assert model.gradient(inputs, targets, counted) == pytest.approx(slopes, abs=1e-4)
+
+
+def test_the_optimiser_follows_the_averages_of_the_gradients_and_their_squares():
+    gradients = np.random.default_rng(0).normal(size=(30, 8)) * np.logspace(-9, 0, 8)
+    weights, (expected, mean, square) = np.zeros(8, np.float32), np.zeros((3, 8))
+    optimiser = Adam(weights, rate=0.01)
+    for step, gradient in enumerate(gradients, 1):
+        optimiser.step(gradient.astype(np.float32))
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        rate = 0.01 * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        expected -= rate * mean / (np.sqrt(square) + 1e-8)
+    assert weights == pytest.approx(expected, abs=1e-6)
+
+
 def test_the_optimiser_moves_every_weight_without_copying_them():
     weights = np.zeros(1_000_003, np.float32)
     gradient = np.random.default_rng(0).choice(np.float32([-3, 0.5]), len(weights))

@@ -1,19 +1,25 @@
 """One layer of causal self-attention with its gradients, on batches of windows.
 
 With a single head, the query and key matrices only ever act as their product. The query matrix
-stands for that, and the embedded inputs are their own keys.
+stands for that, and the embedded inputs are their own keys. The value matrix is applied after the
+inputs have been mixed, which gives the same as mixing their values.
 """
 
 from dataclasses import dataclass
+from functools import lru_cache
 from math import prod, sqrt
 from typing import NamedTuple, Self
 
 import numpy as np
 
-# Exponents are kept above this, so that no probability becomes 0 or a slow subnormal number.
+# Exponents this close to each other and to 0 give no overflow, no 0 and no slow subnormal number.
+_SAFE_SPREAD = 60.0
+# Any others are taken against the largest of their row, and kept above this.
 _SMALLEST_EXPONENT = -30.0
 # Attention is worked out in blocks of so many places, none of which reads a later block.
 _BLOCK_PLACES = 32
+# What the model works out for so many places stays in the processor's cache.
+_PLACES_AT_ONCE = 1024
 # So many weights stay in the processor's cache, with their averages, while they are updated.
 _WEIGHTS_AT_ONCE = 1 << 15
 
@@ -45,19 +51,26 @@ class Shape:
 
 
 class _Block(NamedTuple):
-    """The `attention` that some `places` of some `windows` pay to the places that they `read`."""
+    """The `odds` with which some of the `asking` places attend to the places that they `read`."""
 
-    windows: slice | np.ndarray
-    places: slice
+    asking: slice
     read: slice
-    attention: np.ndarray
+    odds: np.ndarray
 
 
 class _Activations(NamedTuple):
+    """`embedded` and `keys` begin with the windows; the other arrays cover only their `span`.
+
+    A place's attention is its odds times its `scale`.
+    """
+
+    span: slice
     embedded: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
-    values: np.ndarray
     blocks: list[_Block]
+    scale: np.ndarray
+    mixed: np.ndarray
     hidden: np.ndarray
 
 
@@ -68,8 +81,6 @@ class AttentionModel:
         self.shape = shape
         self.weights = weights.astype(np.float32)
         self._parts = self._named(self.weights)
-        self._causal_mask = np.tri(shape.context, dtype=np.float32)
-        self._later_places = np.where(self._causal_mask, 0, -np.inf).astype(np.float32)
 
     @classmethod
     def untrained(cls, shape: Shape, output_shares: np.ndarray) -> Self:
@@ -87,67 +98,85 @@ class AttentionModel:
 
         With `counted`, only those places are predicted, and their results lie end to end.
         """
-        hidden = self._forward(inputs, counted).hidden
-        if counted is not None:
-            hidden, targets = hidden.compress(counted.ravel(), axis=0), targets[counted]
-        odds = self._odds(hidden)
-        chosen = odds[np.arange(targets.size), targets.ravel()]
-        return np.log(chosen / _row_sums(odds)).reshape(targets.shape)
+        if counted is None:
+            everywhere = np.ones(targets.shape, bool)
+            return self.log_probabilities(inputs, targets, everywhere).reshape(targets.shape)
+        results = [np.empty(0, np.float32)]
+        for lot in self._lots(len(inputs)):
+            seen = self._forward(inputs[lot], counted[lot])
+            hidden, wanted = _rows(seen.hidden), counted[lot, seen.span].ravel()
+            odds = self._odds(hidden if wanted.all() else hidden.compress(wanted, axis=0))
+            chosen = odds[np.arange(len(odds)), targets[lot][counted[lot]]]
+            results.append(chosen / _row_sums(odds))
+        return np.log(np.concatenate(results))
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean of -ln P over the places that are `counted`."""
-        seen, parts = self._forward(inputs, counted), self._parts
-        gradient = np.zeros_like(self.weights)
+        gradient, width = np.zeros_like(self.weights), self.shape.width
         of = self._named(gradient)
-
-        share = (counted.ravel() / counted.sum()).astype(np.float32)
-        d_logits = self._odds(seen.hidden)
-        d_logits *= (share / _row_sums(d_logits))[:, None]
-        d_logits[np.arange(targets.size), targets.ravel()] -= share
-        of["output"][:] = seen.hidden.T @ d_logits
-        of["bias"][:] = _row_sums(d_logits.T)
-
-        d_embedded = d_logits @ parts["output"].T
-        d_mixed = d_embedded.reshape(seen.values.shape)
-        d_queries, d_keys, d_values = _attention_gradients(seen, d_mixed)
-        d_projected = {"query": d_queries / self.shape.width, "value": d_values}
-        d_embedded += d_keys.reshape(d_embedded.shape)
-        for name, change in d_projected.items():
-            change = change.reshape(d_embedded.shape)
-            of[name][:] = seen.embedded.T @ change
-            d_embedded += change @ parts[name].T
-        of["position"][:] = d_embedded.reshape(d_mixed.shape).sum(axis=0)
-        symbols = inputs.ravel().astype(np.intp)
-        for column, change in enumerate(d_embedded.T.astype(np.float64, order="C")):
-            of["embedding"][:, column] = np.bincount(symbols, change, self.shape.inputs)
+        back = {name: _transposed(self._parts[name]) for name in ("query", "value", "output")}
+        back["query"] /= width
+        shares = (counted / counted.sum()).astype(np.float32)
+        d_embedded = np.zeros((*inputs.shape, width), np.float32)
+        # Short windows are worked out together, so that their padding can be left out.
+        order = np.argsort(counted.sum(axis=1), kind="stable")
+        inputs, targets, shares = inputs[order], targets[order], shares[order]
+        for lot in self._lots(len(inputs)):
+            seen = self._forward(inputs[lot], shares[lot] > 0)
+            # The logits' gradient is `errors` times `scale`, which goes to the narrower factors.
+            errors = self._odds(_rows(seen.hidden))
+            totals = _row_sums(errors)
+            errors[np.arange(len(errors)), targets[lot, seen.span].ravel()] -= totals
+            scale = shares[lot, seen.span].ravel() / totals
+            of["output"] += (_rows(seen.hidden) * scale[:, None]).T @ errors
+            of["bias"] += scale @ errors
+            d_hidden = errors @ back["output"]
+            d_hidden *= scale[:, None]
+            d_hidden = d_hidden.reshape(seen.hidden.shape)
+
+            of["value"] += (seen.mixed.mT @ d_hidden).sum(axis=0)
+            d_queries = _attend_backwards(seen, d_hidden @ back["value"], d_embedded[lot])
+            of["query"] += (seen.embedded[:, seen.span].mT @ d_queries).sum(axis=0) / width
+            d_hidden += d_queries @ back["query"]
+            d_embedded[lot, seen.span] += d_hidden
+        of["position"][:] = d_embedded.sum(axis=0)
+        _sum_by_symbol(inputs.ravel(), _rows(d_embedded), of["embedding"])
         return gradient
 
-    def _forward(self, inputs: np.ndarray, counted: np.ndarray | None) -> _Activations:
-        """A block of a window in which no place is `counted` is read, but pays no attention."""
-        parts = self._parts
-        windows = parts["embedding"].take(inputs, axis=0) + parts["position"]
-        embedded = windows.reshape(-1, self.shape.width)
+    def _lots(self, n_windows: int) -> list[slice]:
+        return _runs(n_windows, max(_PLACES_AT_ONCE // self.shape.context, 1))
+
+    def _forward(self, inputs: np.ndarray, counted: np.ndarray) -> _Activations:
+        """Places before the first that is `counted` are only read, and none after the last is."""
+        parts, needed = self._parts, counted.any(axis=0)
+        span = slice(int(needed.argmax()), len(needed) - int(needed[::-1].argmax()))
+        embedded = parts["embedding"].take(inputs[:, : span.stop], axis=0)
+        embedded += parts["position"][: span.stop]
         # Scaled by the root of the width only, attention hardens before it has found its places.
-        queries = (embedded @ (parts["query"] / self.shape.width)).reshape(windows.shape)
-        values = (embedded @ parts["value"]).reshape(windows.shape)
-        keys, hidden, blocks = _transposed(windows), windows.copy(), []
-        for places in _blocks_of(self.shape.context):
-            chosen, read = slice(None), slice(places.stop)
-            if counted is not None and not (needed := counted[:, places].any(axis=1)).all():
-                chosen = np.flatnonzero(needed)
-            attention = queries[chosen, places] @ keys[chosen, :, read]
-            attention += self._later_places[places, read]
-            _exponentiate(attention)
-            attention *= self._causal_mask[places, read]
-            attention /= _row_sums(attention)[..., None]
-            hidden[chosen, places] += attention @ values[chosen, read]
-            blocks.append(_Block(chosen, places, read, attention))
-        return _Activations(embedded, queries, values, blocks, hidden.reshape(embedded.shape))
+        queries = embedded[:, span] @ (parts["query"] / self.shape.width)
+        keys, mixed, blocks = _transposed(embedded), np.empty_like(queries), []
+        totals = np.empty(queries.shape[:-1], np.float32)
+        for asking in _runs(span.stop - span.start, _BLOCK_PLACES):
+            read = slice(span.start + asking.stop)
+            odds = queries[:, asking] @ keys[..., read]
+            mask = _causal_mask(*odds.shape[1:])
+            if not _are_safe(odds):
+                odds = _made_safe(np.where(mask, odds, -np.inf))
+            _exponentiate(odds)
+            odds *= mask
+            totals[:, asking] = _row_sums(odds)
+            np.matmul(odds, embedded[:, read], out=mixed[:, asking])
+            blocks.append(_Block(asking, read, odds))
+        scale = 1 / totals[..., None]
+        mixed *= scale
+        hidden = mixed @ parts["value"]
+        hidden += embedded[:, span]
+        return _Activations(span, embedded, keys, queries, blocks, scale, mixed, hidden)
 
     def _odds(self, hidden: np.ndarray) -> np.ndarray:
         logits = hidden @ self._parts["output"]
         logits += self._parts["bias"]
-        return _exponentiate(logits)
+        return _exponentiate(logits if _are_safe(logits) else _made_safe(logits))
 
     def _named(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         layout = self.shape.layout()
@@ -160,57 +189,83 @@ class Adam:
 
     def __init__(self, weights: np.ndarray, rate: float) -> None:
         self._weights, self._rate, self._steps = weights, rate, 0
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+        self._slopes, self._squares = np.zeros_like(weights), np.zeros_like(weights)
 
     def step(self, gradient: np.ndarray) -> None:
         self._steps += 1
         rate = self._rate * sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-        for start in range(0, len(gradient), _WEIGHTS_AT_ONCE):
-            part = slice(start, start + _WEIGHTS_AT_ONCE)
-            mean, square = self._mean[part], self._square[part]
-            # The offset keeps idle weights' averages from decaying into slow subnormal numbers.
-            slope = gradient[part] + 1e-15
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
-            self._weights[part] -= rate * mean / (np.sqrt(square) + 1e-8)
-
-
-def _attention_gradients(seen: _Activations, d_mixed: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The gradients of the queries, keys and values, from that of the values as they were mixed."""
-    n_windows, context, _ = d_mixed.shape
-    keys, values = seen.embedded.reshape(d_mixed.shape), _transposed(seen.values)
-    d_queries, d_keys, d_values = np.zeros((3, *d_mixed.shape), np.float32)
-    attention, d_scores = np.zeros((2, n_windows, context, context), np.float32)
-    for windows, places, read, paid in seen.blocks:
-        change = d_mixed[windows, places] @ values[windows, :, read]
-        change -= _row_sums(change * paid)[..., None]
-        change *= paid
-        d_queries[windows, places] = change @ keys[windows, read]
-        attention[windows, places, read], d_scores[windows, places, read] = paid, change
-    for places in _blocks_of(context):
-        readers = slice(places.start, None)
-        np.matmul(d_scores[:, readers, places].mT, seen.queries[:, readers], out=d_keys[:, places])
-        np.matmul(attention[:, readers, places].mT, d_mixed[:, readers], out=d_values[:, places])
-    return d_queries, d_keys, d_values
-
-
-def _blocks_of(context: int) -> list[slice]:
-    return [slice(start, start + _BLOCK_PLACES) for start in range(0, context, _BLOCK_PLACES)]
+        for part in _runs(len(gradient), _WEIGHTS_AT_ONCE):
+            # These decaying sums are 10 and 100 times the averages, which cancels in the quotient.
+            slopes, squares = self._slopes[part], self._squares[part]
+            # The offset keeps idle weights' sums from decaying into slow subnormal numbers.
+            change = gradient[part] + 1e-15
+            slopes *= 0.9
+            slopes += change
+            squares *= 0.99
+            squares += np.square(change, out=change)
+            np.sqrt(squares, out=change)
+            change += 10 * 1e-8
+            np.divide(slopes, change, out=change)
+            change *= rate
+            self._weights[part] -= change
+
+
+def _attend_backwards(
+    seen: _Activations, d_mixed: np.ndarray, d_embedded: np.ndarray
+) -> np.ndarray:
+    """The gradient of the queries. That of the places which they read is added to `d_embedded`."""
+    d_mixed *= seen.scale
+    means = np.vecdot(d_mixed, seen.mixed)[..., None]
+    d_queries = np.empty_like(d_mixed)
+    for asking, read, odds in seen.blocks:
+        d_scores = d_mixed[:, asking] @ seen.keys[..., read]
+        d_scores -= means[:, asking]
+        d_scores *= odds
+        np.matmul(d_scores, seen.embedded[:, read], out=d_queries[:, asking])
+        d_read = d_scores.mT @ seen.queries[:, asking]
+        d_read += odds.mT @ d_mixed[:, asking]
+        d_embedded[:, read] += d_read
+    return d_queries
+
+
+def _sum_by_symbol(symbols: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
+    order = np.argsort(symbols.astype(np.min_scalar_type(len(out))), kind="stable")
+    starts = np.flatnonzero(np.diff(symbols[order], prepend=-1))
+    out[symbols[order[starts]]] = np.add.reduceat(rows.take(order, axis=0), starts)
+
+
+def _runs(total: int, length: int) -> list[slice]:
+    return [slice(start, min(start + length, total)) for start in range(0, total, length)]
+
+
+@lru_cache
+def _causal_mask(n_asking: int, n_read: int) -> np.ndarray:
+    """For each of the last `n_asking` of `n_read` places, 1 at those that it may see."""
+    return np.tri(n_asking, n_read, n_read - n_asking, np.float32)
+
+
+def _are_safe(exponents: np.ndarray) -> bool:
+    """Whether they can do without `_made_safe`, which costs more than raising e to them."""
+    return exponents.max(initial=0) - exponents.min(initial=0) < _SAFE_SPREAD
+
+
+def _made_safe(exponents: np.ndarray) -> np.ndarray:
+    exponents -= exponents.max(axis=-1, keepdims=True)
+    return np.maximum(exponents, _SMALLEST_EXPONENT, out=exponents)
 
 
 def _exponentiate(values: np.ndarray) -> np.ndarray:
-    """The odds of each value against the largest of its row, in place."""
-    values -= values.max(axis=-1, keepdims=True)
-    if values.min(initial=0) < _SMALLEST_EXPONENT:
-        np.maximum(values, _SMALLEST_EXPONENT, out=values)
     return np.exp(values, out=values)
 
 
+def _rows(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1])
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over the last axis as a matrix product, which is much faster for short rows."""
-    width = values.shape[-1]
-    return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(values.shape[:-1])
+    return (_rows(values) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
 
 
 def _transposed(matrices: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(matrices.mT)
+    return matrices.mT.copy()

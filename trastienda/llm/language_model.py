@@ -31,6 +31,8 @@ from trastienda.llm.words import spaced_words
 from trastienda.operators.frames import materialise
 
 ROW_KEYS = ("doc_id", "text_hash")
+# A pair of symbols is looked up once for so many windows, however often it occurs in them.
+WINDOWS_SCORED_AT_ONCE = 512
 
 
 class Phase(NamedTuple):
@@ -145,6 +147,10 @@ class Windows:
         self._first = np.where(offsets > 0, overlap, 0)
         self._limit = n_targets[self.rows] - offsets
 
+    def by_span(self) -> np.ndarray:
+        """All windows, ordered so that neighbours count much the same places."""
+        return np.lexsort((self._limit.clip(max=len(self._places)), self._first))
+
     def take(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids to read, the ids that follow them, and which of those count."""
         ids = self._views[self._starts[chosen]].astype(np.intp)
@@ -157,9 +163,9 @@ def score_texts(
 ) -> np.ndarray:
     """The log10 probability of each text's ids and its end."""
     windows = Windows(ids, bounds, symbols.border, recipe.shape.context, recipe.overlap)
-    totals = np.empty(len(windows.rows))
-    for start in range(0, len(totals), recipe.windows_per_batch):
-        batch = slice(start, start + recipe.windows_per_batch)
+    totals, order = np.empty(len(windows.rows)), windows.by_span()
+    for start in range(0, len(order), WINDOWS_SCORED_AT_ONCE):
+        batch = order[start : start + WINDOWS_SCORED_AT_ONCE]
         read, following, counted = windows.take(batch)
         inputs, targets = symbols.inputs[read], symbols.classes[following]
         of_class = model.log_probabilities(inputs, targets, counted)
