@@ -159,6 +159,45 @@ def test_training_predicts_no_padding_of_short_windows_among_long_ones(monkeypat
     assert sum(predicted) == counted.sum()
 
 
+@pytest.mark.parametrize("work", [AttentionModel.log_probabilities, AttentionModel.gradient])
+@pytest.mark.parametrize("part", ["query", "value"])
+def test_more_windows_of_the_same_symbols_need_no_more_queries_or_values(work, part):
+    def rows_multiplied(n_windows: int) -> int:
+        rows = []
+
+        class Watched(np.ndarray):
+            def __array_ufunc__(self, function, method, *operands, **options):
+                result = function(*map(np.asarray, operands), **options)
+                if function is not np.matmul:
+                    return result.view(Watched)
+                rows.append(math.prod(result.shape[:-1]))
+                return result
+
+        model, ids = long_model(128), np.arange(n_windows * 128).reshape(-1, 128) % 4
+        model._parts[part] = model._parts[part].view(Watched)
+        work(model, ids, ids, np.ones(ids.shape, bool))
+        return sum(rows)
+
+    assert rows_multiplied(40) == rows_multiplied(1) > 0
+
+
+def test_frequent_rare_and_absent_symbols_have_the_gradient_of_the_formula():
+    shape, chance = Shape(inputs=700, outputs=4, width=2, context=8), np.random.default_rng(2)
+    model = AttentionModel(shape, chance.normal(size=sum(map(math.prod, shape.layout().values()))))
+    counts = chance.permutation([500, 257, 64, 33, 17, 9, 8, 5, 4, 3, *[2, 1, 0] * 230])
+    inputs = chance.permutation(np.repeat(range(700), counts))[: 198 * 8].reshape(-1, 8)
+    targets, counted = chance.integers(4, size=inputs.shape), np.ones(inputs.shape, bool)
+
+    def expected(change: np.ndarray | float) -> np.ndarray:
+        of_all = by_the_formula(shape, model.weights + change, inputs)
+        return np.take_along_axis(of_all, targets[..., None], axis=-1)[counted, 0]
+
+    steps = 1e-4 * np.eye(len(model.weights))
+    slopes = [(expected(-step) - expected(step)).mean() / 2e-4 for step in steps]
+    assert model.log_probabilities(inputs, targets, counted) == pytest.approx(expected(0), abs=1e-5)
+    assert model.gradient(inputs, targets, counted) == pytest.approx(slopes, abs=1e-5)
+
+
 def test_many_texts_share_their_lookups_of_pairs_and_keep_their_scores(monkeypatch):
     model, chance = long_model(128), np.random.default_rng(2)
     texts = [chance.integers(9, size=n) for n in chance.integers(400, size=300)]

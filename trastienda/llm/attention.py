@@ -1,8 +1,9 @@
 """One layer of causal self-attention with its gradients, on batches of windows.
 
 With a single head, the query and key matrices only ever act as their product. The query matrix
-stands for that, and the embedded inputs are their own keys. The value matrix is applied after the
-inputs have been mixed, which gives the same as mixing their values.
+stands for that, and the embedded inputs are their own keys. An input is the sum of its symbol's and
+its position's vector, and so are its query and value: the matrices are applied once to each
+distinct symbol and position of a batch, not at every place.
 """
 
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+from trastienda.llm.arrays import bounds_of
+
 # Exponents this close to each other and to 0 give no overflow, no 0 and no slow subnormal number.
 _SAFE_SPREAD = 60.0
 # Any others are taken against the largest of their row, and kept above this.
@@ -50,8 +53,21 @@ class Shape:
         }
 
 
+class _Table(NamedTuple):
+    """The `vectors` of a batch's distinct `symbols`, followed by those of the positions.
+
+    `roles` holds them three times: as keys, as queries and as values. `codes` are the batch's
+    inputs, as places in `symbols`.
+    """
+
+    symbols: np.ndarray
+    codes: np.ndarray
+    vectors: np.ndarray
+    roles: np.ndarray
+
+
 class _Block(NamedTuple):
-    """The `odds` with which some of the `asking` places attend to the places that they `read`."""
+    """The `odds` with which the `asking` places, a column each, attend to those they `read`."""
 
     asking: slice
     read: slice
@@ -59,15 +75,15 @@ class _Block(NamedTuple):
 
 
 class _Activations(NamedTuple):
-    """`embedded` and `keys` begin with the windows; the other arrays cover only their `span`.
+    """`keys` and `values` begin with the windows; the other arrays cover only their `span`.
 
     A place's attention is its odds times its `scale`.
     """
 
     span: slice
-    embedded: np.ndarray
     keys: np.ndarray
     queries: np.ndarray
+    values: np.ndarray
     blocks: list[_Block]
     scale: np.ndarray
     mixed: np.ndarray
@@ -101,9 +117,9 @@ class AttentionModel:
         if counted is None:
             everywhere = np.ones(targets.shape, bool)
             return self.log_probabilities(inputs, targets, everywhere).reshape(targets.shape)
-        results = [np.empty(0, np.float32)]
+        table, results = self._table(inputs), [np.empty(0, np.float32)]
         for lot in self._lots(len(inputs)):
-            seen = self._forward(inputs[lot], counted[lot])
+            seen = _attend(table, lot, counted[lot])
             hidden, wanted = _rows(seen.hidden), counted[lot, seen.span].ravel()
             odds = self._odds(hidden if wanted.all() else hidden.compress(wanted, axis=0))
             chosen = odds[np.arange(len(odds)), targets[lot][counted[lot]]]
@@ -112,66 +128,49 @@ class AttentionModel:
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean of -ln P over the places that are `counted`."""
-        gradient, width = np.zeros_like(self.weights), self.shape.width
-        of = self._named(gradient)
-        back = {name: _transposed(self._parts[name]) for name in ("query", "value", "output")}
-        back["query"] /= width
+        gradient = np.zeros_like(self.weights)
+        of, parts, width = self._named(gradient), self._parts, self.shape.width
         shares = (counted / counted.sum()).astype(np.float32)
-        d_embedded = np.zeros((*inputs.shape, width), np.float32)
         # Short windows are worked out together, so that their padding can be left out.
         order = np.argsort(counted.sum(axis=1), kind="stable")
-        inputs, targets, shares = inputs[order], targets[order], shares[order]
+        table, targets, shares = self._table(inputs[order]), targets[order], shares[order]
+        d_places = np.zeros((3, inputs.size + 1, width), np.float32)
+        d_windows = d_places[:, :-1].reshape(3, *inputs.shape, width)
         for lot in self._lots(len(inputs)):
-            seen = self._forward(inputs[lot], shares[lot] > 0)
+            seen = _attend(table, lot, shares[lot] > 0)
             # The logits' gradient is `errors` times `scale`, which goes to the narrower factors.
             errors = self._odds(_rows(seen.hidden))
             totals = _row_sums(errors)
             errors[np.arange(len(errors)), targets[lot, seen.span].ravel()] -= totals
             scale = shares[lot, seen.span].ravel() / totals
-            of["output"] += (_rows(seen.hidden) * scale[:, None]).T @ errors
+            of["output"] += (errors.T @ (_rows(seen.hidden) * scale[:, None])).T
             of["bias"] += scale @ errors
-            d_hidden = errors @ back["output"]
+            d_hidden = errors @ parts["output"].T
             d_hidden *= scale[:, None]
-            d_hidden = d_hidden.reshape(seen.hidden.shape)
-
-            of["value"] += (seen.mixed.mT @ d_hidden).sum(axis=0)
-            d_queries = _attend_backwards(seen, d_hidden @ back["value"], d_embedded[lot])
-            of["query"] += (seen.embedded[:, seen.span].mT @ d_queries).sum(axis=0) / width
-            d_hidden += d_queries @ back["query"]
-            d_embedded[lot, seen.span] += d_hidden
-        of["position"][:] = d_embedded.sum(axis=0)
-        _sum_by_symbol(inputs.ravel(), _rows(d_embedded), of["embedding"])
+            _attend_backwards(seen, d_hidden.reshape(seen.hidden.shape), d_windows[:, lot])
+
+        by_symbol = _sum_by_code(table.codes.ravel(), d_places)
+        d_vectors, d_queries, d_values = np.concatenate([by_symbol, d_windows.sum(axis=1)], axis=1)
+        of["query"][:] = table.vectors.T @ d_queries / width
+        of["value"][:] = table.vectors.T @ d_values
+        d_vectors += d_queries @ (parts["query"].T / width)
+        d_vectors += d_values @ parts["value"].T
+        of["embedding"][table.symbols] = d_vectors[: len(table.symbols)]
+        of["position"][:] = d_vectors[len(table.symbols) :]
         return gradient
 
     def _lots(self, n_windows: int) -> list[slice]:
         return _runs(n_windows, max(_PLACES_AT_ONCE // self.shape.context, 1))
 
-    def _forward(self, inputs: np.ndarray, counted: np.ndarray) -> _Activations:
-        """Places before the first that is `counted` are only read, and none after the last is."""
-        parts, needed = self._parts, counted.any(axis=0)
-        span = slice(int(needed.argmax()), len(needed) - int(needed[::-1].argmax()))
-        embedded = parts["embedding"].take(inputs[:, : span.stop], axis=0)
-        embedded += parts["position"][: span.stop]
+    def _table(self, inputs: np.ndarray) -> _Table:
+        parts, occurs = self._parts, np.bincount(inputs.ravel()) > 0
+        symbols = np.flatnonzero(occurs)
+        roles = np.empty((3, len(symbols) + self.shape.context, self.shape.width), np.float32)
+        vectors = np.concatenate([parts["embedding"][symbols], parts["position"]], out=roles[0])
         # Scaled by the root of the width only, attention hardens before it has found its places.
-        queries = embedded[:, span] @ (parts["query"] / self.shape.width)
-        keys, mixed, blocks = _transposed(embedded), np.empty_like(queries), []
-        totals = np.empty(queries.shape[:-1], np.float32)
-        for asking in _runs(span.stop - span.start, _BLOCK_PLACES):
-            read = slice(span.start + asking.stop)
-            odds = queries[:, asking] @ keys[..., read]
-            mask = _causal_mask(*odds.shape[1:])
-            if not _are_safe(odds):
-                odds = _made_safe(np.where(mask, odds, -np.inf))
-            _exponentiate(odds)
-            odds *= mask
-            totals[:, asking] = _row_sums(odds)
-            np.matmul(odds, embedded[:, read], out=mixed[:, asking])
-            blocks.append(_Block(asking, read, odds))
-        scale = 1 / totals[..., None]
-        mixed *= scale
-        hidden = mixed @ parts["value"]
-        hidden += embedded[:, span]
-        return _Activations(span, embedded, keys, queries, blocks, scale, mixed, hidden)
+        np.matmul(vectors, parts["query"] / self.shape.width, out=roles[1])
+        np.matmul(vectors, parts["value"], out=roles[2])
+        return _Table(symbols, (occurs.cumsum() - 1)[inputs], vectors, roles)
 
     def _odds(self, hidden: np.ndarray) -> np.ndarray:
         logits = hidden @ self._parts["output"]
@@ -210,28 +209,63 @@ class Adam:
             self._weights[part] -= change
 
 
-def _attend_backwards(
-    seen: _Activations, d_mixed: np.ndarray, d_embedded: np.ndarray
-) -> np.ndarray:
-    """The gradient of the queries. That of the places which they read is added to `d_embedded`."""
-    d_mixed *= seen.scale
-    means = np.vecdot(d_mixed, seen.mixed)[..., None]
-    d_queries = np.empty_like(d_mixed)
+def _attend(table: _Table, lot: slice, counted: np.ndarray) -> _Activations:
+    """Places before the first that is `counted` are only read, and none after the last is."""
+    needed = counted.any(axis=0)
+    span = slice(int(needed.argmax()), len(needed) - int(needed[::-1].argmax()))
+    roles = table.roles.take(table.codes[lot, : span.stop], axis=1)
+    roles += table.roles[:, None, len(table.symbols) :][:, :, : span.stop]
+    keys, queries, values = roles[0], roles[1, :, span], roles[2]
+    mixed, totals = np.empty(queries.shape, np.float32), np.empty(queries.shape[:-1], np.float32)
+    ones, blocks = np.ones(span.stop, np.float32), []
+    for asking in _runs(span.stop - span.start, _BLOCK_PLACES):
+        read = slice(span.start + asking.stop)
+        odds = keys[:, read] @ queries[:, asking].mT
+        own, mask = odds[:, -odds.shape[2] :], _causal_mask(odds.shape[2])
+        if not _are_safe(odds):
+            np.copyto(own, -np.inf, where=mask == 0)
+            _made_safe(odds.mT)
+        _exponentiate(odds)
+        own *= mask
+        totals[:, asking] = ones[read] @ odds
+        np.matmul(odds.mT, values[:, read], out=mixed[:, asking])
+        blocks.append(_Block(asking, read, odds))
+    scale = 1 / totals[..., None]
+    mixed *= scale
+    return _Activations(span, keys, queries, values, blocks, scale, mixed, mixed + keys[:, span])
+
+
+def _attend_backwards(seen: _Activations, d_hidden: np.ndarray, d_roles: np.ndarray) -> None:
+    """Fill `d_roles`, which is 0, with the gradients of each place's key, query and value."""
+    d_keys, d_queries, d_values = d_roles[0], d_roles[1, :, seen.span], d_roles[2]
+    d_keys[:, seen.span] = d_hidden
+    d_mixed = d_hidden * seen.scale
+    means = np.vecdot(d_mixed, seen.mixed)
     for asking, read, odds in seen.blocks:
-        d_scores = d_mixed[:, asking] @ seen.keys[..., read]
-        d_scores -= means[:, asking]
+        d_scores = seen.values[:, read] @ d_mixed[:, asking].mT
+        d_scores -= means[:, None, asking]
         d_scores *= odds
-        np.matmul(d_scores, seen.embedded[:, read], out=d_queries[:, asking])
-        d_read = d_scores.mT @ seen.queries[:, asking]
-        d_read += odds.mT @ d_mixed[:, asking]
-        d_embedded[:, read] += d_read
-    return d_queries
+        np.matmul(d_scores.mT, seen.keys[:, read], out=d_queries[:, asking])
+        d_keys[:, read] += d_scores @ seen.queries[:, asking]
+        d_values[:, read] += odds @ d_mixed[:, asking]
+
 
+def _sum_by_code(codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each matrix of `rows`, the sum of those of each code. A row of 0 follows the last.
 
-def _sum_by_symbol(symbols: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
-    order = np.argsort(symbols.astype(np.min_scalar_type(len(out))), kind="stable")
-    starts = np.flatnonzero(np.diff(symbols[order], prepend=-1))
-    out[symbols[order[starts]]] = np.add.reduceat(rows.take(order, axis=0), starts)
+    Codes that are about as frequent are padded with that row and summed together, which is
+    several times faster than summing each on its own.
+    """
+    counts = np.bincount(codes)
+    order = np.argsort(codes.astype(np.min_scalar_type(len(counts))), kind="stable")
+    starts, (_, levels) = bounds_of(counts), np.frexp(counts - 1)
+    totals = np.empty((len(rows), len(counts), rows.shape[-1]), rows.dtype)
+    for level in np.flatnonzero(np.bincount(levels)):
+        alike = np.flatnonzero(levels == level)
+        steps = np.arange(counts[alike].max())[:, None]
+        places = np.where(steps < counts[alike], order.take(starts[alike] + steps, mode="clip"), -1)
+        totals[:, alike] = rows.take(places, axis=1).sum(axis=1)
+    return totals
 
 
 def _runs(total: int, length: int) -> list[slice]:
@@ -239,9 +273,9 @@ def _runs(total: int, length: int) -> list[slice]:
 
 
 @lru_cache
-def _causal_mask(n_asking: int, n_read: int) -> np.ndarray:
-    """For each of the last `n_asking` of `n_read` places, 1 at those that it may see."""
-    return np.tri(n_asking, n_read, n_read - n_asking, np.float32)
+def _causal_mask(n_places: int) -> np.ndarray:
+    """In the column of each of so many neighbouring places, 1 at those that it may see."""
+    return np.triu(np.ones((n_places, n_places), np.float32))
 
 
 def _are_safe(exponents: np.ndarray) -> bool:
@@ -265,7 +299,3 @@ def _rows(values: np.ndarray) -> np.ndarray:
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over the last axis as a matrix product, which is much faster for short rows."""
     return (_rows(values) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
-
-
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    return matrices.mT.copy()
